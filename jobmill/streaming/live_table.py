@@ -1,0 +1,96 @@
+"""Tables that a stream updates without rewriting them for every micro-batch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from jobmill.folders import Folder
+from jobmill.operators.keyed import first_per_key
+from jobmill.schemas import LONG
+from jobmill.warehouse import Warehouse
+
+MAX_PARTS = 16
+
+_SEED = -1
+_FULL, _CHANGES = "full", "changes"
+
+
+class LiveTable:
+    """A full copy of a table plus the changes of the batches since, which ``merge`` combines on reading.
+
+    A batch publishes one part under its own number, so readers see all of it or none, and a replayed
+    batch supersedes its first attempt instead of counting twice. When ``max_parts`` parts have piled up,
+    the next batch publishes a new full copy. Every part must be merged within itself.
+    """
+
+    def __init__(
+        self,
+        sink: Warehouse,
+        name: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        max_parts: int = MAX_PARTS,
+    ):
+        self._parts = Warehouse(sink.spark, f"{sink.folder}/live/{name}")
+        self._schema = schema
+        self._merge = merge
+        self._max_parts = max_parts
+
+    def _part_names(self) -> dict[int, str]:
+        names = Folder(self._parts.spark, self._parts.folder).names()
+        return {int(name.partition("-")[0]) + _SEED: name for name in reversed(names) if name[0].isdigit()}
+
+    def _paths(self, before: int | None = None) -> list[str]:
+        """The published parts, from the newest back to the last full copy."""
+        paths = []
+        for batch_id, name in self._part_names().items():
+            path = self._parts.published_path(name) if before is None or batch_id < before else None
+            if path:
+                paths.append(path)
+                if name.endswith(_FULL):
+                    break
+        return paths
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        return self._parts.spark.read.schema(self._schema).parquet(*paths)
+
+    def _publish(self, batch_id: int, kind: str, rows: DataFrame) -> DataFrame:
+        return self._parts.publish(f"{batch_id - _SEED:012d}-{kind}", rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch."""
+        paths = self._paths(before)
+        return self._merge(self._read(paths)) if len(paths) > 1 else self._read(paths)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its starting rows, unless an earlier run of the stream has done so."""
+        if not self._paths():
+            self._publish(_SEED, _FULL, rows.to(self._schema))
+
+    def commit(self, changes: DataFrame, batch_id: int) -> None:
+        """Publish the changes of a batch."""
+        if max(self._part_names(), default=batch_id) > batch_id:
+            raise ValueError(f"{self._parts.folder} is ahead of the stream's checkpoint; they do not belong together.")
+        earlier, changes = self._paths(before=batch_id), changes.to(self._schema)
+        if len(earlier) < self._max_parts:
+            self._publish(batch_id, _CHANGES, changes)
+        else:
+            self._publish(batch_id, _FULL, self._merge(changes.unionByName(self._read(earlier))))
+
+
+class StateTable(LiveTable):
+    """A live table in which a batch's rows replace the earlier rows with the same keys."""
+
+    def __init__(self, sink: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
+        numbered = StructType([*schema.fields, StructField("batch_id", LONG)])
+        super().__init__(sink, name, numbered, lambda rows: first_per_key(rows, keys, [F.desc("batch_id")]))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch."""
+        return super().read(before).drop("batch_id")
+
+    def commit(self, changes: DataFrame, batch_id: int) -> None:
+        """Publish the rows that a batch changed, one per key."""
+        super().commit(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
