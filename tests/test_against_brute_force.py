@@ -1,0 +1,115 @@
+"""Every job with an exact result gives the same rows as its plain-Python version."""
+
+import pytest
+
+from jobmill.plans import audits, employers, enrichment, extraction, ingest, maintenance, matching, reports, sweeps
+from jobmill.streaming import discovery, probes, updates
+from jobmill.streaming.ingest import stream_ingest_jobs
+from tests.bruteforce import expected_rows
+from tests.support import assert_same_rows, rows_of
+
+JOBS = [
+    ingest.ingest_jobs,
+    ingest.ingest_run_summary,
+    ingest.export_job_batches,
+    ingest.ingest_and_sweep,
+    extraction.land_captures,
+    extraction.parse_requisitions,
+    extraction.parse_locations,
+    extraction.flag_expired_details,
+    extraction.extract_listing_links,
+    extraction.extract_detail_fields,
+    extraction.extract_result_cards,
+    extraction.flatten_result_pages,
+    extraction.parse_registry_records,
+    extraction.parse_registry_search,
+    extraction.collect_ats_postings,
+    extraction.collect_board_postings,
+    extraction.collect_card_postings,
+    extraction.merge_sources,
+    employers.best_brand_match,
+    employers.resolve_companies,
+    employers.refresh_companies,
+    employers.snapshot_companies,
+    employers.check_employers,
+    employers.read_company_snapshots,
+    employers.restore_companies,
+    employers.stale_snapshots,
+    employers.upsert_companies,
+    enrichment.tag_skills,
+    enrichment.tag_experience,
+    enrichment.assemble_tags,
+    enrichment.tag_descriptions,
+    enrichment.extract_salary,
+    enrichment.infer_workmode,
+    enrichment.dedupe_within_source,
+    enrichment.dedupe_postings,
+    enrichment.to_job_model,
+    maintenance.upsert_jobs,
+    maintenance.delete_jobs,
+    maintenance.purge_inactive_companies,
+    maintenance.normalize_jobs,
+    maintenance.clean_tags,
+    maintenance.backup_jobs,
+    maintenance.restore_jobs,
+    sweeps.classify_by_content,
+    sweeps.classify_by_reachability,
+    sweeps.classify_by_status,
+    sweeps.sweep_expired_jobs,
+    sweeps.liveness_summary,
+    sweeps.expiry_report,
+    sweeps.read_url_lists,
+    sweeps.check_url_lists,
+    sweeps.verify_backed_up_jobs,
+    sweeps.sweep_published_jobs,
+    sweeps.compare_liveness_policies,
+    sweeps.promote_job_status,
+    audits.validate_jobs,
+    audits.validate_companies,
+    audits.audit_directory_entries,
+    audits.audit_duplicate_urls,
+    audits.reconcile_published_jobs,
+    audits.response_schema_drift,
+    audits.unknown_locations,
+    matching.tracking_url_duplicates,
+    matching.match_employer_names,
+    matching.vacancy_clusters,
+    matching.company_group_rollup,
+    reports.count_by_source_and_workmode,
+    reports.count_by_company,
+    reports.employer_dashboard,
+    reports.find_jobs,
+    reports.find_companies,
+    reports.preview_jobs,
+    reports.posting_changes,
+    reports.posting_history,
+    reports.source_overlap,
+    reports.skill_demand_by_city,
+    reports.salary_benchmarks,
+    reports.posting_survival,
+    stream_ingest_jobs,
+    updates.stream_job_updates,
+    updates.stream_dashboard_counts,
+    probes.stream_link_state,
+    probes.stream_host_health,
+    discovery.stream_new_postings,
+    discovery.stream_links_to_details,
+]
+every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+
+
+@every_job
+def test_odd_rows(spark, odd, job):
+    expected = expected_rows(job, odd)
+    assert expected
+    assert_same_rows(rows_of(job(spark, odd.folder)), expected)
+
+
+@every_job
+def test_sample_tables(spark, sample, job):
+    assert_same_rows(rows_of(job(spark, sample.folder)), expected_rows(job, sample))
+
+
+@every_job
+def test_empty_tables(spark, empty, job):
+    assert job(spark, empty.folder).collect() == []
