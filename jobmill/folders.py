@@ -15,6 +15,10 @@ class Folder:
         """Whether a file or folder exists below this one."""
         return self.file_system.exists(self.hadoop_path.suffix(f"/{relative_path}"))
 
+    def touch(self, name: str) -> None:
+        """Create an empty file in this folder."""
+        self.file_system.createNewFile(self.hadoop_path.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.file_system.exists(self.hadoop_path):

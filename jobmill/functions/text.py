@@ -30,6 +30,11 @@ def squeeze(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
 
+def words(text: Column) -> Column:
+    """The lower-cased words of a text, without numbers and punctuation; none for a null text."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}[\p{L}\p{M}+#]*"), 0)
+
+
 def is_filled(text: Column) -> Column:
     """True unless the text is null or ``''``; never null."""
     return F.coalesce(text != "", F.lit(False))

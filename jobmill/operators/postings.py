@@ -67,6 +67,11 @@ def dedupe_across_sources(postings: DataFrame) -> DataFrame:
     return first_per_key(postings, [*RUN, "url"], _PRIORITY)
 
 
+def latest_described(postings: DataFrame, *keys: str) -> DataFrame:
+    """The last posting per key among those that have a description."""
+    return first_per_key(postings.where(F.col("description") != ""), keys, [F.desc("posting_id")])
+
+
 def count_duplicates(postings: DataFrame) -> DataFrame:
     """Each run's winning posting per address, with how many it displaced within and across sources."""
     key = [*RUN, "url"]

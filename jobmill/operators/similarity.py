@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
 from jobmill.functions.text import NOT_SPACE
-from jobmill.operators.keyed import first_per_key, lookup
+from jobmill.operators.keyed import lookup
+from jobmill.operators.postings import latest_described
 from jobmill.staging import stage
 
 MIN_SIMILARITY = 0.8
@@ -37,8 +38,7 @@ class AdvertTexts(NamedTuple):
 
 def advert_texts(postings: DataFrame) -> AdvertTexts:
     """Every advert's latest text as a set of hashed shingles; texts too short for one are left out."""
-    described = postings.where(F.col("description") != "").select("cif", "url", "posting_id", "description")
-    latest = first_per_key(described, ["cif", "url"], [F.desc("posting_id")])
+    latest = latest_described(postings, "cif", "url")
     worded = with_costly_column(latest, "words", F.regexp_extract_all(F.lower("description"), F.lit(f"{NOT_SPACE}+"), 0))
     shingles = F.transform(
         F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS),

@@ -7,7 +7,7 @@ place, and a job may publish into the very folder that it reads.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,6 +71,12 @@ class Warehouse:
         rows.write.options(**_MARK_SUCCESS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def publish_files(self, name: str, write: Callable[[str], object]) -> None:
+        """Publish whatever ``write`` puts into the new version folder that it is given, such as a model."""
+        path = self.next_path(name)
+        write(path)
+        Folder(self.spark, path).touch("_SUCCESS")
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rejected rows as the table ``quarantine/<name>``."""
         return self.publish(f"quarantine/{name}", rows)

@@ -3,8 +3,7 @@
 import pytest
 
 from jobmill.plans import audits, employers, enrichment, extraction, ingest, maintenance, matching, reports, sweeps
-from jobmill.streaming import discovery, probes, updates
-from jobmill.streaming.ingest import stream_ingest_jobs
+from jobmill.streaming import crawls, discovery, probes, updates
 from tests.bruteforce import expected_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -87,7 +86,7 @@ JOBS = [
     reports.skill_demand_by_city,
     reports.salary_benchmarks,
     reports.posting_survival,
-    stream_ingest_jobs,
+    crawls.stream_ingest_jobs,
     updates.stream_job_updates,
     updates.stream_dashboard_counts,
     probes.stream_link_state,
