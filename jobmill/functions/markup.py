@@ -6,11 +6,13 @@ have the library installed.
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from itertools import takewhile
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -98,6 +100,22 @@ class CardLayout:
     url: tuple[Selector, ...]
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element with the number of cards open around it and its range among the page's pieces of text."""
+
+    tag: str
+    href: str
+    cards_around: int
+    text_start: int
+    text_end: int | None = None
+
+    def supply(self, field: str, open_cards: list[dict[str, "_Element"]]) -> None:
+        """Become ``field`` of the open cards that lack it. Once a card has it, so have all cards around it."""
+        for card in takewhile(lambda card: field not in card, reversed(open_cards)):
+            card[field] = self
+
+
 class _CardReader:
     """Reads the cards of one page after another."""
 
@@ -116,37 +134,36 @@ class _CardReader:
 
         return plays("card"), list(filter(plays, _CARD_FIELDS)), attributes.get("href", "")
 
-    def _collect(self, html: str) -> list[dict[str, list[str]]]:
-        """The text pieces of each card's fields, taken from its first matching descendants."""
-        cards, open_cards, open_fields = [], [], []
-        open_tags, outer_sizes = [], []
+    def _collect(self, html: str) -> tuple[list[dict[str, _Element]], list[str]]:
+        """Each card's first matching descendant per field, and all pieces of text on the page."""
+        cards, open_cards, texts = [], [], []
+        path, open_tags = [], Counter()
         for _, closing, tag, rest, text in _TOKEN.findall(html):
             tag = tag.lower()
             if text:
-                for pieces in open_fields:
-                    pieces.append(unescape(text))
-            elif closing and tag in open_tags:
-                # An end tag also ends the unclosed elements inside it.
-                while open_tags.pop() != tag:
-                    outer_sizes.pop()
-                outer_cards, outer_fields = outer_sizes.pop()
-                del open_cards[outer_cards:], open_fields[outer_fields:]
-            elif tag and not closing:
+                texts.append(text)
+            elif closing:
+                # An end tag also ends the unclosed elements inside it; a stray one is ignored.
+                remaining = max(open_tags[tag] - 1, 0)
+                while open_tags[tag] > remaining:
+                    element = path.pop()
+                    element.text_end = len(texts)
+                    open_tags[element.tag] -= 1
+                    del open_cards[element.cards_around :]
+            elif tag:
                 is_card, fields, href = self._roles(tag, rest)
-                pieces = []
+                element = _Element(tag, href, len(open_cards), len(texts))
                 for field in fields:
-                    for card in open_cards:
-                        card.setdefault(field, [href] if field == "url" else pieces)
+                    element.supply(field, open_cards)
                 if tag in _VOID_ELEMENTS:
+                    element.text_end = element.text_start
                     continue
-                open_tags.append(tag)
-                outer_sizes.append((len(open_cards), len(open_fields)))
-                if fields:
-                    open_fields.append(pieces)
+                path.append(element)
+                open_tags[tag] += 1
                 if is_card:
                     cards.append({})
                     open_cards.append(cards[-1])
-        return cards
+        return cards, texts
 
     def _absolute(self, href: str) -> str:
         try:
@@ -156,11 +173,15 @@ class _CardReader:
 
     def read(self, html: str | None) -> Iterator[tuple[str | None, ...]]:
         """Title, company, place and address of every card that has a title and a link."""
-        for card in self._collect(html or ""):
-            *texts, href = ("".join(card.get(field, ())) for field in _CARD_FIELDS)
-            title, company, place = (_SPACE_RUN.sub(" ", text).strip(" ") or None for text in texts)
-            if title and href:
-                yield title, company, place, self._absolute(href)
+        cards, texts = self._collect(html or "")
+
+        def text_of(element: _Element | None) -> str | None:
+            pieces = texts[element.text_start : element.text_end] if element else ()
+            return _SPACE_RUN.sub(" ", "".join(map(unescape, pieces))).strip(" ") or None
+
+        for card in cards:
+            if "url" in card and card["url"].href and (title := text_of(card.get("title"))):
+                yield title, text_of(card.get("company")), text_of(card.get("place")), self._absolute(card["url"].href)
 
 
 def result_cards(page: Column, layout: CardLayout) -> Column:

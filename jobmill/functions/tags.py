@@ -1,7 +1,9 @@
 """Tags derived from an advert's wording."""
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ MAX_TAGS = 20
 MAX_BOARD_TAGS = 15
 
 # Ways to ask for experience, in Romanian and in English; the group is the lowest number of years.
-YEARS_RANGE = rf"(?<!\d)(\d++)-\d++{SPACE}*+ani"
+# The look-behind keeps the search from starting again inside a long number.
+YEARS_RANGE = rf"(\d(?<!\d\d)\d*+)-\d++{SPACE}*+ani"
 MINIMUM_YEARS = rf"minimum{SPACE}*+(\d++){SPACE}*+years"
 
 # Education and contract tags with the wordings that give them, in the order they are listed.
@@ -36,24 +39,25 @@ def mentioned_terms(terms: Sequence[str], *texts: Column) -> Column:
     """
     if not terms:
         return no_texts()
+    # The texts are joined by a character that no term has, so that no match spans two of them.
+    alphabet = set("".join(terms))
+    separator = next(character for character in map(chr, count()) if character.lower() not in alphabet)
 
     @F.arrow_udf("array<string>")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
         automaton = ahocorasick.Automaton()
         for position, term in enumerate(terms):
             automaton.add_word(term, position)
         automaton.make_automaton()
 
-        def found_in(row: list[str | None]) -> list[str]:
-            positions = {position for text in row if text for _, position in automaton.iter(text.lower())}
+        def found_in(text: str) -> list[str]:
+            positions = {position for _, position in automaton.iter(text.lower())}
             return [terms[position] for position in sorted(positions)]
 
         for batch in batches:
-            yield pa.array(map(found_in, batch.to_pylist()), pa.list_(pa.string()))
+            yield pa.array(map(found_in, batch.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
 
-    return find_terms(F.array(*texts))
+    return find_terms(F.concat_ws(separator, *texts))
 
 
 def experience_tags(lowered: Column) -> Column:

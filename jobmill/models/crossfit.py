@@ -96,19 +96,21 @@ class CrossFittedModel(ABC):
         vocabulary = CountVectorizer(
             inputCol="tokens", outputCol="features", minDF=_MIN_TOKEN_ROWS, vocabSize=_MAX_TOKENS, binary=True
         ).fit(tokenized)
-        labelled = vocabulary.transform(tokenized.where(F.col("target").isNotNull()))
+        vectors = stage(vocabulary.transform(tokenized).drop("tokens"))
+        labelled = vectors.where(F.col("target").isNotNull())
         fitted = concurrently(spark, *(partial(cls._fit_fold, labelled, fold) for fold in range(FOLDS)))
         model = cls(PipelineModel([vocabulary, *fitted]))
-        return model, model._score(tokenized.where(F.col("fold").isNotNull()), ["url", "label"])
+        return model, model._score_vectors(vectors.where(F.col("fold").isNotNull()), ["url", "label"])
 
-    def _score(self, tokenized: DataFrame, kept: list[str]) -> DataFrame:
+    def _score_vectors(self, vectors: DataFrame, kept: list[str]) -> DataFrame:
         own_fold = (F.when(fold_of("url") == fold, F.col(f"{self.output_param}_{fold}")) for fold in range(FOLDS))
-        scored = self.pipeline.transform(tokenized).withColumn("output", F.coalesce(*own_fold))
+        scored = PipelineModel(self.pipeline.stages[1:]).transform(vectors).withColumn("output", F.coalesce(*own_fold))
         return scored.select(*kept, *(value.alias(name) for name, value in self.outputs(F.col("output")).items()))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the result columns to rows that have a ``url`` and the columns that ``tokens`` reads."""
-        return self._score(rows.withColumn("tokens", self.tokens()), rows.columns)
+        vocabulary = self.pipeline.stages[0]
+        return self._score_vectors(vocabulary.transform(rows.withColumn("tokens", self.tokens())), rows.columns)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

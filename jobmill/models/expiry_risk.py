@@ -2,8 +2,9 @@
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.text import words
@@ -12,8 +13,6 @@ from jobmill.functions.workmode import normalized_workmode
 from jobmill.models.crossfit import CrossFittedModel, field_tokens
 from jobmill.operators.liveness import EXPIRED, classify, conclusive, latest_per_url
 
-_RISK_BINS = 10_000
-
 
 def expiry_examples(jobs: DataFrame, probes: DataFrame) -> DataFrame:
     """Every job; its ``label`` tells whether its last conclusive content check found it expired."""
@@ -60,12 +59,7 @@ class ExpiryRiskModel(CrossFittedModel):
 
     @staticmethod
     def evaluate(scored: DataFrame) -> DataFrame:
-        # The area under the ROC curve from a histogram of fixed size, instead of a sort of all jobs.
-        bins = scored.groupBy(F.floor(F.col("risk") * _RISK_BINS).alias("bin")).agg(
-            F.count_if("label").cast("double").alias("closed"), F.count_if(~F.col("label")).alias("open")
-        )
-        open_below = F.sum("open").over(Window.orderBy("bin")) - F.col("open") / 2
-        return bins.withColumn("ranked_right", F.col("closed") * open_below).agg(
-            F.coalesce(F.sum(F.col("closed") + F.col("open")), F.lit(0)).cast("bigint").alias("labelled"),
-            F.try_divide(F.sum("ranked_right"), F.sum("closed") * F.sum("open")).alias("area_under_roc"),
-        )
+        labelled = scored.dropna(subset="label").select(F.col("label").cast("double"), "risk")
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+        has_both_labels = F.min("label") < F.max("label")
+        return labelled.agg(F.count("*").alias("labelled"), F.when(has_both_labels, area).alias("area_under_roc"))

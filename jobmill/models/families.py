@@ -1,9 +1,9 @@
 """Occupational families among adverts that are written in Romanian or in English.
 
 Clustering on all words would sort the adverts by language and by boilerplate. So a term counts only if
-both languages use it, and it counts by how strongly it goes with particular job titles. K-means then
-finds more clusters than there are families, which keeps it from lumping two trades together, and
-clusters with like centres are merged.
+it belongs to titles or both languages use it, and it counts by how strongly it goes with particular
+titles. K-means then finds more clusters than there are families, which keeps it from lumping two trades
+together, and clusters with like centres are merged.
 """
 
 from itertools import combinations
@@ -56,13 +56,11 @@ def _advert_terms(postings: DataFrame) -> DataFrame:
 
 
 def _term_statistics(adverts: DataFrame) -> DataFrame:
-    """Per term: its adverts in all and per language, and the chance that two of them have the same title."""
-    mentions = adverts.select(
-        F.xxhash64(words(F.col("title"))).alias("title"),
-        "language",
-        F.explode(F.array_append("terms", _ANY_ADVERT)).alias("term"),
-    )
-    per_title = mentions.groupBy("term", "title").agg(
+    """Per term: its adverts and titles, its adverts per language, and the chance that two share a title."""
+    titled = adverts.withColumn("title", words(F.col("title")))
+    mentions = titled.select("title", "language", F.explode(F.array_append("terms", _ANY_ADVERT)).alias("term"))
+    in_title = F.array_contains("title", F.col("term")).alias("in_title")
+    per_title = mentions.groupBy("term", F.xxhash64("title"), in_title).agg(
         F.count("*").alias("count"), *(F.count_if(F.col("language") == code).alias(code) for code in FUNCTION_WORDS)
     )
 
@@ -71,6 +69,7 @@ def _term_statistics(adverts: DataFrame) -> DataFrame:
 
     terms = per_title.groupBy("term").agg(
         F.sum("count").alias("adverts"),
+        F.sum(F.when(F.col("in_title"), F.col("count"))).alias("titles"),
         *(F.sum(code).alias(code) for code in FUNCTION_WORDS),
         F.try_divide(F.sum(pairs(F.col("count"))), pairs(F.sum("count"))).alias("same_title"),
     )
@@ -83,9 +82,10 @@ def _term_weights(adverts: DataFrame) -> dict[str, float]:
     corpus = terms.where(F.col("term") == _ANY_ADVERT).first()
     if corpus is None:
         return {}
+    is_title_word = 2 * F.col("titles") >= F.col("adverts")
     for code in FUNCTION_WORDS:
         expected = (F.col("ro") + F.col("en")) * (corpus[code] / max(corpus.ro + corpus.en, 1))
-        terms = terms.where(_MAX_LANGUAGE_BIAS * (F.col(code) + 1) >= expected)
+        terms = terms.where(is_title_word | (_MAX_LANGUAGE_BIAS * (F.col(code) + 1) >= expected))
     share = F.col("adverts") / corpus.adverts
     # If no title recurs at all, rarity is the only evidence left.
     weight = F.log(F.col("same_title") / corpus.same_title) if corpus.same_title else -F.log(share)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.functions.core import with_costly_column
 from jobmill.operators.keyed import lookup
 from jobmill.operators.postings import latest_described
 from jobmill.staging import stage
@@ -22,28 +21,56 @@ MIN_FRAME_PRECISION = 0.5
 MIN_FRAMES = 2
 MIN_EMPLOYERS = 2
 
-# A word may hold the signs that names such as c++, .net and tcp/ip have. Other signs end a phrase.
-_WORD = r"(?:(?<![^\s(])\.)?[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*+(?:[./&-][\p{L}\p{M}\p{N}+#]++){0,8}"
+# A word may hold the signs that names such as c++, .net and tcp/ip have. The breaks end a phrase.
+_WORD = r"(?:\.(?<![^\s(]\.))?[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*+(?:[./&-][\p{L}\p{M}\p{N}+#]++)*+"
 _BREAKS = list(".,;:!?()\n")
 _TOKEN = f"{_WORD}|[{''.join(_BREAKS)}]"
 _EDGE = "\n"
+# A frame is the two tokens before a term and the one after it.
+_FRAME = ["lead", "before", "after"]
 
 
-def _slots(adverts: DataFrame) -> DataFrame:
-    """Every short ``term`` of every text, in its ``frame`` of two tokens before and one after it."""
-    tokens = F.concat(F.lit([_EDGE] * 2), F.regexp_extract_all(F.lower("description"), F.lit(_TOKEN), 0), F.lit([_EDGE]))
-    window = F.slice("tokens", F.col("start"), MAX_TERM_WORDS + 3)
-    windows = (
-        with_costly_column(adverts, "tokens", tokens)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tokens") - 2)))
-        .select("cif", window.alias("window"))
-        .withColumn("length", F.explode(F.lit(list(range(1, MAX_TERM_WORDS + 1)))))
-    )
-    token, term = F.col("window"), F.slice("window", 3, F.col("length"))
-    frame = F.concat_ws(" ", token[0], token[1], F.lit("_"), F.get(token, F.col("length") + 2))
-    return windows.where(~F.arrays_overlap(term, F.lit(_BREAKS))).select(
-        "cif", F.array_join(term, " ").alias("term"), frame.alias("frame")
+def _tokenized(postings: DataFrame) -> DataFrame:
+    tokens = F.regexp_extract_all(F.lower("description"), F.lit(_TOKEN), 0)
+    padded = F.concat(F.lit([_EDGE] * 2), tokens, F.lit([_EDGE] * (MAX_TERM_WORDS + 1)))
+    return latest_described(postings, "url").select("cif", padded.alias("tokens"))
+
+
+def _slots(texts: DataFrame) -> DataFrame:
+    """Every ``term`` of up to three words in every text, with its frame."""
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(2), F.size("tokens") - MAX_TERM_WORDS - 1)))
+    lead, before, *rest = (F.col("tokens")[F.col("start") + offset] for offset in range(-2, MAX_TERM_WORDS + 1))
+    endings, unbroken = [], F.lit(True)
+    for length in range(1, MAX_TERM_WORDS + 1):
+        unbroken &= ~rest[length - 1].isin(_BREAKS)
+        ending = F.struct(F.concat_ws(" ", *rest[:length]).alias("term"), rest[length].alias("after"))
+        endings.append(F.when(unbroken, ending))
+    slots = starts.select("cif", lead.alias("lead"), before.alias("before"), F.inline(F.array(*endings)))
+    return slots.where(F.col("term").isNotNull())
+
+
+def _frame_fillers(texts: DataFrame, known: Sequence[str]) -> DataFrame:
+    """How often each employer ``uses`` each term in the frames that several known skills fill."""
+    slots = _slots(texts).withColumn("known", F.col("term").isin(list(known)))
+    skills = slots.where("known").groupBy(*_FRAME).agg(F.count_distinct("term").alias("skills"))
+    frames = stage(skills.where(F.col("skills") >= MIN_FRAME_SKILLS))
+    frame = F.btrim(F.concat_ws(" ", "lead", "before", F.lit("_"), "after"), F.lit(f" {_EDGE}")).alias("frame")
+    in_frames = lookup(slots, frames, _FRAME, "left_semi")
+    return in_frames.groupBy(frame, "term", "known", "cif").agg(F.count("*").alias("uses"))
+
+
+def _candidates(fillers: DataFrame) -> DataFrame:
+    precision = (F.sum(F.when(F.col("known"), F.col("uses"))) / F.sum("uses")).alias("precision")
+    trusted = fillers.groupBy("frame").agg(precision).where(F.col("precision") >= MIN_FRAME_PRECISION)
+    mentions = lookup(fillers.where(~F.col("known")), trusted, ["frame"], "inner")
+    candidates = mentions.groupBy("term").agg(
+        F.sum("uses").alias("mentions"),
+        F.count_distinct("cif").alias("employers"),
+        F.count_distinct("frame").alias("frames"),
+        F.round(F.sum(F.col("uses") * F.col("precision")) / F.sum("uses"), 3).alias("confidence"),
+        F.max_by("frame", F.struct("precision", "frame")).alias("best_frame"),
     )
+    return candidates.where((F.col("frames") >= MIN_FRAMES) & (F.col("employers") >= MIN_EMPLOYERS))
 
 
 def _without_padded(candidates: DataFrame, known: Sequence[str]) -> DataFrame:
@@ -62,19 +89,5 @@ def suggest_skill_terms(postings: DataFrame, known: Sequence[str]) -> DataFrame:
 
     ``confidence`` is how often known skills fill the frames that the term was found in.
     """
-    slots = _slots(latest_described(postings, "url")).withColumn("known", F.col("term").isin(list(known)))
-    skill_frames = slots.where("known").groupBy("frame").agg(F.count_distinct("term").alias("skills"))
-    in_frames = lookup(slots, skill_frames.where(F.col("skills") >= MIN_FRAME_SKILLS), ["frame"], "left_semi")
-    fillers = stage(in_frames.groupBy("frame", "term", "known", "cif").agg(F.count("*").alias("uses")))
-
-    precision = F.sum(F.when(F.col("known"), F.col("uses"))) / F.sum("uses")
-    trusted = fillers.groupBy("frame").agg(precision.alias("precision")).where(F.col("precision") >= MIN_FRAME_PRECISION)
-    candidates = lookup(fillers.where(~F.col("known")), trusted, ["frame"], "inner").groupBy("term").agg(
-        F.sum("uses").alias("mentions"),
-        F.count_distinct("cif").alias("employers"),
-        F.count_distinct("frame").alias("frames"),
-        F.round(F.sum(F.col("uses") * F.col("precision")) / F.sum("uses"), 3).alias("confidence"),
-        F.btrim(F.max_by("frame", F.struct("precision", "frame")), F.lit(f" {_EDGE}")).alias("best_frame"),
-    )
-    supported = candidates.where((F.col("frames") >= MIN_FRAMES) & (F.col("employers") >= MIN_EMPLOYERS))
-    return _without_padded(stage(supported), known)
+    fillers = stage(_frame_fillers(stage(_tokenized(postings)), known))
+    return _without_padded(stage(_candidates(fillers)), known)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
@@ -20,16 +20,12 @@ from jobmill.sources.company_docs import ACTIVE
 from jobmill.staging import stage
 
 TOP_SKILLS = 5
+DASHBOARD_KEYS = ("cif", "company")
 
 # Pay has at most nine digits and comes in halves, so neither the bands nor a band's values exceed 50,000.
 _PAY_BAND = 20_000
 
 
-def job_counts() -> list[Column]:
-    """Aggregates that give a group's ``total_jobs`` and ``verified_jobs``."""
-    return [F.count("*").alias("total_jobs"), F.count_if(F.col("status") == "verified").alias("verified_jobs")]
-
-
 def count_by_source_and_workmode(postings: DataFrame, companies: DataFrame) -> DataFrame:
     """The unique postings of active employers, and those employers, per source and work mode."""
     unique = attach_company(dedupe_across_sources(postings), companies.where(F.col("status") == ACTIVE))
@@ -58,10 +54,18 @@ def run_summary(runs: DataFrame, merged: DataFrame, jobs_before: DataFrame, jobs
     return count_by_company(collected, jobs_after, "resolved_cif", "stored_after")
 
 
-def employer_dashboard(companies: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Every company's details, with its jobs counted by exact name and by tax id."""
-    by_name = lookup(companies, jobs.groupBy("company").agg(*job_counts()), ["company"]).fillna(0)
-    return count_by_company(by_name, jobs, "id", "jobs_by_cif").select(
+def dashboard_counts(jobs: DataFrame) -> DataFrame:
+    """``total_jobs`` and ``verified_jobs`` per tax id and employer name."""
+    verified = F.count_if(F.col("status") == "verified")
+    return jobs.groupBy(*DASHBOARD_KEYS).agg(F.count("*").alias("total_jobs"), verified.alias("verified_jobs"))
+
+
+def employer_dashboard(companies: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every company's details, with its ``dashboard_counts`` added up by exact name and by tax id."""
+    by_name = counts.groupBy("company").agg(*(F.sum(name).alias(name) for name in ("total_jobs", "verified_jobs")))
+    by_cif = counts.groupBy(F.col("cif").alias("id")).agg(F.sum("total_jobs").alias("jobs_by_cif"))
+    counted = lookup(companies, by_name, ["company"]).join(by_cif, "id", "left").fillna(0)
+    return counted.select(
         "id",
         "company",
         "brand",
@@ -80,11 +84,10 @@ def source_overlap(postings: DataFrame) -> DataFrame:
     """How many adverts were seen in exactly each combination of sources."""
     adverts = postings.groupBy("cif", "url").agg(F.sort_array(F.collect_set("source_rank")).alias("ranks"))
     ranks = F.array_join(F.col("ranks").cast("array<string>"), ",").alias("source_ranks")
-    combinations = adverts.groupBy(ranks).agg(
-        F.count("*").alias("adverts"), F.count_distinct("cif").alias("employers")
+    combinations = stage(
+        adverts.groupBy(ranks).agg(F.count("*").alias("adverts"), F.count_distinct("cif").alias("employers"))
     )
-    # The window sees one row per combination of sources.
-    return combinations.withColumn("share", F.col("adverts") / F.sum("adverts").over(Window.partitionBy()))
+    return combinations.withColumn("share", F.col("adverts") / combinations.agg(F.sum("adverts")).scalar())
 
 
 def skill_demand_by_city(jobs: DataFrame, cities: Sequence[str], count: int = TOP_SKILLS) -> DataFrame:

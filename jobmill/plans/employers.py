@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from jobmill.operators import employers, store
 from jobmill.operators.keyed import drop_copies, upsert
 from jobmill.session import concurrently
-from jobmill.sinks.snapshots import company_snapshots, snapshot_summaries
+from jobmill.sinks.snapshots import SNAPSHOTS, company_snapshots, snapshot_summaries
 from jobmill.sources import directory, registry
 from jobmill.sources.captures import digest
 from jobmill.sources.company_docs import parse_submissions
 from jobmill.sources.files import accepted, rejected
-from jobmill.sources.snapshots import PUBLISHED_SNAPSHOTS, parse_snapshots, read_snapshot_cache, read_snapshot_folder
+from jobmill.sources.snapshots import parse_snapshots, read_published_snapshots, read_snapshot_folder
 from jobmill.staging import stage
 from jobmill.warehouse import Warehouse, open_folders
 
@@ -23,21 +23,22 @@ class _Resolution(NamedTuple):
     runs: DataFrame
 
 
-def _cached_snapshots(source: Warehouse) -> DataFrame:
-    return accepted(parse_snapshots(read_snapshot_cache(source)))
+def cached_snapshots(source: Warehouse) -> DataFrame:
+    """The usable snapshots of the cache."""
+    return accepted(parse_snapshots(source.read("snapshot_files")))
 
 
 def _resolve(source: Warehouse, with_directory: bool = False) -> _Resolution:
     readers = {**registry.readers(), **(directory.readers() if with_directory else {})}
     captures = stage(digest(source.read("captures"), readers))
-    runs = employers.resolve_companies(source.read("targets"), captures, _cached_snapshots(source))
+    runs = employers.resolve_companies(source.read("targets"), captures, cached_snapshots(source))
     return _Resolution(captures, runs)
 
 
 def publish_snapshots(sink: Warehouse, runs: DataFrame, captures: DataFrame, targets: DataFrame) -> DataFrame:
     """Save a snapshot of every resolved employer; those of other employers stay as they were published."""
     checks = employers.latest_checks(runs, directory.parse_directory_entries(captures))
-    return sink.upsert_json(PUBLISHED_SNAPSHOTS, company_snapshots(checks, targets), ["cif"])
+    return sink.publish_json(SNAPSHOTS, company_snapshots(checks, targets))
 
 
 def publish_companies(source: Warehouse, sink: Warehouse, runs: DataFrame) -> DataFrame:
@@ -70,6 +71,20 @@ def snapshot_companies(spark: SparkSession, input_dir: str, output_dir: str | No
     return snapshot_summaries(publish_snapshots(sink, runs, captures, source.read("targets")))
 
 
+def cache_snapshots(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Load the snapshots published in ``published_dir``, by default the input folder, into the cache.
+
+    A cached employer is never looked up again, so this is a step of its own: the jobs that publish
+    snapshots can be rerun without their own output changing what they resolve.
+    """
+    source, sink = open_folders(spark, input_dir, output_dir)
+    path = Warehouse(spark, published_dir or input_dir).current_path(SNAPSHOTS.name)
+    cache = upsert(source.read("snapshot_files"), read_published_snapshots(spark, path), ["cif"])
+    return sink.publish("snapshot_files", cache)
+
+
 def check_employers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every target without ingesting: save its snapshot and remove inactive employers' jobs.
 
@@ -99,7 +114,7 @@ def read_company_snapshots(
 ) -> DataFrame:
     """The usable cached snapshots, or those in ``snapshots_dir``; the skipped files are quarantined."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    files = read_snapshot_folder(spark, snapshots_dir) if snapshots_dir else read_snapshot_cache(source)
+    files = read_snapshot_folder(spark, snapshots_dir) if snapshots_dir else source.read("snapshot_files")
     snapshots = parse_snapshots(files)
     sink.quarantine("snapshots", rejected(snapshots, "cif"))
     return accepted(snapshots).select(
@@ -110,7 +125,7 @@ def read_company_snapshots(
 def restore_companies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the companies that the table lacks from cached snapshots; corrupt ones are quarantined."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    snapshots = parse_snapshots(read_snapshot_cache(source))
+    snapshots = parse_snapshots(source.read("snapshot_files"))
     sink.quarantine("snapshots", rejected(snapshots, "cif"))
     recovered = employers.companies_from_snapshots(accepted(snapshots))
     return sink.publish("companies", store.fill_missing_companies(source.read("companies"), recovered))
@@ -119,7 +134,7 @@ def restore_companies(spark: SparkSession, input_dir: str, output_dir: str | Non
 def stale_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cached identities that the registry now contradicts; the cache never expires by itself."""
     source = Warehouse(spark, input_dir)
-    return employers.stale_snapshots(_cached_snapshots(source), registry.parse_lookups(source.read("captures")))
+    return employers.stale_snapshots(cached_snapshots(source), registry.parse_lookups(source.read("captures")))
 
 
 def upsert_companies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,12 @@ from jobmill.operators.changes import apply_changes, run_changes
 from jobmill.operators.liveness import vanished_jobs
 from jobmill.operators.postings import jobs_of_active_runs
 from jobmill.operators.reports import run_summary
-from jobmill.plans.employers import publish_companies, publish_snapshots
+from jobmill.plans.employers import cached_snapshots, publish_companies, publish_snapshots
 from jobmill.plans.sweeps import publish_sweep
 from jobmill.session import concurrently
-from jobmill.sinks.envelopes import BATCH_KEY, batch_totals, job_batches
+from jobmill.sinks.envelopes import JOB_BATCHES, batch_totals, job_batches
 from jobmill.sources import ats, directory, registry
 from jobmill.sources.captures import BodyReader, digest
-from jobmill.sources.files import accepted
-from jobmill.sources.snapshots import parse_snapshots, read_snapshot_cache
 from jobmill.sources.vocabulary import Vocabulary, load_vocabulary
 from jobmill.staging import Scratch
 from jobmill.warehouse import Warehouse, open_folders
@@ -41,17 +39,16 @@ def harvest_readers(vocabulary: Vocabulary) -> dict[str, BodyReader]:
     return {**collectors.readers(vocabulary), **registry.readers()}
 
 
-def harvest(
-    digested: DataFrame, targets: DataFrame, snapshot_files: DataFrame, vocabulary: Vocabulary, scratch: Scratch
-) -> Harvest:
+def harvest(source: Warehouse, digested: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> Harvest:
     """Resolve the employers and collect the postings of all runs in the digested captures.
 
     The three intermediate results are staged, because every output of an ingest builds on them.
     """
+    targets, snapshots = source.read("targets"), cached_snapshots(source)
     captures = scratch.stage(digested, partition_by=["kind"])
     runs, postings = concurrently(
-        captures.sparkSession,
-        lambda: scratch.stage(employers.resolve_companies(targets, captures, accepted(parse_snapshots(snapshot_files)))),
+        source.spark,
+        lambda: scratch.stage(employers.resolve_companies(targets, captures, snapshots)),
         lambda: scratch.stage(collectors.collect_postings(captures, targets, vocabulary)),
     )
     return Harvest(captures, runs, postings, jobs_of_active_runs(postings, runs, vocabulary.cities))
@@ -60,7 +57,7 @@ def harvest(
 def _harvest_all_runs(source: Warehouse, **further_readers: BodyReader) -> Harvest:
     vocabulary = load_vocabulary(source.read("vocabulary"))
     digested = digest(source.read("captures"), {**harvest_readers(vocabulary), **further_readers})
-    return harvest(digested, source.read("targets"), read_snapshot_cache(source), vocabulary, Scratch(source.spark))
+    return harvest(source, digested, vocabulary, Scratch(source.spark))
 
 
 def _publish_summary(sink: Warehouse, crop: Harvest, stored: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def _publish_summary(sink: Warehouse, crop: Harvest, stored: DataFrame) -> DataF
 
 
 def _publish_batches(sink: Warehouse, crop: Harvest, targets: DataFrame) -> DataFrame:
-    return sink.upsert_json("job_batches", job_batches(crop.runs, crop.jobs, targets), BATCH_KEY)
+    return sink.publish_json(JOB_BATCHES, job_batches(crop.runs, crop.jobs, targets))
 
 
 def ingest_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from jobmill.operators import postings, store
 from jobmill.operators.changes import DELETE_CIF, DELETE_URL, UPSERT, rejected_updates
 from jobmill.operators.employers import count_by_company
 from jobmill.session import concurrently
-from jobmill.sinks.envelopes import backed_up_jobs, job_backups
-from jobmill.sources.backups import PUBLISHED_BACKUPS, newest_backup_entries, parse_backups, read_published_backups
+from jobmill.sinks.envelopes import BACKUPS, backed_up_jobs, job_backups
+from jobmill.sources.backups import newest_backup_entries, parse_backups, read_published_backups
 from jobmill.sources.files import accepted, rejected
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import stage
@@ -62,7 +62,7 @@ def backup_jobs(
 ) -> DataFrame:
     """Back up every employer's jobs as JSON, replacing the previous backups; returns them as read back."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return backed_up_jobs(sink.publish_json(PUBLISHED_BACKUPS, job_backups(source.read("jobs"), extracted_at)))
+    return backed_up_jobs(sink.publish_json(BACKUPS, job_backups(source.read("jobs"), extracted_at)))
 
 
 def restore_jobs(
@@ -75,7 +75,7 @@ def restore_jobs(
     """
     source, sink = open_folders(spark, input_dir, output_dir)
     if backups_dir:
-        files = read_published_backups(Warehouse(spark, backups_dir))
+        files = read_published_backups(spark, Warehouse(spark, backups_dir).current_path(BACKUPS.name))
     else:
         files = source.read("job_files").where(F.col("kind") == "backup")
     backups = stage(parse_backups(files))

@@ -22,7 +22,8 @@ def count_by_company(spark: SparkSession, input_dir: str) -> DataFrame:
 def employer_dashboard(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the status page's figures for every company."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return sink.publish("dashboard", reports.employer_dashboard(source.read("companies"), source.read("jobs")))
+    counts = reports.dashboard_counts(source.read("jobs"))
+    return sink.publish("dashboard", reports.employer_dashboard(source.read("companies"), counts))
 
 
 def find_jobs(spark: SparkSession, input_dir: str) -> DataFrame:

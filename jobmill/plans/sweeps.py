@@ -16,7 +16,7 @@ from jobmill.operators.store import delete_jobs_by_url
 from jobmill.plans.extraction import staged_result_pages
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
-from jobmill.sinks.envelopes import expiry_reports
+from jobmill.sinks.envelopes import EXPIRY_REPORTS, expiry_reports
 from jobmill.sources import portal
 from jobmill.sources.backups import NO_JOBS, newest_backup_entries, parse_backups
 from jobmill.sources.files import read_json_files, rejected
@@ -85,7 +85,7 @@ def expiry_report(
     """
     source, sink = open_folders(spark, input_dir, output_dir)
     findings = liveness.expiry_findings(stage(liveness.checked_jobs(source.read("jobs"), source.read("probes"))))
-    sink.publish_json("expiry_reports", expiry_reports(findings, reported_at or datetime.now(UTC)))
+    sink.publish_json(EXPIRY_REPORTS, expiry_reports(findings, reported_at or datetime.now(UTC)))
     return findings
 
 

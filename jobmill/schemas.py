@@ -1,4 +1,4 @@
-"""Fixed schemas of the input tables. Nothing is ever inferred from data."""
+"""Fixed schemas of the input tables. Nothing is ever inferred from their data."""
 
 from pyspark.sql.types import (
     ArrayType,

@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Tuning only: no result depends on these, so the jobs also run in a session made elsewhere.
+# JSON allows a repeated key, whose last value counts; by default Spark rejects such a document. The jobs
+# set this in whatever session they are given.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Tuning only: no result depends on these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,12 +22,14 @@ DEFAULT_SETTINGS = {
     # Pages reach hundreds of kilobytes, so a batch of the default size could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Pages compress tenfold and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # No row is ever too late for the streams, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,7 +38,8 @@ def build_session(
     app_name: str = "jobmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the default settings; ``settings`` override them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    chosen = {**REQUIRED_SETTINGS, **DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

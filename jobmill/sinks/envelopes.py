@@ -9,13 +9,36 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jobmill.operators.keyed import lookup
 from jobmill.operators.liveness import ERROR, EXPIRED
-from jobmill.schemas import JOB_COLUMNS, json_name
+from jobmill.schemas import JOB_COLUMNS, JOB_TYPES, LONG, TEXT, TIME, json_name, table
+from jobmill.warehouse import Documents
 
 PIECE_SIZE = 1000
-BATCH_KEY = ["runCif", "scrapedAt"]
+
+_PIECE = {"piece": LONG, "pieces": LONG}
+_JOBS = ArrayType(table(**{json_name(name): kind for name, kind in JOB_TYPES.items()}))
+
+JOB_BATCHES = Documents(
+    "job_batches",
+    table(source=TEXT, scrapedAt=TIME, company=TEXT, cif=TEXT, runCif=TEXT, **_PIECE, jobs=_JOBS),
+    key=("runCif", "scrapedAt"),
+)
+BACKUPS = Documents("backups", table(extractedAt=TIME, cif=TEXT, count=LONG, **_PIECE, jobs=_JOBS))
+EXPIRY_REPORTS = Documents(
+    "expiry_reports",
+    table(
+        timestamp=TIME,
+        cif=TEXT,
+        summary=table(total=LONG, active=LONG, expired=LONG, error=LONG),
+        **_PIECE,
+        expiredJobs=ArrayType(table(url=TEXT, title=TEXT)),
+        errorJobs=ArrayType(table(url=TEXT, error=TEXT)),
+    ),
+    writes_nulls=True,
+)
 
 
 def _instant(time: datetime) -> Column:
@@ -39,7 +62,7 @@ def _bundle_jobs(jobs: DataFrame, keys: Sequence[str], piece_size: int) -> DataF
 
 
 def job_batches(runs: DataFrame, run_jobs: DataFrame, targets: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """``{source, scrapedAt, company, cif, jobs}`` for every active run, even one that found nothing."""
+    """A ``JOB_BATCHES`` document for every active run, even one that found nothing."""
     key = ["run_cif", "run_ts"]
     headers = runs.where("active").join(targets.select("cif", "website"), "cif").withColumnRenamed("cif", "run_cif")
     bundles = _bundle_jobs(run_jobs, key, piece_size)
@@ -73,13 +96,13 @@ def batch_totals(batches: DataFrame) -> DataFrame:
 
 
 def job_backups(jobs: DataFrame, extracted_at: datetime, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """``{extractedAt, cif, count, jobs}`` for every employer that has jobs."""
+    """A ``BACKUPS`` document for every employer that has jobs."""
     bundles = _bundle_jobs(jobs.where(F.col("cif") != ""), ["cif"], piece_size)
     return bundles.select(_instant(extracted_at).alias("extractedAt"), "*")
 
 
 def backed_up_jobs(backups: DataFrame) -> DataFrame:
-    """The jobs in ``job_backups`` documents, each with its backup's ``extracted_at`` and ``job_count``."""
+    """The jobs in ``BACKUPS`` documents, each with its backup's ``extracted_at`` and ``job_count``."""
     return backups.withColumn("job", F.explode("jobs")).select(
         *(F.col("job")[json_name(name)].alias(name) for name in JOB_COLUMNS),
         F.col("extractedAt").alias("extracted_at"),
@@ -88,7 +111,7 @@ def backed_up_jobs(backups: DataFrame) -> DataFrame:
 
 
 def expiry_reports(findings: DataFrame, reported_at: datetime, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """``{timestamp, cif, summary, expiredJobs, errorJobs}`` for every employer with an expired job."""
+    """An ``EXPIRY_REPORTS`` document for every employer with an expired job."""
 
     def listed(verdict: str, detail: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("verdict") == verdict, F.struct("url", detail))))

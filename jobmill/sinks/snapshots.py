@@ -2,9 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from jobmill.functions import documents
 from jobmill.functions.text import null_if_empty
+from jobmill.schemas import FLAG, TEXT, TIME, table
+from jobmill.warehouse import Documents
 
 # The registry fields that the summary repeats, with the columns under which they are reported.
 SUMMARY_TEXTS = {
@@ -16,6 +19,27 @@ SUMMARY_TEXTS = {
 }
 SUMMARY_FLAGS = {"vatRegistered": "vat_registered", "eFacturaRegistered": "efactura_registered"}
 
+SNAPSHOTS = Documents(
+    "snapshots",
+    table(
+        cif=TEXT,
+        validatedAt=TIME,
+        source=TEXT,
+        brand=TEXT,
+        registry=VariantType(),
+        directory=VariantType(),
+        summary=table(
+            company=TEXT,
+            cif=TEXT,
+            active=FLAG,
+            **dict.fromkeys(SUMMARY_TEXTS, TEXT),
+            **dict.fromkeys(SUMMARY_FLAGS, FLAG),
+        ),
+    ),
+    key=("cif",),
+    writes_nulls=True,
+)
+
 
 def _summary(registry: Column) -> Column:
     return F.struct(
@@ -28,10 +52,7 @@ def _summary(registry: Column) -> Column:
 
 
 def company_snapshots(checks: DataFrame, targets: DataFrame) -> DataFrame:
-    """``{cif, validatedAt, source, brand, registry, directory, summary}`` for every checked employer.
-
-    Both records are stored whole, unknown fields included. Without an entry, ``directory`` is JSON null.
-    """
+    """A ``SNAPSHOTS`` document for every checked employer. Both records are stored whole, unknown fields too."""
     branded = checks.join(targets.select("cif", "brand"), "cif").withColumn("registry", F.parse_json("record.json"))
     return branded.select(
         "cif",
@@ -39,13 +60,13 @@ def company_snapshots(checks: DataFrame, targets: DataFrame) -> DataFrame:
         F.lit("registry").alias("source"),
         "brand",
         "registry",
-        F.parse_json(F.coalesce("entry", F.lit("null"))).alias("directory"),
+        F.parse_json("entry").alias("directory"),
         _summary(F.col("registry")).alias("summary"),
     )
 
 
 def snapshot_summaries(snapshots: DataFrame) -> DataFrame:
-    """The summaries of ``company_snapshots`` documents as a flat table."""
+    """The summaries of ``SNAPSHOTS`` documents as a flat table."""
     renamed = {"company": "company", "cif": "summary_cif", "active": "active", **SUMMARY_TEXTS, **SUMMARY_FLAGS}
     return snapshots.select(
         "cif",

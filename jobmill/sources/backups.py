@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.functions import documents
@@ -11,21 +11,16 @@ from jobmill.functions.text import is_filled
 from jobmill.functions.times import parse_iso
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import JOB_TYPES, TEXTS, TIME, json_name
-from jobmill.warehouse import Warehouse
 
-PUBLISHED_BACKUPS = "backups"
 NO_JOBS = "no_jobs_array"
 
 
-def read_published_backups(backups: Warehouse) -> DataFrame:
-    """The newest backups written by this library, in the shape of the ``job_files`` table.
+def read_published_backups(spark: SparkSession, path: str) -> DataFrame:
+    """Backups as the jobs publish them, one per line, in the shape of the ``job_files`` table.
 
-    All pieces share one ``file_path``, so that the pieces of an employer's backup count as one file.
+    All lines share one ``file_path``, so that the pieces of an employer's backup count as one file.
     """
-    path = backups.published_path(PUBLISHED_BACKUPS)
-    if path is None:
-        raise FileNotFoundError(f"No backups are published in {backups.folder}")
-    return backups.spark.read.text(path).select(
+    return spark.read.text(path).select(
         F.lit(path).alias("file_path"),
         parse_iso(F.get_json_object("value", "$.extractedAt")).alias("saved_at"),
         F.col("value").alias("file_text"),

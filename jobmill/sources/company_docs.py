@@ -54,8 +54,8 @@ def audit_company(document: Column) -> Column:
 
 def audit_columns(audit: Column) -> list[Column]:
     """An ``audit_company`` result as the columns ``valid``, ``errors`` and ``extra_fields``."""
-    errors = audit["errors"]
-    return [(F.size(errors) == 0).alias("valid"), errors.alias("errors"), audit["extra_fields"].alias("extra_fields")]
+    valid = audit["errors"] == no_texts()
+    return [valid.alias("valid"), *(audit[name].alias(name) for name in ("errors", "extra_fields"))]
 
 
 def parse_submissions(company_docs: DataFrame) -> DataFrame:

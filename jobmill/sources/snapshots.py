@@ -7,12 +7,8 @@ from jobmill.functions import documents
 from jobmill.functions.core import with_costly_column
 from jobmill.functions.text import null_if_empty
 from jobmill.functions.times import parse_iso
-from jobmill.operators.keyed import upsert
 from jobmill.sources.files import read_json_files
 from jobmill.sources.registry import record_defect, registry_record
-from jobmill.warehouse import Warehouse
-
-PUBLISHED_SNAPSHOTS = "snapshots"
 
 
 def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,18 +17,13 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_json_files(spark, folder).select(cif, "saved_at", "file_text")
 
 
-def read_snapshot_cache(source: Warehouse) -> DataFrame:
-    """The ``snapshot_files`` table, overlaid with the snapshots that earlier jobs published beside it."""
-    delivered = source.read("snapshot_files")
-    path = source.published_path(PUBLISHED_SNAPSHOTS)
-    if path is None:
-        return delivered
-    published = source.spark.read.text(path).select(
+def read_published_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshots as the jobs publish them, one per line, in the shape of the ``snapshot_files`` table."""
+    return spark.read.text(path).select(
         F.get_json_object("value", "$.cif").alias("cif"),
         parse_iso(F.get_json_object("value", "$.validatedAt")).alias("saved_at"),
         F.col("value").alias("file_text"),
     )
-    return upsert(delivered, published, ["cif"])
 
 
 def _snapshot(document: Column) -> Column:

@@ -4,35 +4,37 @@ A listing and its advert pages have to be processed together, so the stream read
 completed run and fetches that run's captures when the marker arrives.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.operators import employers
 from jobmill.operators.changes import latest_changes, stored_changes
 from jobmill.operators.keyed import lookup
-from jobmill.operators.reports import employer_dashboard
+from jobmill.operators.reports import DASHBOARD_KEYS, employer_dashboard
 from jobmill.plans.ingest import harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
 from jobmill.sources.captures import BodyReader, digest
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import Scratch
+from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
 from jobmill.streaming.live_table import LiveTable, StateTable
 from jobmill.streaming.runner import StreamOptions, run_stream
-from jobmill.streaming.updates import job_ledger, live_jobs
 from jobmill.warehouse import Warehouse, open_folders
 
 MAX_BROADCAST_RUNS = 500_000
 
 
-def company_ledger(sink: Warehouse) -> LiveTable:
-    """The company table of the stream, with the run that each row came from."""
+def _company_ledger(sink: Warehouse) -> LiveTable:
+    """The company table, with the run that each row came from."""
     return LiveTable(sink, "companies", table(**COMPANY_TYPES, cif=TEXT, run_ts=TIME), employers.newest_documents)
 
 
 def live_companies(sink: Warehouse) -> DataFrame:
     """The company table that the stream keeps in ``sink``, as of its last complete batch."""
-    return company_ledger(sink).read().select(*COMPANY_COLUMNS)
+    return _company_ledger(sink).read().select(*COMPANY_COLUMNS)
 
 
 def quarantined_runs(sink: Warehouse) -> StateTable:
@@ -43,18 +45,38 @@ def quarantined_runs(sink: Warehouse) -> StateTable:
 def digest_runs(
     captures: DataFrame, runs: DataFrame, readers: dict[str, BodyReader], max_broadcast: int = MAX_BROADCAST_RUNS
 ) -> DataFrame:
-    """The digest of the given runs' captures, without shuffling a body.
+    """The digest of the given distinct runs' captures, without shuffling a body.
 
-    Few runs are broadcast, so only their bodies are read. A backlog too large for that is joined after
-    the bodies of its period have been digested.
+    Few runs are broadcast, so that only their bodies are parsed. A backlog too large for that is joined
+    after all bodies of its period have been digested.
     """
-    count, first, last = runs.agg(F.count("*"), F.unix_micros(F.min("run_ts")), F.unix_micros(F.max("run_ts"))).first()
-    in_period = captures.where(F.col("run_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    micros = F.unix_micros("run_ts")
+    count, *period = runs.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    in_period = captures.where(F.col("run_ts").between(*(F.timestamp_micros(F.lit(end)) for end in period)))
     if count <= max_broadcast:
         return digest(in_period.join(F.broadcast(runs), RUN, "left_semi"), readers)
     return lookup(digest(in_period, readers), runs, RUN, "inner")
 
 
+def _ingest_marked_runs(source: Warehouse, sink: Warehouse, markers: DataFrame, batch_id: int) -> None:
+    ledger, counters = job_ledger(sink), JobCounters(sink, DASHBOARD_KEYS)
+    vocabulary = load_vocabulary(source.read("vocabulary"))
+    with Scratch(source.spark) as scratch:
+        marked = scratch.stage(markers.select(*RUN).distinct())
+        digested = digest_runs(source.read("captures"), marked, harvest_readers(vocabulary))
+        crop = harvest(source, digested, vocabulary, scratch)
+        changes = scratch.stage(latest_changes(crop.changes()))
+        companies = employers.newest_documents(employers.company_documents(crop.runs, source.read("targets")))
+        concurrently(
+            source.spark,
+            lambda: ledger.commit(changes, batch_id),
+            lambda: counters.commit(ledger, changes, batch_id, scratch),
+            lambda: _company_ledger(sink).commit(companies, batch_id),
+            lambda: quarantined_runs(sink).commit(employers.unresolved_runs(crop.runs, crop.captures), batch_id),
+        )
+    sink.publish("dashboard", employer_dashboard(live_companies(sink), counters.read()))
+
+
 def stream_ingest_jobs(
     spark: SparkSession,
     input_dir: str,
@@ -69,24 +91,13 @@ def stream_ingest_jobs(
     batch updates the live job and company tables and publishes the dashboard.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    job_ledger(sink).seed(stored_changes(source.read("jobs"), dated=True))
-    company_ledger(sink).seed(source.read("companies"))
-
-    def apply_batch(markers: DataFrame, batch_id: int) -> None:
-        targets, vocabulary = source.read("targets"), load_vocabulary(source.read("vocabulary"))
-        with Scratch(spark) as scratch:
-            marked = scratch.stage(markers.select(*RUN).distinct())
-            digested = digest_runs(source.read("captures"), marked, harvest_readers(vocabulary))
-            crop = harvest(digested, targets, source.read("snapshot_files"), vocabulary, scratch)
-            companies = employers.newest_documents(employers.company_documents(crop.runs, targets))
-            concurrently(
-                spark,
-                lambda: job_ledger(sink).commit(latest_changes(crop.changes()), batch_id),
-                lambda: company_ledger(sink).commit(companies, batch_id),
-                lambda: quarantined_runs(sink).commit(employers.unresolved_runs(crop.runs, crop.captures), batch_id),
-            )
-        sink.publish("dashboard", employer_dashboard(live_companies(sink), live_jobs(sink)))
-
+    jobs = source.read("jobs")
+    concurrently(
+        spark,
+        lambda: job_ledger(sink).seed(stored_changes(jobs, dated=True)),
+        lambda: JobCounters(sink, DASHBOARD_KEYS).seed(jobs),
+        lambda: _company_ledger(sink).seed(source.read("companies")),
+    )
     markers = Warehouse(spark, markers_dir or input_dir).read_stream("crawl_runs", options.files_per_batch)
-    run_stream("ingest", markers, apply_batch, sink, options)
+    run_stream("ingest", markers, partial(_ingest_marked_runs, source, sink), sink, options)
     return live_jobs(sink)

@@ -59,11 +59,15 @@ class LiveTable:
     def _publish(self, batch_id: int, kind: str, rows: DataFrame) -> DataFrame:
         return self._parts.publish(f"{batch_id - _SEED:012d}-{kind}", rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch."""
-        paths = self._paths(before)
+    def read(self) -> DataFrame:
+        """The table as of its last complete batch."""
+        paths = self._paths()
         return self._merge(self._read(paths)) if len(paths) > 1 else self._read(paths)
 
+    def unmerged(self, before: int) -> DataFrame:
+        """The rows of all parts ``before`` a batch, for a caller that only wants to merge a few keys."""
+        return self._read(self._paths(before))
+
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier run of the stream has done so."""
         if not self._paths():
@@ -87,9 +91,9 @@ class StateTable(LiveTable):
         numbered = StructType([*schema.fields, StructField("batch_id", LONG)])
         super().__init__(sink, name, numbered, lambda rows: first_per_key(rows, keys, [F.desc("batch_id")]))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch."""
-        return super().read(before).drop("batch_id")
+    def read(self) -> DataFrame:
+        """The table as of its last complete batch."""
+        return super().read().drop("batch_id")
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
         """Publish the rows that a batch changed, one per key."""

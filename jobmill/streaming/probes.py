@@ -9,6 +9,7 @@ from jobmill.operators.keyed import lookup
 from jobmill.operators.link_history import link_states
 from jobmill.operators.liveness import classify
 from jobmill.schemas import FLAG, LONG, TEXT, TIME, table
+from jobmill.staging import Scratch
 from jobmill.streaming.live_table import LiveTable, StateTable
 from jobmill.streaming.runner import StreamOptions, run_stream
 from jobmill.warehouse import Warehouse, open_folders
@@ -38,12 +39,15 @@ def stream_link_state(
     verdicts = LiveTable(sink, "link_verdicts", verdict_schema, merge=lambda rows: rows)
     states = link_state_table(sink)
 
-    def apply_batch(probes: DataFrame, batch_id: int) -> None:
-        verdicts.commit(classify(probes), batch_id)
-        histories = lookup(verdicts.read(), probes.select("url").distinct(), ["url"], "left_semi")
-        states.commit(link_states(histories), batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            new = scratch.stage(batch)
+            verdicts.commit(new, batch_id)
+            histories = lookup(verdicts.read(), new.select("url").distinct(), ["url"], "left_semi")
+            states.commit(link_states(histories), batch_id)
 
-    run_stream("link_states", source.read_stream("probes", options.files_per_batch), apply_batch, sink, options)
+    checks = classify(source.read_stream("probes", options.files_per_batch))
+    run_stream("link_states", checks.select(*verdict_schema.names), apply_batch, sink, options)
     return states.read()
 
 

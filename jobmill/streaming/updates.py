@@ -1,33 +1,21 @@
 """Streams over the write requests that other systems send for the job table.
 
-Requests take effect in the order they were sent, however late they arrive. The job table is kept as its
-reduced history (see ``operators.changes``), so deletions leave a mark that a late, older upsert cannot
-pass, and a batch only ever writes its own changes.
+Requests take effect in the order in which they were sent, however late they arrive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.operators import changes
-from jobmill.operators.keyed import lookup
-from jobmill.operators.reports import job_counts
 from jobmill.schemas import JOB_TYPES, LONG, TEXT, TIME, table
+from jobmill.session import concurrently
 from jobmill.staging import Scratch
-from jobmill.streaming.live_table import LiveTable, StateTable
+from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
+from jobmill.streaming.live_table import StateTable
 from jobmill.streaming.runner import StreamOptions, run_stream
 from jobmill.warehouse import Warehouse, open_folders
 
-_COUNTERS = ("total_jobs", "verified_jobs", "net_change")
-
-
-def job_ledger(sink: Warehouse, name: str = "jobs") -> LiveTable:
-    """The reduced history behind a stream's job table."""
-    return LiveTable(sink, name, changes.CHANGE, changes.latest_changes)
-
-
-def live_jobs(sink: Warehouse) -> DataFrame:
-    """The job table that a stream keeps in ``sink``, as of its last complete batch."""
-    return changes.surviving_jobs(job_ledger(sink).read())
+_NOT_COUNTED = [name for name in JOB_TYPES if name not in ("url", "cif", "status")]
 
 
 def quarantined_updates(sink: Warehouse) -> StateTable:
@@ -44,65 +32,38 @@ def stream_job_updates(
     ledger = job_ledger(sink)
     ledger.seed(changes.stored_changes(source.read("jobs")))
 
-    def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        quarantined_updates(sink).commit(changes.rejected_updates(updates), batch_id)
-        ledger.commit(changes.latest_changes(changes.update_changes(updates)), batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        quarantined_updates(sink).commit(changes.rejected_updates(batch), batch_id)
+        ledger.commit(changes.latest_changes(changes.update_changes(batch)), batch_id)
 
-    run_stream("job_updates", source.read_stream("job_updates", options.files_per_batch), apply_batch, sink, options)
+    updates = source.read_stream("job_updates", options.files_per_batch)
+    run_stream("job_updates", updates, apply_batch, sink, options)
     return live_jobs(sink)
 
 
-def _sum_counters(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("cif").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
-
-
-def job_counters(sink: Warehouse) -> LiveTable:
-    """Every employer's job counts; each batch adds the differences that it made."""
-    return LiveTable(sink, "job_counters", table(cif=TEXT, **dict.fromkeys(_COUNTERS, LONG)), _sum_counters)
-
-
-def _affected_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """All purges, and the rows whose address the batch writes or whose employer it purges."""
-    written = batch.select("url", F.lit(True).alias("written"))
-    purged = batch.where(changes.is_purge()).select(F.col("purged_cif").alias("cif"), F.lit(True).alias("purged"))
-    marked = lookup(history.join(written.dropna(), "url", "left"), purged, ["cif"])
-    return marked.where(changes.is_purge() | F.col("written") | F.col("purged")).drop("written", "purged")
-
-
-def _counter_differences(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """What ``batch`` adds to the counters of ``history``. Every employer it writes for gets a row."""
-
-    def counted(jobs: DataFrame, weight: int) -> DataFrame:
-        verified = F.when(F.col("status") == "verified", weight).otherwise(0)
-        return jobs.select("cif", F.lit(weight), verified, F.lit(weight)).toDF("cif", *_COUNTERS)
-
-    before = changes.surviving_jobs(history)
-    after = changes.surviving_jobs(changes.latest_changes(history.unionByName(changes.latest_changes(batch))))
-    mentioned = batch.where(F.col("op") == changes.UPSERT)
-    differences = counted(before, -1).union(counted(after, 1)).union(counted(mentioned, 0))
-    return _sum_counters(differences.where(F.col("cif") != ""))
+def live_job_counts(sink: Warehouse) -> DataFrame:
+    """Every employer's job counts that the stream keeps in ``sink``, as of its last complete batch."""
+    return JobCounters(sink, ["cif"]).read().where(F.col("cif") != "")
 
 
 def stream_dashboard_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep every employer's total and verified job counts current as jobs are written, moved and deleted.
-
-    A batch recounts only the jobs that it affects. Returns the counters once the stream ends.
-    """
+    """Keep every employer's total and verified job counts current as jobs are written, moved and deleted."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    unused = [name for name in JOB_TYPES if name not in ("url", "cif", "status")]
-    jobs, ledger, counters = source.read("jobs"), job_ledger(sink, "counted_jobs"), job_counters(sink)
-    ledger.seed(changes.stored_changes(jobs).drop(*unused))
-    counters.seed(jobs.where(F.col("cif") != "").groupBy("cif").agg(*job_counts(), F.lit(0).alias("net_change")))
+    jobs, ledger, counters = source.read("jobs"), job_ledger(sink, "counted_jobs"), JobCounters(sink, ["cif"])
+    stored = changes.stored_changes(jobs).drop(*_NOT_COUNTED)
+    concurrently(spark, lambda: ledger.seed(stored), lambda: counters.seed(jobs))
 
-    def apply_batch(updates: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            batch = scratch.stage(changes.update_changes(updates).drop(*unused)).to(changes.CHANGE)
-            latest = changes.latest_changes(batch)
-            history = scratch.stage(_affected_history(ledger.read(before=batch_id), latest))
-            ledger.commit(latest, batch_id)
-            counters.commit(_counter_differences(history, batch), batch_id)
-
-    run_stream("job_counters", source.read_stream("job_updates", options.files_per_batch), apply_batch, sink, options)
-    return counters.read()
+            staged = scratch.stage(batch.to(changes.CHANGE))
+            concurrently(
+                spark,
+                lambda: ledger.commit(changes.latest_changes(staged), batch_id),
+                lambda: counters.commit(ledger, staged, batch_id, scratch),
+            )
+
+    updates = changes.update_changes(source.read_stream("job_updates", options.files_per_batch))
+    run_stream("job_counts", updates.drop(*_NOT_COUNTED), apply_batch, sink, options)
+    return live_job_counts(sink)

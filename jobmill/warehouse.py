@@ -7,7 +7,8 @@ place, and a job may publish into the very folder that it reads.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,15 +16,25 @@ from pyspark.sql.types import StructType
 from jobmill.folders import Folder
 from jobmill.operators.keyed import upsert
 from jobmill.schemas import TABLES
+from jobmill.session import REQUIRED_SETTINGS
 from jobmill.staging import Scratch
 
 _VERSION = re.compile(r"v(\d+)")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_JSON_OPTIONS = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "ignoreNullFields": "true",
-}
+_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+class Documents(NamedTuple):
+    """A kind of JSON document that jobs publish.
+
+    With a ``key``, new documents replace the published ones that have the same key and the others stay.
+    Without one, they replace them all.
+    """
+
+    name: str
+    schema: StructType
+    key: tuple[str, ...] = ()
+    writes_nulls: bool = False
 
 
 class Warehouse:
@@ -32,8 +43,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        # JSON allows a repeated key, whose last value counts; by default Spark rejects the document.
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        for setting, value in REQUIRED_SETTINGS.items():
+            spark.conf.set(setting, value)
 
     def _versions(self, table: Folder) -> list[int]:
         matches = map(_VERSION.fullmatch, table.names())
@@ -47,6 +58,13 @@ class Warehouse:
                 return f"{table.path}/v{version:06d}"
         return None
 
+    def current_path(self, name: str) -> str:
+        """The newest completely written version of a table that has to exist."""
+        path = self.published_path(name)
+        if path is None:
+            raise FileNotFoundError(f"Nothing is published as {self.folder}/{name}")
+        return path
+
     def next_path(self, name: str) -> str:
         """A version folder that no earlier write has touched, not even a failed one."""
         table = Folder(self.spark, f"{self.folder}/{name}")
@@ -81,23 +99,19 @@ class Warehouse:
         """Publish rejected rows as the table ``quarantine/<name>``."""
         return self.publish(f"quarantine/{name}", rows)
 
-    def read_json(self, name: str, schema: StructType) -> DataFrame:
+    def read_json(self, kind: Documents) -> DataFrame:
         """The current version of a published set of JSON documents."""
-        path = self.published_path(name)
-        if path is None:
-            raise FileNotFoundError(f"Nothing is published as {self.folder}/{name}")
-        return self.spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(path)
-
-    def publish_json(self, name: str, documents: DataFrame) -> DataFrame:
-        """Publish one UTF-8 JSON document per line, with ISO 8601 UTC times and without null fields."""
-        documents.write.options(**_MARK_SUCCESS, **_JSON_OPTIONS).json(self.next_path(name))
-        return self.read_json(name, documents.schema)
-
-    def upsert_json(self, name: str, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Publish documents that replace the published ones with the same keys; the others stay."""
-        if self.published_path(name):
-            documents = upsert(self.read_json(name, documents.schema), documents, keys)
-        return self.publish_json(name, documents)
+        reader = self.spark.read.schema(kind.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
+        return reader.json(self.current_path(kind.name))
+
+    def publish_json(self, kind: Documents, documents: DataFrame) -> DataFrame:
+        """Publish one UTF-8 JSON document per line, with ISO 8601 UTC times; returns them as read back."""
+        documents = documents.select(*kind.schema.names)
+        if kind.key and self.published_path(kind.name):
+            documents = upsert(self.read_json(kind), documents, kind.key)
+        writer = documents.write.options(ignoreNullFields=not kind.writes_nulls, **_MARK_SUCCESS, **_JSON_OPTIONS)
+        writer.json(self.next_path(kind.name))
+        return self.read_json(kind)
 
 
 def open_folders(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[Warehouse, Warehouse]:

@@ -6,7 +6,7 @@ import unicodedata
 from collections import defaultdict
 from datetime import UTC, datetime
 
-BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f") + "﻿"
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f") + "\ufeff"
 S = f"[{BLANKS}]"
 JOB_FIELDS = "url title company cif location tags workmode salary scraped_at status vdate expirationdate source".split()
 INVALID = object()

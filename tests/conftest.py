@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from jobmill.session import build_session
+from jobmill.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import FolderTables, write_tables
 
@@ -22,6 +23,12 @@ def spark():
     return session
 
 
+@pytest.fixture
+def out(spark, tmp_path):
+    """An empty output folder."""
+    return Warehouse(spark, tmp_path / "out")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -45,3 +52,10 @@ def odd(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return FolderTables(write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session")
+def bare(tmp_path_factory):
+    """One job and one posting that give nothing to learn from."""
+    row = {"posting_id": 1, "url": "a", "title": "?", "description": "?"}
+    return FolderTables(write_tables(tmp_path_factory.mktemp("bare"), jobs=[row], raw_postings=[row]))

@@ -14,8 +14,8 @@ ABSENT = object()
 CIFS = [str(number) for number in (*range(100001, 100013), 99, 1000, 20000001)]
 TITLES = [
     "Casier",
-    " Remote Developer﻿",
-    " Office  MIX operator\n",
+    " Remote Developer\ufeff",
+    "\u2003Office  MIX operator\n",
     "Hybrid C++ lead",
     "ON-SITE Șofer",
     "<b>Sudor</b>",
@@ -26,17 +26,17 @@ TITLES = [
 ]
 NAMES = ["Acme SRL", "ACME SRL", "Acmé  S.R.L.", "Akme SRL", "Grup Acme Nord", "Cme SRL", "Straße SA", "A", "?", "", None]
 PLACES = ["Arad", " ARAD\xa0", "Iași", "Iaşi", "Iasi, Romania", "ROMANIA", " romania", "România", "Vienna", "", None]
-TAGS = ["sql", "SQL", " sql", "Șofer", "café", "한국어", "́", "İ", "ø", "Ω", "", None, *"abcdefghijklmnopqrstuv"]
+TAGS = ["sql", "SQL", " sql", "Șofer", "cafe\u0301", "한국어", "\u0301", "İ", "ø", "\u2126", "", None, *"abcdefghijklmnopqrstuv"]
 WORKMODES = ["Remote", "remote", "home OFFICE", "on-site", "hybrid", "flexible", " ", "", None]
 SALARIES = ["5000-8000 RON", "5001-9000 LEI", "900-800 EUR", "1-999999999 EUR", "30000-90000 RON", "1-2 RON\n", "٣-٤ RON", "", None]
 STATUSES = ["scraped", "scraped", "verified", "tested", "published", "Verified", "", None]
 SENTENCES = [
     "JavaScript training",
     "SQL, 3-5 ani and 03-7\xa0ANI",
-    "Minimum  2 years, minimum2years",
+    "Minimum\u2003 2 years, minimum2years",
     "12000-9000 lei",
     "10000-12000 RON",
-    "700 -\n900﻿Eur",
+    "700 -\n900\ufeffEur",
     "part time, Remote, for a Master",
     "c++ and c#",
     "call 0404 now",
@@ -88,7 +88,7 @@ CARD_PARTS = [
     '<a class="base-card__full-link" href="../view/./2"></a>',
     '<a class="base-card__full-link">no address</a>',
     '<h3 class="base-search-card__title">Casier &lt; 3',
-    '<h3 class="base-search-card__title"> ﻿ </h3>',
+    '<h3 class="base-search-card__title"> \ufeff </h3>',
     '<img class="base-search-card__subtitle">',
     '<span class="job-card-container__company-name">Acme<br>srl</span>',
     '<span class="job-search-card__location">Romania Arad</span>',

@@ -1,11 +1,15 @@
 """Building small input folders and comparing results."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmill.schemas import TABLES
@@ -62,3 +66,62 @@ def assert_same_rows(actual, expected):
     surplus, missing = (sorted(rows.elements(), key=repr) for rows in (found - wanted, wanted - found))
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} unexpected, such as {surplus[:2]}\n{len(missing)} missing, such as {missing[:2]}")
+
+
+def frame(spark, table, *rows):
+    """Rows of an input table as a DataFrame; columns that a row leaves out are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), TABLES[table])
+
+
+def evaluate(spark, function, values, kind="string"):
+    """A column function's result for each of the values."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"position int, value {kind}").coalesce(1)
+    results = rows.select("position", function(F.col("value")).alias("result"))
+    return [row["result"] for row in sorted(rows_of(results), key=lambda row: row["position"])]
+
+
+def assert_maps(spark, function, cases, kind="string"):
+    """Check a column function against pairs of value and expected result."""
+    values = [value for value, _ in cases]
+    assert list(zip(values, evaluate(spark, function, values, kind), strict=True)) == cases
+
+
+def captured(*responses):
+    """Captures from (kind, url, body, further columns); by default successful and all of one run."""
+    defaults = {"cif": "100001", "run_ts": day(2), "attempt": 1, "http_status": 200, "fetched_at": day(2)}
+    return [
+        {
+            **defaults,
+            "capture_id": number,
+            "kind": kind,
+            "url": url,
+            "body": body if isinstance(body, str | None) else json.dumps(body),
+            **dict(*columns),
+        }
+        for number, (kind, url, body, *columns) in enumerate(responses)
+    ]
+
+
+def json_lines(folder):
+    """The documents in a published JSON folder, parsed without Spark."""
+    return [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows):
+    """The text of a DataFrame's physical plan; the final one once it has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
