@@ -1,3 +1 @@
 """Job adverts on Spark: from captured pages to a checked, current job table."""
-
-__version__ = "0.1.0"

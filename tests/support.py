@@ -56,7 +56,7 @@ def _comparable(value):
     if isinstance(value, list):
         return tuple(map(_comparable, value))
     if isinstance(value, datetime):
-        return value.astimezone(UTC).isoformat()
+        return (value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)).isoformat()
     return float(f"{value:.9g}") if isinstance(value, float) else value
 
 

@@ -1,8 +1,13 @@
-"""Every job with an exact result gives the same rows as its plain-Python version."""
+"""Every job with an exact result gives the same rows as its plain-Python version and its SQL statement."""
 
+from functools import cache
+
+import duckdb
 import pytest
 
 from jobmill.plans import audits, employers, enrichment, extraction, ingest, maintenance, matching, reports, sweeps
+from jobmill.schemas import TABLES
+from jobmill.statements import statement, statement_names
 from jobmill.streaming import crawls, discovery, probes, updates
 from tests.bruteforce import expected_rows
 from tests.support import assert_same_rows, rows_of
@@ -104,9 +109,23 @@ def test_odd_rows(spark, odd, job):
     assert_same_rows(rows_of(job(spark, odd.folder)), expected)
 
 
+@pytest.fixture(scope="module")
+def sample_result(spark, sample):
+    return cache(lambda job: rows_of(job(spark, sample.folder)))
+
+
 @every_job
-def test_sample_tables(spark, sample, job):
-    assert_same_rows(rows_of(job(spark, sample.folder)), expected_rows(job, sample))
+def test_sample_tables(sample, sample_result, job):
+    assert_same_rows(sample_result(job), expected_rows(job, sample))
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in statement_names()])
+def test_sql_statements(sample, sample_result, job):
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.read_parquet(f"{sample.folder}/{name}.parquet").create_view(name)
+        expected = connection.sql(statement(job.__name__)).to_arrow_table().to_pylist()
+    assert_same_rows(sample_result(job), expected)
 
 
 @every_job
