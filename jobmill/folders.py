@@ -11,6 +11,10 @@ class Folder:
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the path is there and is a folder."""
+        return self.file_system.isDirectory(self.hadoop_path)
+
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists below this one."""
         return self.file_system.exists(self.hadoop_path.suffix(f"/{relative_path}"))
@@ -21,6 +25,6 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        if not self.file_system.exists(self.hadoop_path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))

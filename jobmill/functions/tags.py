@@ -19,7 +19,7 @@ MAX_BOARD_TAGS = 15
 YEARS_RANGE = rf"(\d(?<!\d\d)\d*+)-\d++{SPACE}*+ani"
 MINIMUM_YEARS = rf"minimum{SPACE}*+(\d++){SPACE}*+years"
 
-# Education and contract tags with the wordings that give them, in the order they are listed.
+# Tags for education and terms of employment, with the wordings that give them, in the order they are listed.
 FLAGS = {
     "bachelor": ("bachelor",),
     "master": ("master",),
@@ -68,7 +68,7 @@ def experience_tags(lowered: Column) -> Column:
 
 
 def requirement_tags(lowered: Column) -> Column:
-    """The experience tags of a lower-cased text, followed by its education and contract flags."""
+    """The experience tags of a lower-cased text, followed by its flags."""
     flags = labels({flag: contains_any(lowered, wordings) for flag, wordings in FLAGS.items()})
     return F.concat(experience_tags(lowered), flags)
 

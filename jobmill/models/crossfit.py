@@ -34,7 +34,8 @@ def field_tokens(**fields: Column) -> Column:
     """One bag from several lists of strings, each token marked with the name of its list."""
 
     def marked(name: str, values: Column) -> Column:
-        return F.transform(F.coalesce(F.array_compact(values), F.array()), lambda value: F.concat(F.lit(f"{name}="), value))
+        present = F.coalesce(F.array_compact(values), F.array())
+        return F.transform(present, lambda value: F.concat(F.lit(f"{name}="), value))
 
     return F.concat(*(marked(name, values) for name, values in fields.items()))
 

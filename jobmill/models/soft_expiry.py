@@ -68,9 +68,14 @@ def detect_soft_expiry(probes: DataFrame, jobs: DataFrame) -> DataFrame:
     ``gone_pages`` for a learned sentence. ``stored`` tells whether the job table holds the address.
     """
     pages = stage(_last_pages(probes))
-    sentences = pages.where(F.col("passes") & ~F.col("gone")).select("url", "probed_at", F.explode("sentences").alias("wording"))
-    evidence = F.when(contains_any(F.col("wording"), EXPIRY_PHRASES), "respaced_phrase").when(F.col("lift").isNotNull(), "gone_pages")
-    notices = lookup(sentences, _closing_sentences(pages), ["wording"]).withColumn("evidence", evidence).dropna(subset="evidence")
+    passing = pages.where(F.col("passes") & ~F.col("gone"))
+    sentences = passing.select("url", "probed_at", F.explode("sentences").alias("wording"))
+    is_listed = contains_any(F.col("wording"), EXPIRY_PHRASES)
+    notices = (
+        lookup(sentences, _closing_sentences(pages), ["wording"])
+        .where(is_listed | F.col("lift").isNotNull())
+        .withColumn("evidence", F.when(is_listed, "respaced_phrase").otherwise("gone_pages"))
+    )
     closed = first_per_key(notices, ["url"], [F.desc("evidence"), F.desc("gone_pages"), "wording"])
     return closed.join(jobs.select("url", "cif", F.lit(True).alias("stored")), "url", "left").select(
         "url",

@@ -35,13 +35,13 @@ def learn_tag_rules(jobs: DataFrame) -> DataFrame:
     Titles are hashed into folds, and a fold's rules count only the jobs of the other folds. One
     aggregation yields the counts of all folds.
     """
-    tagged = titled_jobs(jobs).where(F.size("known") > 0).select(fold_of("title").alias("fold"), _title_words(), "known")
+    tagged = titled_jobs(jobs).where(F.size("known") > 0)
+    worded = tagged.select(fold_of("title").alias("fold"), _title_words(), "known")
     # The null tag counts the jobs that have the word at all.
-    mentions = tagged.withColumn("tag", F.explode(F.array_append("known", F.lit(None))))
+    mentions = worded.withColumn("tag", F.explode(F.array_append("known", F.lit(None))))
     outside = F.array(*(F.count_if(F.col("fold") != fold) for fold in range(FOLDS)))
-    counts = stage(
-        mentions.groupBy("word", "tag").agg(outside.alias("jobs")).select("word", "tag", F.posexplode("jobs").alias("fold", "jobs"))
-    )
+    by_fold = mentions.groupBy("word", "tag").agg(outside.alias("jobs"))
+    counts = stage(by_fold.select("word", "tag", F.posexplode("jobs").alias("fold", "jobs")))
     with_word = counts.where(F.col("tag").isNull()).select("fold", "word", F.col("jobs").alias("with_word"))
     rules = lookup(counts.where("tag IS NOT NULL AND jobs > 0"), with_word, ["fold", "word"], "inner").select(
         "fold", "word", "tag", (F.col("jobs") / (F.col("with_word") + _SMOOTHING)).alias("confidence")
@@ -72,5 +72,7 @@ def evaluate_suggestions(suggestions: DataFrame) -> DataFrame:
     tags = tagged.select(F.explode("known").alias("tag")).groupBy("tag").count()
     commonest = tags.orderBy(F.desc("count"), "tag").limit(SUGGESTIONS).agg(F.collect_list("tag")).scalar()
     return tagged.withColumn("commonest", commonest).agg(
-        F.count("*").alias("labelled"), hit_rate("suggested").alias("hit_rate"), hit_rate("commonest").alias("baseline_hit_rate")
+        F.count("*").alias("labelled"),
+        hit_rate("suggested").alias("hit_rate"),
+        hit_rate("commonest").alias("baseline_hit_rate"),
     )

@@ -23,7 +23,7 @@ def _links() -> Column:
 
 
 def vacancy_clusters(postings: DataFrame) -> DataFrame:
-    """Group an employer's addresses that share a reference number, a job id or a description.
+    """Group an employer's addresses that share a ``uid``, a ``job_id`` or a description.
 
     Addresses that share a value are each tied to the lowest of them rather than to one another, so
     edges stay linear in the number of addresses.

@@ -20,9 +20,8 @@ def _combine(stretches: DataFrame, *keys: str) -> DataFrame:
 
     extends_streak = (F.col("streak") == F.col("checks")) & F.col("verdict").eqNullSafe(F.lag("verdict").over(in_order))
     was_expired = F.last("last_conclusive", ignorenulls=True).over(earlier) == EXPIRED
-    marked = stretches.withColumns(
-        {"streak_start": F.when(~extends_streak, position), "revived": was_expired & (F.col("first_conclusive") == ACTIVE)}
-    )
+    revived = was_expired & (F.col("first_conclusive") == ACTIVE)
+    marked = stretches.withColumns({"streak_start": F.when(~extends_streak, position), "revived": revived})
     in_last_streak = position >= F.max("streak_start").over(everything)
     if_conclusive = F.when(F.col("last_conclusive").isNotNull(), position)
     return (

@@ -39,7 +39,8 @@ def _one_edit_away(sought: DataFrame, offered: DataFrame) -> DataFrame:
         "id",
     )
     repairs = F.concat(_edits(name, 1, _ANY), _edits(name, 0, _ANY), _edits(name, 1, ""))
-    candidates = sought.select(F.explode(repairs).alias("pattern"), name).join(index, "pattern")
+    # Spark estimates a table's size from before the explode, and could broadcast one that is far larger.
+    candidates = sought.select(F.explode(repairs).alias("pattern"), name).join(index.hint("merge"), "pattern")
     # Only a hash collision can fail this test.
     close = candidates.where(F.levenshtein(name, "offered", 1) >= 0)
     return close.groupBy("folded").agg(F.min("id").alias("id"))

@@ -135,7 +135,9 @@ def normalize_jobs(jobs: DataFrame, cities: Sequence[str]) -> DataFrame:
 def jobs_of_active_runs(postings: DataFrame, runs: DataFrame, cities: Sequence[str]) -> DataFrame:
     """Active runs' postings as normalized jobs of the resolved employer, with ``run_cif`` and ``run_ts``."""
     employers = runs.where("active").select(*RUN, "resolved_cif", "company")
-    stamped = lookup(postings, employers, RUN, "inner").withColumns({"run_cif": F.col("cif"), "cif": F.col("resolved_cif")})
+    stamped = lookup(postings, employers, RUN, "inner").withColumns(
+        {"run_cif": F.col("cif"), "cif": F.col("resolved_cif")}
+    )
     return normalize_jobs(to_job_model(stamped), cities).select(*JOB_COLUMNS, "run_cif", "run_ts")
 
 

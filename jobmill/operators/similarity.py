@@ -1,8 +1,9 @@
 """Adverts of one employer whose texts are nearly the same.
 
-Texts are compared as sets of three-word shingles. Equal sets are collapsed to one text first. MinHash
-banding (Broder 1997; Indyk and Motwani 1998) then proposes pairs of texts, and each proposal is checked
-against its exact Jaccard similarity.
+Texts are compared as sets of three-word shingles, and equal sets are collapsed to one text first. MinHash
+banding (Broder 1997; Indyk and Motwani 1998) sorts the texts into buckets. An employer's boilerplate can
+crowd a bucket with texts that are not similar enough, so crowded buckets are divided further by prefix
+filtering (Xiao et al. 2008), which loses no true pair. Every remaining candidate is checked exactly.
 """
 
 import math
@@ -10,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
-from jobmill.functions.text import NOT_SPACE
+from jobmill.functions.text import SPACE
 from jobmill.operators.keyed import lookup
 from jobmill.operators.postings import latest_described
 from jobmill.staging import stage
@@ -22,11 +23,13 @@ from jobmill.staging import stage
 MIN_SIMILARITY = 0.8
 SHINGLE_WORDS = 3
 
-_HASHES_PER_BAND = 8
+# A band is as long as it can be while a pair right at the threshold agrees in it with this chance.
+_BAND_HIT_RATE = 0.16
+_MAX_HASHES_PER_BAND = 16
 # The chance of missing a pair right at the threshold; more similar pairs are missed far less often.
 _MISS_RATE = 0.005
-# The members of a crowded group are paired up in blocks of this size, each in a task of its own.
-_BLOCK_SIZE = 500
+# A group is crowded beyond this size, and its members are then met in blocks of this size.
+_BLOCK_SIZE = 200
 
 
 class AdvertTexts(NamedTuple):
@@ -38,8 +41,8 @@ class AdvertTexts(NamedTuple):
 
 def advert_texts(postings: DataFrame) -> AdvertTexts:
     """Every advert's latest text as a set of hashed shingles; texts too short for one are left out."""
-    latest = latest_described(postings, "cif", "url")
-    worded = with_costly_column(latest, "words", F.regexp_extract_all(F.lower("description"), F.lit(f"{NOT_SPACE}+"), 0))
+    words = F.array_remove(F.split(F.lower("description"), SPACE), "")
+    worded = with_costly_column(latest_described(postings, "cif", "url"), "words", words)
     shingles = F.transform(
         F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS),
         lambda start: F.xxhash64(*(F.col("words")[start + offset] for offset in range(SHINGLE_WORDS))),
@@ -54,10 +57,11 @@ def advert_texts(postings: DataFrame) -> AdvertTexts:
     return AdvertTexts(adverts.drop("shingles"), stage(texts))
 
 
-def _band_hashes(shingles: Column, bands: int) -> Column:
+def _band_hashes(shingles: Column, threshold: float) -> Column:
     """One hash per band of each set's MinHash signature."""
-    generator = np.random.default_rng(0)
-    multipliers = generator.integers(0, 2**64, (bands, _HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
+    per_band = min(max(int(math.log(_BAND_HIT_RATE, threshold)), 1), _MAX_HASHES_PER_BAND)
+    bands = math.ceil(math.log(_MISS_RATE, 1 - threshold**per_band))
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, per_band), dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
     def band_hashes(sets: pa.Array) -> pa.Array:
@@ -72,6 +76,42 @@ def _band_hashes(shingles: Column, bands: int) -> Column:
     return band_hashes(shingles)
 
 
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of buckets that have a ``host`` and someone else, with the number of ``hosts``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("host").alias("hosts"))
+    return stage(lookup(members, sizes.where("size > 1 AND hosts > 0").drop("size"), ["bucket"], "inner"))
+
+
+def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """So many of each text's rarest shingles that any similar text shares one of them.
+
+    For the smaller of two similar texts fewer are enough; those are marked as ``host``.
+    """
+    members = texts.select("cif", "text", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counted = lookup(members, members.groupBy("cif", "shingle").count(), ["cif", "shingle"])
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("text").orderBy("count", "shingle")))
+
+    def needed_for(overlap: float) -> Column:
+        return F.col("rank") <= F.col("size") - F.floor(F.col("size") * overlap) + 1
+
+    host = needed_for(2 * threshold / (1 + threshold)).alias("host")
+    return ranked.where(needed_for(threshold) & (F.col("count") > 1)).select("text", "shingle", host)
+
+
+def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    """Rows of ``bucket`` and ``text``; a text has to be compared with the hosts of its buckets."""
+    banded = texts.select("cif", "text", F.explode(_band_hashes(F.col("shingles"), threshold)).alias("band"))
+    members = banded.select(F.xxhash64("cif", "band").alias("bucket"), "text", F.lit(True).alias("host"))
+    buckets = _shared(stage(members))
+    is_crowded = F.col("hosts") > _BLOCK_SIZE
+    crowded = buckets.where(is_crowded).select("bucket", "text")
+    if crowded.isEmpty():
+        return buckets
+    rarest = _rarest_shingles(texts.join(crowded, "text", "left_semi"), threshold)
+    divided = crowded.join(rarest, "text").select(F.xxhash64("bucket", "shingle").alias("bucket"), "text", "host")
+    return buckets.where(~is_crowded).unionByName(_shared(stage(divided)))
+
+
 def _own_block(member: str, group_size: str) -> Column:
     return F.pmod(F.xxhash64(member), F.ceil(F.col(group_size) / _BLOCK_SIZE)).alias("block")
 
@@ -80,21 +120,20 @@ def _every_block(group_size: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(group_size) / _BLOCK_SIZE) - 1)).alias("block")
 
 
-def _proposed_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of an employer's texts that agree in at least one band."""
-    bands = 1 if threshold >= 1 else math.ceil(math.log(_MISS_RATE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    banded = texts.select("cif", "text", F.explode(_band_hashes(F.col("shingles"), bands)).alias("band"))
-    buckets = stage(banded.select(F.xxhash64("cif", "band").alias("bucket"), "text"))
-    shared = lookup(buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    visitors = shared.select("bucket", _every_block("count"), F.col("text").alias("text_a"))
-    hosts = shared.select("bucket", _own_block("text", "count"), F.col("text").alias("text_b"))
-    pairs = lookup(visitors, hosts, ["bucket", "block"], "inner").where("text_a < text_b")
-    return pairs.select("text_a", "text_b").distinct()
+def candidate_pairs(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """The distinct pairs ``text_a``, ``text_b`` of one employer that are worth comparing."""
+    if not 0 < threshold < 1:
+        raise ValueError("The similarity threshold has to lie between 0 and 1.")
+    buckets = _buckets(texts, threshold)
+    visitors = buckets.select("bucket", _every_block("hosts"), F.col("text").alias("one"))
+    hosts = buckets.where("host").select("bucket", _own_block("text", "hosts"), F.col("text").alias("other"))
+    met = lookup(visitors, hosts, ["bucket", "block"], "inner").where("one != other")
+    return met.select(F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b")).distinct()
 
 
 def similar_texts(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of different texts that reach the threshold. The columns of each side end in ``_a`` and ``_b``."""
-    pairs = _proposed_pairs(texts, threshold)
+    pairs = candidate_pairs(texts, threshold)
     for side in ("a", "b"):
         pairs = lookup(pairs, texts.toDF(*(f"{name}_{side}" for name in texts.columns)), [f"text_{side}"], "inner")
     overlapping = with_costly_column(pairs, "common", F.size(F.array_intersect("shingles_a", "shingles_b")))
@@ -106,15 +145,17 @@ def similar_texts(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
 def near_duplicate_adverts(postings: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of an employer's addresses whose texts reach the threshold, with their exact similarity.
 
-    Copies of a text are only spelled out as pairs in this last step, because the result lists pairs.
+    Copies of a text are spelled out as pairs only in this last step, because the result lists pairs.
     Where one text has very many copies, ``near_duplicate_texts`` says the same without that expansion.
     """
     adverts, texts = advert_texts(postings)
-    equal = texts.where("copies > 1").selectExpr("text AS text_a", "text AS text_b", "copies AS copies_b", "1D AS similarity")
+    equal = texts.where("copies > 1").selectExpr(
+        "text AS text_a", "text AS text_b", "copies AS copies_b", "1D AS similarity"
+    )
     text_pairs = similar_texts(texts, threshold).select(*equal.columns).unionByName(equal)
 
-    sources = adverts.select("cif", F.col("text").alias("text_a"), F.col("url").alias("one"))
-    visitors = lookup(sources, text_pairs, ["text_a"], "inner").select("*", _every_block("copies_b"))
+    addresses = adverts.select("cif", F.col("text").alias("text_a"), F.col("url").alias("one"))
+    visitors = lookup(addresses, text_pairs, ["text_a"], "inner").select("*", _every_block("copies_b"))
     hosts = lookup(adverts, texts.select("text", "copies"), ["text"], "inner").select(
         F.col("text").alias("text_b"), _own_block("url", "copies"), F.col("url").alias("other")
     )

@@ -34,7 +34,7 @@ def land_captures(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     path = f"{sink.folder}/captures.parquet"
     fresh = with_landing_columns(drop_copies(captures, "capture_id"))
-    if Folder(spark, path).names():
+    if Folder(spark, path).exists():
         first_day, last_day = health.agg(F.min("run_day"), F.max("run_day")).first()
         landed = spark.read.schema(fresh.schema).parquet(path).where(F.col("run_day").between(first_day, last_day))
         fresh = fresh.join(landed, "capture_id", "left_anti")

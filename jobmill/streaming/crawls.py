@@ -16,7 +16,7 @@ from jobmill.operators.reports import DASHBOARD_KEYS, employer_dashboard
 from jobmill.plans.ingest import harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
-from jobmill.sources.captures import BodyReader, digest
+from jobmill.sources.captures import BodyReader, digest, in_period
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import Scratch
 from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
@@ -52,10 +52,10 @@ def digest_runs(
     """
     micros = F.unix_micros("run_ts")
     count, *period = runs.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    in_period = captures.where(F.col("run_ts").between(*(F.timestamp_micros(F.lit(end)) for end in period)))
+    candidates = in_period(captures, *(F.timestamp_micros(F.lit(end)) for end in period))
     if count <= max_broadcast:
-        return digest(in_period.join(F.broadcast(runs), RUN, "left_semi"), readers)
-    return lookup(digest(in_period, readers), runs, RUN, "inner")
+        return digest(candidates.join(F.broadcast(runs), RUN, "left_semi"), readers)
+    return lookup(digest(candidates, readers), runs, RUN, "inner")
 
 
 def _ingest_marked_runs(source: Warehouse, sink: Warehouse, markers: DataFrame, batch_id: int) -> None:

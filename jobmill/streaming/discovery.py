@@ -14,11 +14,11 @@ from jobmill.warehouse import Warehouse, open_folders
 def advert_sightings(postings: DataFrame) -> DataFrame:
     """Per address: its first posting, and when and how often it was seen; for a stream or a table."""
     sighting = ["run_ts", "source_rank", "posting_id", "cif", "title"]
-    adverts = (
-        postings.select("url", *sighting)
-        .dropDuplicates(["posting_id"])
-        .groupBy("url")
-        .agg(F.min(F.struct(*sighting)).alias("first"), F.max("run_ts").alias("last_seen"), F.count("*").alias("sightings"))
+    distinct = postings.select("url", *sighting).dropDuplicates(["posting_id"])
+    adverts = distinct.groupBy("url").agg(
+        F.min(F.struct(*sighting)).alias("first"),
+        F.max("run_ts").alias("last_seen"),
+        F.count("*").alias("sightings"),
     )
     first_seen = F.col("first.run_ts").alias("first_seen")
     return adverts.select("url", "first.posting_id", "first.cif", "first.title", first_seen, "last_seen", "sightings")
@@ -58,13 +58,15 @@ def link_fetch_states(captures: DataFrame) -> DataFrame:
         F.when(succeeded(), F.col("capture_id")).alias("detail_id"),
         F.lit(True).alias("requested"),
     )
-    links = (
-        listed.unionByName(requested, allowMissingColumns=True)
-        .groupBy(*RUN, "link")
-        .agg(F.min("listed_at").alias("listed_at"), F.max("detail_id").alias("detail_id"), F.max("requested").alias("requested"))
+    mentions = listed.unionByName(requested, allowMissingColumns=True)
+    links = mentions.groupBy(*RUN, "link").agg(
+        F.min("listed_at").alias("listed_at"),
+        F.max("detail_id").alias("detail_id"),
+        F.max("requested").alias("requested"),
     )
     state = F.when(F.col("detail_id").isNotNull(), "fetched").when(F.col("requested"), "failed").otherwise("missing")
-    return links.where(F.col("listed_at").isNotNull()).select(*RUN, "link", "listed_at", state.alias("state"), "detail_id")
+    named = links.where(F.col("listed_at").isNotNull())
+    return named.select(*RUN, "link", "listed_at", state.alias("state"), "detail_id")
 
 
 def board_links_table(sink: Warehouse) -> StateTable:

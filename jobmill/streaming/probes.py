@@ -58,14 +58,18 @@ def host_health(probes: DataFrame) -> DataFrame:
     """
     failed = F.col("http_status").isin(*BLOCKED_STATUSES) | (F.col("http_status") >= 500)
     checks = probes.select(
-        "probe_id", host(F.col("url")).alias("host"), utc_hour(F.col("probed_at")).alias("window_start"), failed.alias("failed")
+        "probe_id",
+        host(F.col("url")).alias("host"),
+        utc_hour(F.col("probed_at")).alias("window_start"),
+        failed.alias("failed"),
     )
     hours = (
         checks.dropDuplicates(["probe_id"])
         .groupBy("host", "window_start")
         .agg(F.count("*").alias("checks"), F.count_if("failed").alias("failures"))
     )
-    return hours.withColumn("outage", (F.col("checks") >= MIN_CHECKS_FOR_OUTAGE) & (2 * F.col("failures") >= F.col("checks")))
+    outage = (F.col("checks") >= MIN_CHECKS_FOR_OUTAGE) & (2 * F.col("failures") >= F.col("checks"))
+    return hours.withColumn("outage", outage)
 
 
 def host_health_table(sink: Warehouse) -> StateTable:

@@ -80,8 +80,9 @@ class Warehouse:
         reader = self.spark.readStream.schema(TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A glob with one alternative: unlike a plain path it may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        path = f"{self.folder}/{name}.parquet"
+        # The file source wants a folder, but a glob with one alternative may also name a single file.
+        return reader.parquet(path if Folder(self.spark, path).exists() else f"{self.folder}/{{{name}.parquet}}")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's current version and return them as read back."""

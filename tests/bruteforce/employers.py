@@ -127,7 +127,8 @@ def resolutions(tables):
         cui, name, inactive = identity(record).values()
         error = error or ("no_data" if record is None else "no_name" if not name else "no_cui" if not cui else None)
         found = {"resolved_by": way, "resolved_cif": str(cui), "company": v.upper(name), "active": not inactive}
-        yield {"cif": run[0], "run_ts": run[1], **(dict.fromkeys(found) if error else found), "error": error, "record": record}
+        outcome = dict.fromkeys(found) if error else found
+        yield {"cif": run[0], "run_ts": run[1], **outcome, "error": error, "record": record}
 
 
 def resolve_companies(tables):
@@ -259,7 +260,8 @@ def stale_snapshots(tables):
     latest = v.last(own, "cif", "run_ts")
     for old in snapshots(tables):
         if new := latest.get(old["cif"]):
-            changed = {"id_changed": old["cui"] != new["cui"], "name_changed": old["name"].upper() != new["name"].upper()}
+            renamed = old["name"].upper() != new["name"].upper()
+            changed = {"id_changed": old["cui"] != new["cui"], "name_changed": renamed}
             was, now = not old["inactive"], not new["inactive"]
             if any(changed.values()) or was != now:
                 yield {"cif": old["cif"], "checked_at": new["run_ts"], **changed, "was_active": was, "is_active": now}

@@ -101,7 +101,7 @@ def verify_backed_up_jobs(tables):
         for url in filter(None, {v.get(entry, "url") for entry in file["jobs"] or []}):
             valid = v.ok(latest[url]) if url in latest else None
             deleted = valid is False and url in stored
-            yield {"cif": cif, "url": url, "http_status": latest[url]["http_status"], "valid": valid, "deleted": deleted}
+            yield {"cif": cif, "url": url, **v.pick(latest[url], "http_status"), "valid": valid, "deleted": deleted}
 
 
 def sweep_published_jobs(tables):
@@ -109,11 +109,16 @@ def sweep_published_jobs(tables):
     for cif, listing in pages.latest_listings(tables).items():
         for url, title in listing.items():
             deleted = latest[url]["verdict"] == "expired" and url in stored
-            yield {"cif": cif, "url": url, "title": title, **v.pick(latest[url], "http_status verdict"), "deleted": deleted}
+            checked = v.pick(latest[url], "http_status verdict")
+            yield {"cif": cif, "url": url, "title": title, **checked, "deleted": deleted}
 
 
 def compare_liveness_policies(tables):
-    classifiers = {"content": classify_by_content, "reachability": classify_by_reachability, "status": classify_by_status}
+    classifiers = {
+        "content": classify_by_content,
+        "reachability": classify_by_reachability,
+        "status": classify_by_status,
+    }
     policies = {name: Latest(classify(tables)) for name, classify in classifiers.items()}
     for cif, jobs in employers_jobs(tables).items():
         judged = [{name: latest[job["url"]]["verdict"] for name, latest in policies.items()} for job in jobs]

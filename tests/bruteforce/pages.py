@@ -188,7 +188,8 @@ def flag_expired_details(tables):
     for page in v.last(captures(tables, "ats_detail", only_ok=False), f"{RUN} url", "capture_id").values():
         text = page["body"] or ""
         expired = page["http_status"] == 0 or "no longer available" in text or "404" in text
-        yield {**v.pick(page, f"{RUN} url"), "detail_id": page["capture_id"], "expired": expired, "has_text": bool(text)}
+        findings = {"expired": expired, "has_text": bool(text)}
+        yield {**v.pick(page, f"{RUN} url"), "detail_id": page["capture_id"], **findings}
 
 
 def collect_ats_postings(tables):

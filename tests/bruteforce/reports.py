@@ -95,7 +95,8 @@ def find_jobs(tables):
     for target in tables["targets"]:
         named = by_name.get(target["legal_name"].upper(), []) if target["legal_name"] else []
         verified = [job for job in named if job["status"] == "verified"]
-        for lookup, jobs in {"cif": by_cif.get(target["cif"], []), "company": named, "company_verified": verified}.items():
+        found = {"cif": by_cif.get(target["cif"], []), "company": named, "company_verified": verified}
+        for lookup, jobs in found.items():
             for job in jobs:
                 yield {"target_cif": target["cif"], "lookup": lookup, **v.pick(job, "url title status")}
 

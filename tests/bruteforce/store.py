@@ -84,10 +84,12 @@ def export_job_batches(tables):
 def upsert_jobs(tables):
     def strength(update):
         time = update["scraped_at"]
-        return time is None, -time.timestamp() if time else 0, update["cif"] is None, update["cif"], -update["update_id"]
+        age = -time.timestamp() if time else float("inf")
+        return age, update["cif"] is None, update["cif"], -update["update_id"]
 
     upserts = v.grouped([u for u in tables["job_updates"] if u["op"] == "upsert" and u["url"]], "url")
-    return {**stored(tables), **{url: v.pick(min(group, key=strength), v.JOB_FIELDS) for url, group in upserts.items()}}.values()
+    winners = {url: v.pick(min(group, key=strength), v.JOB_FIELDS) for url, group in upserts.items()}
+    return (stored(tables) | winners).values()
 
 
 def delete_jobs(tables):
@@ -147,7 +149,8 @@ def backup_jobs(tables):
 
 def backups(tables):
     files = [(file, v.load(file["file_text"])) for file in tables["job_files"] if file["kind"] == "backup"]
-    return [{**file, "cif": doc["cif"], "jobs": v.get(doc, "jobs", kind=list)} for file, doc in files if v.get(doc, "cif")]
+    owned = [(file, doc) for file, doc in files if v.get(doc, "cif")]
+    return [{**file, "cif": doc["cif"], "jobs": v.get(doc, "jobs", kind=list)} for file, doc in owned]
 
 
 def restore_jobs(tables):

@@ -24,11 +24,25 @@ TITLES = [
     " ",
     None,
 ]
-NAMES = ["Acme SRL", "ACME SRL", "Acmé  S.R.L.", "Akme SRL", "Grup Acme Nord", "Cme SRL", "Straße SA", "A", "?", "", None]
+NAMES = [
+    "Acme SRL",
+    "ACME SRL",
+    "Acmé  S.R.L.",
+    "Akme SRL",
+    "Grup Acme Nord",
+    "Cme SRL",
+    "Straße SA",
+    "A",
+    "?",
+    "",
+    None,
+]
 PLACES = ["Arad", " ARAD\xa0", "Iași", "Iaşi", "Iasi, Romania", "ROMANIA", " romania", "România", "Vienna", "", None]
-TAGS = ["sql", "SQL", " sql", "Șofer", "cafe\u0301", "한국어", "\u0301", "İ", "ø", "\u2126", "", None, *"abcdefghijklmnopqrstuv"]
+ACCENTED_TAGS = ["Șofer", "café", "한국어", "́", "İ", "ø", "Ω"]
+TAGS = ["sql", "SQL", " sql", *ACCENTED_TAGS, "", None, *"abcdefghijklmnopqrstuv"]
 WORKMODES = ["Remote", "remote", "home OFFICE", "on-site", "hybrid", "flexible", " ", "", None]
-SALARIES = ["5000-8000 RON", "5001-9000 LEI", "900-800 EUR", "1-999999999 EUR", "30000-90000 RON", "1-2 RON\n", "٣-٤ RON", "", None]
+MALFORMED_SALARIES = ["1-2 RON\n", "٣-٤ RON", "", None]
+SALARIES = ["5000-8000 RON", "5001-9000 LEI", "900-800 EUR", "1-999999999 EUR", "30000-90000 RON", *MALFORMED_SALARIES]
 STATUSES = ["scraped", "scraped", "verified", "tested", "published", "Verified", "", None]
 SENTENCES = [
     "JavaScript training",
@@ -44,7 +58,17 @@ SENTENCES = [
     " ".join(f"skill{number:02d}" for number in range(24)),
     "a long and steady sentence about the daily duties that comes up again and again in many of the adverts",
 ]
-TIMES = ["2025-07-08T06:23:58.000Z", "2025-07-08T06:23:58.123456+02:00", "2025-07-08T06:23", "2025-07-08", "2025-02-30", "soon"]
+TIMES = [
+    "2025-07-08T06:23:58.000Z",
+    "2025-07-08T06:23:58.123456+02:00",
+    "2025-07-08T06:23",
+    "2025-07-08",
+    "2025-02-30",
+    "soon",
+]
+KINDS = "ats_search ats_detail board_listing board_detail cards registry_record registry_search directory job_search"
+PLACE_LISTS = ['["Romania-Arad"," Romania-Romania-Iași",""]', "[]", '["Cluj",1]', '["Arad",null]', "Bucuresti", None]
+STEADY_POSTING = {"title": "Casier", "salary": None, "workmode": "remote", "location": ["Arad"]}
 PAGES = [
     "<title> Casier\xa0</title>Apply",
     "<TITLE>A &amp; B</TITLE><script>'Job Expired'</script>",
@@ -113,7 +137,9 @@ class Odd(random.Random):
     def url(self):
         endings = ["", "", "", "", "?ref=1", "?utm_x=1&&a=2#top", "?a=2&refId", "?reference=1", "#?x", " ", "\n"]
         rare = ["", "jobs.example/1", "HTTP://Jobs.Example?x", "https:///1", self.ats_url()]
-        return self.choice(rare) if self.random() < 0.15 else f"https://jobs.example/{self.randint(1, 12)}{self.choice(endings)}"
+        if self.random() < 0.15:
+            return self.choice(rare)
+        return f"https://jobs.example/{self.randint(1, 12)}{self.choice(endings)}"
 
     def ats_url(self):
         return f"https://ats.example/careersection/external/jobdetail.ftl?job={self.choice([1, 2, 3, '', 'undefined'])}"
@@ -137,9 +163,11 @@ class Odd(random.Random):
 
     def json(self, value):
         value = self.mangle(value)
-        text = json.dumps(None if value is ABSENT else value, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+        style = {"ensure_ascii": self.random() < 0.5, "indent": self.choice([None, 1])}
+        text = json.dumps(None if value is ABSENT else value, **style)
         if self.random() < 0.05:
-            return self.choice([f"{text}]", f"{text} x", text * 2, text.replace('"', "'"), text.replace("{", '{"a":1,"a":2,', 1)])
+            single_quoted, repeated_key = text.replace('"', "'"), text.replace("{", '{"a":1,"a":2,', 1)
+            return self.choice([f"{text}]", f"{text} x", text * 2, single_quoted, repeated_key])
         return self.cut(text)
 
     def record(self, cif):
@@ -186,7 +214,7 @@ class Odd(random.Random):
         }
 
     def requisition(self):
-        places = self.choice(['["Romania-Arad"," Romania-Romania-Iași",""]', "[]", '["Cluj",1]', '["Arad",null]', "Bucuresti", None])
+        places = self.choice(PLACE_LISTS)
         column = [self.choice(TITLES), places, "azi"][: self.choice([1, 3, 3, 3])]
         return {"jobId": self.choice([1, "1", 2, 3, 10**20, "", None]), "contestNo": "R1", "column": column}
 
@@ -210,7 +238,8 @@ class Odd(random.Random):
             case "board_listing":
                 return "list", self.cut("\n".join(link.format(self.randint(1, 3)) for link in self.some(LINKS, 6)))
             case "board_detail":
-                return f"https://board.example/anunt/{self.randint(1, 3)}", self.cut("".join(self.some(ADVERT_PARTS, 6)))
+                url = f"https://board.example/anunt/{self.randint(1, 3)}"
+                return url, self.cut("".join(self.some(ADVERT_PARTS, 6)))
             case "cards":
                 return "search", self.cut(CARD_PARTS[1] + "".join(self.some(CARD_PARTS, 20)))
             case "registry_record":
@@ -226,8 +255,8 @@ class Odd(random.Random):
         return kind, self.json(body)
 
     def capture(self):
-        kinds = "ats_search ats_detail board_listing board_detail cards registry_record registry_search directory job_search"
-        kind, cif = self.choice([*kinds.split(), "ats_detail", "board_detail", "registry_record", "Cards"]), self.choice(CIFS)
+        kind = self.choice([*KINDS.split(), "ats_detail", "board_detail", "registry_record", "Cards"])
+        cif = self.choice(CIFS)
         url, body = self.response(kind, cif)
         return {
             "run_ts": self.time(),
@@ -250,7 +279,7 @@ class Odd(random.Random):
             "description": self.description(),
             "uid": self.choice([None, "", str(self.randint(1, 200))]),
             "job_id": self.choice([None, None, "", str(self.randint(1, 200))]),
-            **({"title": "Casier", "salary": None, "workmode": "remote", "location": ["Arad"]} if self.random() < 0.5 else {}),
+            **(STEADY_POSTING if self.random() < 0.5 else {}),
         }
 
     def probe(self):
@@ -285,12 +314,15 @@ class Odd(random.Random):
         lists = [entries, {"jobs": entries, "urls": ["x"]}, {"jobs": 1, "urls": entries}, {"links": entries}]
         backup = {"cif": self.choice(CIFS), "count": 9, "jobs": self.several(self.backed_up_job, 5)}
         kind, document = self.choice([("backup", backup), ("url_list", self.choice(lists))])
-        return {"file_path": f"files/{number}.json", "kind": kind, "saved_at": self.time(), "file_text": self.json(document)}
+        saved = {"saved_at": self.time(), "file_text": self.json(document)}
+        return {"file_path": f"files/{number}.json", "kind": kind, **saved}
 
     def target(self, cif):
-        optional = {name: self.choice([name, "", None]) for name in ("website", "career_url", "default_location", "scraper_file")}
+        columns = ("website", "career_url", "default_location", "scraper_file")
+        optional = {name: self.choice([name, "", None]) for name in columns}
         brand = self.choice(["acme", "Acme", "a", "straße", "%", ""])
-        return {"cif": cif, "legal_name": self.choice(NAMES), "brand": brand, "api_base": "https://ats.example", **optional}
+        names = {"legal_name": self.choice(NAMES), "brand": brand}
+        return {"cif": cif, **names, "api_base": "https://ats.example", **optional}
 
     def stored_company(self, cif):
         names = [*NAMES, *(f"Group {number}" for number in range(20))]
@@ -323,7 +355,9 @@ def odd_tables(seed):
     entries = [{"list_name": name, "term": term} for name, terms in lists.items() for term in terms]
     return {
         "captures": odd.log("capture_id", odd.capture, 1800),
-        "crawl_runs": [{"cif": odd.choice([*CIFS, "7"]), "run_ts": odd.time(), "completed_at": odd.time()} for _ in range(120)],
+        "crawl_runs": [
+            {"cif": odd.choice([*CIFS, "7"]), "run_ts": odd.time(), "completed_at": odd.time()} for _ in range(120)
+        ],
         "targets": [odd.target(cif) for cif in [*CIFS[:-1], "424242"]],
         "raw_postings": odd.log("posting_id", odd.posting, 600),
         "jobs": list({job["url"]: job for job in (odd.job() for _ in range(150))}.values()),

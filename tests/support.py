@@ -65,7 +65,7 @@ def assert_same_rows(actual, expected):
     found, wanted = (Counter(map(_comparable, rows)) for rows in (actual, expected))
     surplus, missing = (sorted(rows.elements(), key=repr) for rows in (found - wanted, wanted - found))
     if surplus or missing:
-        raise AssertionError(f"{len(surplus)} unexpected, such as {surplus[:2]}\n{len(missing)} missing, such as {missing[:2]}")
+        raise AssertionError(f"{len(surplus)} unexpected: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}")
 
 
 def frame(spark, table, *rows):
@@ -102,6 +102,12 @@ def captured(*responses):
     ]
 
 
+def probe(number, url, status, body, method="GET"):
+    """A link check."""
+    checked = {"probe_id": number, "probed_at": day(2), "url": url, "http_method": method}
+    return {**checked, "http_status": status, "body": body, "error": "timeout"}
+
+
 def json_lines(folder):
     """The documents in a published JSON folder, parsed without Spark."""
     return [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, captured, day, json_lines, rows_of,
 
 ACME = {"cui": 1, "name": "Acme srl"}
 OTHER = {"cui": 2, "name": "Acme Retail srl"}
+ENDS_WITH_BRAND = {"cui": 3, "name": "Grup Acme"}
 FAILS = {"success": False}
 
 
@@ -26,7 +27,7 @@ CASES = {
     "empty_does_not_fall_back": ({"registry": ACME}, [{"data": None}], [operating(OTHER)], (None, None, "no_data")),
     "nameless": (None, [{"data": {"cui": 1}}], None, (None, None, "no_name")),
     "id_of_wrong_type": (None, [{"data": {**ACME, "cui": "1"}}], None, (None, None, "no_cui")),
-    "brand_word_wins": (None, [FAILS], [operating({"cui": 3, "name": "Grup Acme"}), operating(OTHER)], ("brand", "2", None)),
+    "brand_word_wins": (None, [FAILS], [operating(ENDS_WITH_BRAND), operating(OTHER)], ("brand", "2", None)),
     "no_candidates": (None, [FAILS], [], (None, None, "no_candidates")),
     "only_struck_off": (None, [FAILS], [{**OTHER, "statusLabel": "Radiată"}], (None, None, "no_active")),
     "candidate_not_looked_up": (None, [FAILS], [operating(ACME)], (None, None, "lookup_failed")),

@@ -119,32 +119,37 @@ def test_each_source_reads_titles_its_own_way(spark, source, expected):
 
 
 def test_free_text_work_modes(spark):
-    cases = [("Remote", "remote"), ("ON-SITE", "on-site"), ("home office", "on-site"), ("flexible", "hybrid"), ("", None)]
+    cases = [("Remote", "remote"), ("ON-SITE", "on-site"), ("home office", "on-site"), ("flexible", "hybrid")]
+    cases += [("Hybrid", "hybrid"), ("", None), (None, None)]
     assert_maps(spark, workmode.normalized_workmode, cases)
 
 
 def test_unknown_places_fall_back_to_the_country(spark):
     unchanged = [["România"], ["Bucharest"], ["Cluj-Napoca"], ["Sibiu", "Sibiu"], [" romania"]]
     replaced = [["Bulgaria"], [], None, ["ROMANIA"], ["Bucuresti"], [None]]
-    cases = [*((kept, kept) for kept in unchanged), *((lost, ["România"]) for lost in replaced), (["ARAD", "Vienna"], ["ARAD"])]
+    cases = [(kept, kept) for kept in unchanged] + [(lost, ["România"]) for lost in replaced]
+    cases.append((["ARAD", "Vienna"], ["ARAD"]))
     cities = Vocabulary(cities=("Bucharest", "București", "Cluj-Napoca", "Sibiu", "Arad")).cities
     assert_maps(spark, partial(places.known_locations, cities=cities), cases, "array<string>")
 
 
 def test_requisition_places_are_decoded_or_guessed(spark):
     cases = [('["Romania-Arad"]', ["Arad"]), ("Cluj, RO", ["Cluj-Napoca"]), ("[1]", ["România"]), ("[]", [])]
-    assert_maps(spark, places.requisition_locations, [*cases, ('["Bucharest", null]', ["București"]), (None, ["România"])])
+    cases += [('["Bucharest", null]', ["București"]), (None, ["România"])]
+    assert_maps(spark, places.requisition_locations, cases)
 
 
 def test_card_places_lose_the_country(spark):
-    assert_maps(spark, places.card_locations, [("Romania Arad", ["Arad"]), ("Romania", ["România"]), (None, ["România"])])
+    cases = [("Romania Arad", ["Arad"]), ("Romania", ["România"]), (None, ["România"])]
+    assert_maps(spark, places.card_locations, cases)
 
 
 def test_page_titles_give_job_and_place(spark):
     titles = ["Casier in Arad la Acme | Jobs+", "Specialist in Marketing in Arad la Acme", "Casier in Arad"]
     reader = partial(board.read_advert, board=board.Board(name="Jobs+"))
     adverts = evaluate(spark, reader, [f"<title>{title}</title>" for title in titles])
-    assert [(a["title"], a["location"]) for a in adverts] == [("Casier", "Arad"), ("Specialist", None), ("Casier", None)]
+    found = [(advert["title"], advert["location"]) for advert in adverts]
+    assert found == [("Casier", "Arad"), ("Specialist", None), ("Casier", None)]
 
 
 def test_links_are_read_as_html_defines_them(spark):
@@ -166,13 +171,15 @@ def test_nested_cards_each_count_and_unclosed_fields_end_with_their_parent(spark
 
 
 def test_other_sites_need_only_another_layout(spark):
-    layout = CardLayout("https://other.example/a/", (Selector("tr"),), (Selector("a"),), (), (Selector("i"),), (Selector("a"),))
+    row, link, italics = ((Selector(tag),) for tag in ("tr", "a", "i"))
+    layout = CardLayout("https://other.example/a/", card=row, title=link, company=(), place=italics, url=link)
     card = {"title": "Cook", "company": None, "place": "Arad", "url": "https://other.example/a/7"}
     assert_maps(spark, partial(result_cards, layout=layout), [("<tr><a href=7>Cook</a><i>Arad</i></tr>", [card])])
 
 
 def test_hostile_markup_is_read_in_linear_time(spark):
-    pieces = ["<a ", '<a b="', "<a b=c ", "<!--", "<script ", "<", "<p></q>", "<p data-job-id class=job-card-list__title>x"]
+    nested_card = "<p data-job-id class=job-card-list__title>x"
+    pieces = ["<a ", '<a b="', "<a b=c ", "<!--", "<script ", "<", "<p></q>", nested_card]
     started = time.monotonic()
     assert not any(evaluate(spark, partial(result_cards, layout=cards.LAYOUT), [piece * 100_000 for piece in pieces]))
     assert time.monotonic() - started < 30

@@ -34,7 +34,8 @@ def test_unresolved_runs_and_untitled_requisitions_are_quarantined(ingested, odd
     reasons = [{"cif": cif, "run_ts": time, "reason": errors.get((cif, time), "not_a_target")} for cif, time in runs]
     assert_same_rows(rows_of(ingested.read("quarantine/runs")), [row for row in reasons if row["reason"]])
 
-    untitled = sorted((r["capture_id"], r["pos"], "no_title") for r in pages.parse_requisitions(odd) if r["title"] is None)
+    requisitions = pages.parse_requisitions(odd)
+    untitled = sorted((row["capture_id"], row["pos"], "no_title") for row in requisitions if row["title"] is None)
     assert sorted(ingested.read("quarantine/requisitions").select("capture_id", "pos", "reason").collect()) == untitled
 
 

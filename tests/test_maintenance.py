@@ -1,6 +1,7 @@
 """The side outputs of the jobs that land captures and maintain the job table."""
 
 import json
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -9,6 +10,8 @@ import pytest
 from jobmill.plans import enrichment, extraction, maintenance, sweeps
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.sinks.envelopes import PIECE_SIZE
+from jobmill.streaming.crawls import stream_ingest_jobs
+from jobmill.streaming.discovery import stream_links_to_details
 from tests.bruteforce import expected_rows, pages
 from tests.bruteforce.values import distinct
 from tests.support import assert_same_rows, captured, day, json_lines, rows_of, write_tables
@@ -22,10 +25,17 @@ def test_captures_land_once_and_serve_as_input(spark, odd, tmp_path, out):
     assert (Path(out.folder) / "captures.parquet" / "run_day=2026-01-02" / "kind=cards").is_dir()
     assert_same_rows(rows_of(out.read("captures").drop("run_day")), distinct(odd["captures"], "capture_id"))
     assert_same_rows(rows_of(extraction.extract_result_cards(spark, out.folder)), pages.extract_result_cards(odd))
+    assert_same_rows(rows_of(stream_links_to_details(spark, out.folder)), pages.stream_links_to_details(odd))
     with pytest.raises(ValueError, match="cannot be landed"):
         extraction.land_captures(spark, out.folder, out.folder)
 
 
+def test_landed_captures_can_be_ingested(spark, odd, out):
+    shutil.copytree(odd.folder, out.folder, ignore=shutil.ignore_patterns("captures.parquet"))
+    extraction.land_captures(spark, odd.folder, out.folder)
+    assert_same_rows(rows_of(stream_ingest_jobs(spark, out.folder)), expected_rows(stream_ingest_jobs, odd))
+
+
 def test_unreadable_responses_are_quarantined(spark, tmp_path, out):
     # The broken bodies are made up for the test.
     bodies = [('{"data": [', {}), ("[]", {}), ("{}", {"http_status": 500})]
@@ -48,7 +58,10 @@ def test_postings_of_unknown_employers_are_quarantined(spark, odd, out):
 
 def test_requests_without_a_key_are_quarantined_and_change_nothing(spark, tmp_path, out):
     requests = [("upsert", "", "1"), ("delete_url", "", "1"), ("delete_cif", "a", ""), ("delete_cif", "a", None)]
-    updates = [{"update_id": n, "sent_at": day(2), "op": op, "url": url, "cif": cif} for n, (op, url, cif) in enumerate(requests)]
+    updates = [
+        {"update_id": number, "sent_at": day(2), "op": op, "url": url, "cif": cif}
+        for number, (op, url, cif) in enumerate(requests)
+    ]
     folder = write_tables(tmp_path / "in", job_updates=updates * 2, jobs=[{"url": "", "cif": ""}, {"url": "a"}])
 
     for job in (maintenance.upsert_jobs, maintenance.delete_jobs):
@@ -70,7 +83,7 @@ def test_requests_without_a_key_are_quarantined_and_change_nothing(spark, tmp_pa
     ],
 )
 def test_rewriting_the_table_in_place_keeps_other_columns_and_is_idempotent(spark, odd, out, job):
-    write_tables(out.folder, **{name: odd[name] for name in ("jobs", "job_updates", "companies", "vocabulary", "probes")})
+    shutil.copytree(odd.folder, out.folder)
     stored = {row["url"]: row for row in odd["jobs"]}
     changed = ({**stored.get(row["url"], {}), **row} for row in expected_rows(job, odd))
     expected = [{name: row[name] for name in JOB_COLUMNS} for row in changed]

@@ -100,6 +100,18 @@ def test_near_duplicates_are_true_and_hardly_any_are_missed(spark, request, monk
     assert 1.0 not in missed and len(missed) <= 0.05 * sum(value < 1 for value in true.values())
 
 
+def test_shared_boilerplate_does_not_make_every_pair_a_candidate(spark):
+    boilerplate = " ".join(f"shared{position}" for position in range(84))
+    own_parts = [" ".join(f"own{number}x{position}" for position in range(18)) for number in range(8000)]
+    texts = [f"{boilerplate} {part}" for part in [*own_parts, f"{own_parts[7]} edited"]]
+    rows = ({"posting_id": n, "cif": "1", "url": str(n), "description": text} for n, text in enumerate(texts))
+    shingled = similarity.advert_texts(frame(spark, "raw_postings", *rows)).texts
+
+    assert similarity.candidate_pairs(shingled).count() < 10 * len(texts)
+    (pair,) = similarity.similar_texts(shingled).collect()
+    assert {pair.first_url_a, pair.first_url_b} == {"7", "8000"}
+
+
 def test_the_compact_form_expands_to_the_same_pairs(spark, edited_adverts):
     relations = grouped(rows_of(matching.near_duplicate_texts(spark, edited_adverts.folder)), "relation")
     copies = {key: [row["url_b"] for row in rows] for key, rows in grouped(relations["copy"], "cif url_a").items()}

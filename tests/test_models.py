@@ -16,7 +16,7 @@ from jobmill.plans import learning
 from jobmill.warehouse import Warehouse
 from tests.bruteforce import links
 from tests.bruteforce import values as v
-from tests.support import day, frame
+from tests.support import frame, probe
 
 
 def scores(rows, column):
@@ -47,14 +47,16 @@ def test_salary_estimates_beat_the_median(spark, large_sample, out):
     assert error <= 0.7 * statistics.median(abs(median - row.label) for row in labelled)
     assert out.read("metrics/salary").first().median_error == pytest.approx(error, rel=0.01)
 
-    rescored = SalaryModel.load(out.current_path("models/salary")).score(Warehouse(spark, large_sample.folder).read("jobs"))
+    jobs = Warehouse(spark, large_sample.folder).read("jobs")
+    rescored = SalaryModel.load(out.current_path("models/salary")).score(jobs)
     assert scores(rescored.collect(), "estimate") == pytest.approx(scores(rows, "estimate"))
 
 
 def test_expiry_risk_ranks_closed_jobs_higher(spark, large_sample, out):
     rows = learning.predict_expiry_risk(spark, large_sample.folder, out.folder).collect()
     checks = links.Latest(check for check in links.classify_by_content(large_sample) if check["verdict"] != "error")
-    labels = {job["url"]: {"expired": True, "active": False}.get(checks[job["url"]]["verdict"]) for job in large_sample["jobs"]}
+    outcomes = {"expired": True, "active": False}
+    labels = {job["url"]: outcomes.get(checks[job["url"]]["verdict"]) for job in large_sample["jobs"]}
     assert scores(rows, "label") == labels
 
     still_open = sorted(row.risk for row in rows if row.label is False)
@@ -85,10 +87,11 @@ def test_suggested_tags_beat_the_commonest_ones(spark, large_sample, out):
 
 def test_a_jobs_own_label_never_reaches_its_score(spark, sample):
     def results(salary, tag):
-        jobs = frame(spark, "jobs", *sample["jobs"], {"url": "probe", "title": "Zyx Cook", "salary": salary, "tags": [tag]})
+        job = {"url": "own", "title": "Zyx Cook", "salary": salary, "tags": [tag]}
+        jobs = frame(spark, "jobs", *sample["jobs"], job)
         _, scored = SalaryModel.train(salary_examples(jobs))
         suggestions = tag_rules.suggest_tags(tag_rules.learn_tag_rules(jobs), jobs)
-        return scores(scored.collect(), "estimate")["probe"], scores(suggestions.collect(), "suggested")["probe"]
+        return scores(scored.collect(), "estimate")["own"], scores(suggestions.collect(), "suggested")["own"]
 
     (low, first_tags), (high, second_tags) = results("100-100 RON", "one"), results("99999-99999 RON", "other")
     assert low == pytest.approx(high) and first_tags == second_tags
@@ -151,10 +154,7 @@ def test_closing_sentences_are_learned_from_gone_pages(spark):
         ("reopened", 200, closed),
         ("reopened", 200, "<p>Apply</p>"),
     ]
-    probes = (
-        {"probe_id": n, "probed_at": day(2), "url": url, "http_method": "GET", "http_status": status, "body": f"<h1>Careers</h1>{body}"}
-        for n, (url, status, body) in enumerate(pages)
-    )
+    probes = (probe(n, url, status, f"<h1>Careers</h1>{body}") for n, (url, status, body) in enumerate(pages))
     found = soft_expiry.detect_soft_expiry(frame(spark, "probes", *probes), frame(spark, "jobs", {"url": "soft"}))
     assert sorted(found.select("url", "stored", "wording", "evidence").collect()) == [
         ("respaced", False, "job expired", "respaced_phrase"),
@@ -163,8 +163,8 @@ def test_closing_sentences_are_learned_from_gone_pages(spark):
 
 
 def test_soft_expiry_finds_exactly_the_sample_pages_without_an_apply_link(spark, large_sample):
-    answers = [probe for probe in links.probes(large_sample, "GET") if v.ok(probe) or probe["http_status"] in (404, 410)]
-    pages = {url: probe["body"] for url, probe in links.Latest(answers).items() if v.ok(probe) and probe["body"]}
+    answers = [row for row in links.probes(large_sample, "GET") if v.ok(row) or row["http_status"] in (404, 410)]
+    pages = {url: row["body"] for url, row in links.Latest(answers).items() if v.ok(row) and row["body"]}
     closed = {url for url, page in pages.items() if "#apply" not in page and not links.CLOSED.search(page.lower())}
     assert closed and {row.url for row in learning.detect_soft_expiry(spark, large_sample.folder).collect()} == closed
 

@@ -62,7 +62,8 @@ def test_frequent_titles_among_far_more_than_the_sketch_tracks(spark):
     slot = F.col("id") % 10_000
     title = F.when(slot < 50, "just frequent").when(slot < 89, "just rare").when(slot < 3400, "hot")
     rows = spark.range(500_000).select(F.col("id").alias("posting_id"), title.otherwise(F.hex("id")).alias("title"))
-    assert dict(sketches.frequent_titles(rows).collect()) == pytest.approx({"just frequent": 2500, "hot": 165_550}, abs=500)
+    expected = {"just frequent": 2500, "hot": 165_550}
+    assert dict(sketches.frequent_titles(rows).collect()) == pytest.approx(expected, abs=500)
 
 
 def test_the_url_filter_knows_every_stored_address(spark, tables):

@@ -92,7 +92,8 @@ def test_the_ingest_stream_keeps_companies_dashboard_and_quarantine_current(run_
 
 def test_a_backlog_too_large_to_broadcast_releases_the_same_captures(spark, odd):
     source = Warehouse(spark, odd.folder)
-    arguments = source.read("captures"), source.read("crawl_runs").select("cif", "run_ts").distinct(), directory.readers()
+    runs = source.read("crawl_runs").select("cif", "run_ts").distinct()
+    arguments = source.read("captures"), runs, directory.readers()
     joined, broadcast = (crawls.digest_runs(*arguments, max_broadcast=limit).collect() for limit in (0, 1000))
     assert joined
     assert_same_rows((row.asDict() for row in joined), (row.asDict() for row in broadcast))
@@ -110,7 +111,7 @@ def one_more(spark):
     return spark.sql("SELECT 'a' AS key, 1 AS amount")
 
 
-def test_replays_and_full_copies_never_count_twice(spark, out, totals):
+def test_replays_and_full_copies_never_count_twice(spark, totals):
     for batch_id in (0, 0, 1, 2, 2, 3, 4):
         totals.commit(one_more(spark), batch_id)
         assert totals.read().collect() == [("a", batch_id + 1)]

@@ -13,7 +13,7 @@ from tests.support import day, write_tables
 
 def test_a_failed_write_leaves_the_old_table_intact(spark, out):
     out.publish("numbers", spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "lost").isNull())
     with pytest.raises(Exception, match="lost"):
         out.publish("numbers", failing)
     assert out.read("numbers").count() == 3
