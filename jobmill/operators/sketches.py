@@ -21,8 +21,8 @@ FREQUENT_SHARE = 0.005
 _HLL_PRECISION = 15
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
-# Title counts are then off by at most about 0.02% of all titles.
-_TRACKED_TITLES = 10_000
+# Titles tracked for each one that may be reported; counts are then off by under a tenth of the cut.
+_TRACKED_PER_LEADER = 50
 
 
 def approx_distinct_postings(postings: DataFrame) -> DataFrame:
@@ -72,6 +72,7 @@ def frequent_titles(postings: DataFrame, share: float = FREQUENT_SHARE) -> DataF
     cut = 0.9 * share
     distinct = postings.select("posting_id", "title").distinct()
     titles = with_costly_column(distinct, "plain", squeeze(F.lower("title"))).where(F.col("plain") != "")
-    top = F.call_function("approx_top_k", F.col("plain"), F.lit(math.ceil(1 / cut)), F.lit(_TRACKED_TITLES))
+    most = math.ceil(1 / cut)
+    top = F.call_function("approx_top_k", F.col("plain"), F.lit(most), F.lit(most * _TRACKED_PER_LEADER))
     leaders = titles.agg(top.alias("top"), F.count("*").alias("total")).select("total", F.inline("top"))
     return leaders.where(F.col("count") >= cut * F.col("total")).selectExpr("item AS title", "count AS postings")

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     # Pages compress tenfold and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Skew is measured in bytes, and the rows of one hot key compress so well that they look fewer.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # No row is ever too late for the streams, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

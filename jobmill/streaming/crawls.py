@@ -99,5 +99,6 @@ def stream_ingest_jobs(
         lambda: _company_ledger(sink).seed(source.read("companies")),
     )
     markers = Warehouse(spark, markers_dir or input_dir).read_stream("crawl_runs", options.files_per_batch)
-    run_stream("ingest", markers, partial(_ingest_marked_runs, source, sink), sink, options)
+    tables = {"jobs": partial(live_jobs, sink), "companies": partial(live_companies, sink)}
+    run_stream(markers, partial(_ingest_marked_runs, source, sink), sink, options, **tables)
     return live_jobs(sink)

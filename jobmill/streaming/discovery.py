@@ -41,7 +41,7 @@ def stream_new_postings(
         feed.commit(adverts.join(stored, "url", "left_anti"), batch_id)
 
     sightings = advert_sightings(source.read_stream("raw_postings", options.files_per_batch))
-    run_stream("new_postings", sightings, apply_batch, sink, options)
+    run_stream(sightings, apply_batch, sink, options, new_postings=feed.read)
     return feed.read()
 
 
@@ -82,5 +82,5 @@ def stream_links_to_details(
     source, sink = open_folders(spark, input_dir, output_dir)
     links = board_links_table(sink)
     states = link_fetch_states(source.read_stream("captures", options.files_per_batch))
-    run_stream("board_links", states, links.commit, sink, options)
+    run_stream(states, links.commit, sink, options, board_links=links.read)
     return links.read()

@@ -47,7 +47,7 @@ def stream_link_state(
             states.commit(link_states(histories), batch_id)
 
     checks = classify(source.read_stream("probes", options.files_per_batch))
-    run_stream("link_states", checks.select(*verdict_schema.names), apply_batch, sink, options)
+    run_stream(checks.select(*verdict_schema.names), apply_batch, sink, options, link_states=states.read)
     return states.read()
 
 
@@ -85,5 +85,5 @@ def stream_host_health(
     source, sink = open_folders(spark, input_dir, output_dir)
     windows = host_health_table(sink)
     health = host_health(source.read_stream("probes", options.files_per_batch))
-    run_stream("host_health", health, windows.commit, sink, options)
+    run_stream(health, windows.commit, sink, options, host_health=windows.read)
     return windows.read()

@@ -12,28 +12,46 @@ from jobmill.warehouse import Warehouse
 class StreamOptions:
     """How a stream runs.
 
-    ``checkpoint_dir`` holds its progress and state, by default in ``checkpoints/`` of the output folder;
-    started again with the same folders, a stream resumes. ``files_per_batch`` bounds a micro-batch.
-    Without ``poll_seconds`` the stream works off what has arrived and ends.
+    ``checkpoint_dir``
+        Holds its progress and state, by default below ``checkpoints`` in the output folder. Started again
+        with the same folders, a stream resumes.
+    ``files_per_batch``
+        Bounds a micro-batch.
+    ``poll_seconds``
+        Keeps the stream running. Without it, the stream works off what has arrived and ends.
+    ``plain_tables``
+        Also publishes the live tables as ordinary ones after every batch, for batch jobs and for readers
+        without this library. That rewrites them whole each time.
     """
 
     checkpoint_dir: str | None = None
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    plain_tables: bool = False
 
 
 def run_stream(
-    name: str, rows: DataFrame, apply_batch: Callable[[DataFrame, int], object], sink: Warehouse, options: StreamOptions
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], object],
+    sink: Warehouse,
+    options: StreamOptions,
+    **live_tables: Callable[[], DataFrame],
 ) -> None:
-    """Hand every micro-batch's new or changed rows to ``apply_batch`` and wait for the stream to end."""
+    """Hand every micro-batch's new or changed rows to ``apply_batch`` and wait for the stream to end.
+
+    ``live_tables`` reads the tables that the batches update. The first one names the checkpoint.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id)
+        if options.plain_tables:
+            for name, read in live_tables.items():
+                sink.publish(name, read())
+
+    checkpoint = options.checkpoint_dir or f"{sink.folder}/checkpoints/{next(iter(live_tables))}"
     trigger = {"processingTime": f"{options.poll_seconds} seconds"} if options.poll_seconds else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", options.checkpoint_dir or f"{sink.folder}/checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(apply_batch)
-        .start()
-    )
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    query = writer.foreachBatch(process).start()
     try:
         query.awaitTermination()
     finally:

@@ -37,7 +37,7 @@ def stream_job_updates(
         ledger.commit(changes.latest_changes(changes.update_changes(batch)), batch_id)
 
     updates = source.read_stream("job_updates", options.files_per_batch)
-    run_stream("job_updates", updates, apply_batch, sink, options)
+    run_stream(updates, apply_batch, sink, options, jobs=lambda: live_jobs(sink))
     return live_jobs(sink)
 
 
@@ -65,5 +65,5 @@ def stream_dashboard_counts(
             )
 
     updates = changes.update_changes(source.read_stream("job_updates", options.files_per_batch))
-    run_stream("job_counts", updates.drop(*_NOT_COUNTED), apply_batch, sink, options)
+    run_stream(updates.drop(*_NOT_COUNTED), apply_batch, sink, options, job_counts=lambda: live_job_counts(sink))
     return live_job_counts(sink)

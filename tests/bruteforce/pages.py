@@ -37,7 +37,9 @@ class Tree(HTMLParser):
         self.path = [self.root]
         # HTML leaves a query parameter such as `&copy=1` alone, whereas this parser would decode it.
         self.feed(re.sub(r"&(?=\w+=)", "&amp;", html or ""))
-        self.close()
+        # HTML also drops a tag or comment that is cut off, whereas closing would turn it into text.
+        if not re.match("</?[A-Za-z]|<!", self.rawdata):
+            self.close()
 
     def handle_starttag(self, tag, attrs):
         element = Element(tag, dict(reversed(attrs)))

@@ -1,5 +1,6 @@
 """Every job with an exact result gives the same rows as its plain-Python version and its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import duckdb
@@ -99,35 +100,47 @@ JOBS = [
     discovery.stream_new_postings,
     discovery.stream_links_to_details,
 ]
-every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+every_job = pytest.mark.parametrize("job", JOBS)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A job's rows on some tables. One small job keeps few cores busy, so the selected ones run side by side."""
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+
+    def run(job, folder):
+        return rows_of(job(spark, folder))
+
+    @cache
+    def start_all(folder):
+        return {job: pool.submit(run, job, folder) for job in JOBS if job in selected}
+
+    yield lambda job, tables: start_all(tables.folder)[job].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @every_job
-def test_odd_rows(spark, odd, job):
+def test_odd_rows(result_of, odd, job):
     expected = expected_rows(job, odd)
     assert expected
-    assert_same_rows(rows_of(job(spark, odd.folder)), expected)
-
-
-@pytest.fixture(scope="module")
-def sample_result(spark, sample):
-    return cache(lambda job: rows_of(job(spark, sample.folder)))
+    assert_same_rows(result_of(job, odd), expected)
 
 
 @every_job
-def test_sample_tables(sample, sample_result, job):
-    assert_same_rows(sample_result(job), expected_rows(job, sample))
+def test_sample_tables(result_of, sample, job):
+    assert_same_rows(result_of(job, sample), expected_rows(job, sample))
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in statement_names()])
-def test_sql_statements(sample, sample_result, job):
+def test_sql_statements(result_of, sample, job):
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{sample.folder}/{name}.parquet").create_view(name)
         expected = connection.sql(statement(job.__name__)).to_arrow_table().to_pylist()
-    assert_same_rows(sample_result(job), expected)
+    assert_same_rows(result_of(job, sample), expected)
 
 
 @every_job
-def test_empty_tables(spark, empty, job):
-    assert job(spark, empty.folder).collect() == []
+def test_empty_tables(result_of, empty, job):
+    assert result_of(job, empty) == []

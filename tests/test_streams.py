@@ -90,6 +90,15 @@ def test_the_ingest_stream_keeps_companies_dashboard_and_quarantine_current(run_
     assert_same_rows(rows_of(crawls.quarantined_runs(out).read().where("reason != 'not_a_target'")), unresolved)
 
 
+def test_plain_tables_follow_every_batch(spark, odd, tmp_path, out):
+    folder = shutil.copytree(odd.folder, tmp_path / "in", ignore=shutil.ignore_patterns("job_updates.parquet"))
+    for number, end in enumerate((50, 100)):
+        write_rows(folder / "job_updates.parquet" / f"{number}.parquet", "job_updates", odd["job_updates"][:end])
+        updates.stream_job_updates(spark, folder, out.folder, StreamOptions(plain_tables=True))
+        so_far = {"jobs": odd["jobs"], "job_updates": odd["job_updates"][:end]}
+        assert_same_rows(rows_of(out.read("jobs")), expected_rows(updates.stream_job_updates, so_far))
+
+
 def test_a_backlog_too_large_to_broadcast_releases_the_same_captures(spark, odd):
     source = Warehouse(spark, odd.folder)
     runs = source.read("crawl_runs").select("cif", "run_ts").distinct()
