@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, free of input and output folders."""
+"""Transformations from DataFrames to DataFrames. Those that iterate or reuse a costly step stage it."""

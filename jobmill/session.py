@@ -15,7 +15,6 @@ REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # Tuning only: no result depends on these.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The legacy timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -31,6 +30,10 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,10 +42,19 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "jobmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the default settings; ``settings`` override them."""
-    chosen = {**REQUIRED_SETTINGS, **DEFAULT_SETTINGS, **(settings or {})}
-    builder = SparkSession.builder.appName(app_name).config(map=chosen)
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. The default settings apply where neither ``settings`` nor the cluster says otherwise."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    apply_settings(spark, {name: value for name, value in DEFAULT_SETTINGS.items() if not given.contains(name)})
+    apply_settings(spark, REQUIRED_SETTINGS)
+    return spark
+
+
+def apply_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Change settings of a running session."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmill.schemas import TABLES
+from jobmill.session import apply_settings
 
 
 def day(number, **offset):
@@ -117,13 +118,11 @@ def json_lines(folder):
 def settings(spark, values):
     """Change session settings for the length of a block."""
     previous = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    apply_settings(spark, values)
     try:
         yield
     finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+        apply_settings(spark, previous)
 
 
 def physical_plan(rows):
