@@ -12,16 +12,28 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import let
 
+_NEEDS_UTF8 = "JSON can only be read in a JVM whose default charset is UTF-8; start it with -Dfile.encoding=UTF-8."
+
 
 def parse(text: Column) -> Column:
     """The JSON value that makes up the whole text, or null.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of an array whose second element, a hash of the text, has to come next.
+    Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed
+    as the first element of an array in which a hash of the text has to come next.
+
+    Spark also decodes the strings of a variant in the JVM's default charset, which on Java 17 follows the
+    locale. A third element shows whether diacritics survive, so that a misconfigured executor fails the
+    job instead of corrupting names.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(sealed, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, at(pair, "$[0]")))
+
+    def unsealed(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        keeps_diacritics = F.try_variant_get(parsed, "$[2]", "string") == "ă"
+        return F.when(is_whole, F.when(keeps_diacritics, at(parsed, "$[0]")).otherwise(F.raise_error(_NEEDS_UTF8)))
+
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit(',"ă"]'))
+    return let(F.try_parse_json(sealed), unsealed)
 
 
 def read(text: Column, reader: Callable[[Column], Column]) -> Column:

@@ -34,6 +34,8 @@ DEFAULT_SETTINGS = {
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Reading JSON needs UTF-8 as the JVM's default charset.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

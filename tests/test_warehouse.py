@@ -1,5 +1,8 @@
 """Publishing, staging and the command line."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -62,6 +65,17 @@ def test_the_command_line_passes_options_and_publishes_the_result(spark, tmp_pat
     assert (tmp_path / "progress" / "commits" / "0").exists()
 
 
+def test_a_jvm_that_would_garble_diacritics_fails_the_job(odd):
+    finished = subprocess.run(
+        [sys.executable, "-m", "jobmill", "validate_companies", "--input-dir", odd.folder],
+        cwd=Path(cli.__file__).parents[1],
+        env={**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        capture_output=True,
+        timeout=300,
+    )
+    assert finished.returncode != 0 and b"default charset is UTF-8" in finished.stderr
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
