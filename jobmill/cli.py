@@ -1,6 +1,6 @@
 """Command line: ``python -m jobmill <job> --input-dir FOLDER [--output-dir FOLDER] [options]``.
 
-Every function of the job modules that starts with ``(spark, input_dir)`` is a job, and its further
+Every public function of the job modules that starts with ``(spark, input_dir)`` is a job, and its further
 parameters are its options.
 """
 
@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +37,16 @@ _BATCH_MODULES = (ingest, extraction, employers, enrichment, maintenance, sweeps
 _STREAM_MODULES = (crawls, updates, probes, discovery)
 
 
+def _is_job(member: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__ or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
+
+
 def jobs() -> dict[str, Job]:
     """Every job, by name."""
-    return {
-        name: function
-        for module in _BATCH_MODULES + _STREAM_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-    }
+    modules = _BATCH_MODULES + _STREAM_MODULES
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type) -> None:

@@ -19,21 +19,19 @@ def parse(text: Column) -> Column:
     """The JSON value that makes up the whole text, or null.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed
-    as the first element of an array in which a hash of the text has to come next.
+    as the first element of an array in which a seal, made from the text's hash, has to come next.
 
     Spark also decodes the strings of a variant in the JVM's default charset, which on Java 17 follows the
-    locale. A third element shows whether diacritics survive, so that a misconfigured executor fails the
-    job instead of corrupting names.
+    locale. The seal starts with a diacritic, so a misconfigured executor fails instead of corrupting names.
     """
-    seal = F.xxhash64(text)
+    checksum = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit("ă"), checksum)
 
     def unsealed(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        keeps_diacritics = F.try_variant_get(parsed, "$[2]", "string") == "ă"
-        return F.when(is_whole, F.when(keeps_diacritics, at(parsed, "$[0]")).otherwise(F.raise_error(_NEEDS_UTF8)))
+        found = F.try_variant_get(parsed, "$[1]", "string")
+        return F.when(found == seal, at(parsed, "$[0]")).when(found.endswith(checksum), F.raise_error(_NEEDS_UTF8))
 
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit(',"ă"]'))
-    return let(F.try_parse_json(sealed), unsealed)
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))), unsealed)
 
 
 def read(text: Column, reader: Callable[[Column], Column]) -> Column:

@@ -33,9 +33,9 @@ FLAGS = {
 def mentioned_terms(terms: Sequence[str], *texts: Column) -> Column:
     """The terms that occur anywhere in one of the lower-cased texts, in the order of ``terms``.
 
-    ``terms`` are distinct, non-empty, lower-case literals. Matches inside words and overlapping
-    matches count. An Aho-Corasick automaton finds them all in one pass, where ``contains`` would read
-    each text once per term.
+    ``terms`` are distinct, non-empty, lower-case literals, and ``texts`` are strings or lists of strings.
+    Matches inside words and overlapping matches count. An Aho-Corasick automaton finds them all in one
+    pass, where ``contains`` would read each text once per term.
     """
     if not terms:
         return no_texts()

@@ -32,14 +32,13 @@ def readers(vocabulary: Vocabulary) -> dict[str, BodyReader]:
 def enrich_with_details(postings: DataFrame, details: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Drop the postings whose page has expired; tag and verify those whose page has a text.
 
-    Pages were searched for skills when they were read, so only the titles are left to search here.
+    Pages were reduced to their skills when they were read. Searching those together with the title gives
+    the same tags, in the same order, as searching the whole page would.
     """
     has_page = F.coalesce((F.col("job_id") != "") & F.col("detail_id").isNotNull(), F.lit(False))
     live = postings.join(details, [*RUN, "url"], "left").where(~(has_page & F.col("expired")))
 
-    terms = vocabulary.skills_long
-    found = F.concat(mentioned_terms(terms, F.col("title")), "skills")
-    skills = F.array_intersect(F.lit(list(terms)).cast("array<string>"), found)
+    skills = mentioned_terms(vocabulary.skills_long, F.col("title"), F.col("skills"))
     verified = has_page & F.col("has_text")
     return live.withColumns(
         {

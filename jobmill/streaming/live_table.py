@@ -13,6 +13,7 @@ from jobmill.warehouse import Warehouse
 
 MAX_PARTS = 16
 
+# The starting rows count as the batch before the first.
 _SEED = -1
 _FULL, _CHANGES = "full", "changes"
 
@@ -39,6 +40,7 @@ class LiveTable:
         self._max_parts = max_parts
 
     def _part_names(self) -> dict[int, str]:
+        """The folder of every batch's part, such as ``000000000007-changes``, newest first."""
         names = Folder(self._parts.spark, self._parts.folder).names()
         return {int(name.partition("-")[0]) + _SEED: name for name in reversed(names) if name[0].isdigit()}
 
@@ -75,8 +77,8 @@ class LiveTable:
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
         """Publish the changes of a batch."""
-        if max(self._part_names(), default=batch_id) > batch_id:
-            raise ValueError(f"{self._parts.folder} is ahead of the stream's checkpoint; they do not belong together.")
+        if max(self._part_names(), default=_SEED) not in (batch_id - 1, batch_id):
+            raise ValueError(f"{self._parts.folder} and the stream's checkpoint do not belong together.")
         earlier, changes = self._paths(before=batch_id), changes.to(self._schema)
         if len(earlier) < self._max_parts:
             self._publish(batch_id, _CHANGES, changes)

@@ -65,6 +65,12 @@ def test_a_restart_after_a_stop_gives_the_same_tables(spark, odd, ingested, out,
         assert_same_rows(json_lines(out.current_path(name)), json_lines(ingested.current_path(name)))
 
 
+def test_a_restart_between_ingest_and_sweep_gives_the_same_jobs(spark, odd, ingested, out):
+    remaining = rows_of(ingest.ingest_and_sweep(spark, ingested.folder, out.folder))
+    assert_same_rows(remaining, links.ingest_and_sweep(odd))
+    assert_same_rows(rows_of(out.read("deleted_urls")), rows_of(ingested.read("dead_urls")))
+
+
 def crawl(folder, titles_by_day):
     """An input folder with one run per day of an employer that is made up for the test."""
     responses = []

@@ -127,8 +127,9 @@ def test_replays_and_full_copies_never_count_twice(spark, totals):
     assert len({Path(file).parent for file in totals.read().inputFiles()}) == 1
 
 
-def test_a_fresh_checkpoint_cannot_write_over_an_advanced_table(spark, totals):
+@pytest.mark.parametrize("batch_id", [0, 3])
+def test_a_foreign_checkpoint_can_neither_rewind_the_table_nor_leave_a_gap(spark, totals, batch_id):
     totals.commit(one_more(spark), 0)
     totals.commit(one_more(spark), 1)
-    with pytest.raises(ValueError, match="ahead of the stream"):
-        totals.commit(one_more(spark), 0)
+    with pytest.raises(ValueError, match="do not belong together"):
+        totals.commit(one_more(spark), batch_id)

@@ -80,4 +80,6 @@ def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listed = capsys.readouterr().out
-    assert "ingest_jobs" in cli.jobs() and all(name in listed for name in cli.jobs())
+    readme = (Path(cli.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert "ingest_jobs" in cli.jobs()
+    assert [name for name in cli.jobs() if name not in listed or f"`{name}`" not in readme] == []
