@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from jobmill.folders import Folder
 from jobmill.functions.places import requisition_locations
-from jobmill.operators import collectors, quality
+from jobmill.operators import collectors, landing
 from jobmill.operators.keyed import drop_copies
 from jobmill.schemas import RUN
 from jobmill.sources import ats, board, cards, portal, registry
-from jobmill.sources.captures import BodyReader, digest, with_landing_columns
+from jobmill.sources.captures import BodyReader, digest
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import stage
 from jobmill.warehouse import Warehouse, open_folders
@@ -30,15 +30,15 @@ def land_captures(spark: SparkSession, input_dir: str, output_dir: str | None =
     if source.folder == sink.folder:
         raise ValueError("Captures cannot be landed in the folder that they arrive in.")
     captures = source.read("captures")
-    health = sink.publish("fetch_health", quality.fetch_health(captures))
+    delivered = stage(landing.deliveries(captures))
+    health = sink.publish("fetch_health", landing.fetch_health(delivered))
 
     path = f"{sink.folder}/captures.parquet"
-    fresh = with_landing_columns(drop_copies(captures, "capture_id"))
+    landed = delivered.select("capture_id", *landing.PARTITION).where(F.lit(False))
     if Folder(spark, path).exists():
-        first_day, last_day = health.agg(F.min("run_day"), F.max("run_day")).first()
-        landed = spark.read.schema(fresh.schema).parquet(path).where(F.col("run_day").between(first_day, last_day))
-        fresh = fresh.join(landed, "capture_id", "left_anti")
-    fresh.hint("rebalance", "run_day", "kind").write.partitionBy("run_day", "kind").parquet(path, mode="append")
+        days = health.agg(F.min("run_day"), F.max("run_day")).first()
+        landed = spark.read.schema(landed.schema).parquet(path).where(F.col("run_day").between(*days))
+    landing.captures_to_land(captures, delivered, landed).write.parquet(path, "append", landing.PARTITION)
     return health
 
 

@@ -52,11 +52,6 @@ def read_kind(captures: DataFrame, kind: str, reader: BodyReader) -> DataFrame:
     return with_costly_column(of_kind, "content", reader(F.col("body"))).drop("body")
 
 
-def with_landing_columns(captures: DataFrame) -> DataFrame:
-    """Add ``usable`` (a 2xx status) and ``run_day``, the UTC day by which landed captures are stored."""
-    return captures.withColumns({"usable": succeeded(), "run_day": utc_day(F.col("run_ts"))})
-
-
 def in_period(captures: DataFrame, first_run: Column, last_run: Column) -> DataFrame:
     """The captures of the runs in a period. Of landed captures, only the period's partitions are read."""
     if "run_day" in captures.columns:

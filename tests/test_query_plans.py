@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from jobmill.operators import collectors, liveness, lookups
+from jobmill.operators import collectors, landing, liveness, lookups
 from jobmill.operators.keyed import lookup
 from jobmill.plans import audits, enrichment, extraction, sweeps
 from jobmill.plans.ingest import harvest_readers
@@ -69,6 +69,18 @@ def test_bodies_are_never_shuffled_and_all_joins_have_keys(spark, odd, job):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("per_file", "body_shuffles"), [(20, 1), (1, 2)])
+def test_landing_shuffles_bodies_once_unless_copies_would_swamp_a_file(source, odd, per_file, body_shuffles):
+    captures = source.read("captures")
+    delivered = landing.deliveries(captures)
+    new = landing.captures_to_land(captures, delivered, delivered.where("capture_id < 100"), per_file)
+
+    shuffles = operators(physical_plan(new), "Exchange")
+    assert sum("body#" in shuffle or "first#" in shuffle for shuffle in shuffles) == body_shuffles
+    expected = {row["capture_id"] for row in odd["captures"]} - set(range(100))
+    assert sorted(row.capture_id for row in new.collect()) == sorted(expected)
+
+
 def test_descriptions_are_tagged_before_copies_are_dropped(spark, odd):
     (shuffle,) = operators(physical_plan(enrichment.assemble_tags(spark, odd.folder)), "Exchange")
     assert "description#" not in shuffle
