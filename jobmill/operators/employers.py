@@ -8,6 +8,7 @@ from jobmill.functions.times import utc_day
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import COMPANY_COLUMNS, RUN
 from jobmill.sources import registry
+from jobmill.sources.captures import runs_of
 from jobmill.sources.company_docs import company_fields, company_status
 
 # The registry's label for a company that is in operation.
@@ -83,13 +84,8 @@ def _lookup_by_brand(brand_matches: DataFrame, lookups: DataFrame) -> DataFrame:
     return requests.join(answered, key, "left").select(*RUN, "by_brand", brand_error)
 
 
-def target_runs(targets: DataFrame, captures: DataFrame) -> DataFrame:
-    """The runs in ``captures`` that crawled a target."""
-    return captures.select(*RUN).distinct().join(targets, "cif", "left_semi")
-
-
-def resolve_companies(targets: DataFrame, captures: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Identify the employer of every run: by a complete snapshot, else by tax id, else by brand.
+def resolve_companies(runs: DataFrame, targets: DataFrame, captures: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Identify the employer of every run of a target: by a complete snapshot, else by tax id, else by brand.
 
     A resolved run has ``resolved_by``, ``resolved_cif``, ``company``, ``active`` and the registry
     ``record`` behind them. An unresolved run has only an ``error``. The resolved tax id can differ from
@@ -97,10 +93,10 @@ def resolve_companies(targets: DataFrame, captures: DataFrame, snapshots: DataFr
     """
     lookups = registry.parse_lookups(captures)
     by_brand = _lookup_by_brand(best_brand_match(targets, registry.parse_searches(captures)), lookups)
-    runs = lookup_with_fallback(target_runs(targets, captures), lookups, snapshots).join(by_brand, RUN, "left")
+    by_id = lookup_with_fallback(runs.join(targets, "cif", "left_semi"), lookups, snapshots)
 
     cache = F.when(F.col("summary_cif").isNotNull(), _pick("cache", "cached"))
-    picked = runs.withColumn("pick", F.coalesce(cache, "pick", "by_brand"))
+    picked = by_id.join(by_brand, RUN, "left").withColumn("pick", F.coalesce(cache, "pick", "by_brand"))
     error = F.when(F.col("pick").isNull(), F.coalesce("brand_error", F.lit("search_failed"))).otherwise(
         registry.record_defect(F.col("pick.record"))
     )
@@ -119,7 +115,7 @@ def unresolved_runs(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """The runs in ``captures`` that can change nothing, with the ``reason``."""
     outcomes = runs.select(*RUN, "error", F.lit(True).alias("is_target"))
     reason = F.when(F.col("is_target"), F.col("error")).otherwise("not_a_target")
-    judged = captures.select(*RUN).distinct().join(outcomes, RUN, "left").select(*RUN, reason.alias("reason"))
+    judged = runs_of(captures).join(outcomes, RUN, "left").select(*RUN, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
 

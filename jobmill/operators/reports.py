@@ -14,7 +14,7 @@ from jobmill.functions.workmode import normalized_workmode
 from jobmill.operators.collectors import SOURCES
 from jobmill.operators.employers import count_by_company
 from jobmill.operators.keyed import lookup, top_per_key
-from jobmill.operators.postings import UNKNOWN, attach_company, dedupe_across_sources
+from jobmill.operators.postings import UNKNOWN, dedupe_across_sources
 from jobmill.schemas import RUN
 from jobmill.sources.company_docs import ACTIVE
 from jobmill.staging import stage
@@ -28,11 +28,15 @@ _PAY_BAND = 20_000
 
 def count_by_source_and_workmode(postings: DataFrame, companies: DataFrame) -> DataFrame:
     """The unique postings of active employers, and those employers, per source and work mode."""
-    unique = attach_company(dedupe_across_sources(postings), companies.where(F.col("status") == ACTIVE))
-    return unique.groupBy(
-        or_default(F.col("source"), UNKNOWN).alias("source"),
-        F.coalesce(normalized_workmode(F.col("workmode")), F.lit(UNKNOWN)).alias("workmode"),
-    ).agg(F.count("*").alias("postings"), F.count_distinct("cif").alias("employers"))
+    source = or_default(F.col("source"), UNKNOWN).alias("source")
+    workmode = F.coalesce(normalized_workmode(F.col("workmode")), F.lit(UNKNOWN)).alias("workmode")
+    per_employer = dedupe_across_sources(postings).groupBy("cif", source, workmode).count()
+    active = companies.where(F.col("status") == ACTIVE).select(F.col("id").alias("cif"))
+    return (
+        per_employer.join(active, "cif")
+        .groupBy("source", "workmode")
+        .agg(F.sum("count").alias("postings"), F.count("*").alias("employers"))
+    )
 
 
 def count_by_source(merged: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from jobmill.operators import employers, store
 from jobmill.operators.keyed import drop_copies, upsert
+from jobmill.plans.extraction import staged_digest
 from jobmill.session import concurrently
 from jobmill.sinks.snapshots import SNAPSHOTS, company_snapshots, snapshot_summaries
 from jobmill.sources import directory, registry
-from jobmill.sources.captures import digest
+from jobmill.sources.captures import runs_of
 from jobmill.sources.company_docs import parse_submissions
 from jobmill.sources.files import accepted, rejected
 from jobmill.sources.snapshots import parse_snapshots, read_published_snapshots, read_snapshot_folder
@@ -30,8 +31,8 @@ def cached_snapshots(source: Warehouse) -> DataFrame:
 
 def _resolve(source: Warehouse, with_directory: bool = False) -> _Resolution:
     readers = {**registry.readers(), **(directory.readers() if with_directory else {})}
-    captures = stage(digest(source.read("captures"), readers))
-    runs = employers.resolve_companies(source.read("targets"), captures, cached_snapshots(source))
+    crawled, captures = runs_of(source.read("captures")), staged_digest(source, readers)
+    runs = employers.resolve_companies(crawled, source.read("targets"), captures, cached_snapshots(source))
     return _Resolution(captures, runs)
 
 

@@ -14,7 +14,7 @@ from jobmill.plans.sweeps import publish_sweep
 from jobmill.session import concurrently
 from jobmill.sinks.envelopes import JOB_BATCHES, batch_totals, job_batches
 from jobmill.sources import ats, directory, registry
-from jobmill.sources.captures import BodyReader, digest
+from jobmill.sources.captures import BodyReader, digest, runs_of
 from jobmill.sources.vocabulary import Vocabulary, load_vocabulary
 from jobmill.staging import Scratch
 from jobmill.warehouse import Warehouse, open_folders
@@ -48,7 +48,7 @@ def harvest(source: Warehouse, digested: DataFrame, vocabulary: Vocabulary, scra
     captures = scratch.stage(digested, partition_by=["kind"])
     runs, postings = concurrently(
         source.spark,
-        lambda: scratch.stage(employers.resolve_companies(targets, captures, snapshots)),
+        lambda: scratch.stage(employers.resolve_companies(runs_of(captures), targets, captures, snapshots)),
         lambda: scratch.stage(collectors.collect_postings(captures, targets, vocabulary)),
     )
     return Harvest(captures, runs, postings, jobs_of_active_runs(postings, runs, vocabulary.cities))

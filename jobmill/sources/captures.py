@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
 from jobmill.functions.times import utc_day
+from jobmill.schemas import RUN
 
 BodyReader = Callable[[Column], Column]
 
@@ -30,6 +31,11 @@ def transport_failure() -> Column:
     return F.when(request_failed(), "request").when(~succeeded(), "http")
 
 
+def runs_of(rows: DataFrame) -> DataFrame:
+    """The distinct runs that captures, postings or markers belong to."""
+    return rows.select(*RUN).distinct()
+
+
 def digest(captures: DataFrame, readers: Mapping[str, BodyReader]) -> DataFrame:
     """Replace ``body`` by one column per kind that holds what the kind's reader makes of it.
 

@@ -16,7 +16,7 @@ from jobmill.operators.reports import DASHBOARD_KEYS, employer_dashboard
 from jobmill.plans.ingest import harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
-from jobmill.sources.captures import BodyReader, digest, in_period
+from jobmill.sources.captures import BodyReader, digest, in_period, runs_of
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import Scratch
 from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
@@ -62,7 +62,7 @@ def _ingest_marked_runs(source: Warehouse, sink: Warehouse, markers: DataFrame,
     ledger, counters = job_ledger(sink), JobCounters(sink, DASHBOARD_KEYS)
     vocabulary = load_vocabulary(source.read("vocabulary"))
     with Scratch(source.spark) as scratch:
-        marked = scratch.stage(markers.select(*RUN).distinct())
+        marked = scratch.stage(runs_of(markers))
         digested = digest_runs(source.read("captures"), marked, harvest_readers(vocabulary))
         crop = harvest(source, digested, vocabulary, scratch)
         changes = scratch.stage(latest_changes(crop.changes()))
