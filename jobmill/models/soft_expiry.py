@@ -35,8 +35,8 @@ def visible_sentences(page: Column) -> Column:
     return F.array_except(F.transform(F.split(text, _SENTENCE_END), lambda sentence: F.trim(sentence)), F.lit([""]))
 
 
-def _last_pages(probes: DataFrame) -> DataFrame:
-    """The last answer of every address that was either a page or a statement that the page is gone."""
+def _page_versions(probes: DataFrame) -> DataFrame:
+    """Every different page or statement of absence that an address has answered with, at its last sighting."""
     gone = F.col("http_status").isin(*GONE_STATUSES)
     answers = probes.where((F.col("http_method") == CONTENT.http_method) & (succeeded() | gone)).select(
         "url",
@@ -46,7 +46,9 @@ def _last_pages(probes: DataFrame) -> DataFrame:
         (CONTENT.verdict() == ACTIVE).alias("passes"),
         visible_sentences(F.col("body")).alias("sentences"),
     )
-    return latest_per_url(answers).withColumn("site", host(F.col("url")))
+    version = ["url", "gone", "passes", "sentences"]
+    versions = answers.groupBy(*version).agg(F.max(F.struct("probed_at", "probe_id")).alias("last"))
+    return versions.select(*version, "last.*", host(F.col("url")).alias("site"))
 
 
 def _closing_sentences(pages: DataFrame) -> DataFrame:
@@ -67,8 +69,8 @@ def detect_soft_expiry(probes: DataFrame, jobs: DataFrame) -> DataFrame:
     ``evidence`` is ``respaced_phrase`` for a listed phrase that markup or spacing hid, and
     ``gone_pages`` for a learned sentence. ``stored`` tells whether the job table holds the address.
     """
-    pages = stage(_last_pages(probes))
-    passing = pages.where(F.col("passes") & ~F.col("gone"))
+    pages = stage(_page_versions(probes))
+    passing = latest_per_url(pages).where(F.col("passes") & ~F.col("gone"))
     sentences = passing.select("url", "probed_at", F.explode("sentences").alias("wording"))
     is_listed = contains_any(F.col("wording"), EXPIRY_PHRASES)
     notices = (
