@@ -24,15 +24,19 @@ from jobmill.functions.text import WHITE_SPACE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What follows a tag's name. A `>` inside a quoted value does not end the tag.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# Alternatives: comment, element that holds no markup, tag, declaration or cut-off tag, text.
 _TOKEN = re.compile(
-    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|<(script|style|title|textarea)(?=[\s/>]){_TAG_REST}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|<(/?)([a-z][^\s/>]*+)({_TAG_REST})>"
-    r"|</?[a-z].*|<(?:[!?]|/(?=.))[^>]*+>?"
-    r"|(.[^<]*+)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    rf"""
+      <!--(?:-?>|.*?(?:--!?>|\Z))                               # a comment
+    | <(script|style|title|textarea)(?=[\s/>]){_TAG_REST}>      # an element that holds no markup,
+      .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)                          # with all that it holds
+    | <(/?)([a-z][^\s/>]*+)({_TAG_REST})>                       # a start or end tag
+    | </?[a-z].*                                                # a tag that is cut off
+    | <(?:[!?]|/(?=.))[^>]*+>?                                  # a declaration
+    | (.[^<]*+)                                                 # text
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CHARACTER_CODE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;=]?))")
@@ -42,9 +46,17 @@ _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param
 _CARD_FIELDS = ("title", "company", "place", "url")
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a number with thousands of digits.
+        return text
+
+
 def _decode_in_attribute(code: re.Match) -> str:
     """Inside attributes a name is decoded only if it is complete, so ``&copy=1`` stays a parameter."""
-    return unescape(code[0]) if code[1] is None or code[1] in html5 else code[0]
+    return _decode(code[0]) if code[1] is None or code[1] in html5 else code[0]
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -66,7 +78,7 @@ def link_targets(page: Column, relation: str) -> Column:
     def find_links(pages: pa.Array) -> pa.Array:
         return pa.array(map(targets, pages.to_pylist()), pa.list_(pa.string()))
 
-    return find_links(page)
+    return find_links(F.make_valid_utf8(page))
 
 
 @dataclass(frozen=True)
@@ -177,7 +189,7 @@ class _CardReader:
 
         def text_of(element: _Element | None) -> str | None:
             pieces = texts[element.text_start : element.text_end] if element else ()
-            return _SPACE_RUN.sub(" ", "".join(map(unescape, pieces))).strip(" ") or None
+            return _SPACE_RUN.sub(" ", "".join(map(_decode, pieces))).strip(" ") or None
 
         for card in cards:
             if "url" in card and card["url"].href and (title := text_of(card.get("title"))):
@@ -194,4 +206,4 @@ def result_cards(page: Column, layout: CardLayout) -> Column:
         for pages in batches:
             yield pa.array([list(reader.read(html)) for html in pages.to_pylist()], pa.list_(card_type))
 
-    return find_cards(page)
+    return find_cards(F.make_valid_utf8(page))

@@ -57,7 +57,7 @@ def mentioned_terms(terms: Sequence[str], *texts: Column) -> Column:
         for batch in batches:
             yield pa.array(map(found_in, batch.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
 
-    return find_terms(F.concat_ws(separator, *texts))
+    return find_terms(F.make_valid_utf8(F.concat_ws(separator, *texts)))
 
 
 def experience_tags(lowered: Column) -> Column:

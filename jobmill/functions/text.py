@@ -67,7 +67,7 @@ def decompose(text: Column) -> Column:
     def decomposed(texts: pa.Array) -> pa.Array:
         return pc.utf8_normalize(texts, "NFD")
 
-    return decomposed(text)
+    return decomposed(F.make_valid_utf8(text))
 
 
 def decompose_each(texts: Column) -> Column:
@@ -80,7 +80,7 @@ def decompose_each(texts: Column) -> Column:
         elements = pc.utf8_normalize(lists.flatten(), "NFD")
         return pa.ListArray.from_arrays(offsets, elements, mask=lists.is_null())
 
-    return decomposed(texts)
+    return decomposed(F.transform(texts, lambda text: F.make_valid_utf8(text)))
 
 
 def without_marks(decomposed: Column) -> Column:

@@ -38,7 +38,7 @@ NAMES = [
     None,
 ]
 PLACES = ["Arad", " ARAD\xa0", "Iași", "Iaşi", "Iasi, Romania", "ROMANIA", " romania", "România", "Vienna", "", None]
-ACCENTED_TAGS = ["Șofer", "café", "한국어", "́", "İ", "ø", "Ω"]
+ACCENTED_TAGS = ["Șofer", "cafe\u0301", "한국어", "\u0301", "İ", "ø", "\u2126"]
 TAGS = ["sql", "SQL", " sql", *ACCENTED_TAGS, "", None, *"abcdefghijklmnopqrstuv"]
 WORKMODES = ["Remote", "remote", "home OFFICE", "on-site", "hybrid", "flexible", " ", "", None]
 MALFORMED_SALARIES = ["1-2 RON\n", "٣-٤ RON", "", None]

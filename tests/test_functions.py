@@ -22,8 +22,8 @@ def test_both_definitions_of_white_space_agree(spark):
 
 
 def test_trim_and_squeeze_know_unicode_white_space(spark):
-    assert_maps(spark, text.trim, [("﻿\t a\xa0b \n", "a\xa0b"), (" ", ""), (None, None)])
-    assert_maps(spark, text.squeeze, [("﻿ a\xa0\n b ", "a b")])
+    assert_maps(spark, text.trim, [("\ufeff\t a\xa0b\u2003\n", "a\xa0b"), (" ", ""), (None, None)])
+    assert_maps(spark, text.squeeze, [("\ufeff a\xa0\n b ", "a b")])
 
 
 def test_only_wholly_valid_json_is_parsed(spark):
@@ -95,7 +95,7 @@ def test_board_adverts_without_a_description_get_no_tags(spark):
 
 
 def test_cleaning_tags_is_idempotent(spark):
-    cases = [([" Șofer", "sofer", None, "́", "Café"], ["sofer", "cafe"]), ([""], None), (None, None)]
+    cases = [([" Șofer", "sofer", None, "\u0301", "Café"], ["sofer", "cafe"]), ([""], None), (None, None)]
     assert_maps(spark, tags.cleaned_tags, cases, "array<string>")
     assert_maps(spark, lambda value: tags.cleaned_tags(tags.cleaned_tags(value)), cases, "array<string>")
 
@@ -185,6 +185,24 @@ def test_hostile_markup_is_read_in_linear_time(spark):
     assert time.monotonic() - started < 30
 
 
+def test_broken_text_does_not_fail_a_job(spark):
+    # Deliberately corrupt: a byte that is no UTF-8, an absurd character code and an impossible address.
+    code = b"&#" + b"9" * 5000
+    page = b'<link rel=prerender href="/\xff"><p data-job-id><a class=job-card-list__title href="//[">SQL\xff' + code
+
+    def read(raw):
+        broken = raw.cast("string")
+        return F.array(
+            link_targets(broken, "prerender")[0],
+            result_cards(broken, cards.LAYOUT)[0]["url"],
+            tags.mentioned_terms(("sql",), broken)[0],
+            F.left(text.decompose(broken), F.lit(5)),
+            F.to_json(documents.parse(F.concat(F.lit("[" * 5000), broken))),
+        )
+
+    assert evaluate(spark, read, [page], "binary") == [["/\ufffd", "//[", "sql", "<link", None]]
+
+
 def test_canonical_addresses_lose_only_tracking(spark):
     cases = [("a?ref=1&b=2&&utm_x#c?d", "a?b=2"), ("a?refId", "a"), ("a?Ref=1&x=ref?", "a?Ref=1&x=ref?"), ("", "")]
     assert_maps(spark, urls.canonical_url, cases)
