@@ -52,7 +52,8 @@ def captures_to_land(
     if not delivered.where(F.col("copies") > per_file).isEmpty():
         captures = drop_copies(captures, "capture_id")
     arriving = with_landing_columns(captures)
-    known = landed.select(*PARTITION, "capture_id", F.lit(False).alias("is_new"))
+    # An empty kind comes back from its partition folder as null.
+    known = landed.select(*PARTITION, "capture_id", F.lit(False).alias("is_new")).fillna("", "kind")
     rows = arriving.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
     # Staged, so that Spark knows how small this table is before it plans a shuffle for the join.

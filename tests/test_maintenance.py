@@ -30,6 +30,14 @@ def test_captures_land_once_and_serve_as_input(spark, odd, tmp_path, out):
         extraction.land_captures(spark, out.folder, out.folder)
 
 
+def test_kinds_that_make_awkward_folder_names_land_once(spark, tmp_path, out):
+    kinds = ["", "007", "a/b=c", "Șir "]
+    folder = write_tables(tmp_path / "in", captures=captured(*((kind, "", None) for kind in kinds)))
+    for _ in range(2):
+        extraction.land_captures(spark, folder, out.folder)
+        assert out.read("captures").count() == len(kinds)
+
+
 def test_landed_captures_can_be_ingested(spark, odd, out):
     shutil.copytree(odd.folder, out.folder, ignore=shutil.ignore_patterns("captures.parquet"))
     extraction.land_captures(spark, odd.folder, out.folder)
