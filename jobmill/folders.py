@@ -11,6 +11,15 @@ class Folder:
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def default_scratch(cls, spark: SparkSession) -> "Folder":
+        """The folder that Hadoop's configuration sets aside for intermediate files on the default file system."""
+        return cls(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+    def is_machine_local(self) -> bool:
+        """Whether the path lies on a disk that other machines may not see."""
+        return self.file_system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether the path is there and is a folder."""
         return self.file_system.isDirectory(self.hadoop_path)

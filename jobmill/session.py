@@ -13,14 +13,14 @@ T = TypeVar("T")
 # set this in whatever session they are given.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# Tuning only: no result depends on these.
+# Tuning only: no result depends on these. The jobs set them in any session whose owner has not.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # The legacy timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Pages reach hundreds of kilobytes, so a batch of the default size could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Pages compress tenfold and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # Skew is measured in bytes, and the rows of one hot key compress so well that they look fewer.
@@ -47,10 +47,8 @@ def build_session(
     """Start a session. The default settings apply where neither ``settings`` nor the cluster says otherwise."""
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given = spark.sparkContext.getConf()
-    apply_settings(spark, {name: value for name, value in DEFAULT_SETTINGS.items() if not given.contains(name)})
-    apply_settings(spark, REQUIRED_SETTINGS)
-    return spark
+    set_where_unset(spark, {"spark.sql.session.timeZone": "UTC"})
+    return prepare(spark)
 
 
 def apply_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -59,6 +57,20 @@ def apply_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
         spark.conf.set(name, value)
 
 
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that nobody has chosen for this session; returns their names."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    apply_settings(spark, unset)
+    return list(unset)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give any session the required settings, and the default ones that its owner has left open."""
+    set_where_unset(spark, DEFAULT_SETTINGS)
+    apply_settings(spark, REQUIRED_SETTINGS)
+    return spark
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that none waits for another's last tasks."""
     with ThreadPoolExecutor(len(actions)) as pool:

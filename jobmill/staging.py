@@ -4,24 +4,28 @@ Staging computes a DataFrame once for several consumers and cuts its lineage. Un
 staged table outlives any executor, and it gives the optimizer its true size and column pruning.
 """
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmill.folders import Folder
+from jobmill.session import set_where_unset
+
+# Nothing reads the shuffle files of a staged table again, but by default they wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, or else the scratch area of the configured default file system."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    default = Folder.default_scratch(spark)
+    if default.is_machine_local() and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="jobmill-"))
-    return context.getCheckpointDir()
+    return default.path
 
 
 class Scratch:
@@ -42,13 +46,22 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder with the tables staged in it."""
         self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` into this folder and return them as read back."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        borrowed = set_where_unset(self._spark, _RELEASE_SHUFFLES)
+        try:
+            rows.write.partitionBy(*partition_by).parquet(path)
+        finally:
+            for name in borrowed:
+                self._spark.conf.unset(name)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

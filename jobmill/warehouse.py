@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from jobmill.folders import Folder
 from jobmill.operators.keyed import upsert
 from jobmill.schemas import TABLES
-from jobmill.session import REQUIRED_SETTINGS, apply_settings
+from jobmill.session import prepare
 from jobmill.staging import Scratch
 
 _VERSION = re.compile(r"v(\d+)")
@@ -41,9 +41,8 @@ class Warehouse:
     """The tables in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
-        apply_settings(spark, REQUIRED_SETTINGS)
 
     def _versions(self, table: Folder) -> list[int]:
         matches = map(_VERSION.fullmatch, table.names())
