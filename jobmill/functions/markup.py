@@ -29,8 +29,8 @@ _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""
       <!--(?:-?>|.*?(?:--!?>|\Z))                               # a comment
-    | <(script|style|title|textarea)(?=[\s/>]){_TAG_REST}>      # an element that holds no markup,
-      .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)                          # with all that it holds
+    | <(script|style|title|textarea)(?=[\s/>])({_TAG_REST})     # an element that holds no markup,
+      (?<!/)>(.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z)                 # with all that it holds
     | <(/?)([a-z][^\s/>]*+)({_TAG_REST})>                       # a start or end tag
     | </?[a-z].*                                                # a tag that is cut off
     | <(?:[!?]|/(?=.))[^>]*+>?                                  # a declaration
@@ -43,10 +43,34 @@ _CHARACTER_CODE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z0-9]+[;
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FOREIGN_ROOTS = ("svg", "math")
 _CARD_FIELDS = ("title", "company", "place", "url")
 
 
-def _decode(text: str) -> str:
+def tokens(html: str) -> Iterator[tuple[bool, str, str, str]]:
+    """Every tag as ``(closing, name, attribute text, "")`` and every text as ``(False, "", "", text)``.
+
+    Comments, scripts and styles are left out. An element that cannot hold anything is closed at once: a
+    void element, or a self-closing one inside ``svg`` or ``math``.
+    """
+    foreign_depth = 0
+    for plain_tag, plain_rest, plain_text, closing, tag, rest, text in _TOKEN.findall(html):
+        if text:
+            yield False, "", "", text
+        elif tag := tag.lower():
+            if tag in _FOREIGN_ROOTS and not rest.endswith("/"):
+                foreign_depth = max(foreign_depth + (-1 if closing else 1), 0)
+            yield bool(closing), tag, rest, ""
+            if tag in _VOID_ELEMENTS or (foreign_depth or tag in _FOREIGN_ROOTS) and rest.endswith("/"):
+                yield True, tag, "", ""
+        elif (tag := plain_tag.lower()) in ("title", "textarea"):
+            yield False, tag, plain_rest, ""
+            yield False, "", "", plain_text
+            yield True, tag, "", ""
+
+
+def decode_references(text: str) -> str:
+    """Text with its character references decoded."""
     try:
         return unescape(text)
     except ValueError:
@@ -56,10 +80,11 @@ def _decode(text: str) -> str:
 
 def _decode_in_attribute(code: re.Match) -> str:
     """Inside attributes a name is decoded only if it is complete, so ``&copy=1`` stays a parameter."""
-    return _decode(code[0]) if code[1] is None or code[1] in html5 else code[0]
+    return decode_references(code[0]) if code[1] is None or code[1] in html5 else code[0]
 
 
-def _attributes(text: str) -> dict[str, str]:
+def read_attributes(text: str) -> dict[str, str]:
+    """The attributes of a start tag; the first of a name counts."""
     attributes: dict[str, str] = {}
     for name, *quotings in _ATTRIBUTE.findall(text):
         attributes.setdefault(name.lower(), _CHARACTER_CODE.sub(_decode_in_attribute, "".join(quotings)))
@@ -70,8 +95,7 @@ def link_targets(page: Column, relation: str) -> Column:
     """The non-empty ``href`` of every ``<link>`` element with the given ``rel``, in document order."""
 
     def targets(html: str | None) -> list[str]:
-        tags = _TOKEN.findall(html or "")
-        links = (_attributes(rest) for _, closing, name, rest, _ in tags if not closing and name.lower() == "link")
+        links = (read_attributes(rest) for closing, tag, rest, _ in tokens(html or "") if tag == "link" and not closing)
         return [link["href"] for link in links if link.get("rel") == relation and link.get("href")]
 
     @F.arrow_udf("array<string>")
@@ -138,7 +162,7 @@ class _CardReader:
 
     def _find_roles(self, tag: str, rest: str) -> tuple[bool, list[str], str]:
         """Whether a start tag opens a card, which fields it can supply, and its ``href``."""
-        attributes = _attributes(rest)
+        attributes = read_attributes(rest)
         classes = _CLASS_NAME.findall(attributes.get("class", ""))
 
         def plays(role: str) -> bool:
@@ -150,8 +174,7 @@ class _CardReader:
         """Each card's first matching descendant per field, and all pieces of text on the page."""
         cards, open_cards, texts = [], [], []
         path, open_tags = [], Counter()
-        for _, closing, tag, rest, text in _TOKEN.findall(html):
-            tag = tag.lower()
+        for closing, tag, rest, text in tokens(html):
             if text:
                 texts.append(text)
             elif closing:
@@ -167,9 +190,6 @@ class _CardReader:
                 element = _Element(tag, href, len(open_cards), len(texts))
                 for field in fields:
                     element.supply(field, open_cards)
-                if tag in _VOID_ELEMENTS:
-                    element.text_end = element.text_start
-                    continue
                 path.append(element)
                 open_tags[tag] += 1
                 if is_card:
@@ -189,7 +209,7 @@ class _CardReader:
 
         def text_of(element: _Element | None) -> str | None:
             pieces = texts[element.text_start : element.text_end] if element else ()
-            return _SPACE_RUN.sub(" ", "".join(map(_decode, pieces))).strip(" ") or None
+            return _SPACE_RUN.sub(" ", "".join(map(decode_references, pieces))).strip(" ") or None
 
         for card in cards:
             if "url" in card and card["url"].href and (title := text_of(card.get("title"))):
