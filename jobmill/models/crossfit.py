@@ -10,7 +10,7 @@ from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +19,9 @@ from jobmill.staging import stage
 
 FOLDS = 3
 
-# Rarer tokens carry mostly noise. The vocabulary's limit bounds the size of every model.
-_MIN_TOKEN_ROWS = 5
-_MAX_TOKENS = 2**16
+# Every token is hashed to one of this many features, which fixes the size of a model and loses no token.
+_FEATURES = 2**16
+_PRIOR_ROWS = 5
 _OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol")
 
 
@@ -41,7 +41,7 @@ def field_tokens(**fields: Column) -> Column:
 
 
 class CrossFittedModel(ABC):
-    """A shared vocabulary and one model per fold, saved together as an MLlib pipeline."""
+    """The hashing of tokens and one model per fold, saved together as an MLlib pipeline."""
 
     # Targets of a few token-less examples that join every training set, so that none is ever empty
     # or lacks a class.
@@ -87,20 +87,16 @@ class CrossFittedModel(ABC):
     def train(cls, examples: DataFrame) -> tuple[Self, DataFrame]:
         """Learn from the ``examples`` that have a ``label``; returns the model and every example's score."""
         spark = examples.sparkSession
-        priors = spark.range(_MIN_TOKEN_ROWS, numPartitions=1).select(
+        priors = spark.range(_PRIOR_ROWS, numPartitions=1).select(
             F.explode(F.lit(list(cls.prior_targets))).alias("target"), F.lit([""]).alias("tokens")
         )
         derived = {"fold": fold_of("url"), "target": cls.target(F.col("label")).cast("double"), "tokens": cls.tokens()}
         rows = examples.withColumns(derived).select("url", "label", *derived)
-        tokenized = stage(rows.unionByName(priors, allowMissingColumns=True))
-
-        vocabulary = CountVectorizer(
-            inputCol="tokens", outputCol="features", minDF=_MIN_TOKEN_ROWS, vocabSize=_MAX_TOKENS, binary=True
-        ).fit(tokenized)
-        vectors = stage(vocabulary.transform(tokenized).drop("tokens"))
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+        vectors = stage(hashing.transform(rows.unionByName(priors, allowMissingColumns=True)).drop("tokens"))
         labelled = vectors.where(F.col("target").isNotNull())
         fitted = concurrently(spark, *(partial(cls._fit_fold, labelled, fold) for fold in range(FOLDS)))
-        model = cls(PipelineModel([vocabulary, *fitted]))
+        model = cls(PipelineModel([hashing, *fitted]))
         return model, model._score_vectors(vectors.where(F.col("fold").isNotNull()), ["url", "label"])
 
     def _score_vectors(self, vectors: DataFrame, kept: list[str]) -> DataFrame:
@@ -110,8 +106,8 @@ class CrossFittedModel(ABC):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the result columns to rows that have a ``url`` and the columns that ``tokens`` reads."""
-        vocabulary = self.pipeline.stages[0]
-        return self._score_vectors(vocabulary.transform(rows.withColumn("tokens", self.tokens())), rows.columns)
+        hashing = self.pipeline.stages[0]
+        return self._score_vectors(hashing.transform(rows.withColumn("tokens", self.tokens())), rows.columns)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

@@ -1,5 +1,7 @@
 """How likely a stored job is to be closed, so that scarce link checks go to the likeliest first."""
 
+from datetime import datetime
+
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -8,32 +10,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.text import words
-from jobmill.functions.times import utc_day
+from jobmill.functions.times import days_between
 from jobmill.functions.workmode import normalized_workmode
 from jobmill.models.crossfit import CrossFittedModel, field_tokens
 from jobmill.operators.liveness import EXPIRED, classify, conclusive, latest_per_url
 
 
+def with_reference_time(jobs: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Add ``as_of``, the time from which ages count: by default, that by which nine in ten jobs were scraped."""
+    if as_of:
+        return jobs.withColumn("as_of", F.lit(as_of))
+    micros = jobs.agg(F.percentile_approx(F.unix_micros("scraped_at"), 0.9)).first()[0]
+    return jobs.withColumn("as_of", F.timestamp_micros(F.lit(micros).cast("bigint")))
+
+
 def expiry_examples(jobs: DataFrame, probes: DataFrame) -> DataFrame:
     """Every job; its ``label`` tells whether its last conclusive content check found it expired."""
     checks = latest_per_url(conclusive(classify(probes)))
-    return jobs.join(checks.select("url", (F.col("verdict") == EXPIRED).alias("label")), "url", "left")
+    labels = checks.select("url", (F.col("verdict") == EXPIRED).alias("label"))
+    return with_reference_time(jobs).join(labels, "url", "left")
 
 
-def _week(time: str) -> Column:
-    return F.array(F.trunc(utc_day(F.col(time)), "week").cast("string"))
+def _weeks_ago(time: str) -> Column:
+    return F.array(F.floor(days_between(F.col(time), F.col("as_of")) / 7).cast("string"))
 
 
 class ExpiryRiskModel(CrossFittedModel):
     """Logistic regression on a job's trade, origin and dates.
 
-    Dates enter as calendar weeks, so the model describes the table as it was at training time and
-    should be retrained as often as the sweeps run.
+    Dates enter as ages in weeks, so a saved model applies to the jobs of any later time.
     """
 
     prior_targets = (0.0, 1.0)
     output_param = "probabilityCol"
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the ``risk`` of jobs. A few jobs should bring their ``as_of``; a whole table implies it."""
+        return super().score(rows if "as_of" in rows.columns else with_reference_time(rows))
+
     @staticmethod
     def tokens() -> Column:
         return field_tokens(
@@ -41,8 +55,8 @@ class ExpiryRiskModel(CrossFittedModel):
             mode=F.array(normalized_workmode(F.col("workmode"))),
             source=F.array("source"),
             status=F.array("status"),
-            scraped=_week("scraped_at"),
-            expires=_week("expirationdate"),
+            scraped=_weeks_ago("scraped_at"),
+            expires=_weeks_ago("expirationdate"),
         )
 
     @staticmethod
@@ -51,7 +65,7 @@ class ExpiryRiskModel(CrossFittedModel):
 
     @staticmethod
     def estimator() -> Estimator:
-        return LogisticRegression(regParam=0.05, maxIter=15)
+        return LogisticRegression(regParam=0.002, standardization=False, maxIter=25)
 
     @staticmethod
     def outputs(output: Column) -> dict[str, Column]:

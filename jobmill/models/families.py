@@ -2,25 +2,23 @@
 
 Clustering on all words would sort the adverts by language and by boilerplate. So a term counts only if
 it belongs to titles or both languages use it, and it counts by how strongly it goes with particular
-titles. K-means then finds more clusters than there are families, which keeps it from lumping two trades
-together, and clusters with like centres are merged.
+titles. Every title then gets the weighted terms of its adverts as its profile, and attaches itself to the
+most similar title that is more common than it is (Rodriguez and Laio 2014). The trees that grow this way are
+the families, so their number comes from the data, and all that is learned stays in tables.
 """
 
-from itertools import combinations
-
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.text import is_filled, words
-from jobmill.operators.keyed import first_per_key
+from jobmill.operators.graph import find_tree_roots
+from jobmill.operators.keyed import first_per_key, lookup, top_per_key
 from jobmill.staging import stage
 
-MAX_FAMILIES = 32
+# A term has to be in this many adverts, however large the table is.
+MIN_TERM_ADVERTS = 3
+# Titles belong together from this similarity on, to which their texts add two thirds and their words one.
+MIN_KINSHIP = 0.3
 
 # The commonest function words of each language.
 FUNCTION_WORDS = {
@@ -28,14 +26,8 @@ FUNCTION_WORDS = {
     "en": ["and", "of", "the", "is", "with", "for", "you", "to"],
 }
 
-# Bounds the vocabulary that every task receives.
-_MAX_TERMS = 20_000
-# A term that describes a family is neither a rarity nor found in a large part of all adverts.
-_MIN_SHARE, _MAX_SHARE = 0.002, 0.6
 # A language may use a term this many times less often than its share of the adverts suggests.
 _MAX_LANGUAGE_BIAS = 3
-# Clusters are one family if they differ from the average advert in directions with at least this cosine.
-_MIN_KINSHIP = 0.2
 _NAME_TERMS = 4
 # A term that every advert has, so that its counts are those of the whole corpus.
 _ANY_ADVERT = ""
@@ -51,8 +43,16 @@ def _advert_terms(postings: DataFrame) -> DataFrame:
     flagged = postings.withColumn("described", is_filled(F.col("description")))
     adverts = first_per_key(flagged, ["url"], [F.desc("described"), F.desc("posting_id")])
     wording, names = F.concat_ws(" ", "title", "description"), F.concat_ws(" ", "company", "location")
-    worded = adverts.select("url", "title", "described", F.array_except(words(wording), words(names)).alias("terms"))
-    return worded.withColumn("language", F.when(F.col("described"), _language(F.col("terms"))))
+    worded = adverts.select(
+        "url",
+        "title",
+        "described",
+        F.array_except(words(wording), words(names)).alias("terms"),
+        F.sort_array(F.array_except(words(F.col("title")), words(names))).alias("title_words"),
+    )
+    # An advert without a title stands for itself.
+    node = F.when(F.size("title_words") > 0, F.xxhash64("title_words")).otherwise(F.xxhash64("url", "terms"))
+    return worded.withColumns({"node": node, "language": F.when(F.col("described"), _language(F.col("terms")))})
 
 
 def _term_statistics(adverts: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def _term_statistics(adverts: DataFrame) -> DataFrame:
     return terms.where(F.col("adverts") > 1)
 
 
-def _term_weights(adverts: DataFrame) -> dict[str, float]:
+def _term_weights(adverts: DataFrame) -> DataFrame:
     """The telling terms, each weighted by how much likelier it makes equal titles."""
     terms = stage(_term_statistics(adverts))
     corpus = terms.where(F.col("term") == _ANY_ADVERT).first()
     if corpus is None:
-        return {}
+        return terms.select("term", F.lit(0.0).alias("weight"))
     is_title_word = 2 * F.col("titles") >= F.col("adverts")
     for code in FUNCTION_WORDS:
         expected = (F.col("ro") + F.col("en")) * (corpus[code] / max(corpus.ro + corpus.en, 1))
@@ -89,61 +89,62 @@ def _term_weights(adverts: DataFrame) -> dict[str, float]:
     share = F.col("adverts") / corpus.adverts
     # If no title recurs at all, rarity is the only evidence left.
     weight = F.log(F.col("same_title") / corpus.same_title) if corpus.same_title else -F.log(share)
-    telling = terms.where(share.between(_MIN_SHARE, _MAX_SHARE) & (weight > 0))
-    return dict(telling.orderBy(F.desc("adverts"), "term").select("term", weight).take(_MAX_TERMS))
-
-
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "terms", "counts")
-    scaling = Vectors.dense(list(weights.values()))
-    return PipelineModel([counter, ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features")])
-
-
-def _merge_clusters(model: KMeansModel) -> list[tuple[tuple[int, ...], np.ndarray]]:
-    """The clusters of each family, largest family first, with how its adverts deviate from the average."""
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    deviations = (centres - np.average(centres, axis=0, weights=sizes)) * sizes[:, None]
-    families = {(cluster,): deviation for cluster, deviation in enumerate(deviations)}
-
-    def kinship(pair: tuple) -> float:
-        one, other = (families[clusters] for clusters in pair)
-        return one @ other / (np.linalg.norm(one) * np.linalg.norm(other) or 1)
-
-    while len(families) > 1 and kinship(closest := max(combinations(families, 2), key=kinship)) >= _MIN_KINSHIP:
-        one, other = closest
-        families[one + other] = families.pop(one) + families.pop(other)
-    return sorted(families.items(), key=lambda family: -sizes[list(family[0])].sum())
-
-
-def _family_columns(model: KMeansModel, terms: list[str]) -> dict[str, Column]:
-    """``family`` and ``family_terms`` for the cluster in the column ``prediction``."""
-    labels = {}
-    for number, (clusters, deviation) in enumerate(_merge_clusters(model), start=1):
-        name = ", ".join(terms[index] for index in np.argsort(-deviation, kind="stable")[:_NAME_TERMS])
-        labels.update(dict.fromkeys(clusters, (number, name)))
-    numbers, names = zip(*(labels[cluster] for cluster in sorted(labels)), strict=True)
-    cluster = F.col("prediction")
-    return {"family": F.lit(list(numbers))[cluster], "family_terms": F.lit(list(names))[cluster]}
-
-
-def cluster_job_families(postings: DataFrame, max_families: int = MAX_FAMILIES, seed: int = 0) -> DataFrame:
+    telling = (F.col("adverts") >= MIN_TERM_ADVERTS) & (F.col("adverts") < corpus.adverts) & (weight > 0)
+    return terms.where(telling).select("term", weight.alias("weight"))
+
+
+def _profiles(adverts: DataFrame) -> DataFrame:
+    """Every title's terms with their ``mass``, and their ``value`` in a unit vector for its words or its texts."""
+    mentions = adverts.select("node", "title_words", F.explode("terms").alias("term"))
+    counts = mentions.groupBy("node", "term", F.array_contains("title_words", F.col("term")).alias("in_title")).count()
+    weighted = lookup(counts, _term_weights(adverts), ["term"], "inner")
+    weighted = weighted.withColumn("mass", F.col("count") * F.col("weight"))
+    length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy("node", "in_title")))
+    return weighted.select("node", "term", "in_title", "mass", (F.col("mass") / length).alias("value"))
+
+
+def _parents(adverts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``parent`` of every title that has one. A title is compared with the foremost title of each of its terms."""
+    rank = F.struct(F.count_if("described").alias("texts"), F.count("*").alias("adverts"), "node").alias("rank")
+    ranked = stage(profiles.join(adverts.groupBy("node").agg(rank), "node"))
+    key = ["term", "in_title"]
+    theirs = ranked.selectExpr(*key, "node AS parent", "rank AS parent_rank", "value AS parent_value", "mass")
+    has_texts = F.col("parent_rank.texts") > 0
+    foremost = first_per_key(theirs, key, [has_texts.desc(), F.desc("mass"), F.desc("parent_rank")])
+    met = lookup(ranked, foremost.select(*key, "parent", "parent_rank"), key, "inner").where("parent_rank > rank")
+    pairs = met.select("node", "parent").distinct().join(ranked, "node")
+    shared = lookup(pairs, theirs.drop("mass"), ["parent", *key], "inner")
+
+    part = F.when(F.col("rank.texts") == 0, 1.0).when(F.col("in_title"), 1 / 3).otherwise(2 / 3)
+    # Decimals add up the same in any order.
+    kinship = F.sum((part * F.col("value") * F.col("parent_value")).cast("decimal(10, 9)")).alias("kinship")
+    close = shared.groupBy("node", "parent").agg(kinship).where(F.col("kinship") >= MIN_KINSHIP)
+    return first_per_key(close, ["node"], [F.desc("kinship"), "parent"]).drop("kinship")
+
+
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """``family`` for every ``root``, counting from the largest. Only the distinct sizes are ranked together."""
+    larger = F.sum("count").over(Window.orderBy(F.desc("size"))) - F.col("count")
+    placed = lookup(sizes, sizes.groupBy("size").count().select("size", larger.alias("larger")), ["size"])
+    number = F.col("larger") + F.row_number().over(Window.partitionBy("size").orderBy("root"))
+    return placed.select("root", number.cast("int").alias("family"))
+
+
+def cluster_job_families(postings: DataFrame) -> DataFrame:
     """One row per address with its ``family``, numbered from the largest, and the family's typical terms.
 
-    Families are learned from the adverts that have a text, and bare titles are sorted into them. An
-    advert without any telling term belongs to no family.
+    Titles that never come with a text are placed by their words, or found a family of their own. An advert
+    belongs to no family if its title has no telling term, or if it would be all but alone there.
     """
     adverts = stage(_advert_terms(postings))
-    weights = _term_weights(adverts)
-    no_family = {"family": F.lit(None).cast("int"), "family_terms": F.lit(None).cast("string")}
-    columns = ["url", "title", "language", *no_family]
-    if not weights:
-        return adverts.withColumns(no_family).select(*columns)
-
-    telling = F.exists("terms", lambda term: term.isin(list(weights)))
-    vectors = _vectorizer(weights).transform(adverts.where(telling))
-    described = vectors.where("described")
-    kmeans = KMeans(k=max_families, distanceMeasure="cosine", maxIter=10, seed=seed)
-    model = kmeans.fit(vectors if described.isEmpty() else described)
-    placed = model.transform(vectors).withColumns(_family_columns(model, list(weights)))
-    return placed.select(*columns).union(adverts.where(~telling).withColumns(no_family).select(*columns))
+    profiles = stage(_profiles(adverts))
+    rooted = profiles.join(find_tree_roots(_parents(adverts, profiles)), "node", "left")
+    rooted = stage(rooted.withColumn("root", F.coalesce("root", "node")))
+    members = lookup(adverts, rooted.select("node", "root").distinct(), ["node"])
+
+    sizes = members.where("root IS NOT NULL").groupBy("root").agg(F.count("*").alias("size"))
+    masses = rooted.groupBy("root", "term").agg(F.round(F.sum("mass"), 6).alias("mass"))
+    typical = top_per_key(masses, ["root"], [F.desc("mass"), "term"], _NAME_TERMS).groupBy("root")
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], ", ").alias("family_terms")
+    families = _numbered(sizes.where(F.col("size") >= MIN_TERM_ADVERTS)).join(typical.agg(name), "root")
+    return lookup(members, families, ["root"]).select("url", "title", "language", "family", "family_terms")

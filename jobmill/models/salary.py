@@ -51,7 +51,7 @@ class SalaryModel(CrossFittedModel):
 
     @staticmethod
     def estimator() -> Estimator:
-        return LinearRegression(solver="l-bfgs", regParam=0.02, maxIter=20)
+        return LinearRegression(solver="l-bfgs", regParam=0.0003, standardization=False, maxIter=30)
 
     @staticmethod
     def outputs(output: Column) -> dict[str, Column]:

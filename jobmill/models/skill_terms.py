@@ -6,14 +6,12 @@ frames, and whatever else fills them is a candidate (after Riloff and Jones 1999
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.operators.keyed import lookup
-from jobmill.operators.postings import latest_described
+from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.staging import stage
 
-MAX_TERM_WORDS = 3
 # A frame is trusted if several different known skills fill it, and in at least this share of its uses.
 MIN_FRAME_SKILLS = 3
 MIN_FRAME_PRECISION = 0.5
@@ -31,32 +29,43 @@ _FRAME = ["lead", "before", "after"]
 
 
 def _tokenized(postings: DataFrame) -> DataFrame:
+    """The tokens of every distinct text that an address has had."""
+    described = postings.where(F.col("description") != "").withColumn("text", F.xxhash64("description"))
     tokens = F.regexp_extract_all(F.lower("description"), F.lit(_TOKEN), 0)
-    padded = F.concat(F.lit([_EDGE] * 2), tokens, F.lit([_EDGE] * (MAX_TERM_WORDS + 1)))
-    return latest_described(postings, "url").select("cif", padded.alias("tokens"))
+    padded = F.concat(F.lit([_EDGE] * 2), tokens, F.lit([_EDGE]))
+    return first_per_key(described, ["url", "text"], ["posting_id"]).select("cif", padded.alias("tokens"))
 
 
-def _slots(texts: DataFrame) -> DataFrame:
-    """Every ``term`` of up to three words in every text, with its frame."""
-    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(2), F.size("tokens") - MAX_TERM_WORDS - 1)))
-    lead, before, *rest = (F.col("tokens")[F.col("start") + offset] for offset in range(-2, MAX_TERM_WORDS + 1))
-    endings, unbroken = [], F.lit(True)
-    for length in range(1, MAX_TERM_WORDS + 1):
-        unbroken &= ~rest[length - 1].isin(_BREAKS)
-        ending = F.struct(F.concat_ws(" ", *rest[:length]).alias("term"), rest[length].alias("after"))
-        endings.append(F.when(unbroken, ending))
-    slots = starts.select("cif", lead.alias("lead"), before.alias("before"), F.inline(F.array(*endings)))
-    return slots.where(F.col("term").isNotNull())
+def _openings(texts: DataFrame) -> DataFrame:
+    """Every word's two tokens before it, and the ``rest`` of its phrase up to and with the break that ends it."""
+    tokens, start = F.col("tokens"), F.col("start")
+    breaks = F.filter(F.sequence(F.lit(1), F.size(tokens) - 1), lambda at: tokens[at].isin(_BREAKS))
+    phrases = texts.withColumn("breaks", breaks).select("*", F.posexplode("breaks").alias("number", "stop"))
+    first = F.get("breaks", F.col("number") - 1) + 1
+    words = phrases.withColumn("start", F.explode(F.when(first < F.col("stop"), F.sequence(first, F.col("stop") - 1))))
+    rest = F.slice(tokens, start + 1, F.col("stop") - start + 1)
+    return words.select("cif", tokens[start - 2].alias("lead"), tokens[start - 1].alias("before"), rest.alias("rest"))
+
+
+def _terms(openings: DataFrame, lengths: Column, known: Sequence[str]) -> DataFrame:
+    """The ``term`` of each of the lengths, the token ``after`` it, and whether it is ``known``."""
+    term = F.array_join(F.slice("rest", 1, F.col("length")), " ")
+    cut = openings.withColumn("length", F.explode(lengths))
+    return cut.withColumns({"term": term, "after": F.col("rest")[F.col("length")], "known": term.isin(list(known))})
 
 
 def _frame_fillers(texts: DataFrame, known: Sequence[str]) -> DataFrame:
-    """How often each employer ``uses`` each term in the frames that several known skills fill."""
-    slots = _slots(texts).withColumn("known", F.col("term").isin(list(known)))
-    skills = slots.where("known").groupBy(*_FRAME).agg(F.count_distinct("term").alias("skills"))
+    """How often each employer ``uses`` each term, of any length, in the frames that several known skills fill."""
+    longest_known = max((skill.count(" ") + 1 for skill in known), default=1)
+    openings, words_left = _openings(texts), F.size("rest") - 1
+    short = _terms(openings, F.sequence(F.lit(1), F.least(words_left, F.lit(longest_known))), known)
+    skills = short.where("known").groupBy(*_FRAME).agg(F.count_distinct("term").alias("skills"))
     frames = stage(skills.where(F.col("skills") >= MIN_FRAME_SKILLS))
+
+    closing = F.filter(F.sequence(F.lit(1), words_left), lambda length: F.col("rest")[length] == F.col("after"))
+    fillers = _terms(lookup(openings, frames, ["lead", "before"], "inner"), closing, known)
     frame = F.btrim(F.concat_ws(" ", "lead", "before", F.lit("_"), "after"), F.lit(f" {_EDGE}")).alias("frame")
-    in_frames = lookup(slots, frames, _FRAME, "left_semi")
-    return in_frames.groupBy(frame, "term", "known", "cif").agg(F.count("*").alias("uses"))
+    return fillers.groupBy(frame, "term", "known", "cif").agg(F.count("*").alias("uses"))
 
 
 def _candidates(fillers: DataFrame) -> DataFrame:
@@ -75,9 +84,13 @@ def _candidates(fillers: DataFrame) -> DataFrame:
 
 def _without_padded(candidates: DataFrame, known: Sequence[str]) -> DataFrame:
     """Drop the candidates that merely wrap words around a known skill or another candidate."""
-    lengths = range(1, MAX_TERM_WORDS)
-    spans = [(start, length) for length in lengths for start in range(1, MAX_TERM_WORDS - length + 2)]
-    pieces = F.array(*(F.array_join(F.slice(F.split("term", " "), start, length), " ") for start, length in spans))
+    words = F.split("term", " ")
+
+    def pieces_from(start: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.size(words) - start + 1)
+        return F.transform(lengths, lambda length: F.array_join(F.slice(words, start, length), " "))
+
+    pieces = F.flatten(F.transform(F.sequence(F.lit(1), F.size(words)), pieces_from))
     parts = candidates.select("term", F.explode(F.array_remove(pieces, F.col("term"))).alias("part"))
     shorter = candidates.select(F.col("term").alias("part"), F.lit(True).alias("is_candidate"))
     padded = lookup(parts, shorter, ["part"]).where(F.col("is_candidate") | F.col("part").isin(list(known)))

@@ -1,13 +1,18 @@
 """Pages that answer normally but announce a closed advert in words that the phrase list misses.
 
-Sites show the same closing sentences whether they answer 404 or 200. The pages that are gone by their
-status are therefore free training data: a sentence is a closing notice if it is on such pages far more
-often than their share on the same sites explains. That works in any language.
+Sites use the same closing sentences again and again, and some pages are known to be closed: those that are
+gone by their status, those that show a listed phrase, and those whose own text has given way to a text that
+other addresses share. A sentence is a closing notice if it is on such pages far more often than their share
+on the same sites explains. That works in any language. Where a site offers no such pages, a shared sentence
+still counts if it speaks of closing and its pages have no text of their own.
+
+Sentences travel as hashes; a wording is fetched from one example page only once it is known to be a notice.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.functions.core import with_costly_column
 from jobmill.functions.text import HTML_TAG, SPACE, contains_any, squeeze
 from jobmill.functions.urls import host
 from jobmill.operators.keyed import first_per_key, lookup
@@ -16,11 +21,16 @@ from jobmill.sources.captures import succeeded
 from jobmill.staging import stage
 
 GONE_STATUSES = (404, 410)
-MIN_GONE_PAGES = 3
+# A sentence is shared from this many addresses on, and it takes as many closed pages to make it a notice.
+MIN_PAGES = 3
 MIN_LIFT = 2.0
+# How English and Romanian speak of an advert's end.
+CLOSING_STEMS = ("expir", "closed", "filled", "no longer", "withdrawn", "închis", "încheiat", "ocupat", "nu mai")
 
-# A site's share of gone pages starts from the overall share, as if that had been seen on so many pages.
+# A site's share of closed pages starts from the overall share, as if that had been seen on so many pages.
 _SITE_SMOOTHING = 50
+# Each way of knowing that a page is closed, with the name of that evidence.
+_SIGNS = {"gone": "gone_pages", "phrased": "phrase_pages", "replaced": "replaced_adverts"}
 
 _INVISIBLE = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title)\b.*?(?:</\1\s*>|\z)"
 _INLINE_TAG = r"(?i)</?(?:a|b|i|u|em|strong|span)\b[^>]*>"
@@ -35,57 +45,90 @@ def visible_sentences(page: Column) -> Column:
     return F.array_except(F.transform(F.split(text, _SENTENCE_END), lambda sentence: F.trim(sentence)), F.lit([""]))
 
 
-def _page_versions(probes: DataFrame) -> DataFrame:
+def _hashes(sentences: Column) -> Column:
+    return F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+
+
+def page_versions(probes: DataFrame) -> DataFrame:
     """Every different page or statement of absence that an address has answered with, at its last sighting."""
     gone = F.col("http_status").isin(*GONE_STATUSES)
-    answers = probes.where((F.col("http_method") == CONTENT.http_method) & (succeeded() | gone)).select(
+    answers = probes.where((F.col("http_method") == CONTENT.http_method) & (succeeded() | gone))
+    wordings = F.col("wordings")
+    versions = with_costly_column(answers, "wordings", visible_sentences(F.coalesce("body", F.lit("")))).select(
         "url",
         "probed_at",
         "probe_id",
+        host(F.col("url")).alias("site"),
         gone.alias("gone"),
         (CONTENT.verdict() == ACTIVE).alias("passes"),
-        visible_sentences(F.col("body")).alias("sentences"),
+        F.xxhash64(wordings).alias("version"),
+        _hashes(wordings).alias("sentences"),
+        _hashes(F.filter(wordings, lambda each: contains_any(each, EXPIRY_PHRASES))).alias("listed"),
+        _hashes(F.filter(wordings, lambda each: contains_any(each, CLOSING_STEMS))).alias("of_closing"),
     )
-    version = ["url", "gone", "passes", "sentences"]
-    versions = answers.groupBy(*version).agg(F.max(F.struct("probed_at", "probe_id")).alias("last"))
-    return versions.select(*version, "last.*", host(F.col("url")).alias("site"))
+    return first_per_key(versions, ["url", "gone", "passes", "version"], [F.desc("probed_at"), F.desc("probe_id")])
+
+
+def _with_signs(pages: DataFrame) -> DataFrame:
+    """Add whether a page is ``hollow`` (without a sentence of its own), ``phrased`` and ``replaced``."""
+    mentions = pages.select("url", F.explode("sentences").alias("sentence")).distinct()
+    rare = mentions.groupBy("sentence").count().where(F.col("count") < MIN_PAGES).select("sentence")
+    sentences = pages.select("probe_id", F.explode("sentences").alias("sentence"))
+    own = lookup(sentences, rare, ["sentence"], "left_semi").groupBy("probe_id").agg(F.collect_set("sentence").alias("own"))
+    owned = stage(pages.join(own, "probe_id", "left").withColumn("own", F.coalesce("own", F.array())))
+    adverts = first_per_key(owned.where(F.size("own") > 0), ["url"], ["probed_at", "probe_id"])
+    compared = lookup(owned, adverts.select("url", F.struct("probed_at", "own").alias("advert")), ["url"])
+    has_only_lost = (F.size(F.array_except("own", "advert.own")) == 0) & (2 * F.size("own") <= F.size("advert.own"))
+    replaced = (F.col("probed_at") >= F.col("advert.probed_at")) & has_only_lost
+    signs = {"hollow": F.size("own") == 0, "phrased": F.size("listed") > 0, "replaced": replaced.eqNullSafe(True)}
+    return compared.withColumns(signs).drop("own", "advert")
 
 
 def _closing_sentences(pages: DataFrame) -> DataFrame:
-    """Each closing ``wording`` with the ``gone_pages`` that show it and its ``lift`` over chance."""
-    overall = pages.agg(F.avg(F.col("gone").cast("double"))).first()[0] or 0.0
-    gone_share = (F.count_if("gone") + _SITE_SMOOTHING * overall) / (F.count("*") + _SITE_SMOOTHING)
-    sites = pages.groupBy("site").agg(gone_share.alias("gone_share"))
-    mentions = lookup(pages, sites, ["site"]).select(F.explode("sentences").alias("wording"), "gone", "gone_share")
-    wordings = mentions.groupBy("wording").agg(
-        F.count_if("gone").alias("gone_pages"), F.try_divide(F.count_if("gone"), F.sum("gone_share")).alias("lift")
+    """Each closing ``sentence`` with its ``evidence``, the number of its ``pages`` and an ``example`` of them."""
+    overall = pages.agg(*(F.avg(F.col(sign).cast("double")).alias(sign) for sign in _SIGNS)).first()
+
+    def share(sign: str) -> Column:
+        smoothed = F.count_if(sign) + _SITE_SMOOTHING * (overall[sign] or 0.0)
+        return (smoothed / (F.count("*") + _SITE_SMOOTHING)).alias(f"{sign}_share")
+
+    def stands_out(sign: str) -> Column:
+        return F.count_if(sign) >= F.greatest(F.lit(MIN_PAGES), MIN_LIFT * F.sum(f"{sign}_share"))
+
+    sited = pages.fillna("", "site")
+    mentions = lookup(sited, sited.groupBy("site").agg(*map(share, _SIGNS)), ["site"])
+    sentence = F.col("sentence")
+    is_notice = F.bool_or(F.array_contains("of_closing", sentence)) & (
+        F.count_if("hollow") >= F.greatest(F.lit(MIN_PAGES), 0.9 * F.count("*"))
     )
-    return wordings.where((F.col("gone_pages") >= MIN_GONE_PAGES) & (F.col("lift") >= MIN_LIFT))
+    evidence = F.coalesce(
+        F.when(F.bool_or(F.array_contains("listed", sentence)), "respaced_phrase"),
+        *(F.when(stands_out(sign), name) for sign, name in _SIGNS.items()),
+        F.when(is_notice, "shared_notice"),
+    )
+    judged = mentions.withColumn("sentence", F.explode("sentences")).groupBy("sentence")
+    found = judged.agg(evidence.alias("evidence"), F.count("*").alias("pages"), F.min("probe_id").alias("example"))
+    return found.where(F.col("evidence").isNotNull())
+
+
+def _with_wording(notices: DataFrame, probes: DataFrame) -> DataFrame:
+    examples = probes.select(F.col("probe_id").alias("example"), "body").join(notices, "example")
+    wording = F.filter(visible_sentences(F.col("body")), lambda each: F.xxhash64(each) == F.col("sentence"))[0]
+    return examples.select("sentence", "evidence", "pages", wording.alias("wording")).distinct()
 
 
 def detect_soft_expiry(probes: DataFrame, jobs: DataFrame) -> DataFrame:
     """The addresses whose last page passes the content check although its ``wording`` closes the advert.
 
-    ``evidence`` is ``respaced_phrase`` for a listed phrase that markup or spacing hid, and
-    ``gone_pages`` for a learned sentence. ``stored`` tells whether the job table holds the address.
+    ``evidence`` is ``respaced_phrase`` for a listed phrase that markup or spacing hid; ``gone_pages``,
+    ``phrase_pages`` or ``replaced_adverts`` for a learned sentence; or ``shared_notice``. ``pages`` counts
+    the pages with that wording, and ``stored`` tells whether the job table holds the address.
     """
-    pages = stage(_page_versions(probes))
+    pages = stage(_with_signs(stage(page_versions(probes))))
+    notices = _with_wording(stage(_closing_sentences(pages)), probes)
     passing = latest_per_url(pages).where(F.col("passes") & ~F.col("gone"))
-    sentences = passing.select("url", "probed_at", F.explode("sentences").alias("wording"))
-    is_listed = contains_any(F.col("wording"), EXPIRY_PHRASES)
-    notices = (
-        lookup(sentences, _closing_sentences(pages), ["wording"])
-        .where(is_listed | F.col("lift").isNotNull())
-        .withColumn("evidence", F.when(is_listed, "respaced_phrase").otherwise("gone_pages"))
-    )
-    closed = first_per_key(notices, ["url"], [F.desc("evidence"), F.desc("gone_pages"), "wording"])
-    return closed.join(jobs.select("url", "cif", F.lit(True).alias("stored")), "url", "left").select(
-        "url",
-        "cif",
-        F.col("stored").isNotNull().alias("stored"),
-        "probed_at",
-        "wording",
-        "evidence",
-        "gone_pages",
-        F.round("lift", 2).alias("lift"),
-    )
+    sentences = passing.select("url", "probed_at", F.explode("sentences").alias("sentence"))
+    order = [F.col("evidence") != "respaced_phrase", F.desc("pages"), "wording"]
+    closed = first_per_key(lookup(sentences, notices, ["sentence"], "inner"), ["url"], order)
+    stored = closed.join(jobs.select("url", "cif", F.lit(True).alias("stored")), "url", "left")
+    return stored.fillna(False, "stored").select("url", "cif", "stored", "probed_at", "wording", "evidence", "pages")

@@ -53,10 +53,16 @@ def learn_tag_rules(jobs: DataFrame) -> DataFrame:
 
 def suggest_tags(rules: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``suggested``, the best three tags for each ``title``. Every distinct title is scored once."""
-    cues = jobs.select("title").distinct().select("title", fold_of("title").alias("fold"), _title_words())
+    titles = jobs.select("title").distinct().withColumn("fold", fold_of("title"))
+    cues = titles.select("*", _title_words()).where(F.col("word") != _ANY_TITLE)
+    # Every title gets the same few general rules, which a join would make a hot key of.
+    general = rules.where(F.col("word") == _ANY_TITLE).selectExpr("fold AS rule_fold", "tag", "confidence")
+    fallback = titles.withColumn("rules", general.agg(F.collect_list(F.struct(*general.columns))).scalar())
+    fallback = fallback.select("title", "fold", F.inline("rules")).where("fold = rule_fold")
+    matches = lookup(cues, rules, ["fold", "word"], "inner").unionByName(fallback, allowMissingColumns=True)
     # Squares let one telling word outvote several vague ones; decimals add up the same in any order.
     vote = F.pow("confidence", F.lit(2)).cast("decimal(7, 6)")
-    scores = lookup(cues, rules, ["fold", "word"], "inner").groupBy("title", "tag").agg(F.sum(vote).alias("score"))
+    scores = matches.groupBy("title", "tag").agg(F.sum(vote).alias("score"))
     best = top_per_key(scores, ["title"], [F.desc("score"), "tag"], SUGGESTIONS)
     lists = best.groupBy("title").agg(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("suggested"))
     return lookup(jobs, lists, ["title"]).withColumn("suggested", F.coalesce("suggested", no_texts()))

@@ -33,7 +33,8 @@ class WorkmodeModel(CrossFittedModel):
 
     @staticmethod
     def estimator() -> Estimator:
-        return NaiveBayes()
+        # Most hashed features are unused, so adding one to each would outweigh a small class.
+        return NaiveBayes(smoothing=0.05)
 
     @staticmethod
     def outputs(output: Column) -> dict[str, Column]:

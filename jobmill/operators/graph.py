@@ -2,7 +2,7 @@
 
 Every pass quadruples the distance that a pointer spans, so the number of passes grows with the
 logarithm of the longest chain. Each pass is staged, which keeps plans short and lets a lost executor
-cost at most one pass.
+cost at most one pass, and it is removed as soon as the next is written.
 """
 
 from collections.abc import Callable
@@ -12,12 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.operators.keyed import lookup
-from jobmill.staging import stage
+from jobmill.staging import Scratch
 
 # The hops of a pass join the same staged table, whose shuffle Spark then reuses.
 _HOPS_PER_PASS = 3
 
 
+class _Passes:
+    """Stages one table after another and keeps only the last."""
+
+    def __init__(self) -> None:
+        self._current: Scratch | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, Scratch(rows.sparkSession)
+        staged = self._current.stage(rows)
+        if previous:
+            previous.release()
+        return staged
+
+
 def _jump_until_settled(pointers: DataFrame, extend: Callable[[], dict[str, Column]]) -> DataFrame:
     """Extend every ``node``'s pointer ``ahead`` by the pointer found there, until none is ``moving``.
 
@@ -29,12 +43,13 @@ def _jump_until_settled(pointers: DataFrame, extend: Callable[[], dict[str, Colu
         "steps": F.col("steps") + F.coalesce("onward.steps", F.lit(0)),
         **extend(),
     }
-    pointers = stage(pointers)
+    passes = _Passes()
+    pointers = passes.stage(pointers)
     while True:
         onward = pointers.select(F.col("node").alias("ahead"), F.struct(*pointers.drop("node").columns).alias("onward"))
         for _ in range(_HOPS_PER_PASS):
             pointers = lookup(pointers, onward, ["ahead"]).withColumns(advance).drop("onward")
-        pointers = stage(pointers)
+        pointers = passes.stage(pointers)
         if pointers.where("moving").isEmpty():
             return pointers.drop("moving")
 
@@ -44,6 +59,12 @@ def _follow_to_ends(pointers: DataFrame) -> DataFrame:
     return _jump_until_settled(pointers, lambda: {"moving": F.col("onward").isNotNull()})
 
 
+def find_tree_roots(parents: DataFrame) -> DataFrame:
+    """The ``root`` of every ``node`` that has a ``parent``, where parents are known to form no ring."""
+    pointers = parents.select("node", F.col("parent").alias("ahead"), F.lit(0).alias("steps"))
+    return _follow_to_ends(pointers).select("node", F.col("ahead").alias("root"))
+
+
 def find_roots(parents: DataFrame) -> DataFrame:
     """``root`` and ``depth`` of every ``node`` that has a ``parent``, except the roots themselves.
 
@@ -78,15 +99,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each node attaches itself to its lowest neighbour, and the resulting trees are contracted to their
     roots. That at least halves the nodes every second time, and only edges between trees go on.
     """
-    contractions = []
-    edges = stage(_downward(edges))
-    while not contractions or not edges.isEmpty():
+    contractions, passes = [], _Passes()
+    edges = passes.stage(_downward(edges))
+    while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("ahead"), F.lit(0).alias("steps"))
         roots = _follow_to_ends(hooks)
         contractions.append(roots)
         for end in ("a", "b"):
             moved = lookup(edges, roots.select(F.col("node").alias(end), "ahead"), [end])
             edges = moved.withColumn(end, F.coalesce("ahead", end)).drop("ahead")
-        edges = stage(_downward(edges))
+        edges = passes.stage(_downward(edges))
+    if not contractions:
+        return edges.toDF("node", "component")
     roots = contractions[0] if len(contractions) == 1 else _follow_to_ends(reduce(DataFrame.union, contractions))
     return roots.select("node", F.col("ahead").alias("component"))

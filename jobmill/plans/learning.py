@@ -54,9 +54,9 @@ def suggest_tags(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return suggestions.select("url", (F.size("known") > 0).alias("tagged"), "suggested")
 
 
-def cluster_job_families(spark: SparkSession, input_dir: str, max_families: int = families.MAX_FAMILIES) -> DataFrame:
+def cluster_job_families(spark: SparkSession, input_dir: str) -> DataFrame:
     """The occupational family of every advert, whichever language it is written in."""
-    return families.cluster_job_families(Warehouse(spark, input_dir).read("raw_postings"), max_families)
+    return families.cluster_job_families(Warehouse(spark, input_dir).read("raw_postings"))
 
 
 def detect_soft_expiry(spark: SparkSession, input_dir: str) -> DataFrame:

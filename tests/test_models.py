@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmill.models import families, skill_terms, soft_expiry, tag_rules
 from jobmill.models.expiry_risk import ExpiryRiskModel
@@ -68,6 +69,10 @@ def test_expiry_risk_ranks_closed_jobs_higher(spark, large_sample, out):
     model = ExpiryRiskModel.load(out.current_path("models/expiry_risk"))
     assert 0 < model.score(frame(spark, "jobs", {"url": "new"})).first().risk < 1
 
+    later = {name: F.col(name) + F.expr("INTERVAL 4368 HOURS") for name in ("scraped_at", "expirationdate")}
+    rescored = model.score(Warehouse(spark, large_sample.folder).read("jobs").withColumns(later))
+    assert scores(rescored.collect(), "risk") == pytest.approx(scores(rows, "risk"))
+
 
 def test_suggested_tags_beat_the_commonest_ones(spark, large_sample, out):
     rows = learning.suggest_tags(spark, large_sample.folder, out.folder).collect()
@@ -142,6 +147,54 @@ def test_families_follow_the_trade_and_not_the_language(spark):
     assert sorted(family for family, _ in pairings) == [1, 2, 3, 4]
 
 
+def test_sixty_trades_a_rare_one_and_one_without_texts_all_get_a_family(spark):
+    dice = random.Random(0)
+    adverts = []
+    for number, trade in enumerate([*range(60)] * 400 + [60] * 40 + [61] * 40):
+        name, language = "".join(chr(ord("a") + int(digit)) for digit in f"{trade:02}"), dice.randrange(2)
+        skills = ", ".join(f"{name}{skill}" for skill in dice.sample(["ware", "craft", "tool", "lore", "kit"], 3))
+        text = WORDINGS[language].format(skills) if trade < 61 else None
+        title = name + ("ist" if language and text else "er")
+        adverts.append({"posting_id": number, "url": f"{trade}/{number}", "title": title, "description": text})
+
+    found = families.cluster_job_families(frame(spark, "raw_postings", *adverts)).collect()
+    pairings = {(row.family, row.url.partition("/")[0]) for row in found}
+    assert sorted(family for family, _ in pairings) == list(range(1, 63))
+
+
+@pytest.mark.parametrize(
+    ("notice", "was_advert", "evidence"),
+    [
+        ("Acest anunț a expirat. This advert is closed.", False, "shared_notice"),
+        ("Dieses Angebot ist vorbei.", True, "replaced_adverts"),
+    ],
+)
+def test_notices_are_found_where_gone_pages_say_something_else(spark, notice, was_advert, evidence):
+    pages = [
+        *((f"gone-{n}", 404, "Not found") for n in range(20)),
+        *((f"open-{n}", 200, f"Apply for job {n}.") for n in range(100)),
+        *((f"copy-{n}", 200, "One advert under many addresses.") for n in range(10)),
+        *((f"soft-{n}", 200, f"Apply for post {n}.") for n in range(30 * was_advert)),
+        *((f"soft-{n}", 200, notice) for n in range(30)),
+    ]
+    layout = "<h1>Careers</h1><p>{}</p><footer>Our office is closed on Sundays.</footer>"
+    probes = (probe(n, url, status, layout.format(text)) for n, (url, status, text) in enumerate(pages))
+    found = soft_expiry.detect_soft_expiry(frame(spark, "probes", *probes), frame(spark, "jobs"))
+    assert set(found.select("url", "evidence").collect()) == {(f"soft-{n}", evidence) for n in range(30)}
+
+
+def test_long_skills_are_found_in_any_version_of_an_advert(spark):
+    known, new = ["java", "sql", "excel"], "six sigma black belt method"
+    wording = "You have experience with {0} and more. We value knowledge of {0}."
+    adverts = [
+        {"posting_id": 2 * number + cif, "cif": str(cif), "url": str(cif), "description": wording.format(skill)}
+        for number, skill in enumerate([new, *known])
+        for cif in range(2)
+    ]
+    found = skill_terms.suggest_skill_terms(frame(spark, "raw_postings", *adverts), known)
+    assert [row.term for row in found.collect()] == [new]
+
+
 def test_closing_sentences_are_learned_from_gone_pages(spark):
     closed = "<p>Postul a fost <b>ocupat</b>.</p>"
     pages = [
