@@ -115,6 +115,11 @@ def merged(spans: Column) -> Column:
     return let(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), runs)
 
 
+def spans_by_document(rows: DataFrame, each: Column, name: str = "spans") -> DataFrame:
+    """For every ``document``, the maximal runs that the spans of its rows cover."""
+    return rows.groupBy("document").agg(F.collect_set(each).alias(name)).withColumn(name, merged(F.col(name)))
+
+
 def covered(spans: Column) -> Column:
     """The total length of disjoint spans."""
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, each: total + each["end"] - each["start"])
@@ -122,14 +127,16 @@ def covered(spans: Column) -> Column:
 
 def excerpts(data: Column, spans: Column) -> Column:
     """The bytes in each of the spans."""
-    return let(
-        data, lambda whole: F.transform(spans, lambda part: whole.substr(part["start"] + 1, part["end"] - part["start"]))
-    )
+
+    def cut(whole: Column) -> Column:
+        return F.transform(spans, lambda part: whole.substr(part["start"] + 1, part["end"] - part["start"]))
+
+    return let(data, cut)
 
 
 def cut_out(data: Column, spans: Column, replacement: str = "") -> Column:
     """The bytes that remain when ordered, disjoint spans are replaced."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(data)))
-    gaps = excerpts(data, F.zip_with(starts, ends, span))
-    return F.when(F.size(spans) == 0, data).otherwise(F.array_join(gaps.cast("array<string>"), replacement).cast("binary"))
+    gaps = excerpts(data, F.zip_with(starts, ends, span)).cast("array<string>")
+    return F.when(F.size(spans) == 0, data).otherwise(F.array_join(gaps, replacement).cast("binary"))

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays
-from jobmill.llm.corpus import covered, document_key, join_documents, map_texts, merged, span, text_bytes
+from jobmill.llm.corpus import covered, document_key, join_documents, map_texts, span, spans_by_document, text_bytes
 from jobmill.operators.keyed import lookup
 from jobmill.staging import stage
 
@@ -104,14 +105,18 @@ def _match(docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int)
     """The documents' word counts, their extended hits, and the items behind each hit's ``context``."""
     if min(window, gram_words) < 1:
         raise ValueError("A window and a k-gram need at least one word.")
-    winnowed = map_texts(text_bytes(), lambda texts: _fingerprints(texts, range(1, window + 1), gram_words, None), _WINNOWED)
-    items = benchmark.select("item_id", F.inline(winnowed["fingerprints"])).drop("position")
+
+    def winnowed(windows: Sequence[int], bloom: Broadcast | None = None) -> Column:
+        def compute(texts: pa.Array) -> pa.Array:
+            return _fingerprints(texts, windows, gram_words, bloom and bloom.value)
+
+        return map_texts(text_bytes(), compute, _WINNOWED).alias("winnowed")
+
+    items = benchmark.select("item_id", F.inline(winnowed(range(1, window + 1))["fingerprints"])).drop("position")
     items = stage(items.withColumn("context", F.sha2(F.to_json(F.struct("window", "before", "gram", "after")), 256)))
     counts = dict(items.groupBy("window").count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(counts.values())))
-
-    winnowed = map_texts(text_bytes(), lambda texts: _fingerprints(texts, list(counts), gram_words, bloom.value), _WINNOWED)
-    scanned = stage(docs.select(document_key(), winnowed.alias("winnowed")).select("document", "winnowed.*"))
+    scanned = stage(docs.select(document_key(), winnowed(list(counts), bloom)).select("document", "winnowed.*"))
 
     # Items that share a passage meet a document only once.
     contexts = items.drop("item_id").distinct().withColumnsRenamed({"before": "item_before", "after": "item_after"})
@@ -133,7 +138,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ``item_ids``. A text without words hits nothing. An item without an id hits words but is not listed.
     """
     counted, hits, items = _match(docs, benchmark, window, gram_words)
-    spans = hits.groupBy("document").agg(F.collect_set("span").alias("spans")).withColumn("spans", merged(F.col("spans")))
+    spans = spans_by_document(hits, F.col("span"))
     sources = lookup(hits.select("document", "context").distinct(), items, ["context"], "inner")
     sources = sources.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     report = lookup(counted, spans.join(sources, "document"), ["document"])

@@ -88,7 +88,7 @@ def _star_edges(nodes: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose full shingle sets are similar."""
     for end in ("a", "b"):
-        pairs = lookup(pairs, texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), [end], "inner")
+        pairs = lookup(pairs, texts.selectExpr(f"node AS {end}", f"text AS text_{end}"), [end], "inner")
 
     @F.arrow_udf("boolean")
     def similar(texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -114,7 +114,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     If a shingle is the rarest that two sets share, they share at most the shingles from it on. That bounds
     the size of the other set, and the bound is the shingle's ``reach``.
     """
-    shingles = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     spread = shingles.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("component") != F.max("component")).alias("mixed")
     )

@@ -38,7 +38,7 @@ def _role(tag: str, attribute_text: str) -> str | None:
         return HIDDEN
     if tag not in _BLOCKS or tag in ("html", "body"):
         return None
-    names = _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")) if attributes else "")
+    names = attributes and _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     if tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(map(str.lower, names)):
         return CHROME
     if tag == "article" or attributes.get("itemprop") == "articleBody":

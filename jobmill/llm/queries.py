@@ -103,7 +103,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        return F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
 
     return find_secrets(Warehouse(spark, input_dir).read("documents")).select(
         "doc_id",

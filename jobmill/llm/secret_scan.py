@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import let
-from jobmill.llm.corpus import cut_out, document_key, merged, span, text_bytes, whole_text, with_spans
+from jobmill.llm.corpus import cut_out, document_key, span, spans_by_document, text_bytes, whole_text, with_spans
 from jobmill.operators.keyed import lookup
 from jobmill.staging import stage
 
@@ -69,7 +69,10 @@ def _running_totals(numbers: Column) -> Column:
         distance = F.pow(2, doubling).cast("int")
         return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - distance), F.lit(0)))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier))
+    def totals_of(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier)
+
+    return let(numbers, totals_of)
 
 
 def _looks_live(value: Column) -> Column:
@@ -123,8 +126,9 @@ def _scan(docs: DataFrame, scan: SecretScan) -> DataFrame:
 def _judged(scanned: DataFrame, scan: SecretScan) -> DataFrame:
     """The candidates that are reported, one per row, with their value's spread and the verdict on it."""
     candidates = scanned.select("document", "repository", "owner", F.inline("candidates"))
-    holdings = candidates.select("value_sha256", "owner", "repository").distinct().groupBy("value_sha256", "owner").count()
-    spread = holdings.groupBy("value_sha256").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    holdings = candidates.select("value_sha256", "owner", "repository").distinct()
+    owners = holdings.groupBy("value_sha256", "owner").count()
+    spread = owners.groupBy("value_sha256").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
     copied = (F.col("n_owners") >= scan.example_owners) & (F.col("n_repositories") >= scan.example_repositories)
     verdict = (
         F.when(copied, "example")
@@ -149,16 +153,16 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
     finding = F.struct("start", "rank", "end", "kind", "value_sha256", "n_repositories", "n_owners", "verdict")
     findings = _judged(scanned, scan).groupBy("document").agg(F.sort_array(F.collect_set(finding)).alias("findings"))
     unranked = F.transform(F.coalesce("findings", F.array()), lambda each: each.dropFields("rank"))
-    return lookup(scanned.select("document"), findings, ["document"]).select("document.doc_id", unranked.alias("findings"))
+    report = lookup(scanned.select("document"), findings, ["document"])
+    return report.select("document.doc_id", unranked.alias("findings"))
 
 
 def redact_secrets(docs: DataFrame, scan: SecretScan = SecretScan(), mask: str = "[REDACTED]") -> DataFrame:
     """Replace in ``text`` the value of every finding that is no widely copied example. Null stays null."""
     values = _judged(_scan(docs, scan), scan).where("verdict != 'example'")
-    spans = values.groupBy("document").agg(F.collect_set("value_bytes").alias("spans"))
 
     def redacted(found: Column) -> dict[str, Column]:
         masked = cut_out(text_bytes(), found, mask).cast("string")
         return {"text": F.when(F.size(found) > 0, masked).otherwise(F.col("text"))}
 
-    return with_spans(docs, stage(spans.withColumn("spans", merged(F.col("spans")))), redacted)
+    return with_spans(docs, stage(spans_by_document(values, F.col("value_bytes"))), redacted)

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.llm import arrays
-from jobmill.llm.corpus import cut_out, document_key, map_texts, merged, recurring, span, text_bytes, with_spans
+from jobmill.llm import arrays, corpus
+from jobmill.llm.corpus import document_key, map_texts, recurring, text_bytes
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.staging import Scratch, stage
 
@@ -107,14 +107,11 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
         place = F.struct("document", "start")
         firsts = first_per_key(repeated, ["hash", "check"], ["document", "start"])
         later = lookup(repeated, firsts.select("hash", "check", place.alias("first")), ["hash", "check"], "inner")
-        later = later.where(place != F.col("first")).select("document", span(F.col("start"), F.col("end")).alias("span"))
-        removed = later.groupBy("document").agg(F.collect_set("span").alias("spans"))
-        removed = stage(removed.withColumn("spans", merged(F.col("spans"))))
-    return with_spans(
-        docs,
-        removed,
-        lambda spans: {
-            "text": F.when(F.size(spans) > 0, cut_out(text_bytes(), spans).cast("string")).otherwise(F.col("text")),
-            "removed_spans": spans,
-        },
-    )
+        extent = corpus.span(F.col("start"), F.col("end"))
+        removed = stage(corpus.spans_by_document(later.where(place != F.col("first")), extent))
+
+    def shortened(spans: Column) -> dict[str, Column]:
+        rest = corpus.cut_out(text_bytes(), spans).cast("string")
+        return {"text": F.when(F.size(spans) > 0, rest).otherwise(F.col("text")), "removed_spans": spans}
+
+    return corpus.with_spans(docs, removed, shortened)

@@ -90,7 +90,7 @@ class _Page:
         sizes, subtrees = self._sizes(), self._outline.subtrees
         headlines = [tree for tree in subtrees if tree.tag == "h1" and self._kept[tree.start]]
         boxes = (tree for tree in subtrees if tree.end - tree.start > 1 and self._dominates(tree, sizes))
-        box = next((tree for tree in boxes if all(_holds(tree, each) for each in headlines)), None) if headlines else None
+        box = headlines and next((tree for tree in boxes if all(_holds(tree, each) for each in headlines)), None)
         inside = range(box.start, box.end) if box else range(len(self._kept))
         return [index in inside and not linked for index, linked in enumerate(self._outline.linked)]
 

@@ -159,7 +159,9 @@ def _removed_bytes(suspects: Column, firsts: Column, length: int) -> Column:
     return merged(_bytes_under(repeats, length))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, anchor_bytes: int = 32, max_group: int = 512) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 100, anchor_bytes: int = 32, max_group: int = 512
+) -> DataFrame:
     """Remove every byte under a string of ``length`` bytes that also starts earlier in the corpus.
 
     Texts are UTF-8, matches never cross documents, may overlap, and are judged on the input. Adds the

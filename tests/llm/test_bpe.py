@@ -54,7 +54,8 @@ def test_characters_of_all_planes_are_classed_alike():
 def test_long_words_merge_like_short_ones():
     rng = random.Random(2)
     sizes = [*range(bpe.SHORT_WORD_BYTES - 2, bpe.SHORT_WORD_BYTES + 3), 1000, 100_000]
-    assert_encodes_alike(["".join(rng.choices(letters, k=size)) for size in sizes for letters in ("a", "the", "=-", " ")])
+    alphabets = ("a", "the", "=-", " ")
+    assert_encodes_alike(["".join(rng.choices(letters, k=size)) for size in sizes for letters in alphabets])
 
 
 def test_odd_ids_are_decoded(spark):

@@ -18,8 +18,8 @@ def components(docs, size):
     docs = in_order(docs)
     sets, labels = [shingles(doc["text"], size) for doc in docs], list(range(len(docs)))
     for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
-        comparable = ours and labels[a] != labels[b] and 5 * min(len(ours), len(theirs)) >= 4 * max(len(ours), len(theirs))
-        if comparable and 9 * len(ours & theirs) >= 4 * (len(ours) + len(theirs)):
+        comparable = ours and 5 * min(len(ours), len(theirs)) >= 4 * max(len(ours), len(theirs))
+        if comparable and labels[a] != labels[b] and 9 * len(ours & theirs) >= 4 * (len(ours) + len(theirs)):
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     for doc, own, label in zip(docs, sets, labels):

@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from operator import itemgetter
 
 from jobmill.llm.queries import secret_findings
 from jobmill.llm.secret_scan import find_secrets, redact_secrets
@@ -36,7 +37,8 @@ def test_base_findings_are_exact(spark, corpus):
 
 def test_dense_and_overlapping_matches_are_placed_exactly(spark, tmp_path):
     rng = random.Random(12)
-    parts = ["token", "SeCret", "api_key", "paſſword", *" :=\"'\n😀é", "AKIA", "Q7" * 8, "ab12" * 3, "0f" * 12, "x.y"]
+    parts = ["token", "SeCret", "api_key", "paſſword", *" :=\"'\n😀é", "x.y"]
+    parts += ["AKIA", "Q7" * 8, "ab12" * 3, "0f" * 12]
     texts = ["".join(rng.choices(parts, k=size)) for size in [*range(40)] * 20 + [60_000]]
     docs = numbered([*texts, "secret: token: abcdefgh"])
     found = secret_findings(spark, write_corpus(tmp_path, documents=docs)).drop("spans", "verdicts")
@@ -57,7 +59,7 @@ def owned_documents():
 
 def test_ownership_tells_examples_from_credentials(spark):
     found = {
-        row["doc_id"]: [(each["kind"], each["n_repositories"], each["n_owners"], each["verdict"]) for each in row["findings"]]
+        row["doc_id"]: list(map(itemgetter("kind", "n_repositories", "n_owners", "verdict"), row["findings"]))
         for row in rows_of(find_secrets(table(spark, owned_documents())))
     }
     assert found[0] == [("assign", 12, 12, "example")]

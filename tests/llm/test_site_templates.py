@@ -39,7 +39,7 @@ def test_sample_pages_give_their_articles(spark, corpus):
 def test_recurring_subtrees_go_only_on_their_own_host(spark):
     rng = random.Random(13)
     articles = [[line(rng), line(rng)] for _ in range(20)]
-    pages = [(f"https://A.example:80/{n}", unmarked_page(blocks, f"Offer {n % 4}")) for n, blocks in enumerate(articles)]
+    pages = [(f"https://A.example:80/{n}", unmarked_page(articles[n], f"Offer {n % 4}")) for n in range(20)]
     texts = extracted(spark, [*pages, ("https://b.example/", pages[0][1]), (None, pages[0][1])])
     assert texts[:20] == ["\n".join(blocks) for blocks in articles]
     assert texts[20] == texts[21] and texts[20].startswith("The Daily Site\nNews\nSport\n")
@@ -63,7 +63,7 @@ def test_single_pages_are_cleaned_by_their_markup(spark):
         ("<main><p>Body<div class='top-ad'>Buy</div><form>Mail</form></main><footer>End</footer>", "Body"),
         ("<article>Body</article><div id=comments><article>A far longer remark</article></div>", "Body"),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body text<aside>More</aside></div></form>", "Title\nBody text"),
-        ("<div><a>Home</a></div><div><h1>Title</h1><p>The <a>whole</a> body</div><div>Nice!</div>", "Title\nThe whole body"),
+        ("<div><a>Home</a></div><div><h1>Title</h1><p>A <a>big</a> body</div><div>Nice!</div>", "Title\nA big body"),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>cut <a href='", "a\nb\nc\ncut"),
         ("<div>" * 5000 + "word " * 100_000, ("word " * 100_000).strip()),
     ]

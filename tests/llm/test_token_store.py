@@ -44,7 +44,8 @@ def short_documents(spark, tmp_path_factory):
 def test_single_documents_are_fetched_through_the_index(spark, short_documents):
     docs, folder = short_documents
     fetched = read_token_store(spark, str(folder), [7, 2500, 9999])
-    assert_same_rows(rows_of(fetched), [row for row in stored(docs, BYTE_TOKENIZER, 70_000) if row["doc_id"] in (7, 2500)])
+    expected = [row for row in stored(docs, BYTE_TOKENIZER, 70_000) if row["doc_id"] in (7, 2500)]
+    assert_same_rows(rows_of(fetched), expected)
     assert "LessThanOrEqual(first_doc_id,9999)" in physical_plan(fetched)
 
 

@@ -66,7 +66,8 @@ def test_document_labels_suffice_even_among_many_copies(spark):
         return " ".join(words), toxic
 
     copied = example(True)[0]
-    examples = [example(number % 8 == 0) for number in range(800)] + [(edited(rng, copied, 1), True) for _ in range(400)]
+    examples = [example(number % 8 == 0) for number in range(800)]
+    examples += [(edited(rng, copied, 1), True) for _ in range(400)]
     model = toxicity.train(spark.createDataFrame([*examples, (None, True), ("x", None)], "text string, toxic boolean"))
     unseen = [example(number % 2 == 0) for number in range(200)]
     clean = [doc for doc in odd_documents() if (doc["doc_id"] or 0) >= 0]
@@ -86,7 +87,8 @@ def test_every_row_is_scored(spark, corpus):
 
 def test_held_out_documents_are_told_apart(spark, large_sample):
     labels = {label["doc_id"]: label["toxic"] for label in large_sample["labels"]}
-    rows = [row for row in rows_of(toxicity_scores(spark, large_sample.folder)) if row["held_out"] and row["doc_id"] in labels]
+    scored = rows_of(toxicity_scores(spark, large_sample.folder))
+    rows = [row for row in scored if row["held_out"] and row["doc_id"] in labels]
     caught = sum(row["predicted"] * labels[row["doc_id"]] for row in rows)
     assert caught / sum(labels[row["doc_id"]] for row in rows) > 0.9
     assert caught / sum(row["predicted"] for row in rows) > 0.9
