@@ -8,7 +8,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
@@ -60,7 +60,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type) ->
         parser.add_argument(flag, nargs="+")
     else:
         kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
-        parser.add_argument(flag, type=datetime.fromisoformat if kind is datetime else kind)
+        parser.add_argument(flag, type=kind.fromisoformat if kind in (date, datetime) else kind)
 
 
 def _parser() -> argparse.ArgumentParser:

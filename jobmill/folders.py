@@ -20,6 +20,14 @@ class Folder:
         """Whether the path lies on a disk that other machines may not see."""
         return self.file_system.getUri().getScheme() == "file"
 
+    def address(self) -> str:
+        """The full URI, which is the same however the path was written."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    def create(self) -> None:
+        """Create the folder and those above it."""
+        self.file_system.mkdirs(self.hadoop_path)
+
     def exists(self) -> bool:
         """Whether the path is there and is a folder."""
         return self.file_system.isDirectory(self.hadoop_path)

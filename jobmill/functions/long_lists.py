@@ -1,0 +1,121 @@
+"""JSON files that hold a list of any length.
+
+A whole file may exceed what one variant can hold, and Spark has no function that walks through a text. So a
+file is only checked and cut here, and its elements are spread over tasks and parsed there. The module is
+shipped with the tasks, so executors need not have the library installed.
+"""
+
+import json
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The path of a file that is itself a list; a list in an object has the path `$.<name>`.
+ROOT = "$"
+
+_ELEMENTS_PER_TASK = 1000
+_BLANKS = re.compile("[ \t\n\r]*")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+class _Walk:
+    """A walk through a text that raises ``ValueError`` unless all of it is one JSON value.
+
+    ``outline`` is that value with its lists and inner objects emptied, and ``lists`` holds the bounds of the
+    elements of each list that is the value itself or a member of it.
+    """
+
+    def __init__(self, text: str):
+        self._text, self._at = text, _BLANKS.match(text).end()
+        self._decode = json.JSONDecoder(parse_constant=_refuse, parse_int=len, parse_float=len).raw_decode
+        self.lists: dict[str, list[tuple[int, int]]] = {}
+        self.outline = dict(self._member() for _ in self._items("}")) if self._takes("{") else self._outline(ROOT)
+        if self._at < len(text):
+            raise ValueError("Text follows the value")
+
+    def _takes(self, sign: str) -> bool:
+        if found := self._text.startswith(sign, self._at):
+            self._at = _BLANKS.match(self._text, self._at + 1).end()
+        return found
+
+    def _items(self, closing: str) -> Iterator[int]:
+        if not self._takes(closing):
+            yield self._at
+            while self._takes(","):
+                yield self._at
+            if not self._takes(closing):
+                raise ValueError(f"{closing} is missing")
+
+    def _value(self) -> tuple[object, int]:
+        value, end = self._decode(self._text, self._at)
+        self._at = _BLANKS.match(self._text, end).end()
+        return value, end
+
+    def _outline(self, path: str) -> object:
+        self.lists[path] = []
+        if self._takes("["):
+            self.lists[path] = [(start, self._value()[1]) for start in self._items("]")]
+            return []
+        value, _ = self._value()
+        return {} if isinstance(value, dict) else value
+
+    def _member(self) -> tuple[str, object]:
+        name, _ = self._value()
+        if not isinstance(name, str) or not self._takes(":"):
+            raise ValueError("A member needs a name")
+        return name, self._outline(f"{ROOT}.{name}")
+
+
+def _outline_text(text: str | None) -> str | None:
+    try:
+        return json.dumps(_Walk(text or "").outline)
+    except (ValueError, RecursionError):
+        return None
+
+
+def outline(text: Column) -> Column:
+    """The JSON text with its lists and inner objects emptied and its numbers blurred; null unless wholly valid."""
+
+    @F.arrow_udf("string")
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_outline_text, texts.to_pylist()), pa.string())
+
+    return outlines(F.make_valid_utf8(text))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, pending = batch.drop_columns(["file_text", "list_path"]), []
+
+        def flush() -> pa.RecordBatch:
+            files, positions, elements = zip(*pending, strict=True)
+            pending.clear()
+            repeated = keys.take(list(files)).append_column("pos", pa.array(positions, pa.int32()))
+            return repeated.append_column("element", pa.array(elements, pa.string()))
+
+        for file, (text, path) in enumerate(zip(batch["file_text"].to_pylist(), batch["list_path"].to_pylist())):
+            for position, (start, end) in enumerate(_Walk(text).lists.get(path, ())):
+                pending.append((file, position, text[start:end]))
+                if len(pending) == _ELEMENTS_PER_TASK:
+                    yield flush()
+        if pending:
+            yield flush()
+
+
+def elements(files: DataFrame) -> DataFrame:
+    """Replace each valid ``file_text`` by one row per ``element`` of its list at ``list_path``, with its ``pos``."""
+    keys = files.drop("file_text", "list_path")
+    layout = StructType(keys.schema.fields[:]).add("pos", "integer").add("element", "string")
+    cut = files.withColumn("file_text", F.make_valid_utf8("file_text")).mapInArrow(_cut, layout)
+    return cut.repartition(*keys.columns, F.floor(F.col("pos") / _ELEMENTS_PER_TASK))

@@ -1,5 +1,7 @@
 """Time helpers that work in UTC whatever the session's time zone is."""
 
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(whole_units(F.unix_micros(time), MICROS_PER_DAY).cast("int"))
 
 
+def start_of_day(day: Column) -> Column:
+    """The first instant of a UTC calendar day."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * MICROS_PER_DAY)
+
+
+def on_days(time: Column, first_day: date | None, last_day: date | None) -> Column:
+    """Whether a time falls in a range of UTC days, open where a day is missing. The test reaches the scan."""
+
+    def midnight(day: date) -> Column:
+        return F.lit(datetime(day.year, day.month, day.day, tzinfo=UTC))
+
+    has_begun = time >= midnight(first_day) if first_day else F.lit(True)
+    return has_begun & (time < midnight(last_day + timedelta(days=1))) if last_day else has_begun
+
+
 def utc_hour(time: Column) -> Column:
     """The start of a timestamp's UTC clock hour."""
     return F.timestamp_micros(whole_units(F.unix_micros(time), MICROS_PER_HOUR) * MICROS_PER_HOUR)

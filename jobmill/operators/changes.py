@@ -14,10 +14,11 @@ A change is a job row plus:
     Its place in the history: later times win, then higher sequence numbers, then lower writers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.text import is_filled
+from jobmill.functions.times import start_of_day, utc_day
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import JOB_COLUMNS, JOB_TYPES, LONG, TEXT, TIME, table
 
@@ -59,6 +60,31 @@ def run_changes(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
     return purges.unionByName(writes)
 
 
+def sweep_changes(expiries: DataFrame) -> DataFrame:
+    """The deletion of each ``url`` after all runs of its UTC ``day``, and before any run of the next."""
+    next_day = start_of_day(F.date_add("day", 1))
+    return _changes(expiries, ["url"], op=F.lit(DELETE_URL), applied_at=next_day, sequence=F.lit(-1))
+
+
+def effective_expiries(jobs: DataFrame, of_runs: DataFrame, expiries: DataFrame) -> DataFrame:
+    """The ``expiries`` that meet a job in the table at the end of their day, with that job's ``cif``.
+
+    That is so if the address's last event before was a write, or its stored row, and no purge came between.
+    """
+    dated = of_runs.withColumn("day", utc_day(F.col("applied_at")))
+    writes = first_per_key(dated.where(~is_purge()), ["url", "day"], [F.desc("applied_at"), "writer"])
+    written = writes.select("url", "cif", "day", "applied_at").unionByName(jobs.select("url", "cif"), True)
+    events = expiries.unionByName(written.select("url", "day", F.struct("cif", "applied_at").alias("job")), True)
+    before = F.lag("job").over(Window.partitionBy("url").orderBy("day", F.col("job").isNull()))
+    met = events.withColumn("met", before).where("job IS NULL AND met IS NOT NULL").select(*expiries.columns, "met.*")
+
+    purges = dated.where(is_purge()).groupBy(F.col("purged_cif").alias("cif"))
+    purged = lookup(met, purges.agg(F.collect_set("applied_at").alias("purges")), ["cif"])
+    since = F.col("applied_at")
+    between = F.exists("purges", lambda at: (since.isNull() | (at > since)) & (utc_day(at) <= F.col("day")))
+    return purged.where(~between.eqNullSafe(True)).select(*expiries.columns, "cif")
+
+
 def update_defect() -> Column:
     """Why a row of ``job_updates`` cannot be applied: ``unknown_op``, ``no_cif`` or ``no_url``; or null."""
     op = F.col("op")

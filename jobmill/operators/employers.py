@@ -10,6 +10,7 @@ from jobmill.schemas import COMPANY_COLUMNS, RUN
 from jobmill.sources import registry
 from jobmill.sources.captures import runs_of
 from jobmill.sources.company_docs import company_fields, company_status
+from jobmill.staging import stage
 
 # The registry's label for a company that is in operation.
 OPERATING = "Funcțiune"
@@ -91,7 +92,7 @@ def resolve_companies(runs: DataFrame, targets: DataFrame, captures: DataFrame,
     ``record`` behind them. An unresolved run has only an ``error``. The resolved tax id can differ from
     the target's, so both are kept.
     """
-    lookups = registry.parse_lookups(captures)
+    lookups = stage(registry.parse_lookups(captures))
     by_brand = _lookup_by_brand(best_brand_match(targets, registry.parse_searches(captures)), lookups)
     by_id = lookup_with_fallback(runs.join(targets, "cif", "left_semi"), lookups, snapshots)
 

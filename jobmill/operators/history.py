@@ -4,7 +4,7 @@ Postings are reduced to one per run and address first. The windows below therefo
 per crawl of the employer, however many postings it has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -12,6 +12,7 @@ from jobmill.functions.core import labels, no_texts
 from jobmill.operators.keyed import lookup
 from jobmill.operators.postings import dedupe_across_sources
 from jobmill.schemas import RUN
+from jobmill.staging import stage
 
 COMPARED_FIELDS = ("location", "salary", "title", "workmode")
 VERSIONED_FIELDS = ("title", "salary", "workmode")
@@ -72,3 +73,30 @@ def posting_history(postings: DataFrame) -> DataFrame:
         F.max_by("next_run_ts", "run_ts").alias("valid_to"),
         F.count("*").alias("runs"),
     )
+
+
+def delisted_jobs(jobs: DataFrame, collected: DataFrame, markers: DataFrame) -> DataFrame:
+    """The stored jobs that completed runs have missed since they were last scraped or listed.
+
+    A run only misses a job if it ``collected`` something else from the job's source. Each job meets one list
+    of its employer's run times, not one row per run.
+    """
+    completed = lookup(collected.select(*RUN, "url", "source"), markers.select(*RUN).distinct(), RUN, "left_semi")
+    listed = stage(completed)
+    sightings = listed.groupBy("cif", "url").agg(F.max("run_ts").alias("seen"))
+    runs = listed.groupBy("cif", "source").agg(F.collect_set("run_ts").alias("runs"))
+    covered = lookup(jobs.select("url", "cif", "source", "scraped_at"), runs, ["cif", "source"], "inner")
+
+    def after(time: Column, since: Column) -> Column:
+        return since.isNull() | (time > since)
+
+    misses = F.filter("runs", lambda run: after(run, F.greatest("scraped_at", "seen")))
+    missed = covered.join(sightings, ["cif", "url"], "left").withColumn("misses", misses).where(F.size("misses") > 0)
+    return missed.select(
+        "url",
+        "cif",
+        "source",
+        F.when(after(F.col("seen"), F.col("scraped_at")), F.col("seen")).alias("last_listed"),
+        F.array_min("misses").alias("missing_since"),
+        F.size("misses").cast("bigint").alias("missed_runs"),
+    )

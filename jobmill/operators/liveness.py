@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import let, with_costly_column
 from jobmill.functions.text import contains_any, is_filled, null_if_empty, or_default, trim
-from jobmill.functions.times import days_between
+from jobmill.functions.times import days_between, utc_day
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.operators.postings import UNKNOWN
 from jobmill.sources.captures import request_failed, succeeded
@@ -90,9 +90,18 @@ def latest_checks(probes: DataFrame, policy: Policy = CONTENT) -> DataFrame:
     return latest_per_url(classify(probes, policy))
 
 
-def judge_links(links: DataFrame, probes: DataFrame, policy: Policy) -> DataFrame:
-    """Add the ``http_status`` and ``verdict`` of each ``url``, which may occur any number of times."""
-    checks = latest_checks(probes, policy).select("url", "http_status", "verdict")
+def daily_expiries(probes: DataFrame) -> DataFrame:
+    """``url`` and UTC ``day`` wherever the day's last content check found the advert closed."""
+    checks = classify(probes).withColumn("day", utc_day(F.col("probed_at")))
+    last = first_per_key(checks, ["url", "day"], [F.desc("probed_at"), F.desc("probe_id")])
+    return last.where(F.col("verdict") == EXPIRED).select("url", "day", "probed_at", "http_status")
+
+
+def judge_links(
+    links: DataFrame, probes: DataFrame, policy: Policy, details: tuple[str, ...] = ("http_status",)
+) -> DataFrame:
+    """Add some ``details`` and the ``verdict`` of each ``url``, which may occur any number of times."""
+    checks = latest_checks(probes, policy).select("url", *details, "verdict")
     return lookup(links, checks, ["url"]).fillna(UNPROBED, "verdict")
 
 

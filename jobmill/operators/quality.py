@@ -21,7 +21,7 @@ JOB_STATUSES = ("scraped", "tested", "verified", "published")
 JSON_KINDS = ("ats_search", "registry_record", "registry_search", "directory", "job_search")
 
 
-def _broken_job_rules() -> dict[str, Column]:
+def broken_job_rules() -> dict[str, Column]:
     """The job model. A null condition breaks no rule, so optional fields may be null but not ``''``."""
     title, company, status = F.col("title"), F.col("company"), F.col("status")
     return {
@@ -44,7 +44,7 @@ def _broken_job_rules() -> dict[str, Column]:
 
 def validate_jobs(jobs: DataFrame) -> DataFrame:
     """One row per job and ``rule`` of the job model that it breaks."""
-    return jobs.select("url", F.explode(labels(_broken_job_rules())).alias("rule"))
+    return jobs.select("url", F.explode(labels(broken_job_rules())).alias("rule"))
 
 
 def audit_duplicate_urls(listed_jobs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
 from jobmill.functions.text import SPACE
+from jobmill.operators.graph import connected_components
 from jobmill.operators.keyed import lookup
 from jobmill.operators.postings import latest_described
 from jobmill.staging import stage
@@ -98,11 +99,17 @@ def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
     return ranked.where(needed_for(threshold) & (F.col("count") > 1)).select("text", "shingle", host)
 
 
-def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
-    """Rows of ``bucket`` and ``text``; a text has to be compared with the hosts of its buckets."""
+def _band_buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    if not 0 < threshold < 1:
+        raise ValueError("The similarity threshold has to lie between 0 and 1.")
     banded = texts.select("cif", "text", F.explode(_band_hashes(F.col("shingles"), threshold)).alias("band"))
     members = banded.select(F.xxhash64("cif", "band").alias("bucket"), "text", F.lit(True).alias("host"))
-    buckets = _shared(stage(members))
+    return _shared(stage(members))
+
+
+def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    """Rows of ``bucket`` and ``text``; a text has to be compared with the hosts of its buckets."""
+    buckets = _band_buckets(texts, threshold)
     is_crowded = F.col("hosts") > _BLOCK_SIZE
     crowded = buckets.where(is_crowded).select("bucket", "text")
     if crowded.isEmpty():
@@ -122,8 +129,6 @@ def _every_block(group_size: str) -> Column:
 
 def candidate_pairs(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """The distinct pairs ``text_a``, ``text_b`` of one employer that are worth comparing."""
-    if not 0 < threshold < 1:
-        raise ValueError("The similarity threshold has to lie between 0 and 1.")
     buckets = _buckets(texts, threshold)
     visitors = buckets.select("bucket", _every_block("hosts"), F.col("text").alias("one"))
     hosts = buckets.where("host").select("bucket", _own_block("text", "hosts"), F.col("text").alias("other"))
@@ -133,7 +138,10 @@ def candidate_pairs(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> Data
 
 def similar_texts(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of different texts that reach the threshold. The columns of each side end in ``_a`` and ``_b``."""
-    pairs = candidate_pairs(texts, threshold)
+    return _confirmed(candidate_pairs(texts, threshold), texts, threshold)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     for side in ("a", "b"):
         pairs = lookup(pairs, texts.toDF(*(f"{name}_{side}" for name in texts.columns)), [f"text_{side}"], "inner")
     overlapping = with_costly_column(pairs, "common", F.size(F.array_intersect("shingles_a", "shingles_b")))
@@ -146,7 +154,7 @@ def near_duplicate_adverts(postings: DataFrame, threshold: float = MIN_SIMILARIT
     """Pairs of an employer's addresses whose texts reach the threshold, with their exact similarity.
 
     Copies of a text are spelled out as pairs only in this last step, because the result lists pairs.
-    Where one text has very many copies, ``near_duplicate_texts`` says the same without that expansion.
+    Where one text has very many copies, ``near_duplicate_texts`` gives groups instead of pairs.
     """
     adverts, texts = advert_texts(postings)
     equal = texts.where("copies > 1").selectExpr(
@@ -165,20 +173,41 @@ def near_duplicate_adverts(postings: DataFrame, threshold: float = MIN_SIMILARIT
     )
 
 
+def star_pairs(buckets: DataFrame) -> DataFrame:
+    """Every text with the lowest text of each of its buckets."""
+    hubs = buckets.groupBy("bucket").agg(F.min("text").alias("text_a"))
+    met = lookup(buckets.select("bucket", F.col("text").alias("text_b")), hubs, ["bucket"], "inner")
+    return met.where("text_a != text_b").select("text_a", "text_b").distinct()
+
+
+def _in_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
+    groups = links.select(F.col("node").alias("text"), F.col("component").alias("group"))
+    return lookup(rows, groups, ["text"]).withColumn("group", F.coalesce("group", "text"))
+
+
+def _pairs_across_groups(buckets: DataFrame) -> DataFrame:
+    """The pairs of a bucket that are not connected yet. A text meets groups first, and so never its own members."""
+    hosts = buckets.where("host").selectExpr("bucket", "group AS other", "text AS text_b")
+    visits = lookup(buckets, hosts.drop("text_b").distinct(), ["bucket"], "inner").where("group != other")
+    met = lookup(visits, hosts, ["bucket", "other"], "inner")
+    return met.selectExpr("least(text, text_b) AS text_a", "greatest(text, text_b) AS text_b").distinct()
+
+
 def near_duplicate_texts(postings: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
-    """The links behind ``near_duplicate_adverts``, in a size that stays linear in the copies of a text.
+    """Every advert with the ``representative``, the lowest address, of its group of near-duplicates.
 
-    Each text is represented by its lowest address. A ``copy`` row ties a further address to the
-    representative of the same text, and a ``similar`` row ties two representatives together.
+    Texts are first compared only with one text of each of their buckets, which connects a group of edited
+    copies in linear time. Only the buckets that still span several groups are searched in full.
     """
     adverts, texts = advert_texts(postings)
-    copies = lookup(adverts, texts.select("text", "first_url"), ["text"], "inner").where("url != first_url")
-    ends = ("first_url_a", "first_url_b")
-    similar = similar_texts(texts, threshold).select(
-        F.col("cif_a").alias("cif"),
-        F.least(*ends).alias("url_a"),
-        F.greatest(*ends).alias("url_b"),
-        F.lit("similar").alias("relation"),
-        "similarity",
-    )
-    return similar.union(copies.select("cif", "first_url", "url", F.lit("copy"), F.lit(1.0)))
+    buckets = _band_buckets(texts, threshold)
+    links = connected_components(_confirmed(star_pairs(buckets), texts, threshold).selectExpr("text_a a", "text_b b"))
+
+    grouped = _in_groups(buckets, links)
+    spanning = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("spans")).where("spans")
+    unsettled = texts.join(lookup(buckets, spanning, ["bucket"], "left_semi").select("text"), "text", "left_semi")
+    pairs = _pairs_across_groups(_in_groups(_buckets(stage(unsettled), threshold), links))
+    further = _confirmed(pairs, texts, threshold).selectExpr("text_a a", "text_b b")
+    members = _in_groups(adverts, connected_components(further.union(links)))
+    groups = members.groupBy("group").agg(F.min("url").alias("representative"), F.count("*").alias("adverts"))
+    return lookup(members, groups, ["group"]).select("cif", "url", "representative", "adverts")

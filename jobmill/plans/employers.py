@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from jobmill.operators import employers, store
 from jobmill.operators.keyed import drop_copies, upsert
 from jobmill.plans.extraction import staged_digest
+from jobmill.restart import Run
+from jobmill.schemas import COMPANY_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks.snapshots import SNAPSHOTS, company_snapshots, snapshot_summaries
 from jobmill.sources import directory, registry
@@ -42,10 +44,10 @@ def publish_snapshots(sink: Warehouse, runs: DataFrame, captures: DataFrame, tar
     return sink.publish_json(SNAPSHOTS, company_snapshots(checks, targets))
 
 
-def publish_companies(source: Warehouse, sink: Warehouse, runs: DataFrame) -> DataFrame:
+def publish_companies(sink: Warehouse, companies: DataFrame, runs: DataFrame, targets: DataFrame) -> DataFrame:
     """Publish the company table with a fresh row for every resolved employer."""
-    documents = employers.newest_documents(employers.company_documents(runs, source.read("targets")))
-    return sink.publish("companies", upsert(source.read("companies"), documents, ["id"]))
+    documents = employers.newest_documents(employers.company_documents(runs, targets))
+    return sink.publish("companies", upsert(companies, documents, ["id"]))
 
 
 def best_brand_match(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def resolve_companies(spark: SparkSession, input_dir: str) -> DataFrame:
 def refresh_companies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert a row for every resolved employer into the company table."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return publish_companies(source, sink, stage(_resolve(source).runs.drop("record")))
+    runs = stage(_resolve(source).runs.drop("record"))
+    return publish_companies(sink, source.read("companies"), runs, source.read("targets"))
 
 
 def snapshot_companies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,39 +78,52 @@ def snapshot_companies(spark: SparkSession, input_dir: str, output_dir: str | No
 def cache_snapshots(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, published_dir: str | None = None
 ) -> DataFrame:
-    """Load the snapshots published in ``published_dir``, by default the input folder, into the cache.
+    """Publish fresh snapshots, or take those in ``published_dir``, and load them into the cache.
 
-    A cached employer is never looked up again, so this is a step of its own: the jobs that publish
-    snapshots can be rerun without their own output changing what they resolve.
+    Returns every file of the new cache as read back; the unusable ones are also quarantined. A cached
+    employer is never looked up again, so this is a step of its own: the jobs that publish snapshots can be
+    rerun without their own output changing what they resolve.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    path = Warehouse(spark, published_dir or input_dir).current_path(SNAPSHOTS.name)
-    cache = upsert(source.read("snapshot_files"), read_published_snapshots(spark, path), ["cif"])
-    return sink.publish("snapshot_files", cache)
+    if published_dir is None:
+        snapshot_companies(spark, source.folder, sink.folder)
+    fresh = read_published_snapshots(spark, Warehouse(spark, published_dir or sink.folder).current_path(SNAPSHOTS.name))
+    files = sink.publish("snapshot_files", upsert(source.read("snapshot_files"), fresh, ["cif"]))
+    cache = stage(parse_snapshots(files))
+    sink.quarantine("snapshots", rejected(cache, "cif"))
+
+    usable = F.col("reason").isNull()
+    fields = ("validated_at", "record.cui", "record.name", "record.inactive", "summary_cif")
+    return cache.join(fresh.select("cif", F.lit(True).alias("refreshed")), "cif", "left").select(
+        "cif",
+        "saved_at",
+        F.col("refreshed").isNotNull().alias("refreshed"),
+        usable.alias("usable"),
+        *(F.when(usable, F.col(field)).alias(field.rpartition(".")[2]) for field in fields),
+    )
 
 
 def check_employers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every target without ingesting: save its snapshot and remove inactive employers' jobs.
 
-    Employers that cannot be resolved are quarantined and keep their jobs.
+    Employers that cannot be resolved are quarantined and keep their jobs. The job table is published last,
+    and after a stop, running the job again gives the same tables.
     """
-    source, sink = open_folders(spark, input_dir, output_dir)
-    targets, jobs = source.read("targets"), source.read("jobs")
-    captures, runs = _resolve(source, with_directory=True)
-    runs = stage(runs)
-    checks = employers.latest_checks(runs, directory.parse_directory_entries(captures))
-    statuses, _ = concurrently(
-        spark,
-        lambda: sink.publish("employer_checks", employers.employer_statuses(targets, checks, jobs)),
-        lambda: publish_snapshots(sink, runs, captures, targets),
-    )
-    inactive = statuses.where(F.col("status") == "inactive").select(F.col("resolved_cif").alias("cif"))
-    concurrently(
-        spark,
-        lambda: sink.quarantine("employers", employers.unresolved_employers(targets, runs)),
-        lambda: sink.publish("jobs", store.delete_jobs_by_company(jobs, inactive)),
-    )
-    return statuses
+    with Run(spark, "check_employers", output_dir) as run:
+        source, sink = run.folders(input_dir)
+        targets, jobs = source.read("targets"), source.read("jobs")
+        captures, runs = _resolve(source, with_directory=True)
+        runs = stage(runs)
+        checks = employers.latest_checks(runs, directory.parse_directory_entries(captures))
+        statuses, *_ = concurrently(
+            spark,
+            lambda: sink.publish("employer_checks", employers.employer_statuses(targets, checks, jobs)),
+            lambda: publish_snapshots(sink, runs, captures, targets),
+            lambda: sink.quarantine("employers", employers.unresolved_employers(targets, runs)),
+        )
+        inactive = statuses.where(F.col("status") == "inactive").select(F.col("resolved_cif").alias("cif"))
+        sink.publish("jobs", store.delete_jobs_by_company(jobs, inactive))
+        return statuses
 
 
 def read_company_snapshots(
@@ -129,7 +145,9 @@ def restore_companies(spark: SparkSession, input_dir: str, output_dir: str | Non
     snapshots = parse_snapshots(source.read("snapshot_files"))
     sink.quarantine("snapshots", rejected(snapshots, "cif"))
     recovered = employers.companies_from_snapshots(accepted(snapshots))
-    return sink.publish("companies", store.fill_missing_companies(source.read("companies"), recovered))
+    filled = stage(store.fill_missing_companies(source.read("companies"), recovered))
+    sink.publish("companies", filled.select(*COMPANY_COLUMNS))
+    return filled
 
 
 def stale_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:

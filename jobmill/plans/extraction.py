@@ -16,8 +16,8 @@ from jobmill.warehouse import Warehouse, open_folders
 
 
 def staged_digest(source: Warehouse, readers: dict[str, BodyReader]) -> DataFrame:
-    """Read the bodies of some kinds of capture in one pass, for a job that uses them more than once."""
-    return stage(digest(source.read("captures").where(F.col("kind").isin(*readers)), readers))
+    """Read the bodies of some kinds of capture once, for a job that uses them several times."""
+    return stage(digest(source.read("captures").where(F.col("kind").isin(*readers)), readers), partition_by=["kind"])
 
 
 def land_captures(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_requisitions(spark: SparkSession, input_dir: str, output_dir: str | No
     source, sink = open_folders(spark, input_dir, output_dir)
     searches = staged_digest(source, {"ats_search": ats.read_search})
     sink.quarantine("ats_searches", ats.unreadable_searches(searches))
-    return drop_copies(ats.parse_requisitions(searches, source.read("targets")), "capture_id", "pos")
+    return ats.parse_requisitions(drop_copies(searches, "capture_id"), source.read("targets"))
 
 
 def parse_locations(spark: SparkSession, input_dir: str) -> DataFrame:

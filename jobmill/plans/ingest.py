@@ -1,24 +1,35 @@
 """The daily ingest: check each employer, collect its adverts, normalize them and store them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobmill.operators import collectors, employers
-from jobmill.operators.changes import apply_changes, run_changes
-from jobmill.operators.liveness import vanished_jobs
+from jobmill.functions.times import on_days, utc_day
+from jobmill.operators import collectors, employers, handed_in
+from jobmill.operators.changes import apply_changes, effective_expiries, run_changes, sweep_changes
+from jobmill.operators.keyed import upsert
+from jobmill.operators.liveness import daily_expiries, vanished_jobs
 from jobmill.operators.postings import jobs_of_active_runs
+from jobmill.operators.quality import validate_jobs
 from jobmill.operators.reports import run_summary
 from jobmill.plans.employers import cached_snapshots, publish_companies, publish_snapshots
 from jobmill.plans.sweeps import publish_sweep
+from jobmill.restart import Run
+from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks.envelopes import JOB_BATCHES, batch_totals, job_batches
 from jobmill.sources import ats, directory, registry
-from jobmill.sources.captures import BodyReader, digest, runs_of
+from jobmill.sources.captures import BodyReader, digest, in_period, runs_of
+from jobmill.sources.files import accepted, rejected
 from jobmill.sources.vocabulary import Vocabulary, load_vocabulary
-from jobmill.staging import Scratch
+from jobmill.staging import Scratch, stage
 from jobmill.warehouse import Warehouse, open_folders
 
+_FINISHED_DAYS = "finished_days"
+
 
 @dataclass(frozen=True)
 class Harvest:
@@ -42,7 +53,7 @@ def harvest_readers(vocabulary: Vocabulary) -> dict[str, BodyReader]:
 def harvest(source: Warehouse, digested: DataFrame, vocabulary: Vocabulary, scratch: Scratch) -> Harvest:
     """Resolve the employers and collect the postings of all runs in the digested captures.
 
-    The three intermediate results are staged, because every output of an ingest builds on them.
+    All four results are staged, because every output of an ingest builds on them.
     """
     targets, snapshots = source.read("targets"), cached_snapshots(source)
     captures = scratch.stage(digested, partition_by=["kind"])
@@ -51,26 +62,54 @@ def harvest(source: Warehouse, digested: DataFrame, vocabulary: Vocabulary, scra
         lambda: scratch.stage(employers.resolve_companies(runs_of(captures), targets, captures, snapshots)),
         lambda: scratch.stage(collectors.collect_postings(captures, targets, vocabulary)),
     )
-    return Harvest(captures, runs, postings, jobs_of_active_runs(postings, runs, vocabulary.cities))
+    return Harvest(captures, runs, postings, scratch.stage(jobs_of_active_runs(postings, runs, vocabulary.cities)))
 
 
-def _harvest_all_runs(source: Warehouse, **further_readers: BodyReader) -> Harvest:
+def _harvest_period(
+    source: Warehouse, first_day: date | None, last_day: date | None, **further_readers: BodyReader
+) -> Harvest:
     vocabulary = load_vocabulary(source.read("vocabulary"))
-    digested = digest(source.read("captures"), {**harvest_readers(vocabulary), **further_readers})
+    captures = in_period(source.read("captures"), first_day, last_day)
+    digested = digest(captures, {**harvest_readers(vocabulary), **further_readers})
     return harvest(source, digested, vocabulary, Scratch(source.spark))
 
 
-def _publish_summary(sink: Warehouse, crop: Harvest, stored: DataFrame) -> DataFrame:
-    ingested = apply_changes(stored, crop.changes())
-    return sink.publish("run_summary", run_summary(crop.runs, crop.postings, stored, ingested))
-
-
 def _publish_batches(sink: Warehouse, crop: Harvest, targets: DataFrame) -> DataFrame:
     return sink.publish_json(JOB_BATCHES, job_batches(crop.runs, crop.jobs, targets))
 
 
-def ingest_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply every crawl run to the job table, in the order of the runs, and return the new table.
+def _side_outputs(sink: Warehouse, crop: Harvest, targets: DataFrame, companies: DataFrame) -> list[Callable]:
+    """The actions that publish the job batches, the company table and the quarantine."""
+    requisitions = ats.parse_requisitions(crop.captures, targets)
+    return [
+        lambda: _publish_batches(sink, crop, targets),
+        lambda: publish_companies(sink, companies, crop.runs, targets),
+        lambda: sink.quarantine("runs", employers.unresolved_runs(crop.runs, crop.captures)),
+        lambda: sink.quarantine("requisitions", ats.untitled_requisitions(requisitions)),
+    ]
+
+
+def _ingest(source: Warehouse, sink: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
+    stored, targets = source.read("jobs"), source.read("targets")
+    crop = _harvest_period(source, first_day, last_day, **directory.readers())
+    with sink.draft("jobs", apply_changes(stored, crop.changes())) as ingested:
+        concurrently(
+            source.spark,
+            *_side_outputs(sink, crop, targets, source.read("companies")),
+            lambda: sink.publish("run_summary", run_summary(crop.runs, crop.postings, stored, ingested)),
+            lambda: publish_snapshots(sink, crop.runs, crop.captures, targets),
+        )
+        return ingested
+
+
+def ingest_jobs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Apply every crawl run, or those of some UTC days, to the job table in their order; returns the new table.
 
     An inactive employer's jobs are purged. An active employer's postings replace the stored rows of their
     addresses; adverts that are merely no longer listed stay until a sweep finds them dead.
@@ -79,46 +118,123 @@ def ingest_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = No
     quarantined runs and requisitions. The job table comes last, so a new version of it means that the
     whole ingest has finished. After a stop, running the job again gives the same tables.
     """
-    source, sink = open_folders(spark, input_dir, output_dir)
-    stored, targets = source.read("jobs"), source.read("targets")
-    crop = _harvest_all_runs(source, **directory.readers())
-    requisitions = ats.parse_requisitions(crop.captures, targets)
-    concurrently(
-        spark,
-        lambda: _publish_summary(sink, crop, stored),
-        lambda: _publish_batches(sink, crop, targets),
-        lambda: publish_companies(source, sink, crop.runs),
-        lambda: publish_snapshots(sink, crop.runs, crop.captures, targets),
-        lambda: sink.quarantine("runs", employers.unresolved_runs(crop.runs, crop.captures)),
-        lambda: sink.quarantine("requisitions", ats.untitled_requisitions(requisitions)),
-    )
-    return sink.publish("jobs", apply_changes(stored, crop.changes()))
+    with Run(spark, "ingest_jobs", output_dir) as run:
+        return _ingest(*run.folders(input_dir), first_day, last_day)
 
 
 def ingest_run_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish what an ingest does for each active run, without changing the job table."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return _publish_summary(sink, _harvest_all_runs(source), source.read("jobs"))
+    stored, crop = source.read("jobs"), _harvest_period(source, None, None)
+    ingested = apply_changes(stored, crop.changes())
+    return sink.publish("run_summary", run_summary(crop.runs, crop.postings, stored, ingested))
 
 
-def export_job_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish each active run's jobs as a JSON batch; returns what the files hold, as read back."""
+def export_job_batches(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Publish each active run's jobs as a JSON batch; returns what the files of those days hold, as read back."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return batch_totals(_publish_batches(sink, _harvest_all_runs(source), source.read("targets")))
+    return batch_totals(_publish_batches(sink, _harvest_period(source, first_day, last_day), source.read("targets")))
 
 
 def daily_cycle(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, delete: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    delete: bool = False,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """Ingest all runs, then find the jobs whose link answers 404; they go only if ``delete`` is set.
+    """Ingest the runs, then find the jobs whose link answers 404; they go only if ``delete`` is set.
 
-    The sweep starts from the published result of the ingest, so a stop between the two loses nothing.
+    The sweep starts from the published result of the ingest, and a restart after the ingest resumes there.
     """
-    source, sink = open_folders(spark, input_dir, output_dir)
-    jobs = ingest_jobs(spark, source.folder, sink.folder)
-    return publish_sweep(sink, jobs, vanished_jobs(jobs, source.read("probes")), delete)
+    with Run(spark, "daily_cycle", output_dir) as run:
+        if not run.has_finished("ingest"):
+            _ingest(*run.folders(input_dir, "ingest"), first_day, last_day)
+            run.finish("ingest")
+        ingested, sink = run.folders(run.output_dir, "sweep")
+        jobs = ingested.read("jobs")
+        return publish_sweep(sink, jobs, vanished_jobs(jobs, Warehouse(spark, input_dir).read("probes")), delete)
 
 
 def ingest_and_sweep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily cycle with deletion switched on; returns the remaining jobs."""
     return daily_cycle(spark, input_dir, output_dir, delete=True)
+
+
+def _days_with_rows(source: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
+    crawled = in_period(source.read("captures"), first_day, last_day).select(F.col("run_ts").alias("time"))
+    probed = source.read("probes").where(on_days(F.col("probed_at"), first_day, last_day)).select("probed_at")
+    return crawled.union(probed).select(utc_day(F.col("time")).alias("day")).distinct()
+
+
+def apply_new_days(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_day: date | None = None,
+    delete: bool = False,
+) -> DataFrame:
+    """Apply the runs and then the content checks of each day after those finished; returns the job table.
+
+    A swept job returns only if a later run collects it. The checks delete only if ``delete`` is set. The first
+    call starts from the input's tables, later ones from those published. However many days are new, they are
+    one history of ordered changes, so the job table is written once and no other day's bodies are read.
+    """
+    with Run(spark, "apply_new_days", output_dir) as run:
+        (source, sink), (published, _) = run.folders(input_dir), run.folders(run.output_dir)
+        resumes = published.published_path(_FINISHED_DAYS) is not None
+        finished = published.read(_FINISHED_DAYS) if resumes else None
+        first_day = finished.agg(F.max("day")).first()[0] + timedelta(days=1) if resumes else None
+        tables = published if resumes else source
+        days = stage(_days_with_rows(source, first_day, last_day))
+        if (last_day := days.agg(F.max("day")).first()[0]) is None:
+            return tables.read("jobs")
+
+        probes = source.read("probes").where(on_days(F.col("probed_at"), first_day, last_day))
+        crop, expiries = concurrently(
+            spark, lambda: _harvest_period(source, first_day, last_day), lambda: stage(daily_expiries(probes))
+        )
+        stored = tables.read("jobs")
+        dead = effective_expiries(stored, crop.changes(), expiries)
+        changes = crop.changes().unionByName(sweep_changes(expiries)) if delete else crop.changes()
+        with sink.draft("jobs", apply_changes(stored, changes)) as jobs:
+            concurrently(
+                spark,
+                *_side_outputs(sink, crop, source.read("targets"), tables.read("companies")),
+                lambda: sink.publish("deleted_urls" if delete else "dead_urls", dead),
+            )
+        sink.publish(_FINISHED_DAYS, finished.union(days) if resumes else days)
+        return jobs
+
+
+def ingest_day_by_day(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Apply each new day's crawl and link checks with deletion switched on; returns the job table."""
+    return apply_new_days(spark, input_dir, output_dir, last_day, delete=True)
+
+
+def ingest_raw_postings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the postings of collectors that keep no pages into the job table; returns the new table.
+
+    Also publishes the rejected postings, the rules of the job model that loaded jobs still break, and each
+    employer's counts.
+    """
+    source, sink = open_folders(spark, input_dir, output_dir)
+    vocabulary = load_vocabulary(source.read("vocabulary"))
+    judged = stage(handed_in.judged_jobs(source.read("raw_postings"), source.read("companies"), vocabulary))
+    loaded = stage(handed_in.winners(accepted(judged)).select(*JOB_COLUMNS))
+    concurrently(
+        spark,
+        lambda: sink.quarantine("raw_postings", rejected(judged, "posting_id", "cif", "url")),
+        lambda: sink.publish("loaded_job_defects", validate_jobs(loaded)),
+        lambda: sink.publish("load_summary", handed_in.load_summary(judged, loaded)),
+    )
+    return sink.publish("jobs", upsert(source.read("jobs"), loaded, ["url"]))

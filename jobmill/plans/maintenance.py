@@ -9,9 +9,11 @@ from jobmill.functions.text import is_filled
 from jobmill.operators import postings, store
 from jobmill.operators.changes import DELETE_CIF, DELETE_URL, UPSERT, rejected_updates
 from jobmill.operators.employers import count_by_company
+from jobmill.operators.lookups import select_jobs
+from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks.envelopes import BACKUPS, backed_up_jobs, job_backups
-from jobmill.sources.backups import newest_backup_entries, parse_backups, read_published_backups
+from jobmill.sources.backups import backup_headers, newest_backup_entries, read_published_backups
 from jobmill.sources.files import accepted, rejected
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import stage
@@ -57,12 +59,29 @@ def clean_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     return postings.clean_tags(Warehouse(spark, input_dir).read("jobs")).select("url", "tags", "changed")
 
 
+def publish_backups(sink: Warehouse, jobs: DataFrame, extracted_at: datetime, cif: str | None) -> DataFrame:
+    """Replace all backups, or only that of employer ``cif``; returns the new ones as read back."""
+    kind = BACKUPS if cif is None else BACKUPS._replace(key=("cif",))
+    return select_jobs(sink.publish_json(kind, job_backups(select_jobs(jobs, cif), extracted_at)), cif)
+
+
 def backup_jobs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, extracted_at: datetime = DEFAULT_BACKUP_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    extracted_at: datetime = DEFAULT_BACKUP_TIME,
+    cif: str | None = None,
 ) -> DataFrame:
-    """Back up every employer's jobs as JSON, replacing the previous backups; returns them as read back."""
+    """Back up every employer's jobs as JSON, or those of ``cif``; returns them as read back."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return backed_up_jobs(sink.publish_json(BACKUPS, job_backups(source.read("jobs"), extracted_at)))
+    return backed_up_jobs(publish_backups(sink, source.read("jobs"), extracted_at, cif))
+
+
+def backup_files(source: Warehouse, backups_dir: str | None) -> DataFrame:
+    """The operators' backup files, or the backups that were published in ``backups_dir``."""
+    if backups_dir:
+        return read_published_backups(source.spark, Warehouse(source.spark, backups_dir).current_path(BACKUPS.name))
+    return source.read("job_files").where(F.col("kind") == "backup")
 
 
 def restore_jobs(
@@ -74,17 +93,15 @@ def restore_jobs(
     files and entries without an address are quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    if backups_dir:
-        files = read_published_backups(spark, Warehouse(spark, backups_dir).current_path(BACKUPS.name))
-    else:
-        files = source.read("job_files").where(F.col("kind") == "backup")
-    backups = stage(parse_backups(files))
-    entries = newest_backup_entries(accepted(backups))
+    files = backup_files(source, backups_dir)
+    headers = stage(backup_headers(files))
+    entries = stage(newest_backup_entries(files, accepted(headers)))
     unaddressed = entries.withColumn("reason", F.when(~is_filled(F.col("job.url")), "no_url"))
-    restored, *_ = concurrently(
+    restored = store.jobs_from_backups(entries)
+    concurrently(
         spark,
-        lambda: sink.publish("jobs", store.jobs_from_backups(entries)),
-        lambda: sink.quarantine("backups", rejected(backups, "file_path")),
+        lambda: sink.publish("jobs", restored.select(*JOB_COLUMNS)),
+        lambda: sink.quarantine("backups", rejected(headers, "file_path")),
         lambda: sink.quarantine("backup_entries", rejected(unaddressed, "file_path", "pos")),
     )
     return restored

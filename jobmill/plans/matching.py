@@ -39,7 +39,7 @@ def near_duplicate_adverts(
 def near_duplicate_texts(
     spark: SparkSession, input_dir: str, threshold: float = similarity.MIN_SIMILARITY
 ) -> DataFrame:
-    """Near-duplicate adverts as links between representatives, for texts with too many copies to pair."""
+    """Every advert's group of near-duplicates, for texts with too many copies to list as pairs."""
     return similarity.near_duplicate_texts(Warehouse(spark, input_dir).read("raw_postings"), threshold)
 
 

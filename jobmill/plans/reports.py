@@ -38,6 +38,20 @@ def find_companies(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookups.find_companies(source.read("targets"), source.read("companies"))
 
 
+def search_jobs(
+    spark: SparkSession, input_dir: str, cif: str | None = None, company: str | None = None, status: str | None = None
+) -> DataFrame:
+    """The stored jobs that have exactly the given tax id, employer name and status."""
+    return lookups.select_jobs(Warehouse(spark, input_dir).read("jobs"), cif, company, status)
+
+
+def search_companies(
+    spark: SparkSession, input_dir: str, field: str = "company", value: str = "", exact: bool = False
+) -> DataFrame:
+    """The companies whose ``field`` starts with ``value`` or, if ``exact`` is set, equals it."""
+    return lookups.select_companies(Warehouse(spark, input_dir).read("companies"), field, value, prefix=not exact)
+
+
 def preview_jobs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first five stored jobs of every employer, beside its full count."""
     return lookups.preview_jobs(Warehouse(spark, input_dir).read("jobs"))

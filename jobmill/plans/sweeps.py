@@ -9,19 +9,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.operators import liveness
+from jobmill.operators import history, liveness
+from jobmill.operators.employers import count_by_company
 from jobmill.operators.keyed import drop_copies, lookup
 from jobmill.operators.lookups import select_jobs
 from jobmill.operators.store import delete_jobs_by_url
-from jobmill.plans.extraction import staged_result_pages
+from jobmill.plans.extraction import merge_sources, staged_result_pages
+from jobmill.plans.maintenance import DEFAULT_BACKUP_TIME, backup_files, publish_backups
+from jobmill.restart import Run
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
-from jobmill.sinks.envelopes import EXPIRY_REPORTS, expiry_reports
+from jobmill.sinks import envelopes
 from jobmill.sources import portal
-from jobmill.sources.backups import NO_JOBS, newest_backup_entries, parse_backups
+from jobmill.sources.backups import NO_JOBS, backup_headers, newest_backup_entries
 from jobmill.sources.files import read_json_files, rejected
 from jobmill.sources.url_lists import explicit_list, list_entries, parse_url_lists
-from jobmill.staging import stage
+from jobmill.staging import Scratch, stage
 from jobmill.warehouse import Warehouse, open_folders
 
 
@@ -77,19 +80,27 @@ def liveness_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def expiry_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, reported_at: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    reported_at: datetime | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
-    """Report per employer which jobs the content sweep would delete and which could not be checked.
+    """Report per employer, or for ``cif``, which jobs the content sweep would delete and which could not be checked.
 
     The JSON reports are stamped with ``reported_at``, by default the present. Nothing is deleted.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    findings = liveness.expiry_findings(stage(liveness.checked_jobs(source.read("jobs"), source.read("probes"))))
-    sink.publish_json(EXPIRY_REPORTS, expiry_reports(findings, reported_at or datetime.now(UTC)))
+    jobs = select_jobs(source.read("jobs"), cif)
+    findings = liveness.expiry_findings(stage(liveness.checked_jobs(jobs, source.read("probes"))))
+    sink.publish_json(envelopes.EXPIRY_REPORTS, envelopes.expiry_reports(findings, reported_at or datetime.now(UTC)))
     return findings
 
 
-def _load_url_lists(source: Warehouse, sink: Warehouse, lists_dir: str | None, urls: Sequence[str]) -> DataFrame:
+def _load_url_lists(
+    source: Warehouse, sink: Warehouse, lists_dir: str | None, urls: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The list files and their entries; unreadable files are quarantined."""
     if urls:
         files = explicit_list(source.spark, urls)
     elif lists_dir:
@@ -98,14 +109,15 @@ def _load_url_lists(source: Warehouse, sink: Warehouse, lists_dir: str | None, u
         files = source.read("job_files").where(F.col("kind") == "url_list")
     lists = stage(parse_url_lists(files))
     sink.quarantine("url_lists", rejected(lists, "file_path"))
-    return lists
+    return lists, list_entries(files)
 
 
 def read_url_lists(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, lists_dir: str | None = None
 ) -> DataFrame:
     """The entries of the operators' link lists, or of the JSON files in ``lists_dir``."""
-    return list_entries(_load_url_lists(*open_folders(spark, input_dir, output_dir), lists_dir, urls=()))
+    _, entries = _load_url_lists(*open_folders(spark, input_dir, output_dir), lists_dir, urls=())
+    return entries
 
 
 def check_url_lists(
@@ -120,12 +132,43 @@ def check_url_lists(
     The lists are the operators' saved ones, the JSON files in ``lists_dir``, or just the given ``urls``.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    lists = _load_url_lists(source, sink, lists_dir, urls)
-    judged = liveness.judge_links(list_entries(lists), source.read("probes"), liveness.CONTENT)
+    lists, entries = _load_url_lists(source, sink, lists_dir, urls)
+    judged = liveness.judge_links(entries, source.read("probes"), liveness.CONTENT)
     files = lists.select("file_path", F.col("reason").isNull().alias("readable"))
     return files.join(liveness.liveness_summary(judged, "file_path"), "file_path", "left").fillna(0)
 
 
+def check_listed_links(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    lists_dir: str | None = None,
+    urls: Sequence[str] = (),
+) -> DataFrame:
+    """Give every listed link its verdict, status, page title and error. Nothing is deleted.
+
+    The lists are the operators' saved ones, just the given ``urls``, or the JSON files in ``lists_dir``. That
+    may also be a published folder such as ``job_batches``, ``backups`` or ``delisted_links``.
+    """
+    source, sink = open_folders(spark, input_dir, output_dir)
+    _, entries = _load_url_lists(source, sink, lists_dir, urls)
+    details = ("probed_at", "http_status", "title", "error")
+    judged = liveness.judge_links(entries, source.read("probes"), liveness.CONTENT, details)
+    return judged.select("file_path", "pos", "url", "verdict", *details)
+
+
+def find_delisted_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the stored jobs that completed crawls no longer collect, and publish them as link lists.
+
+    The ingest never removes such jobs, and neither does this job: a link check has to confirm them first.
+    """
+    source, sink = open_folders(spark, input_dir, output_dir)
+    collected = merge_sources(spark, input_dir)
+    delisted = stage(history.delisted_jobs(source.read("jobs"), collected, source.read("crawl_runs")))
+    sink.publish_json(envelopes.DELISTED_LINKS, envelopes.link_lists(delisted))
+    return delisted
+
+
 def _sweep_links(source: Warehouse, sink: Warehouse, name: str, judged: DataFrame, delete: bool) -> DataFrame:
     """Publish judged links as ``name``, with their counts per employer, and sweep the stored dead ones."""
     jobs = source.read("jobs")
@@ -141,14 +184,25 @@ def _sweep_links(source: Warehouse, sink: Warehouse, name: str, judged: DataFram
 
 
 def check_backed_up_jobs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, delete: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    delete: bool = False,
+    backups_dir: str | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
-    """Check whether each link in every employer's newest backup is reachable; corrupt files are quarantined."""
+    """Check whether each link in the newest backup of every employer, or of ``cif``, is reachable.
+
+    The backups are the operators' files, or what ``backup_jobs`` published in ``backups_dir``. Corrupt
+    files are quarantined.
+    """
     source, sink = open_folders(spark, input_dir, output_dir)
-    backups = stage(parse_backups(source.read("job_files").where(F.col("kind") == "backup"), ["url"]))
-    sink.quarantine("backups", rejected(backups, "file_path"))
+    files = backup_files(source, backups_dir)
+    headers = stage(backup_headers(files))
+    sink.quarantine("backups", rejected(headers, "file_path"))
     # A backup that holds no list of jobs still supersedes its employer's older ones.
-    entries = newest_backup_entries(backups.where(F.coalesce("reason", F.lit(NO_JOBS)) == NO_JOBS))
+    usable = select_jobs(headers.where(F.coalesce("reason", F.lit(NO_JOBS)) == NO_JOBS), cif)
+    entries = newest_backup_entries(files, usable, ["url"])
     links = entries.select("cif", "job.url").where(F.col("url") != "").distinct()
     judged = liveness.judge_links(links, source.read("probes"), liveness.REACHABILITY)
     valid = F.when(F.col("http_status").isNotNull(), F.col("verdict") == liveness.ACTIVE).alias("valid")
@@ -162,6 +216,46 @@ def verify_backed_up_jobs(spark: SparkSession, input_dir: str, output_dir: str |
     return check_backed_up_jobs(spark, input_dir, output_dir, delete=True)
 
 
+def backup_and_check_jobs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cif: str | None = None,
+    extracted_at: datetime = DEFAULT_BACKUP_TIME,
+    delete: bool = False,
+) -> DataFrame:
+    """Back up the jobs of every employer, or of ``cif``, and check each link in the files just written.
+
+    A dry run publishes all backups. With ``delete``, the unreachable jobs go, and only the backups that hold
+    one are published, as ``kept_backups`` and before the job table. They replace no backup of another time.
+    """
+    with Run(spark, "backup_and_check_jobs", output_dir) as run, Scratch(spark) as scratch:
+        source, sink = run.folders(input_dir)
+        jobs = source.read("jobs")
+        backups = publish_backups(Warehouse(spark, scratch.path) if delete else sink, jobs, extracted_at, cif)
+        links = envelopes.backed_up_jobs(backups).select("cif", "url")
+        judged = stage(liveness.judge_links(links, source.read("probes"), liveness.REACHABILITY))
+        dead = judged.where(F.col("verdict") == liveness.EXPIRED).select("url", "cif", "http_status")
+        if delete:
+            needed = lookup(backups, dead.select("cif").distinct(), ["cif"], "left_semi")
+            sink.publish_json(envelopes.KEPT_BACKUPS, needed)
+        remaining = publish_sweep(sink, jobs, dead, delete)
+    return count_by_company(liveness.liveness_summary(judged, "cif"), remaining, "cif", "remaining").select(
+        "cif",
+        F.col("total").alias("backed_up"),
+        F.col("active").alias("reachable"),
+        F.col("expired").alias("deleted" if delete else "unreachable"),
+        "unprobed",
+        "remaining",
+        ((F.col("expired") > 0) | F.lit(not delete)).alias("backup_kept"),
+    )
+
+
+def backup_and_verify_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Back up all jobs, delete the unreachable ones and keep the backups that hold them; returns the counts."""
+    return backup_and_check_jobs(spark, input_dir, output_dir, delete=True)
+
+
 def check_published_jobs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, delete: bool = False
 ) -> DataFrame:

@@ -7,13 +7,13 @@ An employer may own a third of the table, so a large bundle is split into number
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from jobmill.operators.keyed import lookup
 from jobmill.operators.liveness import ERROR, EXPIRED
-from jobmill.schemas import JOB_COLUMNS, JOB_TYPES, LONG, TEXT, TIME, json_name, table
+from jobmill.schemas import JOB_COLUMNS, JOB_TYPES, LONG, TEXT, TEXTS, TIME, json_name, table
 from jobmill.warehouse import Documents
 
 PIECE_SIZE = 1000
@@ -25,8 +25,11 @@ JOB_BATCHES = Documents(
     "job_batches",
     table(source=TEXT, scrapedAt=TIME, company=TEXT, cif=TEXT, runCif=TEXT, **_PIECE, jobs=_JOBS),
     key=("runCif", "scrapedAt"),
+    dated_by="scrapedAt",
 )
 BACKUPS = Documents("backups", table(extractedAt=TIME, cif=TEXT, count=LONG, **_PIECE, jobs=_JOBS))
+KEPT_BACKUPS = Documents("kept_backups", BACKUPS.schema, key=("cif", "extractedAt"), dated_by="extractedAt")
+DELISTED_LINKS = Documents("delisted_links", table(cif=TEXT, **_PIECE, urls=TEXTS))
 EXPIRY_REPORTS = Documents(
     "expiry_reports",
     table(
@@ -55,10 +58,18 @@ def _piece_numbers(size: Column, piece_size: int) -> list[Column]:
     return [(F.pmod(F.xxhash64("url"), pieces) + 1).alias("piece"), pieces.alias("pieces")]
 
 
-def _bundle_jobs(jobs: DataFrame, keys: Sequence[str], piece_size: int) -> DataFrame:
+def _pieces(jobs: DataFrame, keys: Sequence[str], piece_size: int) -> GroupedData:
     sized = lookup(jobs, jobs.groupBy(*keys).count(), keys, "inner")
-    pieces = sized.groupBy(*keys, "count", *_piece_numbers(F.col("count"), piece_size))
-    return pieces.agg(F.sort_array(F.collect_list(_job_document())).alias("jobs"))
+    return sized.groupBy(*keys, "count", *_piece_numbers(F.col("count"), piece_size))
+
+
+def _bundle_jobs(jobs: DataFrame, keys: Sequence[str], piece_size: int) -> DataFrame:
+    return _pieces(jobs, keys, piece_size).agg(F.sort_array(F.collect_list(_job_document())).alias("jobs"))
+
+
+def link_lists(jobs: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """The addresses of every employer's jobs as a link list."""
+    return _pieces(jobs, ["cif"], piece_size).agg(F.sort_array(F.collect_list("url")).alias("urls"))
 
 
 def job_batches(runs: DataFrame, run_jobs: DataFrame, targets: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.functions import documents
+from jobmill.functions import documents, long_lists
 from jobmill.functions.core import let, with_costly_column
 from jobmill.functions.text import is_filled
 from jobmill.functions.times import parse_iso
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import JOB_TYPES, TEXTS, TIME, json_name
+from jobmill.staging import stage
 
 NO_JOBS = "no_jobs_array"
 
@@ -35,31 +36,39 @@ def _job_field(entry: Column, name: str) -> Column:
     return let(text, parse_iso) if JOB_TYPES[name] == TIME else text
 
 
-def parse_backups(files: DataFrame, columns: Sequence[str] = tuple(JOB_TYPES)) -> DataFrame:
-    """One row per file, with its ``cif`` and the ``columns`` of its ``jobs``, or a ``reason`` if corrupt."""
+def _with_identity(files: DataFrame) -> DataFrame:
+    """The pieces of published backups share their path, so a hash of the text tells them apart."""
+    return files.withColumn("text_hash", F.xxhash64("file_text"))
 
-    def job(entry: Column) -> Column:
-        return F.struct(*(_job_field(entry, name).alias(name) for name in columns))
 
-    def backup(document: Column) -> Column:
-        return F.struct(
-            documents.is_object(document).alias("readable"),
-            documents.string(document, "$.cif").alias("cif"),
-            F.transform(documents.array(document, "$.jobs"), job).alias("jobs"),
-        )
+def _header(outline: Column) -> Column:
+    return F.struct(
+        documents.is_object(outline).alias("readable"),
+        documents.string(outline, "$.cif").alias("cif"),
+        documents.array(outline, "$.jobs").isNotNull().alias("has_jobs"),
+    )
+
 
-    parsed = with_costly_column(files, "backup", documents.read(F.col("file_text"), backup))
+def backup_headers(files: DataFrame) -> DataFrame:
+    """One row per file of any size, with its ``cif``, or a ``reason`` if it is corrupt."""
+    outlined = with_costly_column(_with_identity(files), "outline", long_lists.outline(F.col("file_text")))
+    parsed = with_costly_column(outlined, "header", documents.read(F.col("outline"), _header))
     reason = (
-        F.when(~F.col("backup.readable"), "invalid_json")
-        .when(~is_filled(F.col("backup.cif")), "no_cif")
-        .when(F.col("backup.jobs").isNull(), NO_JOBS)
+        F.when(~F.col("header.readable"), "invalid_json")
+        .when(~is_filled(F.col("header.cif")), "no_cif")
+        .when(~F.col("header.has_jobs"), NO_JOBS)
     )
-    return parsed.select("file_path", "saved_at", "backup.cif", "backup.jobs", reason.alias("reason"))
+    return parsed.select("file_path", "text_hash", "saved_at", "header.cif", reason.alias("reason"))
 
 
-def newest_backup_entries(backups: DataFrame) -> DataFrame:
-    """One row per ``job`` in each employer's newest backup, with its ``pos`` in the file."""
-    files = backups.select("cif", "saved_at", "file_path")
-    newest = first_per_key(files, ["cif"], [F.desc("saved_at"), F.desc("file_path")])
-    kept = lookup(backups, newest, ["cif", "file_path"], "left_semi")
-    return kept.select("cif", "file_path", "saved_at", F.posexplode("jobs").alias("pos", "job"))
+def newest_backup_entries(files: DataFrame, headers: DataFrame, columns: Sequence[str] = tuple(JOB_TYPES)) -> DataFrame:
+    """One row per ``job`` in each employer's newest backup among the ``headers``, with its ``pos`` in the file."""
+
+    def job(entry: Column) -> Column:
+        return F.struct(*(_job_field(entry, name).alias(name) for name in columns))
+
+    newest = first_per_key(headers, ["cif"], [F.desc("saved_at"), F.desc("file_path")])
+    pieces = lookup(headers, newest, ["cif", "file_path"], "left_semi").select("file_path", "text_hash", "cif")
+    chosen = _with_identity(files).join(stage(pieces.distinct()), ["file_path", "text_hash"])
+    lists = chosen.select("cif", "file_path", "saved_at", "file_text", F.lit("$.jobs").alias("list_path"))
+    return with_costly_column(long_lists.elements(lists), "job", documents.read(F.col("element"), job)).drop("element")

@@ -4,13 +4,15 @@ Bodies make up nearly all of its size, so they are never shuffled: every kind of
 that reduces a body to typed content right where it is scanned.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
-from jobmill.functions.times import utc_day
+from jobmill.functions.times import on_days
 from jobmill.schemas import RUN
 
 BodyReader = Callable[[Column], Column]
@@ -39,15 +41,15 @@ def runs_of(rows: DataFrame) -> DataFrame:
 def digest(captures: DataFrame, readers: Mapping[str, BodyReader]) -> DataFrame:
     """Replace ``body`` by one column per kind that holds what the kind's reader makes of it.
 
-    A job that needs several kinds stages this once instead of scanning the bodies once per kind.
-    Every parser accepts the digest in place of the captures.
+    Every kind is a filtered branch of its own, so it passes through its own reader only, and the bodies of
+    kinds without a reader are not read. A job that needs several kinds stages this once. Every parser
+    accepts the digest in place of the captures.
     """
-    contents = {}
-    for kind, reader in readers.items():
-        is_kind = F.col("kind") == kind
-        # The inner test keeps other kinds' bodies out of UDFs, which Spark evaluates unconditionally.
-        contents[kind] = F.when(is_kind, reader(F.when(is_kind, F.col("body"))))
-    return captures.withColumns(contents).drop("body")
+    kinds = F.col("kind")
+    read = (captures.where(kinds == kind).withColumn(kind, reader(F.col("body"))) for kind, reader in readers.items())
+    unread = captures.where(~kinds.isin(*readers) | kinds.isNull())
+    branches = (branch.drop("body") for branch in (*read, unread))
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), branches)
 
 
 def read_kind(captures: DataFrame, kind: str, reader: BodyReader) -> DataFrame:
@@ -58,8 +60,20 @@ def read_kind(captures: DataFrame, kind: str, reader: BodyReader) -> DataFrame:
     return with_costly_column(of_kind, "content", reader(F.col("body"))).drop("body")
 
 
-def in_period(captures: DataFrame, first_run: Column, last_run: Column) -> DataFrame:
-    """The captures of the runs in a period. Of landed captures, only the period's partitions are read."""
+def in_period(captures: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The captures of the runs in a range of UTC days. Of landed captures, only those partitions are read."""
     if "run_day" in captures.columns:
-        captures = captures.where(F.col("run_day").between(utc_day(first_run), utc_day(last_run)))
-    return captures.where(F.col("run_ts").between(first_run, last_run))
+        captures = captures.where(F.col("run_day") >= first_day) if first_day else captures
+        captures = captures.where(F.col("run_day") <= last_day) if last_day else captures
+    return captures.where(on_days(F.col("run_ts"), first_day, last_day))
+
+
+def in_stretches(captures: DataFrame, stretches: Sequence[tuple[date, int, int]]) -> DataFrame:
+    """The captures of the runs within some stretches, each a day with its first and last time in microseconds."""
+    if "run_day" in captures.columns:
+        captures = captures.where(F.col("run_day").isin([day for day, _, _ in stretches]))
+    tests = [F.col("run_ts").between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for _, *ends in stretches]
+    # Pairwise, so that a long backlog does not nest too deeply for the planner.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return captures.where(tests[0] if tests else F.lit(False))

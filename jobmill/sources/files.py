@@ -3,16 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmill.warehouse import Warehouse
+
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``file_name``, ``saved_at`` and ``file_text`` of every JSON file below a folder."""
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("file_text"),
-    )
+    """``file_path``, ``file_name``, ``saved_at`` and ``file_text`` of every JSON file below a folder.
+
+    In the part files that jobs publish, every line counts as a file, and its hash follows the path. Of a
+    published table's folder, only the current documents are read.
+    """
+    parent, _, name = str(folder).rstrip("/").rpartition("/")
+    tables = Warehouse(spark, parent or ".")
+    paths = tables.json_paths(name) if tables.published_path(name) else [str(folder)]
+
+    def texts(whole: bool) -> DataFrame:
+        files = spark.read.text(paths, wholetext=whole, pathGlobFilter="*.json", recursiveFileLookup=True)
+        line = F.lit(None if whole else F.md5("value"))
+        return files.where(F.col("_metadata.file_name").rlike(r"^part-\d{5}") != whole).select(
+            F.concat_ws("#", "_metadata.file_path", line).alias("file_path"),
+            "_metadata.file_name",
+            F.col("_metadata.file_modification_time").alias("saved_at"),
+            F.col("value").alias("file_text"),
+        )
+
+    return texts(whole=True).unionByName(texts(whole=False))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

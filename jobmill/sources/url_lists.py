@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.functions import documents
+from jobmill.functions import documents, long_lists
 from jobmill.functions.core import with_costly_column
 
 # Where each shape of file keeps its list; the first that fits counts.
-LIST_PATHS = {"array": "$", "jobs": "$.jobs", "urls": "$.urls"}
+LIST_PATHS = {"array": long_lists.ROOT, "jobs": "$.jobs", "urls": "$.urls"}
 EXPLICIT_LIST = "<arguments>"
 
 
@@ -23,23 +23,26 @@ def _entry_url(entry: Column) -> Column:
     return F.coalesce(documents.string(entry), documents.string(entry, "$.url"))
 
 
-def _url_list(document: Column) -> Column:
-    lists = {shape: documents.array(document, path) for shape, path in LIST_PATHS.items()}
-    return F.struct(
-        document.isNotNull().alias("is_json"),
-        F.coalesce(*(F.when(entries.isNotNull(), shape) for shape, entries in lists.items())).alias("shape"),
-        F.transform(F.coalesce(*lists.values()), _entry_url).alias("urls"),
-    )
+def _header(outline: Column) -> Column:
+    shapes = (F.when(documents.array(outline, path).isNotNull(), shape) for shape, path in LIST_PATHS.items())
+    return F.struct(outline.isNotNull().alias("is_json"), F.coalesce(*shapes).alias("shape"))
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    outlined = with_costly_column(files, "outline", long_lists.outline(F.col("file_text")))
+    return with_costly_column(outlined, "header", documents.read(F.col("outline"), _header))
 
 
 def parse_url_lists(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``shape`` and ``urls`` or the ``reason`` why it was rejected."""
-    parsed = with_costly_column(files, "list", documents.read(F.col("file_text"), _url_list))
-    reason = F.when(~F.col("list.is_json"), "invalid_json").when(F.col("list.shape").isNull(), "unknown_shape")
-    return parsed.select("file_path", "list.shape", "list.urls", reason.alias("reason"))
+    """One row per file, with its ``shape`` or the ``reason`` why it was rejected."""
+    reason = F.when(~F.col("header.is_json"), "invalid_json").when(F.col("header.shape").isNull(), "unknown_shape")
+    return _with_header(files).select("file_path", "header.shape", reason.alias("reason"))
 
 
-def list_entries(url_lists: DataFrame) -> DataFrame:
+def list_entries(files: DataFrame) -> DataFrame:
     """One row per entry that names an address; ``pos`` also counts the entries that name none."""
-    entries = url_lists.select("file_path", F.posexplode("urls").alias("pos", "url"), "shape")
+    paths = F.map_from_arrays(F.lit(list(LIST_PATHS)), F.lit(list(LIST_PATHS.values())))
+    lists = _with_header(files).select("file_path", "header.shape", "file_text").where(F.col("shape").isNotNull())
+    elements = long_lists.elements(lists.withColumn("list_path", paths[F.col("shape")]))
+    entries = with_costly_column(elements, "url", documents.read(F.col("element"), _entry_url))
     return entries.where(F.col("url") != "").select("file_path", "pos", "shape", "url")

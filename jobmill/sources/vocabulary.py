@@ -6,7 +6,9 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The lists travel with every task, which is only sensible while they stay this small.
+# The lists travel with every task, which is only sensible while they stay small. This Spark setting
+# raises or lowers the limit.
+MAX_ENTRIES_SETTING = "spark.jobmill.vocabulary.maxEntries"
 MAX_ENTRIES = 100_000
 
 
@@ -28,11 +30,12 @@ class Vocabulary:
         self.cities = _distinct_terms(self.cities)
 
 
-def load_vocabulary(entries: DataFrame, max_entries: int = MAX_ENTRIES) -> Vocabulary:
+def load_vocabulary(entries: DataFrame, max_entries: int | None = None) -> Vocabulary:
     """Load the lists from the ``vocabulary`` table. An oversized table is refused, never cut short."""
+    max_entries = max_entries or int(entries.sparkSession.conf.get(MAX_ENTRIES_SETTING, str(MAX_ENTRIES)))
     names = [field.name for field in fields(Vocabulary)]
     rows = entries.where(F.col("list_name").isin(names)).take(max_entries + 1)
     if len(rows) > max_entries:
-        raise ValueError(f"The vocabulary has more than {max_entries} entries.")
+        raise ValueError(f"The vocabulary has more than {max_entries} entries; {MAX_ENTRIES_SETTING} raises that.")
     rows.sort(key=lambda row: row.entry_id)
     return Vocabulary(**{name: tuple(row.term for row in rows if row.list_name == name) for name in names})

@@ -39,7 +39,7 @@ class Scratch:
         self.path = f"{_shared_folder(spark)}/jobmill-{uuid.uuid4().hex}"
         self._spark = spark
         self._folder = Folder(spark, self.path)
-        self._folder.file_system.mkdirs(self._folder.hadoop_path)
+        self._folder.create()
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
 
     def __enter__(self) -> "Scratch":

@@ -1,0 +1,13 @@
+"""How each table that a stream keeps is read from the stream's output folder."""
+
+from jobmill.streaming import crawls, discovery, job_table, probes, updates
+
+LIVE_TABLES = {
+    "jobs": job_table.live_jobs,
+    "companies": crawls.live_companies,
+    "job_counts": updates.live_job_counts,
+    "link_states": lambda sink: probes.link_state_table(sink).read(),
+    "host_health": lambda sink: probes.host_health_table(sink).read(),
+    "new_postings": lambda sink: discovery.new_postings_feed(sink).read(),
+    "board_links": lambda sink: discovery.board_links_table(sink).read(),
+}

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmill.functions.times import utc_day
 from jobmill.operators import employers
 from jobmill.operators.changes import latest_changes, stored_changes
 from jobmill.operators.keyed import lookup
@@ -16,7 +17,7 @@ from jobmill.operators.reports import DASHBOARD_KEYS, employer_dashboard
 from jobmill.plans.ingest import harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
-from jobmill.sources.captures import BodyReader, digest, in_period, runs_of
+from jobmill.sources.captures import BodyReader, digest, in_stretches, runs_of
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import Scratch
 from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
@@ -47,19 +48,19 @@ def digest_runs(
 ) -> DataFrame:
     """The digest of the given distinct runs' captures, without shuffling a body.
 
-    Few runs are broadcast, so that only their bodies are parsed. A backlog too large for that is joined
-    after all bodies of its period have been digested.
+    Only the days of the runs are scanned, each from its first run to its last. Few runs are broadcast, so
+    that only their bodies are parsed. A backlog too large for that is joined after digesting those stretches.
     """
     micros = F.unix_micros("run_ts")
-    count, *period = runs.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    candidates = in_period(captures, *(F.timestamp_micros(F.lit(end)) for end in period))
-    if count <= max_broadcast:
+    days = runs.groupBy(utc_day(F.col("run_ts"))).agg(F.min(micros), F.max(micros), F.count("*")).collect()
+    candidates = in_stretches(captures, [(day, first, last) for day, first, last, _ in days])
+    if sum(count for *_, count in days) <= max_broadcast:
         return digest(candidates.join(F.broadcast(runs), RUN, "left_semi"), readers)
     return lookup(digest(candidates, readers), runs, RUN, "inner")
 
 
 def _ingest_marked_runs(source: Warehouse, sink: Warehouse, markers: DataFrame, batch_id: int) -> None:
-    ledger, counters = job_ledger(sink), JobCounters(sink, DASHBOARD_KEYS)
+    ledger, counters = job_ledger(sink, counted=True), JobCounters(sink, DASHBOARD_KEYS)
     vocabulary = load_vocabulary(source.read("vocabulary"))
     with Scratch(source.spark) as scratch:
         marked = scratch.stage(runs_of(markers))
@@ -94,7 +95,7 @@ def stream_ingest_jobs(
     jobs = source.read("jobs")
     concurrently(
         spark,
-        lambda: job_ledger(sink).seed(stored_changes(jobs, dated=True)),
+        lambda: job_ledger(sink, counted=True).seed(stored_changes(jobs, dated=True)),
         lambda: JobCounters(sink, DASHBOARD_KEYS).seed(jobs),
         lambda: _company_ledger(sink).seed(source.read("companies")),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmill.schemas import LONG, RUN, TEXT, TIME, table
 from jobmill.sources import board
 from jobmill.sources.captures import succeeded
+from jobmill.staging import Scratch
 from jobmill.streaming.live_table import StateTable
 from jobmill.streaming.runner import StreamOptions, run_stream
 from jobmill.warehouse import Warehouse, open_folders
@@ -38,7 +39,11 @@ def stream_new_postings(
     stored, feed = source.read("jobs").select("url"), new_postings_feed(sink)
 
     def apply_batch(adverts: DataFrame, batch_id: int) -> None:
-        feed.commit(adverts.join(stored, "url", "left_anti"), batch_id)
+        with Scratch(spark) as scratch:
+            # Staged, so that Spark knows the batch to be small and takes it to the stored addresses.
+            seen = scratch.stage(adverts)
+            known = stored.join(seen.select("url"), "url", "left_semi")
+            feed.commit(seen.join(known, "url", "left_anti"), batch_id)
 
     sightings = advert_sightings(source.read_stream("raw_postings", options.files_per_batch))
     run_stream(sightings, apply_batch, sink, options, new_postings=feed.read)

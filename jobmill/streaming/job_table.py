@@ -19,9 +19,9 @@ from jobmill.warehouse import Warehouse
 _COUNTS = ("total_jobs", "verified_jobs", "net_change")
 
 
-def job_ledger(sink: Warehouse, name: str = "jobs") -> LiveTable:
-    """The reduced history behind a stream's job table."""
-    return LiveTable(sink, name, CHANGE, latest_changes)
+def job_ledger(sink: Warehouse, name: str = "jobs", counted: bool = False) -> LiveTable:
+    """The reduced history behind a stream's job table. One that is ``counted`` can be searched by address."""
+    return LiveTable(sink, name, CHANGE, latest_changes, sorted_by="url" if counted else None)
 
 
 def live_jobs(sink: Warehouse) -> DataFrame:
@@ -29,12 +29,17 @@ def live_jobs(sink: Warehouse) -> DataFrame:
     return surviving_jobs(job_ledger(sink).read())
 
 
-def _affected_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """All purges, and the last change of every address that the batch writes or might purge."""
-    purged = batch.where(is_purge()).select(F.col("purged_cif").alias("cif")).distinct()
-    at_risk = lookup(history.select("url", "cif"), purged, ["cif"], "left_semi")
-    urls = batch.select("url").union(at_risk.select("url")).distinct()
-    return latest_changes(history.join(urls, "url", "left_semi").unionByName(history.where(is_purge())))
+def affected_history(ledger: LiveTable, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+    """All purges, and the last change of every address that the batch writes or might purge.
+
+    Only a batch with a purge has to look through the whole ledger, for that employer's addresses.
+    """
+    history, urls = ledger.unmerged(batch_id), batch.where(~is_purge()).select("url").distinct()
+    if not batch.where(is_purge()).isEmpty():
+        purged = batch.where(is_purge()).select(F.col("purged_cif").alias("cif")).distinct()
+        at_risk = lookup(history.where(~is_purge()).select("url", "cif"), purged, ["cif"], "left_semi")
+        urls = scratch.stage(urls.union(at_risk.select("url")).distinct())
+    return latest_changes(ledger.search(urls, batch_id).unionByName(history.where(is_purge())))
 
 
 class JobCounters:
@@ -62,7 +67,7 @@ class JobCounters:
 
     def commit(self, ledger: LiveTable, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """Add the difference that a batch of changes makes, recounting only the jobs that it affects."""
-        history = scratch.stage(_affected_history(ledger.unmerged(before=batch_id), batch))
+        history = scratch.stage(affected_history(ledger, batch, batch_id, scratch))
         lost = self._weighted(surviving_jobs(history), -1)
         gained = self._weighted(surviving_jobs(latest_changes(history.unionByName(batch))), 1)
         mentioned = self._weighted(batch.where(F.col("op") == UPSERT), 0)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from jobmill.folders import Folder
-from jobmill.operators.keyed import first_per_key
+from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import LONG
 from jobmill.warehouse import Warehouse
 
 MAX_PARTS = 16
+# Up to this many keys are handed to the scan, which then skips the pages without them.
+MAX_PUSHED_KEYS = 2000
 
 # The starting rows count as the batch before the first.
 _SEED = -1
@@ -24,6 +26,8 @@ class LiveTable:
     A batch publishes one part under its own number, so readers see all of it or none, and a replayed
     batch supersedes its first attempt instead of counting twice. When ``max_parts`` parts have piled up,
     the next batch publishes a new full copy. Every part must be merged within itself.
+
+    The parts of a table that is ``sorted_by`` a text column can be searched without reading them whole.
     """
 
     def __init__(
@@ -33,11 +37,13 @@ class LiveTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         max_parts: int = MAX_PARTS,
+        sorted_by: str | None = None,
     ):
         self._parts = Warehouse(sink.spark, f"{sink.folder}/live/{name}")
         self._schema = schema
         self._merge = merge
         self._max_parts = max_parts
+        self._sorted_by = sorted_by
 
     def _part_names(self) -> dict[int, str]:
         """The folder of every batch's part, such as ``000000000007-changes``, newest first."""
@@ -59,6 +65,9 @@ class LiveTable:
         return self._parts.spark.read.schema(self._schema).parquet(*paths)
 
     def _publish(self, batch_id: int, kind: str, rows: DataFrame) -> DataFrame:
+        if self._sorted_by:
+            ranged = rows.repartitionByRange(self._sorted_by) if kind == _FULL else rows
+            rows = ranged.sortWithinPartitions(self._sorted_by)
         return self._parts.publish(f"{batch_id - _SEED:012d}-{kind}", rows)
 
     def read(self) -> DataFrame:
@@ -70,6 +79,18 @@ class LiveTable:
         """The rows of all parts ``before`` a batch, for a caller that only wants to merge a few keys."""
         return self._read(self._paths(before))
 
+    def search(self, keys: DataFrame, before: int) -> DataFrame:
+        """The unmerged rows that have one of the distinct ``keys`` in the column that the table is sorted by.
+
+        So many keys that they would touch most pages anyway are joined to one scan instead.
+        """
+        few = keys.take(MAX_PUSHED_KEYS + 1)
+        if len(few) > MAX_PUSHED_KEYS:
+            return lookup(self.unmerged(before), keys, [self._sorted_by], "left_semi")
+        # One expression to parse is far quicker to build than thousands of literals.
+        wanted = ", ".join(f"string(X'{key.encode().hex()}')" for (key,) in few if key is not None)
+        return self.unmerged(before).where(f"{self._sorted_by} IN ({wanted or 'NULL'})")
+
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier run of the stream has done so."""
         if not self._paths():

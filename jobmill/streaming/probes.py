@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.times import utc_hour
 from jobmill.functions.urls import host
-from jobmill.operators.keyed import lookup
 from jobmill.operators.link_history import link_states
 from jobmill.operators.liveness import classify
 from jobmill.schemas import FLAG, LONG, TEXT, TIME, table
@@ -32,19 +31,19 @@ def stream_link_state(
 
     A late check can split a streak anywhere in the past, so all verdicts have to be kept. They are kept
     in a table rather than in one state value per link, which would grow without bound, and a batch
-    recomputes only the links that it checked. Returns the states once the stream ends.
+    fetches and recomputes only the links that it checked. Returns the states once the stream ends.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
     verdict_schema = table(url=TEXT, probed_at=TIME, probe_id=LONG, verdict=TEXT)
-    verdicts = LiveTable(sink, "link_verdicts", verdict_schema, merge=lambda rows: rows)
+    verdicts = LiveTable(sink, "link_verdicts", verdict_schema, merge=lambda rows: rows, sorted_by="url")
     states = link_state_table(sink)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
             new = scratch.stage(batch)
             verdicts.commit(new, batch_id)
-            histories = lookup(verdicts.read(), new.select("url").distinct(), ["url"], "left_semi")
-            states.commit(link_states(histories), batch_id)
+            earlier = verdicts.search(new.select("url").distinct(), before=batch_id)
+            states.commit(link_states(earlier.unionByName(new)), batch_id)
 
     checks = classify(source.read_stream("probes", options.files_per_batch))
     run_stream(checks.select(*verdict_schema.names), apply_batch, sink, options, link_states=states.read)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from jobmill.warehouse import Warehouse
+from jobmill.folders import Folder
+from jobmill.warehouse import LIVE, SUCCESS, Warehouse
 
 
 @dataclass(frozen=True)
@@ -20,8 +21,8 @@ class StreamOptions:
     ``poll_seconds``
         Keeps the stream running. Without it, the stream works off what has arrived and ends.
     ``plain_tables``
-        Also publishes the live tables as ordinary ones after every batch, for batch jobs and for readers
-        without this library. That rewrites them whole each time.
+        Publishes the tables as plain Parquet after every batch, for readers without this library. That
+        rewrites them whole each time.
     """
 
     checkpoint_dir: str | None = None
@@ -30,6 +31,18 @@ class StreamOptions:
     plain_tables: bool = False
 
 
+def _is_live(sink: Warehouse, name: str) -> bool:
+    path = sink.published_path(name)
+    return path is not None and Folder(sink.spark, path).holds(LIVE)
+
+
+def _check_sole_writer(sink: Warehouse, name: str) -> None:
+    """A stream cannot take in what a batch job has published over its table, and must not hide it either."""
+    table = Folder(sink.spark, f"{sink.folder}/{name}")
+    if any(table.holds(f"{version}/{LIVE}") and table.holds(f"{version}/{SUCCESS}") for version in table.names()):
+        raise ValueError(f"{table.path} has been published by another job; start the stream anew in another folder.")
+
+
 def run_stream(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, int], object],
@@ -39,14 +52,18 @@ def run_stream(
 ) -> None:
     """Hand every micro-batch's new or changed rows to ``apply_batch`` and wait for the stream to end.
 
-    ``live_tables`` reads the tables that the batches update. The first one names the checkpoint.
+    ``live_tables`` reads the tables that the batches update. The first one names the checkpoint. From the
+    first batch on, an ordinary read of the sink gives these tables as of their last complete batch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, batch_id)
-        if options.plain_tables:
-            for name, read in live_tables.items():
+        for name, read in live_tables.items():
+            if options.plain_tables:
                 sink.publish(name, read())
+            elif not _is_live(sink, name):
+                _check_sole_writer(sink, name)
+                sink.publish_files(name, lambda path: Folder(sink.spark, path).touch(LIVE))
 
     checkpoint = options.checkpoint_dir or f"{sink.folder}/checkpoints/{next(iter(live_tables))}"
     trigger = {"processingTime": f"{options.poll_seconds} seconds"} if options.poll_seconds else {"availableNow": True}

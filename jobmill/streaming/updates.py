@@ -51,7 +51,8 @@ def stream_dashboard_counts(
 ) -> DataFrame:
     """Keep every employer's total and verified job counts current as jobs are written, moved and deleted."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    jobs, ledger, counters = source.read("jobs"), job_ledger(sink, "counted_jobs"), JobCounters(sink, ["cif"])
+    jobs, counters = source.read("jobs"), JobCounters(sink, ["cif"])
+    ledger = job_ledger(sink, "counted_jobs", counted=True)
     stored = changes.stored_changes(jobs).drop(*_NOT_COUNTED)
     concurrently(spark, lambda: ledger.seed(stored), lambda: counters.seed(jobs))
 

@@ -6,21 +6,31 @@ Spark's ``_SUCCESS`` marker. Nothing is overwritten, so a failed write leaves th
 place, and a job may publish into the very folder that it reads.
 """
 
+import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from importlib import import_module
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmill.folders import Folder
+from jobmill.functions.times import utc_day
 from jobmill.operators.keyed import upsert
 from jobmill.schemas import TABLES
 from jobmill.session import prepare
-from jobmill.staging import Scratch
+from jobmill.staging import Scratch, stage
+
+SUCCESS = "_SUCCESS"
+# Marks a version that has no files of its own, but stands for the table that a stream keeps in this folder.
+LIVE = "_LIVE"
 
 _VERSION = re.compile(r"v(\d+)")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_DAY = "day"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -28,33 +38,48 @@ class Documents(NamedTuple):
     """A kind of JSON document that jobs publish.
 
     With a ``key``, new documents replace the published ones that have the same key and the others stay.
-    Without one, they replace them all.
+    Without one, they replace them all. Documents that are ``dated_by`` a time in their key are filed under
+    its UTC day, and a version holds only the days that it changes.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     writes_nulls: bool = False
+    dated_by: str | None = None
+
+
+def _journal_entry(version: Folder) -> str:
+    return hashlib.sha256(version.address().encode()).hexdigest()
 
 
 class Warehouse:
-    """The tables in one folder."""
+    """The tables in one folder.
+
+    New versions are noted in the folder ``journal``, and those noted in ``ignoring`` are not read.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, journal: Folder | None = None, ignoring: Folder | None = None):
         self.spark = prepare(spark)
         self.folder = str(folder).rstrip("/")
+        self._journal = journal
+        self._ignoring = ignoring
 
-    def _versions(self, table: Folder) -> list[int]:
-        matches = map(_VERSION.fullmatch, table.names())
+    def _numbers(self, name: str) -> list[int]:
+        matches = map(_VERSION.fullmatch, Folder(self.spark, f"{self.folder}/{name}").names())
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
+    def _version(self, name: str, number: int) -> Folder:
+        return Folder(self.spark, f"{self.folder}/{name}/v{number:06d}")
+
+    def _complete_versions(self, name: str) -> Iterator[Folder]:
+        for version in (self._version(name, number) for number in self._numbers(name)):
+            if version.holds(SUCCESS) and not (self._ignoring and self._ignoring.holds(_journal_entry(version))):
+                yield version
+
     def published_path(self, name: str) -> str | None:
         """The newest completely written version of a table, if any."""
-        table = Folder(self.spark, f"{self.folder}/{name}")
-        for version in self._versions(table):
-            if table.holds(f"v{version:06d}/_SUCCESS"):
-                return f"{table.path}/v{version:06d}"
-        return None
+        return next((version.path for version in self._complete_versions(name)), None)
 
     def current_path(self, name: str) -> str:
         """The newest completely written version of a table that has to exist."""
@@ -65,13 +90,25 @@ class Warehouse:
 
     def next_path(self, name: str) -> str:
         """A version folder that no earlier write has touched, not even a failed one."""
-        table = Folder(self.spark, f"{self.folder}/{name}")
-        return f"{table.path}/v{max(self._versions(table), default=0) + 1:06d}"
+        version = self._version(name, max(self._numbers(name), default=0) + 1)
+        if self._journal:
+            version.create()
+            self._journal.touch(_journal_entry(version))
+        return version.path
+
+    def unfinished_path(self, name: str) -> str:
+        """The newest version if it was never completed, or else the next."""
+        newest = self._version(name, max(self._numbers(name), default=1))
+        return self.next_path(name) if newest.holds(SUCCESS) else newest.path
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Input tables are read with their fixed schema."""
+        path = self.published_path(name)
+        if path and Folder(self.spark, path).holds(LIVE):
+            # Imported late, because the streams build on this module.
+            return import_module("jobmill.streaming.catalog").LIVE_TABLES[name](self)
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        return reader.parquet(self.published_path(name) or f"{self.folder}/{name}.parquet")
+        return reader.parquet(path or f"{self.folder}/{name}.parquet")
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input log as a stream of the files that arrive in ``<name>.parquet``."""
@@ -82,35 +119,64 @@ class Warehouse:
         # The file source wants a folder, but a glob with one alternative may also name a single file.
         return reader.parquet(path if Folder(self.spark, path).exists() else f"{self.folder}/{{{name}.parquet}}")
 
+    @contextmanager
+    def draft(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write ``rows`` and hand them over as read back. They become current if the block ends well."""
+        path = self.next_path(name)
+        rows.write.option(_MARK_SUCCESS, False).parquet(path, mode="append")
+        yield self.spark.read.schema(rows.schema).parquet(path)
+        Folder(self.spark, path).touch(SUCCESS)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's current version and return them as read back."""
-        path = self.next_path(name)
-        rows.write.options(**_MARK_SUCCESS).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        with self.draft(name, rows) as written:
+            return written
 
     def publish_files(self, name: str, write: Callable[[str], object]) -> None:
         """Publish whatever ``write`` puts into the new version folder that it is given, such as a model."""
         path = self.next_path(name)
         write(path)
-        Folder(self.spark, path).touch("_SUCCESS")
+        Folder(self.spark, path).touch(SUCCESS)
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rejected rows as the table ``quarantine/<name>``."""
         return self.publish(f"quarantine/{name}", rows)
 
+    def _day_paths(self, name: str) -> dict[str, str]:
+        """For every day of some dated documents, its folder in the newest version that has it."""
+        paths: dict[str, str] = {}
+        for version in self._complete_versions(name):
+            for entry in version.names():
+                if entry.startswith(f"{_DAY}="):
+                    paths.setdefault(entry.partition("=")[2], f"{version.path}/{entry}")
+        return paths
+
+    def json_paths(self, name: str) -> list[str]:
+        """The folders that hold the current JSON documents of a name."""
+        return sorted(self._day_paths(name).values()) or [self.current_path(name)]
+
+    def _read_json(self, kind: Documents, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(kind.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
+        return reader.json(list(paths), recursiveFileLookup=True)
+
     def read_json(self, kind: Documents) -> DataFrame:
         """The current version of a published set of JSON documents."""
-        reader = self.spark.read.schema(kind.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
-        return reader.json(self.current_path(kind.name))
+        return self._read_json(kind, self.json_paths(kind.name))
 
     def publish_json(self, kind: Documents, documents: DataFrame) -> DataFrame:
-        """Publish one UTF-8 JSON document per line, with ISO 8601 UTC times; returns them as read back."""
+        """Publish one UTF-8 JSON document per line, with ISO 8601 UTC times; returns the new version as read back."""
         documents = documents.select(*kind.schema.names)
-        if kind.key and self.published_path(kind.name):
+        day = {_DAY: utc_day(F.col(kind.dated_by)).cast("string")} if kind.dated_by else {}
+        if day and (published := self._day_paths(kind.name)):
+            documents = stage(documents)
+            touched = published.keys() & {row[0] for row in documents.select(*day.values()).distinct().collect()}
+            documents = upsert(self._read_json(kind, [published[each] for each in touched]), documents, kind.key)
+        elif kind.key and self.published_path(kind.name):
             documents = upsert(self.read_json(kind), documents, kind.key)
-        writer = documents.write.options(ignoreNullFields=not kind.writes_nulls, **_MARK_SUCCESS, **_JSON_OPTIONS)
-        writer.json(self.next_path(kind.name))
-        return self.read_json(kind)
+        path = self.next_path(kind.name)
+        writer = documents.withColumns(day).write.partitionBy(*day).option(_MARK_SUCCESS, True)
+        writer.options(ignoreNullFields=not kind.writes_nulls, **_JSON_OPTIONS).json(path, mode="append")
+        return self._read_json(kind, [path])
 
 
 def open_folders(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[Warehouse, Warehouse]:
