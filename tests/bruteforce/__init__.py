@@ -3,10 +3,10 @@
 Each is named like its job, takes a mapping from table names to lists of rows, and yields rows.
 """
 
-from tests.bruteforce import employers, links, pages, postings, reports, store
+from tests.bruteforce import employers, handed_in, links, pages, postings, reports, store
 
 
 def expected_rows(job, tables):
     """The rows that the plain-Python version of a job gives."""
-    (module,) = (m for m in (employers, links, pages, postings, reports, store) if hasattr(m, job.__name__))
+    (module,) = (m for m in (employers, handed_in, links, pages, postings, reports, store) if hasattr(m, job.__name__))
     return list(getattr(module, job.__name__)(tables))

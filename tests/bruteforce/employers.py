@@ -206,6 +206,17 @@ def snapshot_companies(tables):
         }
 
 
+def cache_snapshots(tables):
+    fields = "validated_at cui name inactive summary_cif".split()
+    checks, usable = latest_checks(tables), {row["cif"]: row for row in snapshots(tables)}
+    for cif, run in checks.items():
+        read = {"validated_at": run["run_ts"], **identity(run["record"]), "summary_cif": run["resolved_cif"]}
+        yield {"cif": cif, "saved_at": run["run_ts"], "refreshed": True, "usable": True, **read}
+    for file in (file for file in tables["snapshot_files"] if file["cif"] not in checks):
+        read = {name: usable.get(file["cif"], {}).get(name) for name in fields}
+        yield {**v.pick(file, "cif saved_at"), "refreshed": False, "usable": file["cif"] in usable, **read}
+
+
 def refresh_companies(tables):
     known, companies = targets(tables), {row["id"]: row for row in tables["companies"]}
     for run in sorted(sorted(resolved(tables), key=v.key_of("cif"), reverse=True), key=v.key_of("run_ts")):

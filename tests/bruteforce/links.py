@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import UTC
 from itertools import pairwise, takewhile
 
 from tests.bruteforce import pages, store
@@ -73,6 +74,24 @@ def ingest_and_sweep(tables):
             yield job
 
 
+def days_applied(tables):
+    """Every day with the jobs that its sweep deletes and those that are left."""
+
+    def day_of(time):
+        return time.astimezone(UTC).date()
+
+    runs, checks, jobs = store.runs_with_jobs(tables), list(classify_by_content(tables)), tables["jobs"]
+    for day in sorted({day_of(run["run_ts"]) for run in runs} | {day_of(each["probed_at"]) for each in checks}):
+        ingested = store.replay({"jobs": jobs}, [run for run in runs if day_of(run["run_ts"]) == day])
+        latest = Latest(each for each in checks if day_of(each["probed_at"]) == day)
+        jobs = [job for job in ingested if latest[job["url"]]["verdict"] != "expired"]
+        yield day, [job for job in ingested if latest[job["url"]]["verdict"] == "expired"], jobs
+
+
+def ingest_day_by_day(tables):
+    return [tables["jobs"], *(jobs for _, _, jobs in days_applied(tables))][-1]
+
+
 def liveness_summary(tables):
     latest = Latest(classify_by_content(tables))
     for cif, jobs in employers_jobs(tables).items():
@@ -95,6 +114,34 @@ def check_url_lists(tables):
         yield {"file_path": file["file_path"], "readable": pages.url_list(file)[0] is not None, **counts(verdicts)}
 
 
+def check_listed_links(tables):
+    latest = Latest(classify_by_content(tables))
+    for entry in pages.read_url_lists(tables):
+        found = {name: latest[entry["url"]].get(name) for name in "verdict probed_at http_status title error".split()}
+        yield {**v.pick(entry, "file_path pos url"), **found}
+
+
+def find_delisted_jobs(tables):
+    marked = v.grouped(tables["crawl_runs"], pages.RUN)
+    collected = v.grouped([p for p in pages.merge_sources(tables) if (p["cif"], p["run_ts"]) in marked], "cif")
+    for job in tables["jobs"]:
+        later = [p for p in collected.get(job["cif"], []) if not job["scraped_at"] or p["run_ts"] > job["scraped_at"]]
+        listed = max((p["run_ts"] for p in later if p["url"] == job["url"]), default=None)
+        misses = {p["run_ts"] for p in later if p["source"] == job["source"] and (not listed or p["run_ts"] > listed)}
+        if misses:
+            history = {"last_listed": listed, "missing_since": min(misses), "missed_runs": len(misses)}
+            yield {**v.pick(job, "url cif source"), **history}
+
+
+def backup_and_verify_jobs(tables):
+    latest = Latest(classify_by_reachability(tables))
+    for cif, jobs in employers_jobs(tables).items():
+        found = Counter(latest[job["url"]]["verdict"] for job in jobs)
+        checked = {"reachable": found["active"], "deleted": found["expired"], "unprobed": found["unprobed"]}
+        outcome = {"remaining": len(jobs) - found["expired"], "backup_kept": found["expired"] > 0}
+        yield {"cif": cif, "backed_up": len(jobs), **checked, **outcome}
+
+
 def verify_backed_up_jobs(tables):
     latest, stored = Latest(classify_by_reachability(tables)), store.stored(tables)
     for cif, file in v.last(store.backups(tables), "cif", "saved_at file_path").items():

@@ -118,6 +118,9 @@ CARD_PARTS = [
     '<span class="job-search-card__location">Romania Arad</span>',
     '<div class="base-search-card__metadata">Romanian coast</div>',
     '<span class="job-search-card__location">RomaniaRomania</span>',
+    '<h3 class="base-search-card__title">Cook <svg><title>Verified</title></svg></h3>',
+    '<h3 class="base-search-card__title"><textarea>Welder</textarea></h3>',
+    '<svg><title/><path class="base-search-card__subtitle"/></svg>',
     "</div>",
     "</li>",
     "</em>",

@@ -109,9 +109,10 @@ def probe(number, url, status, body, method="GET"):
     return {**checked, "http_status": status, "body": body, "error": "timeout"}
 
 
-def json_lines(folder):
-    """The documents in a published JSON folder, parsed without Spark."""
-    return [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+def json_lines(*folders):
+    """The documents in published JSON folders, parsed without Spark."""
+    files = (file for folder in folders for file in Path(folder).rglob("*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 @contextmanager

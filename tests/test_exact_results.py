@@ -18,6 +18,8 @@ JOBS = [
     ingest.ingest_run_summary,
     ingest.export_job_batches,
     ingest.ingest_and_sweep,
+    ingest.ingest_day_by_day,
+    ingest.ingest_raw_postings,
     extraction.land_captures,
     extraction.parse_requisitions,
     extraction.parse_locations,
@@ -36,6 +38,7 @@ JOBS = [
     employers.resolve_companies,
     employers.refresh_companies,
     employers.snapshot_companies,
+    employers.cache_snapshots,
     employers.check_employers,
     employers.read_company_snapshots,
     employers.restore_companies,
@@ -65,6 +68,9 @@ JOBS = [
     sweeps.expiry_report,
     sweeps.read_url_lists,
     sweeps.check_url_lists,
+    sweeps.check_listed_links,
+    sweeps.find_delisted_jobs,
+    sweeps.backup_and_verify_jobs,
     sweeps.verify_backed_up_jobs,
     sweeps.sweep_published_jobs,
     sweeps.compare_liveness_policies,

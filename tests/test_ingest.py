@@ -1,14 +1,16 @@
 """What the ingest publishes, and how it behaves when it is stopped or run again."""
 
 import shutil
+from datetime import date
+from pathlib import Path
 
 import pytest
 
-from jobmill.plans import ingest
+from jobmill.plans import extraction, ingest
 from jobmill.sinks.envelopes import JOB_BATCHES, batch_totals
 from jobmill.sinks.snapshots import SNAPSHOTS, snapshot_summaries
 from jobmill.warehouse import Warehouse
-from tests.bruteforce import employers, links, pages, store
+from tests.bruteforce import employers, handed_in, links, pages, store
 from tests.support import assert_same_rows, captured, day, json_lines, rows_of, write_tables
 
 
@@ -88,7 +90,7 @@ def test_a_rerun_replaces_only_its_own_batches(spark, tmp_path, out):
     ingest.export_job_batches(spark, crawl(tmp_path / "first", {2: [], 3: ["Old"]}), out.folder)
     ingest.export_job_batches(spark, crawl(tmp_path / "second", {3: [" Senior Developer "]}), out.folder)
 
-    kept, replaced = sorted(json_lines(out.current_path("job_batches")), key=lambda batch: batch["scrapedAt"])
+    kept, replaced = sorted(json_lines(*out.json_paths("job_batches")), key=lambda batch: batch["scrapedAt"])
     assert (kept["source"], kept["company"], kept["cif"], kept["jobs"]) == ("acme.example", "ȚESĂTURA SRL", "7", [])
     assert replaced["jobs"] == [
         {
@@ -103,3 +105,44 @@ def test_a_rerun_replaces_only_its_own_batches(spark, tmp_path, out):
             "source": "ats",
         }
     ]
+
+
+def test_one_days_ingest_costs_one_day(spark, tmp_path, out):
+    delivered = crawl(tmp_path / "delivered", {2: ["Swept later"], 3: []})
+    shutil.copytree(delivered, out.folder, ignore=shutil.ignore_patterns("captures.parquet"))
+    extraction.land_captures(spark, delivered, out.folder)
+    assert ingest.ingest_jobs(spark, out.folder, out.folder, last_day=date(2026, 1, 2)).count() == 1
+    (first_batches,) = out.json_paths("job_batches")
+    out.publish("jobs", out.read("jobs").limit(0))
+
+    # Damaged on purpose: the next ingest must not so much as open these files.
+    for file in Path(out.folder).glob("captures.parquet/run_day=2026-01-02/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert ingest.ingest_jobs(spark, out.folder, out.folder, first_day=date(2026, 1, 3)).isEmpty()
+    assert out.json_paths("job_batches") == [first_batches, f"{out.current_path('job_batches')}/day=2026-01-03"]
+
+
+def test_days_can_be_applied_over_several_calls(spark, odd, tmp_path):
+    folder = str(shutil.copytree(odd.folder, tmp_path / "tables"))
+    tables, days = Warehouse(spark, folder), list(links.days_applied(odd))
+    for part, last_day in ((days[:2], days[1][0]), (days[2:], None)):
+        assert_same_rows(rows_of(ingest.ingest_day_by_day(spark, folder, folder, last_day)), part[-1][2])
+        swept = [{"url": job["url"], "cif": job["cif"], "day": when} for when, jobs, _ in part for job in jobs]
+        assert_same_rows(rows_of(tables.read("deleted_urls").select("url", "cif", "day")), swept)
+    assert_same_rows(rows_of(tables.read("companies")), employers.refresh_companies(odd))
+    assert_same_rows(rows_of(batch_totals(tables.read_json(JOB_BATCHES))), store.export_job_batches(odd))
+
+    version = tables.current_path("jobs")
+    assert_same_rows(rows_of(ingest.ingest_day_by_day(spark, folder, folder)), days[-1][2])
+    assert tables.current_path("jobs") == version
+
+
+def test_every_handed_in_posting_is_accounted_for(spark, odd, out):
+    ingest.ingest_raw_postings(spark, odd.folder, out.folder)
+    accepted = list(handed_in.candidates(odd))
+    read, loaded = {row["posting_id"] for row in odd["raw_postings"]}, len({job["url"] for job in accepted})
+    rejected = sorted(read - {job["posting_id"] for job in accepted})
+
+    assert sorted(row.posting_id for row in out.read("quarantine/raw_postings").collect()) == rejected
+    totals = out.read("load_summary").groupBy().sum().first()
+    assert totals == (len(read), len(rejected), len(accepted) - loaded, loaded)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from jobmill.functions import long_lists
 from jobmill.plans import enrichment, extraction, maintenance, sweeps
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.sinks.envelopes import PIECE_SIZE
@@ -14,7 +15,7 @@ from jobmill.streaming.crawls import stream_ingest_jobs
 from jobmill.streaming.discovery import stream_links_to_details
 from tests.bruteforce import expected_rows, pages
 from tests.bruteforce.values import distinct
-from tests.support import assert_same_rows, captured, day, json_lines, rows_of, write_tables
+from tests.support import assert_same_rows, captured, day, json_lines, probe, rows_of, settings, write_tables
 
 
 def test_captures_land_once_and_serve_as_input(spark, odd, tmp_path, out):
@@ -134,3 +135,39 @@ def test_a_corrupt_backup_does_not_hide_the_one_before(spark, tmp_path, out):
     assert restored.select("url", "file_path").collect() == [("a", "old")]
     assert out.read("quarantine/backups").collect() == [("new", "invalid_json")]
     assert out.read("quarantine/backup_entries").collect() == [("old", 1, "no_url")]
+
+
+def test_a_backup_beyond_the_variant_limit_is_restored_and_verified_in_full(spark, tmp_path, out):
+    size, padding = 14_000, "x" * 10_000
+    large = json.dumps({"jobs": [{"url": f"job-{n}", "unknown": padding} for n in range(size)], "cif": "1"})
+    assert len(large) > 128 << 20
+    # The newest file is cut off on purpose.
+    texts = [json.dumps({"cif": "1", "jobs": [{"url": "stale"}]}), large, '{"cif": "1", "jobs": [{"url": "cut"}']
+    files = [{"file_path": str(n), "kind": "backup", "saved_at": day(n), "file_text": texts[n]} for n in range(3)]
+    folder = write_tables(tmp_path / "in", job_files=files)
+
+    restored = maintenance.restore_jobs(spark, folder, out.folder)
+    assert restored.groupBy("file_path").count().collect() == [("1", size)]
+    assert out.read("quarantine/backups").collect() == [("2", "invalid_json")]
+    assert "file_path" not in spark.read.parquet(out.current_path("jobs")).columns
+    assert sweeps.verify_backed_up_jobs(spark, folder).count() == size
+
+
+def test_the_entries_of_one_file_are_spread_over_tasks(spark):
+    file = spark.createDataFrame([("one", json.dumps([0] * 20_000), "$")], ["file_path", "file_text", "list_path"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row[0] for row in long_lists.elements(file).selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 20_000 and max(tasks.values()) < 10_000
+
+
+def test_one_employers_backup_can_be_renewed_and_verified(spark, tmp_path, out):
+    jobs = [{"url": url, "cif": cif} for url, cif in ("a1", "b1", "c2")]
+    probes = [probe(number, url, 404, None, "HEAD") for number, url in enumerate("ac")]
+    folder = write_tables(tmp_path / "in", jobs=jobs, probes=probes)
+    maintenance.backup_jobs(spark, folder, out.folder)
+    assert maintenance.backup_jobs(spark, folder, out.folder, day(20), cif="1").count() == 2
+    saved = sorted((backup["cif"], backup["extractedAt"][:10]) for backup in json_lines(out.current_path("backups")))
+    assert saved == [("1", "2026-01-20"), ("2", "2026-01-15")]
+
+    checked = sweeps.check_backed_up_jobs(spark, folder, out.folder, delete=True, backups_dir=out.folder, cif="1")
+    assert sorted(checked.select("url", "deleted").collect()) == [("a", True), ("b", False)]

@@ -112,15 +112,29 @@ def test_shared_boilerplate_does_not_make_every_pair_a_candidate(spark):
     assert {pair.first_url_a, pair.first_url_b} == {"7", "8000"}
 
 
-def test_the_compact_form_expands_to_the_same_pairs(spark, edited_adverts):
-    relations = grouped(rows_of(matching.near_duplicate_texts(spark, edited_adverts.folder)), "relation")
-    copies = {key: [row["url_b"] for row in rows] for key, rows in grouped(relations["copy"], "cif url_a").items()}
-    text_pairs = {**pairs_in(relations["similar"]), **{(cif, url, url): 1.0 for cif, url in copies}}
-    expanded = {
-        (cif, min(pair), max(pair)): value
-        for (cif, *ends), value in text_pairs.items()
-        for pair in product(*([url, *copies.get((cif, url), [])] for url in ends))
-        if pair[0] != pair[1]
-    }
-    assert len(relations["copy"]) == 24
-    assert expanded == pairs_in(rows_of(matching.near_duplicate_adverts(spark, edited_adverts.folder)))
+@pytest.mark.parametrize("dataset", ["edited_adverts", "odd", "empty"])
+def test_the_groups_are_the_components_of_the_pairs(spark, request, dataset):
+    folder = request.getfixturevalue(dataset).folder
+    found = rows_of(matching.near_duplicate_texts(spark, folder))
+    edges = [((cif, a), (cif, b)) for cif, a, b in pairs_in(rows_of(matching.near_duplicate_adverts(spark, folder)))]
+    groups = postings.components([(row["cif"], row["url"]) for row in found], edges)
+    expected = [
+        {"cif": cif, "url": url, "representative": min(group)[1], "adverts": len(group)}
+        for (cif, url), group in groups.items()
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_twenty_thousand_edited_copies_take_a_linear_number_of_comparisons(spark, monkeypatch):
+    compared, confirmed, size = [], similarity._confirmed, 20_000
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_confirmed", counting)
+    text = " ".join(f"word{position}" for position in range(60))
+    rows = ({"posting_id": n, "cif": "1", "url": f"{n:05}", "description": f"{text} edit{n}"} for n in range(size))
+    groups = similarity.near_duplicate_texts(frame(spark, "raw_postings", *rows))
+    assert groups.groupBy("representative", "adverts").count().collect() == [("00000", size, size)]
+    assert sum(compared) < 5 * size

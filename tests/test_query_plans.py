@@ -1,19 +1,20 @@
 """Properties of the physical plans that decide whether a job survives large, skewed inputs."""
 
 import re
+from hashlib import sha1
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobmill.operators import collectors, landing, liveness, lookups
 from jobmill.operators.keyed import lookup
-from jobmill.plans import audits, enrichment, extraction, sweeps
+from jobmill.plans import audits, enrichment, extraction, reports, sweeps
 from jobmill.plans.ingest import harvest_readers
 from jobmill.sources import registry
 from jobmill.sources.captures import digest
 from jobmill.sources.vocabulary import Vocabulary
 from jobmill.warehouse import Warehouse
-from tests.support import physical_plan, settings
+from tests.support import frame, physical_plan, settings, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -44,6 +45,31 @@ def test_a_hot_key_is_split_even_against_a_grouped_table(spark, how):
         assert "skew=true" in physical_plan(regrouped)
 
 
+def test_a_plain_session_splits_an_employer_with_a_third_of_the_rows(spark, tmp_path):
+    rows = [
+        {"posting_id": n, "url": sha1(str(n).encode()).hexdigest(), "cif": str(n % 3 and n % 3000)}
+        for n in range(60_000)
+    ]
+    cifs = list(map(str, range(3000)))
+    folder = write_tables(tmp_path, targets=[{"cif": cif} for cif in cifs], companies=[{"id": cif} for cif in cifs])
+    for name in ("jobs", "raw_postings"):
+        Warehouse(spark, folder).publish(name, frame(spark, name, *rows).repartition(8))
+
+    plain = spark.newSession()
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "77",
+    }
+    with settings(plain, {**NO_BROADCAST, **small_partitions}):
+        for job in (reports.find_jobs, enrichment.to_job_model):
+            result = job(plain, folder)
+            result.collect()
+            assert "skew=true" in physical_plan(result)
+        assert plain.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "77"
+        assert "RocksDB" in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_rankings_are_cut_before_the_shuffle(source):
     limits = operators(physical_plan(liveness.latest_checks(source.read("probes"))), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)
@@ -86,9 +112,11 @@ def test_descriptions_are_tagged_before_copies_are_dropped(spark, odd):
     assert "description#" not in shuffle
 
 
-def test_one_scan_without_a_shuffle_digests_all_kinds(source):
-    plan = physical_plan(digest(source.read("captures"), harvest_readers(Vocabulary(skills_long=("sql",)))))
-    assert len(operators(plan, "Scan")) == 1 and not operators(plan, "Exchange")
+def test_the_digest_reads_only_the_wanted_bodies_and_does_not_shuffle(source):
+    readers = harvest_readers(Vocabulary(skills_long=("sql",)))
+    plan = physical_plan(digest(source.read("captures"), readers))
+    with_bodies = [re.search(r"EqualTo\(kind,(\w+)\)", scan)[1] for scan in operators(plan, "Scan") if "body" in scan]
+    assert with_bodies == list(readers) and not operators(plan, "Exchange")
 
 
 def test_a_filter_on_parsed_content_does_not_parse_again(source):

@@ -8,15 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from jobmill.operators.changes import CHANGE
+from jobmill.plans import maintenance
 from jobmill.schemas import LONG, TEXT, table
 from jobmill.sources import directory
+from jobmill.staging import Scratch
 from jobmill.streaming import crawls, discovery, probes, updates
-from jobmill.streaming.live_table import LiveTable
+from jobmill.streaming.job_table import affected_history, job_ledger
+from jobmill.streaming.live_table import MAX_PUSHED_KEYS, LiveTable
 from jobmill.streaming.runner import StreamOptions
 from jobmill.warehouse import Warehouse
 from tests.bruteforce import employers, expected_rows, reports
 from tests.bruteforce.values import distinct, grouped
-from tests.support import assert_same_rows, rows_of, write_rows
+from tests.support import assert_same_rows, day, rows_of, settings, write_rows, write_tables
 
 ONE_FILE_PER_BATCH = StreamOptions(files_per_batch=1)
 
@@ -90,15 +94,53 @@ def test_the_ingest_stream_keeps_companies_dashboard_and_quarantine_current(run_
     assert_same_rows(rows_of(crawls.quarantined_runs(out).read().where("reason != 'not_a_target'")), unresolved)
 
 
-def test_plain_tables_follow_every_batch(spark, odd, tmp_path, out):
+@pytest.mark.parametrize("options", [StreamOptions(), StreamOptions(plain_tables=True)])
+def test_an_ordinary_read_follows_every_batch(spark, odd, tmp_path, out, options):
     folder = shutil.copytree(odd.folder, tmp_path / "in", ignore=shutil.ignore_patterns("job_updates.parquet"))
     for number, end in enumerate((50, 100)):
         write_rows(folder / "job_updates.parquet" / f"{number}.parquet", "job_updates", odd["job_updates"][:end])
-        updates.stream_job_updates(spark, folder, out.folder, StreamOptions(plain_tables=True))
+        updates.stream_job_updates(spark, folder, out.folder, options)
         so_far = {"jobs": odd["jobs"], "job_updates": odd["job_updates"][:end]}
         assert_same_rows(rows_of(out.read("jobs")), expected_rows(updates.stream_job_updates, so_far))
 
 
+def test_a_batch_job_sees_the_stream_and_is_not_silently_undone(spark, tmp_path):
+    folder = write_tables(tmp_path, jobs=[{"url": "a", "cif": "1"}])
+    log = tmp_path / "log"
+    shutil.copytree(folder, log, ignore=shutil.ignore_patterns("job_updates.parquet", "log"))
+    requests = [{"op": "delete_url", "url": "a"}, {"op": "upsert", "url": "b"}, {"op": "upsert", "url": "c"}]
+    requests = [{"update_id": number, "sent_at": day(2), **request} for number, request in enumerate(requests)]
+    write_rows(log / "job_updates.parquet" / "0.parquet", "job_updates", requests[:2])
+    updates.stream_job_updates(spark, log, folder)
+    assert [job.url for job in maintenance.normalize_jobs(spark, folder, folder).collect()] == ["b"]
+
+    write_rows(log / "job_updates.parquet" / "1.parquet", "job_updates", requests[2:])
+    with pytest.raises(StreamingQueryException, match="published by another job"):
+        updates.stream_job_updates(spark, log, folder)
+
+
+def rows_scanned(rows):
+    """How many rows the scans of a plan without adaptive execution hand on."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
+def test_a_batch_without_a_purge_does_not_read_the_whole_history(spark, out):
+    ledger, size = job_ledger(out, counted=True), 400_000
+    ledger.seed(spark.range(size).selectExpr("string(id) AS url", "string(id % 1000) AS cif", "'stored' AS op"))
+    for batch_id in range(3):
+        batch = spark.sql(f"SELECT '{batch_id + 7}' AS url, 'delete_url' AS op").to(CHANGE)
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            history = affected_history(ledger, batch, batch_id, Scratch(spark))
+            assert history.count() == 1 and rows_scanned(history) < size / 10
+        ledger.commit(batch, batch_id)
+
+    purge = spark.sql("SELECT '5' AS purged_cif, 'delete_cif' AS op").to(CHANGE)
+    assert affected_history(ledger, purge, 3, Scratch(spark)).count() == size / 1000
+    assert ledger.search(spark.range(MAX_PUSHED_KEYS + 1).selectExpr("string(id) AS url"), 0).count() > MAX_PUSHED_KEYS
+
+
 def test_a_backlog_too_large_to_broadcast_releases_the_same_captures(spark, odd):
     source = Warehouse(spark, odd.folder)
     runs = source.read("crawl_runs").select("cif", "run_ts").distinct()

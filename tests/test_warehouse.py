@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmill import cli
+from jobmill.folders import Folder
 from jobmill.staging import Scratch
 from tests.support import day, write_tables
 
@@ -44,7 +45,7 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark).stage(spark.range(2))
     with Scratch(spark) as scratch:
         assert scratch.stage(spark.range(3)).count() == 3
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or Folder.default_scratch(spark).path
     assert scratch.path.startswith(shared)
     assert not Path(urlparse(scratch.path).path).exists()
     assert neighbour.count() == 2
@@ -55,12 +56,17 @@ def test_the_command_line_passes_options_and_publishes_the_result(spark, tmp_pat
     folder = write_tables(
         tmp_path / "in",
         jobs=[{"url": "a", "cif": "1"}, {"url": "b", "cif": "2"}],
+        companies=[{"id": "1", "company": "ACME SRL"}, {"id": "2", "company": "OTHER ACME"}],
         probes=[{**probe, "probe_id": 1, "url": "a"}, {**probe, "probe_id": 2, "url": "b"}],
     )
     folders = ["--input-dir", folder, "--output-dir", out.folder]
     cli.main(["check_stored_jobs", *folders, "--cif", "1", "--policy", "reachability", "--delete"], spark)
     assert out.read("results/check_stored_jobs").select("url").collect() == [("b",)]
 
+    cli.main(["search_jobs", *folders, "--cif", "2"], spark)
+    cli.main(["search_companies", *folders, "--value", "ACME"], spark)
+    assert out.read("results/search_jobs").count() == out.read("results/search_companies").count() == 1
+
     cli.main(["stream_host_health", *folders, "--checkpoint-dir", str(tmp_path / "progress")], spark)
     assert (tmp_path / "progress" / "commits" / "0").exists()
 
