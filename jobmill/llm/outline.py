@@ -31,6 +31,13 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+def _is_named_as_chrome(attributes: dict[str, str]) -> bool:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
+    # With any other word, a header may be that of the article.
+    return not words.isdisjoint(_CHROME_WORDS) or words - {"site", "top"} == {"header"}
+
+
 def _role(tag: str, attribute_text: str) -> str | None:
     """What an element's own markup says about it."""
     attributes = read_attributes(attribute_text) if attribute_text and tag != "a" else {}
@@ -38,8 +45,7 @@ def _role(tag: str, attribute_text: str) -> str | None:
         return HIDDEN
     if tag not in _BLOCKS or tag in ("html", "body"):
         return None
-    names = attributes and _NAME_WORD.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    if tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(map(str.lower, names)):
+    if tag in _CHROME_TAGS or attributes and _is_named_as_chrome(attributes):
         return CHROME
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE

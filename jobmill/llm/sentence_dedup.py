@@ -37,9 +37,9 @@ def _sentence_starts(words: arrays.Words) -> np.ndarray:
 
 def _squeezed(words: arrays.Words, places: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The words with one space after each, and where places inside them and the end come to lie."""
-    sizes = words.ends - words.starts + 1
-    offsets = arrays.offsets_of(sizes)
-    squeezed = words.data[arrays.ranges(words.starts, sizes)]
+    offsets, kept = arrays.offsets_of(words.ends - words.starts + 1), arrays.outside(arrays.BLANKS)(words.data).copy()
+    kept[words.ends] = True
+    squeezed = words.data[kept]
     squeezed[offsets[1:] - 1] = ord(" ")
     word = np.searchsorted(words.starts, places, "right") - 1
     return squeezed.tobytes(), np.append(offsets[word] + places - words.starts[word], len(squeezed))

@@ -45,9 +45,10 @@ class _Page:
         self._kept = bytearray([True]) * len(outline.blocks)
         sizes = self._sizes()
         anchors = [tree for tree in outline.subtrees if tree.tag == "h1" or tree.role == MAIN]
-        for tree in outline.subtrees:
-            # A form or a "has-sidebar" around the headline and most of the text is a wrapper.
-            if tree.role == CHROME and not (self._dominates(tree, sizes) and any(_holds(tree, a) for a in anchors)):
+        for tree in (tree for tree in outline.subtrees if tree.role == CHROME):
+            # A form or a "has-sidebar" around the headline and much of the text is only a wrapper.
+            weighty = tree.tag in ("article", "main") or self._dominates(tree, sizes)
+            if not (weighty and any(_holds(tree, anchor) for anchor in anchors)):
                 self._delete(tree.start, tree.end)
 
     def _sizes(self) -> list[int]:
@@ -55,7 +56,7 @@ class _Page:
 
     @staticmethod
     def _dominates(tree: Subtree, sizes: list[int]) -> bool:
-        return 2 * (sizes[tree.end] - sizes[tree.start]) > sizes[-1]
+        return 3 * (sizes[tree.end] - sizes[tree.start]) > sizes[-1]
 
     def _delete(self, start: int, end: int) -> None:
         self._kept[start:end] = bytes(end - start)
@@ -86,7 +87,7 @@ class _Page:
         return xxhash.xxh3_64_intdigest(text.encode()) >> 1, sorted(set(self._keys()))
 
     def _around_headline(self) -> list[bool]:
-        """The unlinked blocks of the smallest box that holds a headline and most of the text, or of the page."""
+        """The unlinked blocks of the smallest box with the headlines and a third of the text, or of the page."""
         sizes, subtrees = self._sizes(), self._outline.subtrees
         headlines = [tree for tree in subtrees if tree.tag == "h1" and self._kept[tree.start]]
         boxes = (tree for tree in subtrees if tree.end - tree.start > 1 and self._dominates(tree, sizes))

@@ -64,6 +64,7 @@ def test_single_pages_are_cleaned_by_their_markup(spark):
         ("<article>Body</article><div id=comments><article>A far longer remark</article></div>", "Body"),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body text<aside>More</aside></div></form>", "Title\nBody text"),
         ("<div><a>Home</a></div><div><h1>Title</h1><p>A <a>big</a> body</div><div>Nice!</div>", "Title\nA big body"),
+        ("<div id=header>Site</div><article class=has-comments><h1>T</h1>B</article><nav>Long menu</nav>", "T\nB"),
         ("<table><tr><td>a<td>b<tr><td>c</table><p>cut <a href='", "a\nb\nc\ncut"),
         ("<div>" * 5000 + "word " * 100_000, ("word " * 100_000).strip()),
     ]
