@@ -16,7 +16,7 @@ from jobmill.models.crossfit import CrossFittedModel, field_tokens
 from jobmill.operators.liveness import EXPIRED, classify, conclusive, latest_per_url
 
 
-def with_reference_time(jobs: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def with_present(jobs: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Add ``as_of``, the time from which ages count: by default, that by which nine in ten jobs were scraped."""
     if as_of:
         return jobs.withColumn("as_of", F.lit(as_of))
@@ -28,7 +28,7 @@ def expiry_examples(jobs: DataFrame, probes: DataFrame) -> DataFrame:
     """Every job; its ``label`` tells whether its last conclusive content check found it expired."""
     checks = latest_per_url(conclusive(classify(probes)))
     labels = checks.select("url", (F.col("verdict") == EXPIRED).alias("label"))
-    return with_reference_time(jobs).join(labels, "url", "left")
+    return with_present(jobs).join(labels, "url", "left")
 
 
 def _weeks_ago(time: str) -> Column:
@@ -46,7 +46,7 @@ class ExpiryRiskModel(CrossFittedModel):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``risk`` of jobs. A few jobs should bring their ``as_of``; a whole table implies it."""
-        return super().score(rows if "as_of" in rows.columns else with_reference_time(rows))
+        return super().score(rows if "as_of" in rows.columns else with_present(rows))
 
     @staticmethod
     def tokens() -> Column:
