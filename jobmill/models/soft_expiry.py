@@ -74,7 +74,8 @@ def _with_signs(pages: DataFrame) -> DataFrame:
     mentions = pages.select("url", F.explode("sentences").alias("sentence")).distinct()
     rare = mentions.groupBy("sentence").count().where(F.col("count") < MIN_PAGES).select("sentence")
     sentences = pages.select("probe_id", F.explode("sentences").alias("sentence"))
-    own = lookup(sentences, rare, ["sentence"], "left_semi").groupBy("probe_id").agg(F.collect_set("sentence").alias("own"))
+    own = lookup(sentences, rare, ["sentence"], "left_semi")
+    own = own.groupBy("probe_id").agg(F.collect_set("sentence").alias("own"))
     owned = stage(pages.join(own, "probe_id", "left").withColumn("own", F.coalesce("own", F.array())))
     adverts = first_per_key(owned.where(F.size("own") > 0), ["url"], ["probed_at", "probe_id"])
     compared = lookup(owned, adverts.select("url", F.struct("probed_at", "own").alias("advert")), ["url"])
