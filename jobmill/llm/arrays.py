@@ -151,24 +151,26 @@ def split_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray], lo
 class WordEncoder:
     """Turns sequences of words into sequences of ids, asking ``encode`` only about words it has not met.
 
-    It remembers the first ``capacity`` distinct words, among which are the frequent ones.
+    It remembers words until they take ``capacity`` bytes; the frequent ones are among the first.
     """
 
-    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], capacity: int = 1_000_000):
+    def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray], capacity: int = 64 << 20):
         self._encode = encode
         self._capacity = capacity
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, offsets: np.ndarray, words: pa.BinaryArray) -> pa.ListArray:
         coded = words.dictionary_encode()
-        matches = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new_words = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
-        known_ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-        if len(self._words) < self._capacity and known_ids.nbytes < 64 * self._capacity:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), known_ids
-        id_offsets, ids = list_parts(known_ids.take(slots).take(coded.indices))
+        matches = pc.index_in(self._known["word"], value_set=coded.dictionary)
+        met, unmet = matches.drop_null().to_numpy(), np.ones(len(coded.dictionary), bool)
+        unmet[met] = False
+        new_words = coded.dictionary.filter(unmet)
+        new_ids = self._encode(new_words)
+        found = pa.concat_arrays([*self._known["ids"].filter(matches.is_valid()).chunks, new_ids])
+        if len(new_words) and self._known.get_total_buffer_size() < self._capacity:
+            self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], schema=self._known.schema)])
+
+        slots = np.empty(len(found), np.int32)
+        slots[np.concatenate([met, np.flatnonzero(unmet)])] = np.arange(len(found))
+        id_offsets, ids = list_parts(found.take(slots).take(coded.indices))
         return lists(id_offsets[offsets], ids)

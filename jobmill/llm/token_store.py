@@ -13,6 +13,7 @@ A store is a folder with two Parquet tables, so that Spark can write and read it
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ _ROW_GROUP_BYTES = 8 << 20
 # Longer documents have repetitions of their own, so the dictionary is trained for the shorter ones.
 _SHORT_TEXT_BYTES = 8 << 10
 _WORDS_PER_CALL = 512
+_STOPS = b".,"
 
 _BLOCKS = pa.schema(
     {
@@ -59,23 +61,54 @@ class _Serializer:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._word_encoder = arrays.WordEncoder(self._encode_words) if by_word else None
-        self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
+        self._parts_from_stops = cache(self._parts_from_stops)
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(end_id, *vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.id_bytes = 2 if len(self._ends_word) <= 1 << 16 else 4
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_group(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has.
+
+        Words of letters take half the time as one text, if the ids that end a word tell them apart again.
+        """
+        if self._ends_word.any() and "".join(words).isalpha():
+            ids = np.array(self._ids(" ".join(words)), np.int32)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.int32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, int)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return arrays.lists(arrays.offsets_of(np.concatenate(counts)), np.concatenate(ids))
+        spelled = words.cast(pa.string())
+        order = pc.sort_indices(pc.utf8_is_alpha(spelled)).to_numpy()
+        grouped = spelled.take(order).to_numpy(zero_copy_only=False).tolist()
+        firsts = range(0, len(grouped) + 1, _WORDS_PER_CALL)
+        ids, counts = zip(*(self._encode_group(grouped[first : first + _WORDS_PER_CALL]) for first in firsts))
+        return arrays.lists(arrays.offsets_of(np.concatenate(counts)), np.concatenate(ids)).take(np.argsort(order))
+
+    def _parts_from_stops(self, character: str) -> bool:
+        """Whether the tokenizer makes a word of its own of a full stop or comma after this character."""
+        apart = (self._ids(character + stop) == self._ids(f"{character} {stop}") for stop in _STOPS.decode())
+        return character.isalpha() and all(apart)
+
+    def _words(self, texts: pa.Array) -> arrays.Words:
+        """Split at white space and before a word's final stop, without which a fifth fewer words are distinct."""
+        words = arrays.split_words(texts, arrays.outside(arrays.BLANKS))
+        stopped = np.flatnonzero(~arrays.outside(_STOPS)(words.data[words.ends - 1]))
+        stopped = stopped[arrays.character_classes(words.data, self._parts_from_stops)[words.ends[stopped] - 2] > 0]
+        stops = words.ends[stopped] - 1
+        starts, ends = np.insert(words.starts, stopped + 1, stops), np.insert(words.ends, stopped, stops)
+        return words._replace(starts=starts, ends=ends, offsets=np.searchsorted(starts, words.text_starts))
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         if self._word_encoder:
-            words = arrays.split_words(texts, arrays.outside(arrays.BLANKS))
+            words = self._words(texts)
             return self._word_encoder(words.offsets, words.values())
-        ids = [self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array([self._ids(text.decode()) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         offsets, ids = arrays.list_parts(self._encode(texts))
