@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from jobmill.functions.core import let
 from jobmill.llm.arrays import slices
 from jobmill.operators.keyed import lookup
+from jobmill.staging import stage
 
 T = TypeVar("T")
 
 # Tasks work on this much text at a time, which bounds their memory and keeps their arrays in the cache.
 CHUNK_BYTES = 1 << 20
 
+# The size of Spark's bitmaps, which are the blocks of a Bloom filter.
+_BITMAP_BITS = 1 << 15
+_MAX_FILTER_BLOCKS = 1 << 13
+_FILTER_BITS_PER_KEY = 24
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text, with null as empty and invalid bytes as replacement characters."""
@@ -46,16 +52,47 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_documents(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join ``results``, which have one row per ``document``, to the rows of ``docs``."""
+def maybe_among(results: DataFrame, key: Column) -> Column:
+    """A Bloom filter's test that holds for every ``document`` of the staged ``results``, and for few other keys.
+
+    The filter takes at most 32 MB. Beyond some ten million documents it lets more and more others through.
+    """
+    blocks = min(results.count() * _FILTER_BITS_PER_KEY // _BITMAP_BITS + 1, _MAX_FILTER_BLOCKS)
+
+    def place(document: Column) -> tuple[Column, list[Column]]:
+        sizes = enumerate([blocks, _BITMAP_BITS, _BITMAP_BITS])
+        block, *bits = (F.pmod(F.xxhash64(F.lit(seed), document), F.lit(size)) for seed, size in sizes)
+        return block, bits
+
+    block, bits = place(F.col("document"))
+    set_bits = results.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
+    every_block = results.sparkSession.range(blocks, numPartitions=1).withColumn("bit", F.lit(None))
+    bitmaps = set_bits.union(every_block).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    bloom = bitmaps.agg(F.sort_array(F.collect_list(F.struct("block", "bitmap")))["bitmap"].alias("bitmaps"))
+
+    block, bits = place(key)
+    bitmap = F.get(stage(bloom).scalar(), block.cast("int"))
+    held = (F.conv(F.hex(bitmap.substr(F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int") for bit in bits)
+    first, second = (F.getbit(byte, bit % 8) == 1 for byte, bit in zip(held, bits))
+    return first & second
+
+
+def revise(docs: DataFrame, results: DataFrame, join: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+    """Let ``join`` meet the staged ``results`` with the rows of ``docs`` that they may concern, by the named key.
+
+    All other rows go past the join, so their texts are not shuffled, and have null in the columns that it adds.
+    """
     key = free_name(docs, "document")
-    return docs.withColumn(key, document_key()).join(results.withColumnRenamed("document", key), key, how).drop(key)
+    keyed, concerned = docs.withColumn(key, document_key()), maybe_among(results, F.col(key))
+    joined = join(keyed.where(concerned), results.withColumnRenamed("document", key), key)
+    return joined.drop(key).unionByName(keyed.where(~concerned).drop(key), allowMissingColumns=True)
 
 
 def with_spans(docs: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add the ``columns`` that follow from each document's ``spans`` in ``results``, which may lack it."""
     name = free_name(docs, "found_spans")
-    joined = join_documents(docs, results.select("document", F.col("spans").alias(name)), "left")
+    spans = results.select("document", F.col("spans").alias(name))
+    joined = revise(docs, spans, lambda rows, found, key: rows.join(found, key, "left"))
     return joined.withColumns(columns(F.coalesce(name, F.array()))).drop(name)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays
-from jobmill.llm.corpus import covered, document_key, join_documents, map_texts, span, spans_by_document, text_bytes
+from jobmill.llm.corpus import covered, document_key, map_texts, revise, span, spans_by_document, text_bytes
 from jobmill.operators.keyed import lookup
 from jobmill.staging import stage
 
@@ -149,4 +149,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 7) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` hits no word."""
     _, hits, _ = _match(docs, benchmark, window, gram_words)
-    return join_documents(docs, stage(hits.select("document").distinct()), "left_anti")
+    contaminated = stage(hits.select("document").distinct())
+    return revise(docs, contaminated, lambda rows, found, key: rows.join(found, key, "left_anti"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays, minhash
-from jobmill.llm.corpus import document_key, free_name, map_texts, text_bytes
+from jobmill.llm.corpus import document_key, map_texts, maybe_among, revise, text_bytes
 from jobmill.operators.graph import connected_components
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.staging import Scratch, stage
@@ -168,7 +168,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         stars = scratch.stage(_star_edges(nodes))
         ends = stars.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
         candidates = scratch.stage(nodes.join(ends, "node", "left_semi").select("document", "node"))
-        candidate_texts = first_per_key(texts.join(candidates, "document"), ["node"], ["document"])
+        wanted = texts.where(maybe_among(candidates, F.col("document")))
+        candidate_texts = first_per_key(wanted, ["document"], [F.lit(0)]).join(candidates, "document")
         components = _components(stars, scratch.stage(candidate_texts.select("node", "text")), similarity, scratch)
 
         members = scratch.stage(_with_component(nodes.select("node", "digest", "document"), components))
@@ -191,7 +192,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of every component, with all its columns. Of its repeated rows, one stays."""
-    key = free_name(docs, "document")
-    kept = _classes(docs, similarity).where("document = first").select(F.col("document").alias(key)).distinct()
-    rows = first_per_key(docs.withColumn(key, document_key()), [key], [F.lit(0)])
-    return rows.join(kept, key, "left_semi").drop(key)
+    rows = _classes(docs, similarity).groupBy("document").agg(F.count_if(F.expr("document = first")).alias("kept"))
+    surplus = stage(rows.where("kept != 1"))
+
+    def keep_one(concerned: DataFrame, found: DataFrame, key: str) -> DataFrame:
+        return first_per_key(concerned, [key], [F.lit(0)]).join(found.where("kept = 0").select(key), key, "left_anti")
+
+    return revise(docs, surplus, keep_one)
