@@ -81,8 +81,8 @@ def _term_weights(adverts: DataFrame) -> DataFrame:
     terms = stage(_term_statistics(adverts))
     corpus = terms.where(F.col("term") == _ANY_ADVERT).first()
     if corpus is None:
-        return terms.select("term", F.lit(0.0).alias("weight"))
-    is_title_word = 2 * F.col("titles") >= F.col("adverts")
+        return terms.select("term", F.lit(0.0).alias("weight"), F.lit(False).alias("in_title"))
+    is_title_word = (2 * F.col("titles") >= F.col("adverts")).eqNullSafe(True)
     for code in FUNCTION_WORDS:
         expected = (F.col("ro") + F.col("en")) * (corpus[code] / max(corpus.ro + corpus.en, 1))
         terms = terms.where(is_title_word | (_MAX_LANGUAGE_BIAS * (F.col(code) + 1) >= expected))
@@ -90,13 +90,12 @@ def _term_weights(adverts: DataFrame) -> DataFrame:
     # If no title recurs at all, rarity is the only evidence left.
     weight = F.log(F.col("same_title") / corpus.same_title) if corpus.same_title else -F.log(share)
     telling = (F.col("adverts") >= MIN_TERM_ADVERTS) & (F.col("adverts") < corpus.adverts) & (weight > 0)
-    return terms.where(telling).select("term", weight.alias("weight"))
+    return terms.where(telling).select("term", weight.alias("weight"), is_title_word.alias("in_title"))
 
 
 def _profiles(adverts: DataFrame) -> DataFrame:
-    """Every title's terms with their ``mass``, and their ``value`` in a unit vector for its words or its texts."""
-    mentions = adverts.select("node", "title_words", F.explode("terms").alias("term"))
-    counts = mentions.groupBy("node", "term", F.array_contains("title_words", F.col("term")).alias("in_title")).count()
+    """Every title's terms with their ``mass``, and their ``value`` in a unit vector of title words or of others."""
+    counts = adverts.select("node", F.explode("terms").alias("term")).groupBy("node", "term").count()
     weighted = lookup(counts, _term_weights(adverts), ["term"], "inner")
     weighted = weighted.withColumn("mass", F.col("count") * F.col("weight"))
     length = F.sqrt(F.sum(F.col("mass") ** 2).over(Window.partitionBy("node", "in_title")))
