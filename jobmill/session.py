@@ -36,6 +36,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Reading JSON needs UTF-8 as the JVM's default charset.
     "spark.executorEnv.LC_ALL": "C.UTF-8",
+    # One job can have more stages than the default hundred, and repeated passes would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-Dfile.encoding=UTF-8",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=UTF-8 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Marquesas",
