@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
@@ -49,7 +49,8 @@ def tokenize(text: Column | str) -> Column:
 
 
 def _evidence(toxic_tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(n_tokens)), np.log(toxic_tokens + 0.01), np.log1p(n_tokens / 200)])
+    density = toxic_tokens / np.maximum(n_tokens, 1)
+    return np.column_stack([np.ones(len(n_tokens)), np.log1p(toxic_tokens), density, np.log1p(n_tokens / 200)])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -60,11 +61,21 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """The weights of the CRF, and those of the logistic curve that turns its marginals into a score.
 
-    The curve sees a constant, the expected number of toxic tokens and the length of the document.
+    The curve sees a constant, the expected number and share of toxic tokens, and the length of the document.
     """
 
     weights: np.ndarray
-    curve: tuple[float, ...] = (-1.0, 3.0, -1.5)
+    curve: tuple[float, ...] = (-4.5, 6.0, 5.0, -1.0)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored like any table."""
+        return spark.createDataFrame(pa.table({"weights": [self.weights], "curve": [self.curve]}))
+
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> "ToxicityModel":
+        """The model that :meth:`to_table` gave."""
+        row = stored.toArrow()
+        return cls(row["weights"][0].values.to_numpy(), tuple(row["curve"][0].as_py()))
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """The score of every text, what it rests on, and the spans of tokens that are likelier toxic than not."""

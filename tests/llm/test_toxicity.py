@@ -43,7 +43,7 @@ def test_the_gradient_equals_finite_differences():
     assert gradient == pytest.approx((np.array(nudged) - loss) / 1e-6, abs=1e-4)
 
 
-def test_labelled_tokens_teach_spans_that_depend_on_context(spark):
+def test_labelled_tokens_teach_spans_that_depend_on_context(spark, out):
     rng = random.Random(15)
     phrases = [("rotten fool", True), ("rotten apple", False), ("april fool", False)] * 60
     sequences = [
@@ -51,6 +51,7 @@ def test_labelled_tokens_teach_spans_that_depend_on_context(spark):
         for phrase, toxic in phrases
     ]
     model = toxicity.fit_tagger(spark.createDataFrame(sequences, "tokens array<string>, tags array<boolean>"))
+    model = toxicity.ToxicityModel.from_table(out.publish("model", model.to_table(spark)))
     docs = table(spark, numbered(["😀 é lo, “Rotten fool” mi", "lo rotten apple mi april fool ka"]))
     spans = [row["toxicity"]["spans"] for row in in_order(rows_of(toxicity.assess_toxicity(docs, model)))]
     assert spans == [[{"start": 9, "end": 20}], []]
