@@ -3,14 +3,19 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given. A null text passes every filter and gets no ids,
 an empty table gives an empty table, and of repeated rows one stays.
+
+    spark-submit corpus_pipeline.py --input-dir FOLDER --output-dir FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.llm import bpe, decontamination, near_dedup, secret_scan, toxicity
 from jobmill.llm.corpus import whole_text
 from jobmill.llm.queries import BYTE_TOKENIZER, TOXICITY_THRESHOLD, train_toxicity_model
+from jobmill.session import build_session
 from jobmill.staging import Scratch
 from jobmill.warehouse import Warehouse
 
@@ -62,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and publish its result as the table ``tokens``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output-dir", required=True)
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    Warehouse(spark, arguments.output_dir).publish("tokens", run(spark, arguments.input_dir))
+
+
+if __name__ == "__main__":
+    main()
