@@ -1,7 +1,8 @@
 """Substring de-duplication by sliding spans of sentences.
 
 Every run of a few consecutive sentences is hashed, the hashes are joined over the whole corpus, and the
-sentences of every occurrence but the first are removed. Only hashes and offsets take part in that join.
+sentences of every occurrence but the first are removed. Only hashes and offsets take part in that join, and
+what a document repeats of itself is settled before it.
 """
 
 import re
@@ -21,7 +22,9 @@ from jobmill.staging import Scratch, stage
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 _WIDE_STOP = re.compile("。|！|？".encode())
-_SPANS = "array<struct<hash: bigint, check: bigint, start: int, end: int>>"
+_SPANS = """struct<
+    new: array<struct<hash: bigint, check: bigint, start: int, end: int>>, again: array<struct<start: int, end: int>>
+>"""
 
 
 def _sentence_starts(words: arrays.Words) -> np.ndarray:
@@ -67,31 +70,44 @@ class SpanRule:
         index = np.arange(len(edges))
         return np.minimum(np.maximum(enough, index + self.sentences), long) - index
 
-    def spans(self, texts: pa.Array) -> pa.ListArray:
-        """The 128-bit hash and the bytes of the shortest run that starts, and that ends, with each sentence.
+    def _runs(self, edges: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and following sentence of the shortest run that starts, and that ends, with each sentence.
 
         Together they cover all of any repeated run that counts.
         """
-        words = arrays.split_words(texts, arrays.outside(arrays.BLANKS))
-        starts = _sentence_starts(words)
-        squeezed, edges = _squeezed(words, starts)
         index = np.arange(len(edges))
         forward, backward = self._lengths(edges), self._lengths(-edges[::-1])[::-1]
         firsts, afters = np.concatenate([index, index - backward]), np.concatenate([index + forward, index])
         inside = (firsts >= 0) & (afters < len(edges))
         firsts, afters = np.divmod(np.unique(firsts[inside] * len(edges) + afters[inside]), len(edges))
-        owners = np.searchsorted(words.text_starts, starts, "right") - 1
         in_one_text = owners[firsts] == owners[afters - 1]
-        firsts, afters = firsts[in_one_text], afters[in_one_text]
+        return firsts[in_one_text], afters[in_one_text]
+
+    def spans(self, texts: pa.Array) -> pa.StructArray:
+        """The 128-bit hash and the bytes of every run that is ``new`` in its text, and the bytes of the others."""
+        words = arrays.split_words(texts, arrays.outside(arrays.BLANKS))
+        starts = _sentence_starts(words)
+        squeezed, edges = _squeezed(words, starts)
+        by_text = np.searchsorted(starts, words.text_starts)
+        owners = arrays.owners_of(by_text)
+        ends = np.minimum(np.append(starts, len(words.data))[1:], words.text_starts[owners + 1] - 1)
+        starts, ends = ((places - words.text_starts[owners]).astype(np.int32) for places in (starts, ends))
+
+        def listed(firsts: np.ndarray, afters: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+            found = arrays.structs(**fields, start=starts[firsts], end=ends[afters - 1])
+            return arrays.lists(np.searchsorted(firsts, by_text), found)
 
+        firsts, afters = self._runs(edges, owners)
         bounds = zip(edges[firsts].tolist(), edges[afters].tolist())
         digests = b"".join([xxhash.xxh3_128_digest(squeezed[start:end].rstrip()) for start, end in bounds])
-        hashes, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
-        text = owners[firsts]
-        ends = np.minimum(np.append(starts, len(words.data))[afters], words.text_starts[text + 1] - 1)
-        start, end = ((place - words.text_starts[text]).astype(np.int32) for place in (starts[firsts], ends))
-        found = arrays.structs(hash=hashes, check=checks, start=start, end=end)
-        return arrays.lists(np.searchsorted(text, np.arange(len(texts) + 1)), found)
+        hashes, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        new = np.zeros(len(firsts), bool)
+        new[np.unique(np.column_stack([hashes, checks, owners[firsts]]).view("S24"), return_index=True)[1]] = True
+        depth = np.bincount(firsts[~new], minlength=len(edges)) - np.bincount(afters[~new], minlength=len(edges))
+        return arrays.structs(
+            new=listed(firsts[new], afters[new], hash=hashes[new], check=checks[new]),
+            again=listed(*arrays.true_runs(np.cumsum(depth)[:-1] > 0, by_text)),
+        )
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -103,12 +119,14 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """
     with Scratch(docs.sparkSession) as scratch:
         hashed = docs.select(document_key(), map_texts(text_bytes(), rule.spans, _SPANS).alias("spans"))
-        repeated = scratch.stage(recurring(scratch.stage(hashed).select("document", F.inline("spans")), "hash"))
+        hashed = scratch.stage(hashed.select("document", "spans.*"))
+        repeated = scratch.stage(recurring(hashed.select("document", F.inline("new")), "hash"))
         place = F.struct("document", "start")
         firsts = first_per_key(repeated, ["hash", "check"], ["document", "start"])
         later = lookup(repeated, firsts.select("hash", "check", place.alias("first")), ["hash", "check"], "inner")
-        extent = corpus.span(F.col("start"), F.col("end"))
-        removed = stage(corpus.spans_by_document(later.where(place != F.col("first")), extent))
+        later = later.where(place != F.col("first")).select("document", "start", "end")
+        repeats = later.union(hashed.select("document", F.inline("again")))
+        removed = stage(corpus.spans_by_document(repeats, corpus.span(F.col("start"), F.col("end"))))
 
     def shortened(spans: Column) -> dict[str, Column]:
         rest = corpus.cut_out(text_bytes(), spans).cast("string")
