@@ -155,9 +155,10 @@ def daily_cycle(
     The sweep starts from the published result of the ingest, and a restart after the ingest resumes there.
     """
     with Run(spark, "daily_cycle", output_dir) as run:
-        if not run.has_finished("ingest"):
-            _ingest(*run.folders(input_dir, "ingest"), first_day, last_day)
-            run.finish("ingest")
+        step = f"ingest-{first_day}-{last_day}"
+        if not run.has_finished(step):
+            _ingest(*run.folders(input_dir, step), first_day, last_day)
+            run.finish(step)
         ingested, sink = run.folders(run.output_dir, "sweep")
         jobs = ingested.read("jobs")
         return publish_sweep(sink, jobs, vanished_jobs(jobs, Warehouse(spark, input_dir).read("probes")), delete)

@@ -64,6 +64,8 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
         self._journal = journal
         self._ignoring = ignoring
+        # A noted version's folder is created before the write, so that no other job can take its number.
+        self._mode = "append" if journal else "errorifexists"
 
     def _numbers(self, name: str) -> list[int]:
         matches = map(_VERSION.fullmatch, Folder(self.spark, f"{self.folder}/{name}").names())
@@ -123,7 +125,7 @@ class Warehouse:
     def draft(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Write ``rows`` and hand them over as read back. They become current if the block ends well."""
         path = self.next_path(name)
-        rows.write.option(_MARK_SUCCESS, False).parquet(path, mode="append")
+        rows.write.option(_MARK_SUCCESS, False).parquet(path, self._mode)
         yield self.spark.read.schema(rows.schema).parquet(path)
         Folder(self.spark, path).touch(SUCCESS)
 
@@ -175,7 +177,7 @@ class Warehouse:
             documents = upsert(self.read_json(kind), documents, kind.key)
         path = self.next_path(kind.name)
         writer = documents.withColumns(day).write.partitionBy(*day).option(_MARK_SUCCESS, True)
-        writer.options(ignoreNullFields=not kind.writes_nulls, **_JSON_OPTIONS).json(path, mode="append")
+        writer.options(ignoreNullFields=not kind.writes_nulls, **_JSON_OPTIONS).json(path, self._mode)
         return self._read_json(kind, [path])
 
 
