@@ -7,6 +7,7 @@ They read the columns ``doc_id`` and ``text`` and share these rules:
   of them gets its result. Different texts under one id are different documents, ordered by their hash.
 - Further columns are ignored or passed through. One that bears the name of an output column is replaced.
 - An empty table gives an empty result.
+- Operators that look at the whole corpus scan their input several times, so it should be a stored table.
 
 The code that runs in tasks is shipped with them, so executors need not have the library installed.
 """
