@@ -126,10 +126,9 @@ def read_tokenizer(file: str | Path) -> str:
     return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
-def recurring(rows: DataFrame, key: str, weight: Column | str | None = None) -> DataFrame:
+def recurring(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once. Counts are combined before the shuffle, and hot keys split."""
-    totals = rows.groupBy(key).agg((F.count("*") if weight is None else F.sum(weight)).alias("total"))
-    return lookup(rows, totals.where("total > 1").select(key), [key], "left_semi")
+    return lookup(rows, rows.groupBy(key).count().where("count > 1").select(key), [key], "left_semi")
 
 
 def span(start: Column, end: Column) -> Column:

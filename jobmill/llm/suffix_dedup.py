@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays, corpus
-from jobmill.llm.corpus import map_texts, merged, span, text_bytes
+from jobmill.llm.corpus import map_texts, merged, span, spans_by_document, text_bytes
 from jobmill.llm.suffix_sort import PrefixHashes, repeated_suffixes
 from jobmill.operators.keyed import first_per_key
 from jobmill.staging import Scratch, stage
@@ -62,12 +62,13 @@ def _anchor_runs(offsets: np.ndarray, data: np.ndarray, length: int, anchor_byte
 
 
 def _runs(texts: pa.Array, length: int, anchor_bytes: int) -> pa.ListArray:
+    """Every run's anchor, and its start and size in one number. A run that may repeat itself comes twice."""
     offsets, data = arrays.string_parts(texts)
-    anchors, starts, ends, occurrences = _anchor_runs(offsets, data, length, anchor_bytes)
+    *runs, occurrences = _anchor_runs(offsets, data, length, anchor_bytes)
+    anchors, starts, ends = (np.repeat(values, np.minimum(occurrences, 2)) for values in runs)
     by_text = np.searchsorted(starts, offsets)
-    numbers = {"start": starts - offsets[arrays.owners_of(by_text)], "windows": ends - starts, "times": occurrences}
-    fields = {name: values.astype(np.int32) for name, values in numbers.items()}
-    return arrays.lists(by_text, arrays.structs(anchor=anchors, **fields))
+    places = (starts - offsets[arrays.owners_of(by_text)]) << 32 | (ends - starts)
+    return arrays.lists(by_text, arrays.structs(anchor=anchors, place=places))
 
 
 def _pieces(texts: pa.Array, length: int, anchor_bytes: int) -> pa.ListArray:
@@ -97,19 +98,15 @@ def _first_occurrences(groups: pa.ListArray, length: int) -> pa.ListArray:
     return arrays.lists(by_group, arrays.structs(member=member, shift=starts - offsets[piece], windows=ends - starts))
 
 
-def _window_spans(runs: DataFrame, name: str) -> DataFrame:
-    """Every document's runs (``start``, ``windows``) as one list of maximal spans of window starts."""
-    spans = F.collect_set(span(F.col("start"), F.col("start") + F.col("windows")))
-    return runs.groupBy("document").agg(spans.alias(name)).withColumn(name, merged(F.col(name)))
-
-
 def _suspects(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """For every document, the windows whose anchor occurs more than once."""
-    layout = "array<struct<anchor: bigint, start: int, windows: int, times: int>>"
+    layout = "array<struct<anchor: bigint, place: bigint>>"
     runs = map_texts("text", partial(_runs, length=length, anchor_bytes=anchor_bytes), layout)
     with Scratch(texts.sparkSession) as scratch:
         anchored = scratch.stage(texts.select("document", runs.alias("runs"))).select("document", F.inline("runs"))
-        return stage(_window_spans(corpus.recurring(anchored, "anchor", "times"), "suspects"))
+        start = F.shiftright("place", 32)
+        windows = span(start, start + F.col("place").bitwiseAND(0xFFFFFFFF))
+        return stage(spans_by_document(corpus.recurring(anchored, "anchor"), windows, "suspects"))
 
 
 def _deal(passages: DataFrame, length: int, anchor_bytes: int, max_group: int, scratch: Scratch) -> DataFrame:
@@ -142,9 +139,9 @@ def _firsts(pieces: DataFrame, length: int) -> DataFrame:
     def placed(run: Column) -> Column:
         piece = F.get("members", run["member"].cast("int"))
         start = piece["start"] + run["shift"]
-        return F.struct(piece["document"].alias("document"), start.alias("start"), run["windows"].alias("windows"))
+        return F.struct(piece["document"].alias("document"), span(start, start + run["windows"]).alias("windows"))
 
-    return _window_spans(groups.select(F.inline(F.transform("runs", placed))), "firsts")
+    return spans_by_document(groups.select(F.inline(F.transform("runs", placed))), F.col("windows"), "firsts")
 
 
 def _bytes_under(windows: Column, length: int) -> Column:
@@ -176,8 +173,9 @@ def remove_repeated_bytes(
     excerpts = corpus.excerpts(F.col("text"), _bytes_under(F.col("suspects"), length))
     passages = F.arrays_zip(F.col("suspects.start").alias("start"), excerpts.alias("piece"))
     with Scratch(docs.sparkSession) as scratch:
-        suspect_text = scratch.stage(texts.join(suspects, "document").select("document", F.inline(passages)))
-        firsts = _firsts(_deal(suspect_text, length, anchor_bytes, max_group, scratch), length)
+        suspect_text = texts.join(suspects, "document").select("document", F.inline(passages))
+        distinct = scratch.stage(first_per_key(suspect_text, ["piece"], ["document", "start"]))
+        firsts = _firsts(_deal(distinct, length, anchor_bytes, max_group, scratch), length)
         spans = _removed_bytes(F.col("suspects"), F.coalesce("firsts", F.array()), length)
         removed = stage(suspects.join(firsts, "document", "left").select("document", spans.alias("spans")))
     return corpus.with_spans(
