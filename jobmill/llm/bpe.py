@@ -217,3 +217,18 @@ def decode(rows: DataFrame, tokenizer_file: str | Path, output: str = "text") ->
         return pa.concat_arrays([vocabulary().decode(id_lists[chunk]) for chunk in chunks])
 
     return rows.withColumn(output, spelled(F.col("ids").try_cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+    """Add the ``ids`` that :func:`encode` gives and the ``decoded`` text that :func:`decode` makes of them.
+
+    Chaining the two would make Spark encode every text twice, once for each column.
+    """
+    vocabulary = per_worker(docs.sparkSession, _definition(tokenizer_file), Vocabulary)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = vocabulary().encode(texts)
+        return arrays.structs(ids=ids, decoded=vocabulary().decode(ids))
+
+    both = map_texts(text_bytes(), both_ways, "struct<ids: array<int>, decoded: string>", 2 * CHUNK_BYTES)
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

@@ -74,12 +74,11 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; gives digests of both."""
-    encoded = bpe.encode(Warehouse(spark, input_dir).read("documents"), BYTE_TOKENIZER)
-    return bpe.decode(encoded, BYTE_TOKENIZER).select(
+    return bpe.round_trip(Warehouse(spark, input_dir).read("documents"), BYTE_TOKENIZER).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _joined_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

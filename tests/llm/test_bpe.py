@@ -37,7 +37,14 @@ def test_digests_equal_the_librarys(spark, corpus):
 
     result = bpe_round_trip(spark, corpus.folder)
     assert_same_rows(rows_of(result), map(expected, corpus["documents"]))
-    assert "Exchange" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result) and physical_plan(result).count("by_chunk(") == 1
+
+
+def test_stored_ids_decode_to_their_texts(spark, odd_corpus, out):
+    docs = odd_corpus["documents"]
+    stored = out.publish("ids", bpe.encode(table(spark, docs), BYTE_TOKENIZER).select("doc_id", "ids"))
+    expected = [{"doc_id": doc["doc_id"], "text": doc["text"] or ""} for doc in docs]
+    assert_same_rows(rows_of(bpe.decode(stored, BYTE_TOKENIZER).drop("ids")), expected)
 
 
 def test_words_are_split_as_the_pattern_splits_them():
