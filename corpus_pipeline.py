@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ``ids``, and whether decoding them gives its text back."""
-    decoded = bpe.decode(bpe.encode(docs, BYTE_TOKENIZER), BYTE_TOKENIZER, "decoded")
+    decoded = bpe.round_trip(docs, BYTE_TOKENIZER)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", "ids", n_tokens, (F.col("decoded") == whole_text()).alias("round_trips"))
 
