@@ -4,7 +4,7 @@
 2. Every band of a node's signature names a bucket. A bucket of n nodes proposes n - 1 edges, to its hub.
 3. The edges that the full shingle sets confirm give components.
 4. A star misses two members that resemble each other but not the hub. So the buckets whose members still lie
-   in several components get an exact prefix filter, which only pairs nodes of different components.
+   in several components get exact prefix and parity filters, which only pair nodes of different components.
 
 No bucket is capped, and none is gathered in a task.
 """
@@ -23,6 +23,9 @@ from jobmill.operators.graph import connected_components
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.staging import Scratch, stage
 
+# Every shingle flips one bit of a set's parity map, so two maps differ in no more bits than the sets in shingles.
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,6 +55,14 @@ class Similarity:
         kept = np.flatnonzero(distinct)
         return arrays.lists(np.searchsorted(kept, offsets), hashes[kept[:-1]].view(np.int64))
 
+    def sets_with_parity(self, texts: pa.Array) -> pa.StructArray:
+        """Every text's distinct shingle hashes and their parity map."""
+        sets, bits = self.shingle_sets(texts), 64 * _PARITY_WORDS
+        offsets, hashes = arrays.list_parts(sets)
+        flips = np.bincount(arrays.owners_of(offsets) * bits + hashes.to_numpy() % bits, minlength=len(texts) * bits)
+        parity = arrays.lists(np.arange(len(texts) + 1) * _PARITY_WORDS, np.packbits(flips & 1).view(np.int64))
+        return arrays.structs(shingles=sets, parity=parity)
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The number of every text's shingles and its bucket in each band."""
         offsets, hashes = arrays.list_parts(self.shingle_sets(texts))
@@ -121,24 +132,30 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     crossing = lookup(shingles, spread.where("mixed").drop("mixed"), ["shingle"], "inner")
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")).cast("bigint")
     reaching = crossing.withColumn("reach", F.floor(remaining * (100 + percent) / percent) - F.col("size"))
-    return reaching.where(100 * F.col("reach") >= percent * F.col("size").cast("bigint")).drop("frequency")
+    prefixes = reaching.where(100 * F.col("reach") >= percent * F.col("size").cast("bigint")).drop("frequency")
+    return prefixes.join(sets.select("node", "parity"), "node")
 
 
-def _crossing_pairs(prefixes: DataFrame) -> DataFrame:
-    """The pairs of nodes from different components that a shared prefix shingle leaves possible.
+def _crossing_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes from different components that a shared prefix shingle and the parities leave possible.
 
     A node meets a component's summary first, so the members of a large component never meet each other.
     """
-    smaller = prefixes.where("reach >= size").selectExpr(
-        "shingle", "node AS b", "component AS component_b", "size AS size_b", "reach AS reach_b"
+    smaller = prefixes.where("reach >= size").withColumnsRenamed(
+        {name: f"{name}_b" for name in prefixes.columns if name != "shingle"}
     )
     summaries = smaller.groupBy("shingle", "component_b").agg(
-        F.min("size_b").alias("size_b"), F.max("reach_b").alias("reach_b")
+        F.min("size_b").alias("size_b"),
+        F.max("reach_b").alias("reach_b"),
+        F.when(F.count("*") == 1, F.first("parity_b")).alias("parity_b"),
     )
-    possible = F.expr("component != component_b AND size_b <= least(size, reach) AND size <= reach_b")
-    probes = lookup(prefixes, summaries, ["shingle"], "inner").where(possible).drop("size_b", "reach_b")
+    differing = " + ".join(f"bit_count(parity[{word}] ^ parity_b[{word}])" for word in range(_PARITY_WORDS))
+    possible = f"""component != component_b AND size_b <= least(size, reach) AND size <= reach_b
+        AND {100 + percent}L * coalesce({differing}, 0) <= {100 - percent}L * (size + size_b)"""
+    probes = lookup(prefixes, summaries, ["shingle"], "inner").where(possible).drop("size_b", "reach_b", "parity_b")
     pairs = lookup(probes, smaller, ["shingle", "component_b"], "inner").where(possible)
-    return pairs.where("size_b < size OR b < node").selectExpr("node AS a", "b", "component", "component_b").distinct()
+    once = pairs.where("size_b < size OR node_b < node")
+    return once.selectExpr("node AS a", "node_b AS b", "component", "component_b").distinct()
 
 
 def _components(stars: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -146,9 +163,10 @@ def _components(stars: DataFrame, texts: DataFrame, similarity: Similarity, scra
     edges = stars.selectExpr("node AS a", "hub AS b").distinct()
     components = connected_components(_confirmed(edges, texts, similarity))
 
-    shingles = map_texts("text", similarity.shingle_sets, "array<bigint>").alias("shingles")
-    sets = scratch.stage(texts.join(_unsettled(stars, components), "node").select("node", "component", shingles))
-    pairs = _crossing_pairs(scratch.stage(_prefixes(sets, similarity.percent)))
+    full_set = map_texts("text", similarity.sets_with_parity, "struct<shingles: array<bigint>, parity: array<bigint>>")
+    unsettled = texts.join(_unsettled(stars, components), "node").withColumn("set", full_set)
+    sets = scratch.stage(unsettled.select("node", "component", "set.*"))
+    pairs = _crossing_pairs(scratch.stage(_prefixes(sets, similarity.percent)), similarity.percent)
     merges = connected_components(_confirmed(pairs, texts, similarity).selectExpr("component AS a", "component_b AS b"))
     moved = _with_component(components.selectExpr("node AS member", "component AS node"), merges)
     return moved.selectExpr("member AS node", "component").unionByName(merges)
