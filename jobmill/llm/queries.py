@@ -13,7 +13,7 @@ from jobmill.llm.decontamination import find_contamination
 from jobmill.llm.near_dedup import Similarity, find_near_duplicates
 from jobmill.llm.secret_scan import DETECTORS, find_secrets
 from jobmill.llm.sentence_dedup import remove_repeated_sentences
-from jobmill.llm.site_templates import extract_main_text, find_templates
+from jobmill.llm.site_templates import remove_templates
 from jobmill.llm.suffix_dedup import remove_repeated_bytes
 from jobmill.llm.token_store import read_token_store, write_token_store
 from jobmill.staging import Scratch
@@ -125,8 +125,7 @@ def repeated_sentence_removal(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The article of every web page, without its site's template."""
-    pages = Warehouse(spark, input_dir).read("pages")
-    texts = extract_main_text(pages, find_templates(pages))
+    texts = remove_templates(Warehouse(spark, input_dir).read("pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

@@ -1,8 +1,8 @@
 """The main text of web pages, by removing each site's template.
 
-Element subtrees are hashed and counted per host, and those that recur across many of its pages are deleted.
-Adverts and reader comments differ from page to page, so no count can find them; they go by their markup.
-Pages are parsed once to count and once to extract, which is cheaper than storing or shuffling their trees.
+Element subtrees are hashed and counted per host, and those that recur across its pages are deleted.
+No count can find reader comments, or adverts that a host shows only once or twice; they go by their markup.
+Pages are parsed once for their keys and once to extract, which is cheaper than storing or shuffling their trees.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays
-from jobmill.llm.corpus import free_name, map_texts, text_bytes
+from jobmill.llm.corpus import free_name, map_texts, maybe_among, text_bytes
 from jobmill.llm.outline import ARTICLE, BOXES, CHROME, MAIN, Outline, Subtree
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.staging import Scratch, stage
@@ -24,8 +24,9 @@ from jobmill.staging import Scratch, stage
 class Recurrence:
     """On how many of a host's different pages a subtree has to stand to be part of its template.
 
-    A box beside the article needs ``box_share`` of them, since a site may have several layouts. Anything
-    that could be part of the article needs ``article_share``, since articles do quote one another.
+    Every subtree needs ``min_pages``. For a box beside the article that is enough, however large the host, if
+    so many of the pages have different articles; else it may belong to a reprinted one, and needs ``box_share``.
+    Anything that could be part of the article needs ``article_share``, since articles do quote one another.
     """
 
     min_pages: int = 3
@@ -73,18 +74,26 @@ class _Page:
                 return marks
         return None
 
-    def _keys(self) -> list[int]:
-        """Every subtree's hash, with the lowest bit set if it is a box beside the article."""
+    def _core(self) -> bytearray:
+        """Which blocks stand for the article: the marked ones, or else the longest."""
         sizes = [end - start for start, end in pairwise(self._sizes())]
         longest = max(sizes, default=0)
-        core = [0, *accumulate(self._marked() or (size == longest for size in sizes))]
+        return self._marked() or bytearray(size == longest for size in sizes)
+
+    def _hash(self, chosen: bytearray) -> int:
+        return xxhash.xxh3_64_intdigest("\n".join(compress(self._outline.blocks, chosen)).encode()) >> 1
+
+    def _keys(self) -> list[int]:
+        """Every subtree's hash, with the lowest bit set if it is a box beside the article."""
+        core = [0, *accumulate(self._core())]
         beside = (tree.tag in BOXES and core[tree.end] == core[tree.start] for tree in self._outline.subtrees)
         return [tree.digest >> 2 << 1 | box for tree, box in zip(self._outline.subtrees, beside)]
 
-    def summary(self) -> tuple[int, list[int]]:
-        """A hash of the text, by which copies of the page are known, and the keys of its subtrees."""
-        text = "\n".join(compress(self._outline.blocks, self._kept))
-        return xxhash.xxh3_64_intdigest(text.encode()) >> 1, sorted(set(self._keys()))
+    def summary(self) -> tuple[int, int, list[int], list[int]]:
+        """Hashes of the text and of the article, the keys of all subtrees, and those that the markup leaves."""
+        keys, sizes = self._keys(), self._sizes()
+        standing = {key for tree, key in zip(self._outline.subtrees, keys) if sizes[tree.end] > sizes[tree.start]}
+        return self._hash(self._kept), self._hash(self._core()), sorted(set(keys)), sorted(standing)
 
     def _around_headline(self) -> list[bool]:
         """The unlinked blocks of the smallest box with the headlines and a third of the text, or of the page."""
@@ -113,28 +122,72 @@ def _host(url: Column) -> Column:
     return F.when(host != "", F.lower(host))
 
 
+def _page_hash() -> Column:
+    """Pages that share it by chance only get further keys of their host's template, which changes nothing."""
+    return F.xxhash64(text_bytes("html"))
+
+
 def _summaries(pages: pa.Array) -> pa.Array:
-    layout = pa.struct({"text_hash": pa.int64(), "subtrees": pa.list_(pa.int64())})
+    keys = pa.list_(pa.int64())
+    layout = pa.struct({"text_hash": pa.int64(), "article_hash": pa.int64(), "subtrees": keys, "standing": keys})
     return pa.array([_Page(html).summary() for html in pages.to_pylist()], layout)
 
 
+def _summarized(pages: DataFrame) -> DataFrame:
+    """The summary of every page that has a ``host``, with a hash of its markup as ``page``."""
+    layout = "struct<text_hash: bigint, article_hash: bigint, subtrees: array<bigint>, standing: array<bigint>>"
+    summary = map_texts(text_bytes("html"), _summaries, layout).alias("summary")
+    hosted = pages.select(_host(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
+    return hosted.select("host", _page_hash().alias("page"), summary).select("host", "page", "summary.*")
+
+
+def _templates(summaries: DataFrame, recurrence: Recurrence, scratch: Scratch) -> DataFrame:
+    counted = summaries.drop("page", "standing")
+    different = scratch.stage(first_per_key(counted, ["host", "text_hash"], ["subtrees", "article_hash"]))
+    sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
+    is_box = F.col("subtree") % 2 == 1
+    keys = different.select("host", "article_hash", F.explode("subtrees").alias("subtree"))
+    counts = keys.groupBy("host", "subtree").agg(
+        F.count("*").alias("pages"), F.count_distinct(F.when(is_box, F.col("article_hash"))).alias("articles_beside")
+    )
+    counts = lookup(counts.where(F.col("pages") >= recurrence.min_pages), sites, ["host"], "inner")
+    share = F.when(is_box, recurrence.box_share).otherwise(recurrence.article_share)
+    recurs = (F.col("articles_beside") >= recurrence.min_pages) | (F.col("pages") / F.col("site_pages") >= share)
+    return counts.where(recurs).select("host", "subtree")
+
+
+def _with_main_text(pages: DataFrame, summaries: DataFrame, templates: DataFrame) -> DataFrame:
+    """A page is given only those keys of the template that it holds itself, so a template may have any size.
+
+    Pages from which the template has nothing left to delete go past the join, so they are not shuffled.
+    """
+
+    @F.arrow_udf("string")
+    def main_texts(htmls: pa.Array, page_templates: pa.Array) -> pa.Array:
+        offsets, keys = arrays.list_parts(page_templates)
+        keys = keys.to_numpy()
+        own = (set(keys[start:end].tolist()) for start, end in pairwise(offsets))
+        return pa.array([_Page(html).main_text(each) for html, each in zip(htmls.to_pylist(), own)], pa.string())
+
+    held = summaries.select("host", "page", F.explode("standing").alias("subtree"))
+    found = lookup(held, templates, ["host", "subtree"], "left_semi").withColumn("document", F.struct("host", "page"))
+    per_page = stage(found.groupBy("document").agg(F.collect_set("subtree").alias("template")))
+
+    key, template = (free_name(pages, name) for name in per_page.columns)
+    keyed = pages.withColumn(key, F.struct(_host(F.col("url")).alias("host"), _page_hash().alias("page")))
+    concerned = maybe_among(per_page, F.col(key))
+    joined = keyed.where(concerned).join(per_page.toDF(key, template), key, "left").drop(key)
+    every = joined.unionByName(keyed.where(~concerned).drop(key), allowMissingColumns=True)
+    return every.withColumn("text", main_texts(text_bytes("html"), template)).drop(template)
+
+
 def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """For every ``host`` of ``pages`` (``url``, ``html``) that has one, the subtree keys of its ``template``.
+    """The templates of ``pages`` (``url``, ``html``), as one row for every ``host`` and key of a ``subtree``.
 
-    Copies of a page count once. The share that a subtree needs bounds a template: by default it has at most
-    ten times as many subtrees as the host's average page.
+    Copies of a page count once.
     """
-    summary = map_texts(text_bytes("html"), _summaries, "struct<text_hash: bigint, subtrees: array<bigint>>")
-    hosted = pages.select(_host(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
-    summaries = hosted.select("host", summary.alias("summary")).select("host", "summary.*")
     with Scratch(pages.sparkSession) as scratch:
-        different = scratch.stage(first_per_key(summaries, ["host", "text_hash"], ["subtrees"]))
-        sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
-        counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-        counts = lookup(counts.where(F.col("count") >= recurrence.min_pages), sites, ["host"], "inner")
-        share = F.when(F.col("subtree") % 2 == 1, recurrence.box_share).otherwise(recurrence.article_share)
-        recurring = counts.where(F.col("count") / F.col("site_pages") >= share)
-        return stage(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+        return stage(_templates(_summarized(pages), recurrence, scratch))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -144,15 +197,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     ``html`` gives an empty text. A page without a host, or of a host without a template, is cleaned by its
     markup alone. Every row is kept, repeated ones too.
     """
+    with Scratch(pages.sparkSession) as scratch:
+        return _with_main_text(pages, scratch.stage(_summarized(pages)), templates)
 
-    @F.arrow_udf("string")
-    def main_texts(htmls: pa.Array, site_templates: pa.Array) -> pa.Array:
-        offsets, keys = arrays.list_parts(site_templates)
-        keys = keys.to_numpy()
-        own = (set(keys[start:end].tolist()) for start, end in pairwise(offsets))
-        return pa.array([_Page(html).main_text(each) for html, each in zip(htmls.to_pylist(), own)], pa.string())
 
-    host, template = free_name(pages, "host"), free_name(pages, "template")
-    renamed = templates.select(F.col("host").alias(host), F.col("template").alias(template))
-    joined = pages.withColumn(host, _host(F.col("url"))).join(renamed, host, "left")
-    return joined.withColumn("text", main_texts(text_bytes("html"), template)).drop(host, template)
+def remove_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """:func:`extract_main_text` with the templates of ``pages`` themselves, which saves parsing them a third time."""
+    with Scratch(pages.sparkSession) as scratch:
+        summaries = scratch.stage(_summarized(pages))
+        return _with_main_text(pages, summaries, scratch.stage(_templates(summaries, recurrence, scratch)))

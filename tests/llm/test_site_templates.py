@@ -6,7 +6,7 @@ from html import escape, unescape
 
 from jobmill.llm.queries import page_texts
 from jobmill.llm.site_templates import extract_main_text, find_templates
-from tests.llm.corpora import prose, table
+from tests.llm.corpora import prose, table, write_corpus
 from tests.support import assert_same_rows, rows_of
 
 
@@ -53,6 +53,28 @@ def test_copied_articles_and_quoted_paragraphs_are_no_template(spark):
     assert texts == ["\n".join(blocks) for blocks in articles]
 
 
+def test_rotating_boxes_go_however_large_the_host(spark, tmp_path):
+    rng = random.Random(15)
+    articles = [[line(rng), line(rng)] for _ in range(602)]
+    # Every offer stands on three pages, but the last on only two.
+    pages = [(f"https://a.example/{n}", unmarked_page(blocks, f"Offer {n // 3}")) for n, blocks in enumerate(articles)]
+    expected = ["\n".join(blocks if n < 600 else [*blocks, "Offer 200"]) for n, blocks in enumerate(articles)]
+    assert extracted(spark, pages) == expected
+
+    rows = [{"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)]
+    texts = page_texts(spark, str(write_corpus(tmp_path, pages=rows)))
+    assert [row["text"] for row in rows_of(texts.orderBy("page_id"))] == expected
+
+
+def test_a_reprinted_article_keeps_its_own_boxes(spark):
+    rng = random.Random(16)
+    leads = [line(rng)] * 5 + [line(rng) for _ in range(95)]
+    facts = ["Own table"] * 5 + [f"Table {n}" for n in range(95)]
+    htmls = (f"<div><p>{leads[n]}<div>{facts[n]}</div></div><div>Offer {n % 20}</div>" for n in range(100))
+    texts = extracted(spark, [("https://a.example/", html) for html in htmls])
+    assert texts == [f"{lead}\n{fact}" for lead, fact in zip(leads, facts)]
+
+
 def test_single_pages_are_cleaned_by_their_markup(spark):
     cases = [
         (None, ""),
