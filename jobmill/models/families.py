@@ -29,6 +29,8 @@ FUNCTION_WORDS = {
 # A language may use a term this many times less often than its share of the adverts suggests.
 _MAX_LANGUAGE_BIAS = 3
 _NAME_TERMS = 4
+# Bounds on a kinship leave this much room for the rounding of its summands.
+_ROUNDING = 1e-4
 # A term that every advert has, so that its counts are those of the whole corpus.
 _ANY_ADVERT = ""
 
@@ -102,23 +104,63 @@ def _profiles(adverts: DataFrame) -> DataFrame:
     return weighted.select("node", "term", "in_title", "mass", (F.col("mass") / length).alias("value"))
 
 
-def _parents(adverts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The ``parent`` of every title that has one. A title is compared with the foremost title of each of its terms."""
-    rank = F.struct(F.count_if("described").alias("texts"), F.count("*").alias("adverts"), "node").alias("rank")
-    ranked = stage(profiles.join(adverts.groupBy("node").agg(rank), "node"))
-    key = ["term", "in_title"]
-    theirs = ranked.selectExpr(*key, "node AS parent", "rank AS parent_rank", "value AS parent_value", "mass")
-    has_texts = F.col("parent_rank.texts") > 0
-    foremost = first_per_key(theirs, key, [has_texts.desc(), F.desc("mass"), F.desc("parent_rank")])
-    met = lookup(ranked, foremost.select(*key, "parent", "parent_rank"), key, "inner").where("parent_rank > rank")
-    pairs = met.select("node", "parent").distinct().join(ranked, "node")
-    shared = lookup(pairs, theirs.drop("mass"), ["parent", *key], "inner")
+def _part(in_title: Column) -> Column:
+    """How much the title words, or else the other terms, add to a title's kinship with another."""
+    return F.when(F.col("rank.texts") == 0, 1.0).when(in_title, 1 / 3).otherwise(2 / 3)
+
 
-    part = F.when(F.col("rank.texts") == 0, 1.0).when(F.col("in_title"), 1 / 3).otherwise(2 / 3)
+def _closest(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """For every ``node`` of the pairs, the most similar ``parent`` and their ``kinship``, if that is enough."""
+    theirs = ranked.selectExpr("term", "node AS parent", "value AS parent_value")
+    shared = lookup(pairs.select("node", "parent").distinct().join(ranked, "node"), theirs, ["parent", "term"], "inner")
+    product = _part(F.col("in_title")) * F.col("value") * F.col("parent_value")
     # Decimals add up the same in any order.
-    kinship = F.sum((part * F.col("value") * F.col("parent_value")).cast("decimal(10, 9)")).alias("kinship")
+    kinship = F.sum(product.cast("decimal(10, 9)")).alias("kinship")
     close = shared.groupBy("node", "parent").agg(kinship).where(F.col("kinship") >= MIN_KINSHIP)
-    return first_per_key(close, ["node"], [F.desc("kinship"), "parent"]).drop("kinship")
+    return first_per_key(close, ["node"], [F.desc("kinship"), "parent"])
+
+
+def _likely_pairs(ranked: DataFrame) -> DataFrame:
+    """Every title with the foremost title of each of its terms, where that is more common."""
+    theirs = ranked.selectExpr("term", "node AS parent", "rank AS parent_rank", "mass")
+    has_texts = F.col("parent_rank.texts") > 0
+    foremost = first_per_key(theirs, ["term"], [has_texts.desc(), F.desc("mass"), F.desc("parent_rank")])
+    return lookup(ranked, foremost.drop("mass"), ["term"], "inner").where("parent_rank > rank")
+
+
+def _possible_pairs(ranked: DataFrame, known: DataFrame) -> DataFrame:
+    """Every title with all more common ones that could reach its ``known`` kinship, or else the least one.
+
+    With all terms ordered from the rarest on, two titles owe their kinship to the tails of their vectors from
+    the first shared term on, so the product of the tails' lengths bounds it (Anastasiu and Karypis 2014).
+    """
+    counted = lookup(ranked, ranked.groupBy("term").count(), ["term"], "inner")
+    onward = Window.partitionBy("node").orderBy(F.desc("count"), "term")
+
+    def tail(in_title: bool) -> Column:
+        return F.sqrt(F.sum(F.when(F.col("in_title") == in_title, F.col("value") ** 2).otherwise(0.0)).over(onward))
+
+    def within_reach(title_tail: Column, text_tail: Column) -> Column:
+        by_title = _part(F.lit(True)) * F.col("title_tail") * title_tail
+        by_text = _part(F.lit(False)) * F.col("text_tail") * text_tail
+        return by_title + by_text + _ROUNDING >= F.coalesce("kinship", F.lit(MIN_KINSHIP))
+
+    tails = stage(counted.withColumns({"title_tail": tail(True), "text_tail": tail(False)}))
+    own = tails.join(known.drop("parent"), "node", "left").where(within_reach(F.lit(1.0), F.lit(1.0)))
+    theirs = tails.selectExpr("term", "node AS parent", "struct(rank, title_tail, text_tail) AS other")
+    met = lookup(own, theirs, ["term"], "inner").where("other.rank > rank")
+    return met.where(within_reach(F.col("other.title_tail"), F.col("other.text_tail")))
+
+
+def _parents(adverts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``parent`` of every title that has one: the most similar of all titles that are more common.
+
+    A few likely parents are tried first, because the kinship with them rules out most others unseen.
+    """
+    rank = F.struct(F.count_if("described").alias("texts"), F.count("*").alias("adverts"), "node").alias("rank")
+    ranked = stage(profiles.join(adverts.groupBy("node").agg(rank), "node"))
+    known = stage(_closest(_likely_pairs(ranked), ranked))
+    return stage(_closest(_possible_pairs(ranked, known), ranked).drop("kinship"))
 
 
 def _numbered(sizes: DataFrame) -> DataFrame:

@@ -162,6 +162,36 @@ def test_sixty_trades_a_rare_one_and_one_without_texts_all_get_a_family(spark):
     assert sorted(family for family, _ in pairings) == list(range(1, 63))
 
 
+def test_every_title_gets_the_most_similar_of_all_more_common_titles(spark):
+    dice = random.Random(0)
+    ranks, vectors, adverts, profiles = {}, {}, [], []
+    for node in range(150):
+        count, described = dice.randint(1, 5), node % 7 > 0
+        ranks[node], vectors[node] = (count * described, count, node), {}
+        adverts += [(node, described)] * count
+        for in_title, size in ((True, 2), (False, 4 * described)):
+            masses = {f"{in_title}{term}": dice.uniform(1, 9) for term in dice.sample(range(40), size)}
+            for term, mass in masses.items():
+                vectors[node][term, in_title] = value = mass / math.hypot(*masses.values())
+                profiles.append((node, term, in_title, mass, value))
+
+    def kinship(node, other):
+        parts = {True: 1 / 3, False: 2 / 3} if ranks[node][0] else {True: 1}
+        return sum(parts[key[1]] * value * vectors[other].get(key, 0) for key, value in vectors[node].items())
+
+    expected = {}
+    for node in ranks:
+        kin = {other: kinship(node, other) for other in ranks if ranks[other] > ranks[node]}
+        if max(kin.values(), default=0) >= families.MIN_KINSHIP:
+            expected[node] = max(kin, key=kin.get)
+
+    found = families._parents(
+        spark.createDataFrame(adverts, "node long, described boolean"),
+        spark.createDataFrame(profiles, "node long, term string, in_title boolean, mass double, value double"),
+    )
+    assert 100 < len(expected) < 149 and sorted(found.collect()) == sorted(expected.items())
+
+
 @pytest.mark.parametrize(
     ("notice", "was_advert", "evidence"),
     [
