@@ -29,6 +29,8 @@ _BAND_HIT_RATE = 0.16
 _MAX_HASHES_PER_BAND = 16
 # The chance of missing a pair right at the threshold; more similar pairs are missed far less often.
 _MISS_RATE = 0.005
+# The same where pairs are links, since one missed link can split a whole group.
+_LINK_MISS_RATE = 0.00001
 # A group is crowded beyond this size, and its members are then met in blocks of this size.
 _BLOCK_SIZE = 200
 
@@ -58,10 +60,10 @@ def advert_texts(postings: DataFrame) -> AdvertTexts:
     return AdvertTexts(adverts.drop("shingles"), stage(texts))
 
 
-def _band_hashes(shingles: Column, threshold: float) -> Column:
+def _band_hashes(shingles: Column, threshold: float, miss_rate: float) -> Column:
     """One hash per band of each set's MinHash signature."""
     per_band = min(max(int(math.log(_BAND_HIT_RATE, threshold)), 1), _MAX_HASHES_PER_BAND)
-    bands = math.ceil(math.log(_MISS_RATE, 1 - threshold**per_band))
+    bands = math.ceil(math.log(miss_rate, 1 - threshold**per_band))
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, per_band), dtype=np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
@@ -99,17 +101,18 @@ def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
     return ranked.where(needed_for(threshold) & (F.col("count") > 1)).select("text", "shingle", host)
 
 
-def _band_buckets(texts: DataFrame, threshold: float) -> DataFrame:
+def _band_buckets(texts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("The similarity threshold has to lie between 0 and 1.")
-    banded = texts.select("cif", "text", F.explode(_band_hashes(F.col("shingles"), threshold)).alias("band"))
+    bands = _band_hashes(F.col("shingles"), threshold, miss_rate)
+    banded = texts.select("cif", "text", F.explode(bands).alias("band"))
     members = banded.select(F.xxhash64("cif", "band").alias("bucket"), "text", F.lit(True).alias("host"))
     return _shared(stage(members))
 
 
-def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
+def _buckets(texts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """Rows of ``bucket`` and ``text``; a text has to be compared with the hosts of its buckets."""
-    buckets = _band_buckets(texts, threshold)
+    buckets = _band_buckets(texts, threshold, miss_rate)
     is_crowded = F.col("hosts") > _BLOCK_SIZE
     crowded = buckets.where(is_crowded).select("bucket", "text")
     if crowded.isEmpty():
@@ -129,7 +132,7 @@ def _every_block(group_size: str) -> Column:
 
 def candidate_pairs(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """The distinct pairs ``text_a``, ``text_b`` of one employer that are worth comparing."""
-    buckets = _buckets(texts, threshold)
+    buckets = _buckets(texts, threshold, _MISS_RATE)
     visitors = buckets.select("bucket", _every_block("hosts"), F.col("text").alias("one"))
     hosts = buckets.where("host").select("bucket", _own_block("text", "hosts"), F.col("text").alias("other"))
     met = lookup(visitors, hosts, ["bucket", "block"], "inner").where("one != other")
@@ -198,15 +201,16 @@ def near_duplicate_texts(postings: DataFrame, threshold: float = MIN_SIMILARITY)
 
     Texts are first compared only with one text of each of their buckets, which connects a group of edited
     copies in linear time. Only the buckets that still span several groups are searched in full.
+    A link right at the threshold is missed about once in 100,000 times, and closer ones far less often.
     """
     adverts, texts = advert_texts(postings)
-    buckets = _band_buckets(texts, threshold)
+    buckets = _band_buckets(texts, threshold, _LINK_MISS_RATE)
     links = connected_components(_confirmed(star_pairs(buckets), texts, threshold).selectExpr("text_a a", "text_b b"))
 
     grouped = _in_groups(buckets, links)
     spanning = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("spans")).where("spans")
     unsettled = texts.join(lookup(buckets, spanning, ["bucket"], "left_semi").select("text"), "text", "left_semi")
-    pairs = _pairs_across_groups(_in_groups(_buckets(stage(unsettled), threshold), links))
+    pairs = _pairs_across_groups(_in_groups(_buckets(stage(unsettled), threshold, _LINK_MISS_RATE), links))
     further = _confirmed(pairs, texts, threshold).selectExpr("text_a a", "text_b b")
     members = _in_groups(adverts, connected_components(further.union(links)))
     groups = members.groupBy("group").agg(F.min("url").alias("representative"), F.count("*").alias("adverts"))

@@ -114,9 +114,9 @@ def test_shared_boilerplate_does_not_make_every_pair_a_candidate(spark):
 
 @pytest.mark.parametrize("dataset", ["edited_adverts", "odd", "empty"])
 def test_the_groups_are_the_components_of_the_pairs(spark, request, dataset):
-    folder = request.getfixturevalue(dataset).folder
-    found = rows_of(matching.near_duplicate_texts(spark, folder))
-    edges = [((cif, a), (cif, b)) for cif, a, b in pairs_in(rows_of(matching.near_duplicate_adverts(spark, folder)))]
+    tables = request.getfixturevalue(dataset)
+    found = rows_of(matching.near_duplicate_texts(spark, tables.folder))
+    edges = [((cif, a), (cif, b)) for cif, a, b in pairs_in(postings.near_duplicate_adverts(tables))]
     groups = postings.components([(row["cif"], row["url"]) for row in found], edges)
     expected = [
         {"cif": cif, "url": url, "representative": min(group)[1], "adverts": len(group)}
@@ -125,6 +125,17 @@ def test_the_groups_are_the_components_of_the_pairs(spark, request, dataset):
     assert_same_rows(found, expected)
 
 
+def test_groups_that_hang_on_one_link_at_the_threshold_stay_whole(spark):
+    texts = []
+    for number in range(2000):
+        words = [f"w{number}x{position}" for position in range(52)]
+        texts += [" ".join(words), " ".join(words[:42])]
+    rows = ({"posting_id": n, "cif": "1", "url": f"{n:04}", "description": text} for n, text in enumerate(texts))
+    groups = similarity.near_duplicate_texts(frame(spark, "raw_postings", *rows)).collect()
+    split = [row.url for row in groups if int(row.representative) != int(row.url) // 2 * 2]
+    assert len(groups) == len(texts) and len(split) == 0
+
+
 def test_twenty_thousand_edited_copies_take_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, confirmed, size = [], similarity._confirmed, 20_000
 
