@@ -7,13 +7,15 @@ long texts or lists, its job reports their sizes and digests, by which two runs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.llm import bpe, toxicity
-from jobmill.llm.corpus import covered
+from jobmill.llm import bpe, filter_audit, toxicity
+from jobmill.llm.corpus import covered, text_bytes
 from jobmill.llm.decontamination import find_contamination
 from jobmill.llm.near_dedup import Similarity, find_near_duplicates
 from jobmill.llm.secret_scan import DETECTORS, find_secrets
 from jobmill.llm.sentence_dedup import remove_repeated_sentences
+from jobmill.llm.sharding import Shards, assign_shards
 from jobmill.llm.site_templates import remove_templates
+from jobmill.llm.source_divergence import count_terms, source_divergence
 from jobmill.llm.suffix_dedup import remove_repeated_bytes
 from jobmill.llm.token_store import read_token_store, write_token_store
 from jobmill.staging import Scratch
@@ -23,6 +25,9 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 TOXICITY_THRESHOLD = 0.3
+SHARD_COUNT = 24
+# What a record takes beside its text: a 64-bit id.
+RECORD_OVERHEAD = 8
 
 
 def _joined_digest(values: Column) -> Column:
@@ -132,3 +137,34 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's group of near-duplicates by two-word shingles, and whether it is the one to keep."""
     return find_near_duplicates(Warehouse(spark, input_dir).read("documents"), Similarity(shingle_words=2))
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each of five quality filters keeps, removes and costs in every language, in each of their orders."""
+    tables = Warehouse(spark, input_dir)
+    filters = {
+        "A": filter_audit.too_short(100),
+        "B": filter_audit.repetitive(80),
+        "C": filter_audit.shouting(10),
+        "D": filter_audit.matching("[#$%&*|]"),
+        "E": filter_audit.copied(),
+    }
+    labels = tables.read("labels")
+    failing = filter_audit.store_failing_ids(tables.read("documents"), filters)
+    return failing.audit({"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")})
+
+
+def source_divergences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far every source's terms lie from each other source's in its language, and its ten most telling terms."""
+    return source_divergence(count_terms(Warehouse(spark, input_dir).read("documents")))
+
+
+def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's shard and slot among 24 shards of equal weight, and its shard once a 25th is added."""
+    shards = Shards.equal(SHARD_COUNT)
+    size = F.length(text_bytes()).cast("bigint") + RECORD_OVERHEAD
+    docs = Warehouse(spark, input_dir).read("documents")
+    records = docs.select("doc_id", size.alias("size"), F.crc32(text_bytes()).alias("text_crc32"))
+    grown_shard = shards.grown().shard_of(F.col("doc_id")).alias("grown_shard")
+    placed = assign_shards(records, shards, ties=["size", "text_crc32"])
+    return placed.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", grown_shard)

@@ -11,11 +11,14 @@ SCHEMAS = {
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
     ),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
-    "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
+    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
 }
 # Names that the operators use for their own columns.
-CLASHING = "document Document_ spans found_spans ids kept toxicity toxic host template node hash start owner".split()
+CLASHING = (
+    "document Document_ spans found_spans ids kept toxicity toxic host template node hash start owner "
+    "_rank _key_hash id part prefix evidence terms index count number place offset crowded shard slot"
+).split()
 
 
 def prose(rng, words):
