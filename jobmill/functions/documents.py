@@ -1,8 +1,9 @@
-"""Strictly typed access to JSON documents.
+"""Strictly typed access to JSON documents of any size.
 
 ``from_json`` turns numbers into strings and keeps the readable part of a broken document. Here a
 document counts only if all of it is valid, and a value of an unexpected type counts as missing.
-Documents and their parts are ``variant`` columns, and paths look like ``$.data.name``.
+Paths look like ``$.data.name``. No document, string, name or number is too long; as in all of Spark,
+values may be nested a thousand deep.
 """
 
 from collections.abc import Callable
@@ -11,93 +12,79 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import let
+from jobmill.functions.json_values import STRICT_AND_UNLIMITED, Json, TaggedText, Variant
 
-_NEEDS_UTF8 = "JSON can only be read in a JVM whose default charset is UTF-8; start it with -Dfile.encoding=UTF-8."
+Reader = Callable[[Json], Column]
 
 
-def parse(text: Column) -> Column:
-    """The JSON value that makes up the whole text, or null.
+def read(text: Column, reader: Reader) -> Column:
+    """Parse the text and hand the document to ``reader``; it is missing unless the whole text is valid JSON.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed
-    as the first element of an array in which a seal, made from the text's hash, has to come next.
-
-    Spark also decodes the strings of a variant in the JVM's default charset, which on Java 17 follows the
-    locale. The seal starts with a diacritic, so a misconfigured executor fails instead of corrupting names.
+    A text that the variant parser refuses may merely be too large for it, so it is tried again as tagged text.
     """
-    checksum = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit("ă"), checksum)
-
-    def unsealed(parsed: Column) -> Column:
-        found = F.try_variant_get(parsed, "$[1]", "string")
-        return F.when(found == seal, at(parsed, "$[0]")).when(found.endswith(checksum), F.raise_error(_NEEDS_UTF8))
 
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))), unsealed)
+    def either_way(variant: Column) -> Column:
+        unlimited = TaggedText.read(TaggedText.parse(text), reader)
+        return F.when(variant.isNotNull(), reader(Variant(variant))).otherwise(unlimited)
 
+    return let(Variant.parse(text), either_way)
 
-def read(text: Column, reader: Callable[[Column], Column]) -> Column:
-    """Parse the text once and hand the document, which may be null, to ``reader``."""
-    return let(parse(text), reader)
 
+def as_variant(text: Column) -> Column:
+    """Valid JSON text as a variant, to be written into another document; null if no variant can hold it."""
+    return F.from_json(text, "variant", STRICT_AND_UNLIMITED)
 
-def at(document: Column, path: str) -> Column:
-    """The value at a path, of any type."""
-    return document if path == "$" else F.try_variant_get(document, path, "variant")
 
+def exists(document: Json, path: str = "$") -> Column:
+    """Whether there is a value at a path, be it ``null``; never null."""
+    return document.at(path).column.isNotNull()
 
-def _scalar(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.cast(sql_type))
 
-
-def string(document: Column, path: str = "$") -> Column:
+def string(document: Json, path: str = "$") -> Column:
     """The string at a path, or null."""
-    return _scalar(at(document, path), "STRING")
+    return document.at(path).scalar("STRING")
 
 
-def integer(document: Column, path: str = "$") -> Column:
-    """The integer at a path, or null."""
-    return _scalar(at(document, path), "BIGINT")
+def integer(document: Json, path: str = "$") -> Column:
+    """The 64-bit integer at a path, or null."""
+    return document.at(path).scalar("BIGINT")
 
 
-def boolean(document: Column, path: str = "$") -> Column:
+def boolean(document: Json, path: str = "$") -> Column:
     """The boolean at a path, or null."""
-    return _scalar(at(document, path), "BOOLEAN")
+    return document.at(path).scalar("BOOLEAN")
 
 
-def identifier(document: Column, path: str = "$") -> Column:
-    """The string or integer at a path as text, or null. Integers beyond 64 bits arrive as decimals."""
-    value = at(document, path)
-    accepted = F.schema_of_variant(value).rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$")
-    return F.when(accepted, value.cast("string"))
+def identifier(document: Json, path: str = "$") -> Column:
+    """The string or integer at a path as text, or null."""
+    return document.at(path).identifier()
 
 
-def array(document: Column, path: str = "$") -> Column:
-    """The elements of the array at a path, or null."""
-    return F.try_variant_get(document, path, "array<variant>")
+def each(document: Json, path: str, reader: Reader) -> Column:
+    """What ``reader`` makes of every element of the array at a path, or null."""
+    return document.at(path).each(reader)
 
 
-def strings(document: Column, path: str = "$") -> Column:
+def strings(document: Json, path: str = "$") -> Column:
     """The array at a path with null in place of every element that is no string, or null."""
-    return F.transform(array(document, path), lambda element: string(element))
+    return each(document, path, string)
 
 
-def members(document: Column, path: str = "$") -> Column:
-    """The fields of the object at a path as a map, or null."""
-    return F.try_variant_get(document, path, "map<string, variant>")
+def is_object(document: Json, path: str = "$") -> Column:
+    """Whether there is an object at a path; never null."""
+    return document.at(path).is_object()
 
 
-def is_object(document: Column, path: str = "$") -> Column:
-    """Whether there is an object at a path; never null."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+def object_text(document: Json, path: str = "$") -> Column:
+    """The object at a path as JSON text, or null."""
+    return document.at(path).object_text()
 
 
-def type_of(value: Column) -> Column:
+def type_of(document: Json, path: str = "$") -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; SQL null if absent."""
-    return let(
-        F.substring(F.schema_of_variant(value), 1, 4),
-        lambda schema: F.when(schema == "OBJE", "object")
-        .when(schema == "ARRA", "array")
-        .when(schema == "STRI", "string")
-        .when(schema == "BOOL", "boolean")
-        .when(schema == "VOID", "null")
-        .when(schema.isNotNull(), "number"),
-    )
+    return document.at(path).kind()
+
+
+def member_types(document: Json, path: str = "$") -> Column:
+    """A map from the fields of the object at a path to their types, or null."""
+    return document.at(path).member_kinds()

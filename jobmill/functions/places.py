@@ -51,7 +51,7 @@ def requisition_locations(text: Column) -> Column:
         return F.when(F.forall(places, lambda place: place.isNotNull()), F.transform(places, without_country))
 
     guesses = (F.when(contains_any(text, keywords), city) for city, keywords in CITY_KEYWORDS.items())
-    listed = let(documents.strings(documents.parse(text)), decoded)
+    listed = let(documents.read(text, documents.strings), decoded)
     return F.coalesce(listed, F.array(F.coalesce(*guesses, F.lit(COUNTRY))))
 
 

@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.functions.core import let, no_texts
+from jobmill.functions.core import no_texts
 from jobmill.functions.places import COUNTRY, card_locations, requisition_locations
-from jobmill.functions.tags import assembled_tags, board_tags
+from jobmill.functions.tags import assembled_tags, board_tags, mentioned_terms
 from jobmill.functions.workmode import workmode_from_title
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import RUN
@@ -32,17 +32,12 @@ def readers(vocabulary: Vocabulary) -> dict[str, BodyReader]:
 def enrich_with_details(postings: DataFrame, details: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Drop the postings whose page has expired; tag and verify those whose page has a text.
 
-    Pages were reduced to their skills when they were read. Adding those of the short title gives the
-    same tags, in the same order, as searching both together would.
+    Pages were reduced to their skills when they were read. Whatever occurs in those skills also occurs on the
+    page, so searching them and the title gives the same tags, in the same order, as searching page and title would.
     """
     has_page = F.coalesce((F.col("job_id") != "") & F.col("detail_id").isNotNull(), F.lit(False))
     live = postings.join(details, [*RUN, "url"], "left").where(~(has_page & F.col("expired")))
-
-    def skills_with(title: Column) -> Column:
-        terms = F.lit(list(vocabulary.skills_long)).cast("array<string>")
-        return F.filter(terms, lambda term: title.contains(term) | F.array_contains("skills", term))
-
-    skills = let(F.lower("title"), skills_with)
+    skills = mentioned_terms(vocabulary.skills_long, F.col("title"), F.col("skills"))
     verified = has_page & F.col("has_text")
     return live.withColumns(
         {

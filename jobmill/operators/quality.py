@@ -106,10 +106,8 @@ def unknown_locations(postings: DataFrame, vocabulary_entries: DataFrame) -> Dat
 
 def response_schema_drift(captures: DataFrame) -> DataFrame:
     """How often, and in which runs, each top-level field of the JSON interfaces had each type."""
-    fields = F.transform(
-        F.map_entries(documents.members(documents.parse(F.col("body")))),
-        lambda member: F.struct(member["key"].alias("field"), documents.type_of(member["value"]).alias("json_type")),
-    )
+    members = F.map_entries(documents.read(F.col("body"), documents.member_types))
+    fields = members.cast("array<struct<field: string, json_type: string>>")
     answers = captures.where(F.col("kind").isin(*JSON_KINDS) & succeeded())
     shapes = answers.select("capture_id", "kind", "run_ts", fields.alias("fields")).distinct()
     # The null entry stands for the response as a whole, so the same pass counts each kind's total.

@@ -53,6 +53,6 @@ def fill_missing_companies(companies: DataFrame, recovered: DataFrame) -> DataFr
 
 def jobs_from_backups(entries: DataFrame) -> DataFrame:
     """One job per address in the backup ``entries``: from the newest file, and there from the last entry."""
-    addressed = entries.select("job.*", "file_path", "saved_at", "pos").where(F.col("url") != "")
+    addressed = entries.select("entry.*", "file_path", "saved_at", "pos").where(F.col("url") != "")
     order = [F.desc("saved_at"), F.desc("file_path"), F.desc("pos")]
     return first_per_key(addressed, ["url"], order).drop("saved_at", "pos")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.functions import documents
+from jobmill.functions.core import with_costly_column
 from jobmill.operators import quality
 from jobmill.operators.keyed import drop_copies
 from jobmill.plans.extraction import staged_result_pages
 from jobmill.schemas import RUN
 from jobmill.sources import portal
-from jobmill.sources.company_docs import audit_columns, audit_company, parse_submissions
+from jobmill.sources.company_docs import audit_columns, audit_company, parse_submissions, read_company
 from jobmill.sources.directory import parse_directory_entries
 from jobmill.warehouse import Warehouse, open_folders
 
@@ -29,12 +29,9 @@ def validate_companies(spark: SparkSession, input_dir: str) -> DataFrame:
 def audit_directory_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each run found its employer in the public directory, and whether the entry keeps the model."""
     entries = parse_directory_entries(Warehouse(spark, input_dir).read("captures"))
-    document = F.col("document")
-    audited = entries.withColumn("document", F.parse_json("entry")).withColumn(
-        "audit", F.when(document.isNotNull(), audit_company(document))
-    )
-    company = documents.string(document, "$.company").alias("company")
-    return audited.select(*RUN, "outcome", company, *audit_columns(F.col("audit")))
+    parsed = with_costly_column(entries, "parsed", read_company(F.col("entry")))
+    audited = parsed.withColumn("audit", F.when(F.col("entry").isNotNull(), audit_company(F.col("parsed"))))
+    return audited.select(*RUN, "outcome", "parsed.fields.company", *audit_columns(F.col("audit")))
 
 
 def audit_duplicate_urls(spark: SparkSession, input_dir: str) -> DataFrame:

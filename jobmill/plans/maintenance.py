@@ -13,7 +13,7 @@ from jobmill.operators.lookups import select_jobs
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks.envelopes import BACKUPS, backed_up_jobs, job_backups
-from jobmill.sources.backups import backup_headers, newest_backup_entries, read_published_backups
+from jobmill.sources.backups import backup_headers, newest_backups, parse_backups, read_published_backups
 from jobmill.sources.files import accepted, rejected
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import stage
@@ -80,7 +80,7 @@ def backup_jobs(
 def backup_files(source: Warehouse, backups_dir: str | None) -> DataFrame:
     """The operators' backup files, or the backups that were published in ``backups_dir``."""
     if backups_dir:
-        return read_published_backups(source.spark, Warehouse(source.spark, backups_dir).current_path(BACKUPS.name))
+        return read_published_backups(source.spark, BACKUPS.name, Warehouse(source.spark, backups_dir).json_paths(BACKUPS.name))
     return source.read("job_files").where(F.col("kind") == "backup")
 
 
@@ -93,10 +93,10 @@ def restore_jobs(
     files and entries without an address are quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    files = backup_files(source, backups_dir)
-    headers = stage(backup_headers(files))
-    entries = stage(newest_backup_entries(files, accepted(headers)))
-    unaddressed = entries.withColumn("reason", F.when(~is_filled(F.col("job.url")), "no_url"))
+    backups = parse_backups(backup_files(source, backups_dir))
+    headers = backup_headers(backups)
+    entries = backups.entries(stage(newest_backups(accepted(headers))))
+    unaddressed = entries.withColumn("reason", F.when(~is_filled(F.col("entry.url")), "no_url"))
     restored = store.jobs_from_backups(entries)
     concurrently(
         spark,

@@ -21,9 +21,9 @@ from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks import envelopes
 from jobmill.sources import portal
-from jobmill.sources.backups import NO_JOBS, backup_headers, newest_backup_entries
+from jobmill.sources.backups import NO_JOBS, backup_headers, newest_backups, parse_backups
 from jobmill.sources.files import read_json_files, rejected
-from jobmill.sources.url_lists import explicit_list, list_entries, parse_url_lists
+from jobmill.sources.url_lists import explicit_list, parse_url_lists
 from jobmill.staging import Scratch, stage
 from jobmill.warehouse import Warehouse, open_folders
 
@@ -107,9 +107,9 @@ def _load_url_lists(
         files = read_json_files(source.spark, lists_dir)
     else:
         files = source.read("job_files").where(F.col("kind") == "url_list")
-    lists = stage(parse_url_lists(files))
+    lists, entries = parse_url_lists(files)
     sink.quarantine("url_lists", rejected(lists, "file_path"))
-    return lists, list_entries(files)
+    return lists, entries
 
 
 def read_url_lists(
@@ -197,13 +197,12 @@ def check_backed_up_jobs(
     files are quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    files = backup_files(source, backups_dir)
-    headers = stage(backup_headers(files))
+    backups = parse_backups(backup_files(source, backups_dir), ["url"])
+    headers = backup_headers(backups)
     sink.quarantine("backups", rejected(headers, "file_path"))
     # A backup that holds no list of jobs still supersedes its employer's older ones.
     usable = select_jobs(headers.where(F.coalesce("reason", F.lit(NO_JOBS)) == NO_JOBS), cif)
-    entries = newest_backup_entries(files, usable, ["url"])
-    links = entries.select("cif", "job.url").where(F.col("url") != "").distinct()
+    links = backups.entries(newest_backups(usable)).select("cif", "entry.url").where(F.col("url") != "").distinct()
     judged = liveness.judge_links(links, source.read("probes"), liveness.REACHABILITY)
     valid = F.when(F.col("http_status").isNotNull(), F.col("verdict") == liveness.ACTIVE).alias("valid")
     return _sweep_links(source, sink, "backup_checks", judged, delete).select(

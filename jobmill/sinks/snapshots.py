@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from jobmill.functions import documents
+from jobmill.functions.core import with_costly_column
+from jobmill.functions.json_values import Json
 from jobmill.functions.text import null_if_empty
 from jobmill.schemas import FLAG, TEXT, TIME, table
 from jobmill.warehouse import Documents
@@ -35,43 +37,63 @@ SNAPSHOTS = Documents(
             **dict.fromkeys(SUMMARY_TEXTS, TEXT),
             **dict.fromkeys(SUMMARY_FLAGS, FLAG),
         ),
+        oversized=table(registry=TEXT, directory=TEXT),
     ),
     key=("cif",),
     writes_nulls=True,
 )
 
 
-def _summary(registry: Column) -> Column:
+def _known_fields(record: Json) -> Column:
     return F.struct(
-        F.col("record.name").alias("company"),
+        documents.integer(record, "$.cui").alias("cui"),
+        *(documents.string(record, f"$.{name}").alias(name) for name in ("name", *SUMMARY_TEXTS)),
+        *(documents.boolean(record, f"$.{name}").alias(name) for name in ("inactive", *SUMMARY_FLAGS)),
+    )
+
+
+def _summary(known: Column) -> Column:
+    return F.struct(
+        known["name"].alias("company"),
         F.col("resolved_cif").alias("cif"),
         "active",
-        *(null_if_empty(documents.string(registry, f"$.{name}")).alias(name) for name in SUMMARY_TEXTS),
-        *(documents.boolean(registry, f"$.{name}").eqNullSafe(True).alias(name) for name in SUMMARY_FLAGS),
+        *(null_if_empty(known[name]).alias(name) for name in SUMMARY_TEXTS),
+        *(known[name].eqNullSafe(True).alias(name) for name in SUMMARY_FLAGS),
     )
 
 
 def company_snapshots(checks: DataFrame, targets: DataFrame) -> DataFrame:
-    """A ``SNAPSHOTS`` document for every checked employer. Both records are stored whole, unknown fields too."""
-    branded = checks.join(targets.select("cif", "brand"), "cif").withColumn("registry", F.parse_json("record.json"))
-    return branded.select(
+    """A ``SNAPSHOTS`` document for every checked employer. Both records are stored whole, unknown fields too.
+
+    Spark cannot nest a record of over 128 MB. Such a record is stored as text under ``oversized``, and ``registry``
+    then holds the fields that the jobs read.
+    """
+    branded = checks.join(targets.select("cif", "brand"), "cif")
+    texts = {"registry": F.col("record.json"), "directory": F.col("entry")}
+    parsed = with_costly_column(branded, "known", documents.read(texts["registry"], _known_fields)).withColumns(
+        {name: documents.as_variant(text) for name, text in texts.items()}
+    )
+    oversized = [F.when(F.col(name).isNull(), text).alias(name) for name, text in texts.items()]
+    return parsed.select(
         "cif",
         F.col("run_ts").alias("validatedAt"),
         F.lit("registry").alias("source"),
         "brand",
-        "registry",
-        F.parse_json("entry").alias("directory"),
-        _summary(F.col("registry")).alias("summary"),
+        F.coalesce("registry", documents.as_variant(F.to_json("known"))).alias("registry"),
+        "directory",
+        _summary(F.col("known")).alias("summary"),
+        F.when(F.coalesce(*oversized).isNotNull(), F.struct(*oversized)).alias("oversized"),
     )
 
 
 def snapshot_summaries(snapshots: DataFrame) -> DataFrame:
     """The summaries of ``SNAPSHOTS`` documents as a flat table."""
     renamed = {"company": "company", "cif": "summary_cif", "active": "active", **SUMMARY_TEXTS, **SUMMARY_FLAGS}
+    oversized = F.col("oversized.directory").isNotNull()
     return snapshots.select(
         "cif",
         F.col("validatedAt").alias("validated_at"),
         "brand",
         *(F.col("summary")[field].alias(column) for field, column in renamed.items()),
-        documents.is_object(F.col("directory")).alias("in_directory"),
+        (F.to_json("directory").startswith("{").eqNullSafe(True) | oversized).alias("in_directory"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions import documents
 from jobmill.functions.core import let
+from jobmill.functions.json_values import Json
 from jobmill.functions.salary import advertised_salary
 from jobmill.functions.tags import mentioned_terms, requirement_tags
 from jobmill.functions.text import contains_any, is_filled
@@ -23,7 +24,7 @@ MISSING_JOB_ID = "undefined"
 EXPIRY_MARKERS = ("no longer available", "404")
 
 
-def _requisition(entry: Column) -> Column:
+def _requisition(entry: Json) -> Column:
     return F.struct(
         documents.identifier(entry, "$.jobId").alias("job_id"),
         documents.string(entry, "$.contestNo").alias("uid"),
@@ -38,8 +39,8 @@ def read_search(body: Column) -> Column:
     return documents.read(
         body,
         lambda response: F.struct(
-            response.isNotNull().alias("is_json"),
-            F.transform(documents.array(response, "$.requisitionList"), _requisition).alias("requisitions"),
+            documents.exists(response).alias("is_json"),
+            documents.each(response, "$.requisitionList", _requisition).alias("requisitions"),
             documents.integer(response, "$.pagingData.totalCount").alias("declared_total"),
         ),
     )

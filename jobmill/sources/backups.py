@@ -5,30 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.functions import documents, long_lists
-from jobmill.functions.core import let, with_costly_column
+from jobmill.functions import documents
+from jobmill.functions.core import let
+from jobmill.functions.json_values import STRICT_AND_UNLIMITED, Json
 from jobmill.functions.text import is_filled
 from jobmill.functions.times import parse_iso
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import JOB_TYPES, TEXTS, TIME, json_name
-from jobmill.staging import stage
+from jobmill.sources.long_lists import ListReader, Lists
 
 NO_JOBS = "no_jobs_array"
 
 
-def read_published_backups(spark: SparkSession, path: str) -> DataFrame:
+def read_published_backups(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
     """Backups as the jobs publish them, one per line, in the shape of the ``job_files`` table.
 
-    All lines share one ``file_path``, so that the pieces of an employer's backup count as one file.
+    The lines of one time and run share a ``file_path``, so that the pieces of an employer's backup count as one file.
     """
-    return spark.read.text(path).select(
-        F.lit(path).alias("file_path"),
-        parse_iso(F.get_json_object("value", "$.extractedAt")).alias("saved_at"),
+    stamp = F.from_json("value", "extractedAt string, run string", STRICT_AND_UNLIMITED).alias("stamp")
+    return spark.read.text(list(paths), recursiveFileLookup=True).select("value", stamp).select(
+        F.concat_ws("/", F.lit(name), "stamp.extractedAt", "stamp.run").alias("file_path"),
+        let(F.col("stamp.extractedAt"), parse_iso).alias("saved_at"),
         F.col("value").alias("file_text"),
     )
 
 
-def _job_field(entry: Column, name: str) -> Column:
+def _job_field(entry: Json, name: str) -> Column:
     path = f"$.{json_name(name)}"
     if JOB_TYPES[name] == TEXTS:
         return documents.strings(entry, path)
@@ -36,39 +38,26 @@ def _job_field(entry: Column, name: str) -> Column:
     return let(text, parse_iso) if JOB_TYPES[name] == TIME else text
 
 
-def _with_identity(files: DataFrame) -> DataFrame:
-    """The pieces of published backups share their path, so a hash of the text tells them apart."""
-    return files.withColumn("text_hash", F.xxhash64("file_text"))
+def parse_backups(files: DataFrame, columns: Sequence[str] = tuple(JOB_TYPES)) -> Lists:
+    """Parse backup files of any size. Their entries are jobs with the given columns."""
 
+    def job(entry: Json) -> Column:
+        return F.struct(*(_job_field(entry, name).alias(name) for name in columns))
 
-def _header(outline: Column) -> Column:
-    return F.struct(
-        documents.is_object(outline).alias("readable"),
-        documents.string(outline, "$.cif").alias("cif"),
-        documents.array(outline, "$.jobs").isNotNull().alias("has_jobs"),
-    )
+    return ListReader(["$.jobs"], job, fields=["cif"]).read(files.select("file_path", "saved_at", "file_text"))
 
 
-def backup_headers(files: DataFrame) -> DataFrame:
-    """One row per file of any size, with its ``cif``, or a ``reason`` if it is corrupt."""
-    outlined = with_costly_column(_with_identity(files), "outline", long_lists.outline(F.col("file_text")))
-    parsed = with_costly_column(outlined, "header", documents.read(F.col("outline"), _header))
+def backup_headers(backups: Lists) -> DataFrame:
+    """One row per file with its ``cif``, or a ``reason`` if it is corrupt."""
     reason = (
-        F.when(~F.col("header.readable"), "invalid_json")
-        .when(~is_filled(F.col("header.cif")), "no_cif")
-        .when(~F.col("header.has_jobs"), NO_JOBS)
+        F.when(~F.col("is_object"), "invalid_json")
+        .when(~is_filled(F.col("cif")), "no_cif")
+        .when(F.col("list_path").isNull(), NO_JOBS)
     )
-    return parsed.select("file_path", "text_hash", "saved_at", "header.cif", reason.alias("reason"))
-
+    return backups.files.select("file", "file_path", "saved_at", "cif", reason.alias("reason"))
 
-def newest_backup_entries(files: DataFrame, headers: DataFrame, columns: Sequence[str] = tuple(JOB_TYPES)) -> DataFrame:
-    """One row per ``job`` in each employer's newest backup among the ``headers``, with its ``pos`` in the file."""
-
-    def job(entry: Column) -> Column:
-        return F.struct(*(_job_field(entry, name).alias(name) for name in columns))
 
+def newest_backups(headers: DataFrame) -> DataFrame:
+    """The headers of each employer's newest backup, with all its pieces."""
     newest = first_per_key(headers, ["cif"], [F.desc("saved_at"), F.desc("file_path")])
-    pieces = lookup(headers, newest, ["cif", "file_path"], "left_semi").select("file_path", "text_hash", "cif")
-    chosen = _with_identity(files).join(stage(pieces.distinct()), ["file_path", "text_hash"])
-    lists = chosen.select("cif", "file_path", "saved_at", "file_text", F.lit("$.jobs").alias("list_path"))
-    return with_costly_column(long_lists.elements(lists), "job", documents.read(F.col("element"), job)).drop("element")
+    return lookup(headers, newest, ["cif", "file_path"], "left_semi")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions import documents
-from jobmill.functions.core import labels, let, no_texts, with_costly_column
+from jobmill.functions.core import labels, no_texts, with_costly_column
+from jobmill.functions.json_values import Json
 from jobmill.schemas import COMPANY_TYPES, TEXTS, json_name
 
 ACTIVE = "activ"
@@ -19,7 +20,7 @@ def company_status(active: Column) -> Column:
     return F.when(active, ACTIVE).otherwise(INACTIVE)
 
 
-def company_fields(document: Column) -> Column:
+def company_fields(document: Json) -> Column:
     """A document as a row of the company table. Lists keep only their strings."""
 
     def field(name: str) -> Column:
@@ -31,25 +32,31 @@ def company_fields(document: Column) -> Column:
     return F.struct(*(field(name).alias(name) for name in COMPANY_TYPES))
 
 
-def _broken_rules(document: Column, types: Column) -> Column:
+def read_company(text: Column) -> Column:
+    """The ``types`` of a document's members, which are null unless it is an object, and its ``fields``."""
+
+    def company(document: Json) -> Column:
+        return F.struct(documents.member_types(document).alias("types"), company_fields(document).alias("fields"))
+
+    return documents.read(text, company)
+
+
+def _broken_rules(types: Column, fields: Column) -> Column:
     found = {name: F.coalesce(types[name], F.lit("null")) for name in FIELD_TYPES}
     rules = {f"type:{name}": ~found[name].isin(expected, "null") for name, expected in FIELD_TYPES.items()}
     for name in REQUIRED_FIELDS:
-        rules[f"required:{name}"] = (found[name] == "null") | (documents.string(document, f"$.{name}") == "")
-    status = F.coalesce(documents.string(document, "$.status"), F.lit(""))
+        rules[f"required:{name}"] = (found[name] == "null") | (fields[name] == "")
+    status = F.coalesce(fields["status"], F.lit(""))
     rules["enum:status"] = (found["status"] != "null") & ~status.isin(ACTIVE, *CLOSED_STATUSES)
     return labels(dict(sorted(rules.items(), key=lambda rule: rule[0])))
 
 
-def audit_company(document: Column) -> Column:
-    """The sorted ``errors`` of a document, and its ``extra_fields``, which are listed but allowed."""
-
-    def findings(types: Column) -> Column:
-        errors = F.when(types.isNull(), F.lit(["not_object"])).otherwise(_broken_rules(document, types))
-        extra = F.filter(F.map_keys(types), lambda name: ~name.isin(*FIELD_TYPES))
-        return F.struct(errors.alias("errors"), F.coalesce(F.sort_array(extra), no_texts()).alias("extra_fields"))
-
-    return let(F.transform_values(documents.members(document), lambda _, value: documents.type_of(value)), findings)
+def audit_company(company: Column) -> Column:
+    """The sorted ``errors`` of a ``read_company`` result, and its ``extra_fields``, which are listed but allowed."""
+    types = company["types"]
+    errors = F.when(types.isNull(), F.lit(["not_object"])).otherwise(_broken_rules(types, company["fields"]))
+    extra = F.filter(F.map_keys(types), lambda name: ~name.isin(*FIELD_TYPES))
+    return F.struct(errors.alias("errors"), F.coalesce(F.sort_array(extra), no_texts()).alias("extra_fields"))
 
 
 def audit_columns(audit: Column) -> list[Column]:
@@ -60,7 +67,6 @@ def audit_columns(audit: Column) -> list[Column]:
 
 def parse_submissions(company_docs: DataFrame) -> DataFrame:
     """Every submission, copies included, with its audit and its ``fields`` as a company row."""
-    parsed = with_costly_column(company_docs, "document", documents.parse(F.col("doc")))
-    audited = with_costly_column(parsed, "audit", audit_company(F.col("document")))
-    fields = company_fields(F.col("document")).alias("fields")
-    return audited.select("submission_id", "sent_at", *audit_columns(F.col("audit")), fields)
+    parsed = with_costly_column(company_docs, "parsed", read_company(F.col("doc")))
+    audited = with_costly_column(parsed, "audit", audit_company(F.col("parsed")))
+    return audited.select("submission_id", "sent_at", *audit_columns(F.col("audit")), "parsed.fields")

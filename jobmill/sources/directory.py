@@ -4,19 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions import documents
+from jobmill.functions.json_values import Json
 from jobmill.operators.keyed import first_per_key
 from jobmill.schemas import RUN
 from jobmill.sources.captures import BodyReader, read_kind, succeeded
 
-_FIRST_ENTRY = "$.companies[0]"
-
 
 def read_response(body: Column) -> Column:
     """Whether a response is readable, and its first entry as JSON text."""
 
-    def fields(response: Column) -> Column:
-        entry = F.when(documents.is_object(response, _FIRST_ENTRY), documents.at(response, _FIRST_ENTRY))
-        return F.struct(documents.is_object(response).alias("readable"), F.to_json(entry).alias("entry"))
+    def fields(response: Json) -> Column:
+        entry = documents.object_text(response, "$.companies[0]")
+        return F.struct(documents.is_object(response).alias("readable"), entry.alias("entry"))
 
     return documents.read(body, fields)
 

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions import documents
+from jobmill.functions.json_values import Json
 from jobmill.functions.text import null_if_empty
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.schemas import RUN
 from jobmill.sources.captures import read_kind, succeeded
 
 
-def _listed_job(entry: Column) -> Column:
+def _listed_job(entry: Json) -> Column:
     title = F.coalesce(null_if_empty(documents.string(entry, "$.job_title")), documents.string(entry, "$.title"))
     return F.struct(documents.string(entry, "$.url").alias("url"), title.alias("title"))
 
@@ -20,7 +21,7 @@ def read_page(body: Column) -> Column:
     return documents.read(
         body,
         lambda page: F.struct(
-            F.transform(documents.array(page, "$.response.docs"), _listed_job).alias("jobs"),
+            documents.each(page, "$.response.docs", _listed_job).alias("jobs"),
             documents.integer(page, "$.response.numFound").alias("num_found"),
         ),
     )

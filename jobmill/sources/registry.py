@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.functions import documents
+from jobmill.functions.json_values import Json
 from jobmill.operators.keyed import drop_copies, first_per_key, top_per_key
 from jobmill.schemas import RUN
 from jobmill.sources.captures import BodyReader, read_kind, transport_failure
@@ -11,13 +12,13 @@ from jobmill.sources.captures import BodyReader, read_kind, transport_failure
 MAX_ATTEMPTS = 3
 
 
-def registry_record(document: Column, path: str) -> Column:
+def registry_record(document: Json, path: str) -> Column:
     """The identifying fields of the record at a path, with the whole record as ``json``; else null."""
     fields = F.struct(
         documents.integer(document, f"{path}.cui").alias("cui"),
         documents.string(document, f"{path}.name").alias("name"),
         documents.boolean(document, f"{path}.inactive").alias("inactive"),
-        F.to_json(documents.at(document, path)).alias("json"),
+        documents.object_text(document, path).alias("json"),
     )
     return F.when(documents.is_object(document, path), fields)
 
@@ -39,7 +40,7 @@ def is_active(record: Column) -> Column:
 def read_lookup(body: Column) -> Column:
     """The record in a lookup response, and the ``failure`` that the body itself reveals."""
 
-    def fields(response: Column) -> Column:
+    def fields(response: Json) -> Column:
         refused = ~documents.boolean(response, "$.success")
         failure = F.when(~documents.is_object(response), "json").when(refused, "refused")
         return F.struct(failure.alias("failure"), registry_record(response, "$.data").alias("record"))
@@ -47,7 +48,7 @@ def read_lookup(body: Column) -> Column:
     return documents.read(body, fields)
 
 
-def _candidate(entry: Column) -> Column:
+def _candidate(entry: Json) -> Column:
     return F.struct(
         documents.integer(entry, "$.cui").alias("cui"),
         documents.string(entry, "$.name").alias("name"),
@@ -61,7 +62,7 @@ def read_search(body: Column) -> Column:
         body,
         lambda response: F.struct(
             F.when(~documents.is_object(response), "json").alias("failure"),
-            F.transform(documents.array(response, "$.data"), _candidate).alias("candidates"),
+            documents.each(response, "$.data", _candidate).alias("candidates"),
         ),
     )
 

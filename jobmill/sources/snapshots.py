@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions import documents
 from jobmill.functions.core import with_costly_column
+from jobmill.functions.json_values import Json
 from jobmill.functions.text import null_if_empty
 from jobmill.functions.times import parse_iso
 from jobmill.sources.files import read_json_files
@@ -26,14 +27,14 @@ def read_published_snapshots(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _snapshot(document: Column) -> Column:
+def _snapshot(document: Json) -> Column:
     return F.struct(
         documents.is_object(document).alias("readable"),
         documents.string(document, "$.validatedAt").alias("validated_at"),
         documents.string(document, "$.brand").alias("brand"),
         documents.string(document, "$.summary.cif").alias("summary_cif"),
         registry_record(document, "$.registry").alias("record"),
-        F.to_json(documents.at(document, "$.directory")).alias("entry"),
+        documents.object_text(document, "$.directory").alias("entry"),
     )
 
 

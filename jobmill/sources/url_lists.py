@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.functions import documents, long_lists
-from jobmill.functions.core import with_costly_column
+from jobmill.functions import documents
+from jobmill.functions.json_values import Json
+from jobmill.sources.long_lists import ROOT, ListReader
 
 # Where each shape of file keeps its list; the first that fits counts.
-LIST_PATHS = {"array": long_lists.ROOT, "jobs": "$.jobs", "urls": "$.urls"}
+SHAPES = {ROOT: "array", "$.jobs": "jobs", "$.urls": "urls"}
 EXPLICIT_LIST = "<arguments>"
 
 
@@ -19,30 +20,17 @@ def explicit_list(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(EXPLICIT_LIST, json.dumps(list(urls)))], "file_path string, file_text string")
 
 
-def _entry_url(entry: Column) -> Column:
-    return F.coalesce(documents.string(entry), documents.string(entry, "$.url"))
+def _entry_url(entry: Json) -> Column:
+    return F.coalesce(documents.string(entry, "$.url"), documents.string(entry))
 
 
-def _header(outline: Column) -> Column:
-    shapes = (F.when(documents.array(outline, path).isNotNull(), shape) for shape, path in LIST_PATHS.items())
-    return F.struct(outline.isNotNull().alias("is_json"), F.coalesce(*shapes).alias("shape"))
+def parse_url_lists(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every file with its ``shape`` or the ``reason`` why it was rejected, and every entry that names an address.
 
-
-def _with_header(files: DataFrame) -> DataFrame:
-    outlined = with_costly_column(files, "outline", long_lists.outline(F.col("file_text")))
-    return with_costly_column(outlined, "header", documents.read(F.col("outline"), _header))
-
-
-def parse_url_lists(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``shape`` or the ``reason`` why it was rejected."""
-    reason = F.when(~F.col("header.is_json"), "invalid_json").when(F.col("header.shape").isNull(), "unknown_shape")
-    return _with_header(files).select("file_path", "header.shape", reason.alias("reason"))
-
-
-def list_entries(files: DataFrame) -> DataFrame:
-    """One row per entry that names an address; ``pos`` also counts the entries that name none."""
-    paths = F.map_from_arrays(F.lit(list(LIST_PATHS)), F.lit(list(LIST_PATHS.values())))
-    lists = _with_header(files).select("file_path", "header.shape", "file_text").where(F.col("shape").isNotNull())
-    elements = long_lists.elements(lists.withColumn("list_path", paths[F.col("shape")]))
-    entries = with_costly_column(elements, "url", documents.read(F.col("element"), _entry_url))
-    return entries.where(F.col("url") != "").select("file_path", "pos", "shape", "url")
+    An entry's ``pos`` also counts the entries that name none.
+    """
+    lists = ListReader(list(SHAPES), _entry_url).read(files.select("file_path", "file_text"))
+    shape = F.map_from_arrays(F.lit(list(SHAPES)), F.lit(list(SHAPES.values())))[F.col("list_path")].alias("shape")
+    reason = F.when(~F.col("is_json"), "invalid_json").when(F.col("list_path").isNull(), "unknown_shape")
+    entries = lists.entries().select("file_path", "pos", shape, F.col("entry").alias("url"))
+    return lists.files.select("file_path", shape, reason.alias("reason")), entries.where(F.col("url") != "")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobmill.folders import Folder
+from jobmill.functions.json_values import STRICT_AND_UNLIMITED
 from jobmill.functions.times import utc_day
 from jobmill.operators.keyed import upsert
 from jobmill.schemas import TABLES
@@ -158,7 +159,7 @@ class Warehouse:
         return sorted(self._day_paths(name).values()) or [self.current_path(name)]
 
     def _read_json(self, kind: Documents, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(kind.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
+        reader = self.spark.read.schema(kind.schema).options(mode="FAILFAST", **_JSON_OPTIONS, **STRICT_AND_UNLIMITED)
         return reader.json(list(paths), recursiveFileLookup=True)
 
     def read_json(self, kind: Documents) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from jobmill.session import build_session
 from jobmill.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import FolderTables, write_tables
+from tests.support import FolderTables, physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,20 @@ def out(spark, tmp_path):
     return Warehouse(spark, tmp_path / "out")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every DataFrame that is written."""
+    plans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def note_and_write(rows):
+        plans.append(physical_plan(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(note_and_write))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

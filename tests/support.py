@@ -1,10 +1,10 @@
 """Building small input folders and comparing results."""
 
 import json
+import re
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from jobmill.schemas import TABLES
 from jobmill.session import apply_settings
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(number, **offset):
     """06:00 UTC on a day of January 2026, plus an offset."""
@@ -128,6 +130,9 @@ def settings(spark, values):
 
 def physical_plan(rows):
     """The text of a DataFrame's physical plan; the final one once it has been collected."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def operators(plan, name):
+    """The descriptions of all operators of one kind in a formatted plan."""
+    return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", plan, re.MULTILINE | re.DOTALL)

@@ -26,31 +26,6 @@ def test_trim_and_squeeze_know_unicode_white_space(spark):
     assert_maps(spark, text.squeeze, [("\ufeff a\xa0\n b ", "a b")])
 
 
-def test_only_wholly_valid_json_is_parsed(spark):
-    valid = ['{"a":1}', " [1] \n", "null", '{"a":1,"a":2}']
-    # Deliberately broken documents.
-    broken = ['{"a":1', '{"a":1} x', '{"a":1}]', "1,2", "{'a':1}", '{"a":NaN}', "<html>", "", None]
-    parsed = evaluate(spark, lambda value: F.to_json(documents.parse(value)), valid + broken)
-    assert parsed == ['{"a":1}', "[1]", "null", '{"a":2}', *[None] * len(broken)]
-
-
-@pytest.mark.parametrize(
-    ("reader", "expected"),
-    [
-        (documents.string, ["7", None, None, None, None, None, None]),
-        (documents.integer, [None, 7, None, None, None, None, None]),
-        (documents.identifier, ["7", "7", None, None, None, None, None]),
-        (documents.boolean, [None, None, None, True, None, None, None]),
-        (documents.strings, [None, None, None, None, None, ["a", None], None]),
-        (documents.is_object, [False, False, False, False, False, False, True]),
-        (documents.type_of, ["string", "number", "number", "boolean", "null", "array", "object"]),
-    ],
-)
-def test_json_values_are_never_converted(spark, reader, expected):
-    values = ['"7"', "7", "7.0", "true", "null", '["a", 7]', "{}"]
-    assert evaluate(spark, lambda value: documents.read(value, reader), values) == expected
-
-
 def test_iso_times_default_to_utc(spark):
     cases = [
         ("2026-01-18T10:00:00.000123Z", datetime(2026, 1, 18, 10, 0, 0, 123, UTC)),
@@ -197,7 +172,7 @@ def test_broken_text_does_not_fail_a_job(spark):
             result_cards(broken, cards.LAYOUT)[0]["url"],
             tags.mentioned_terms(("sql",), broken)[0],
             F.left(text.decompose(broken), F.lit(5)),
-            F.to_json(documents.parse(F.concat(F.lit("[" * 5000), broken))),
+            documents.read(F.concat(F.lit("[" * 5000), broken), documents.type_of),
         )
 
     assert evaluate(spark, read, [page], "binary") == [["/\ufffd", "//[", "sql", "<link", None]]

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from jobmill.functions import long_lists
 from jobmill.plans import enrichment, extraction, maintenance, sweeps
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.sinks.envelopes import PIECE_SIZE
@@ -15,7 +14,7 @@ from jobmill.streaming.crawls import stream_ingest_jobs
 from jobmill.streaming.discovery import stream_links_to_details
 from tests.bruteforce import expected_rows, pages
 from tests.bruteforce.values import distinct
-from tests.support import assert_same_rows, captured, day, json_lines, probe, rows_of, settings, write_tables
+from tests.support import assert_same_rows, captured, day, json_lines, probe, rows_of, write_tables
 
 
 def test_captures_land_once_and_serve_as_input(spark, odd, tmp_path, out):
@@ -153,13 +152,6 @@ def test_a_backup_beyond_the_variant_limit_is_restored_and_verified_in_full(spar
     assert sweeps.verify_backed_up_jobs(spark, folder).count() == size
 
 
-def test_the_entries_of_one_file_are_spread_over_tasks(spark):
-    file = spark.createDataFrame([("one", json.dumps([0] * 20_000), "$")], ["file_path", "file_text", "list_path"])
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = Counter(row[0] for row in long_lists.elements(file).selectExpr("spark_partition_id()").collect())
-    assert tasks.total() == 20_000 and max(tasks.values()) < 10_000
-
-
 def test_one_employers_backup_can_be_renewed_and_verified(spark, tmp_path, out):
     jobs = [{"url": url, "cif": cif} for url, cif in ("a1", "b1", "c2")]
     probes = [probe(number, url, 404, None, "HEAD") for number, url in enumerate("ac")]

@@ -14,14 +14,7 @@ from jobmill.sources import registry
 from jobmill.sources.captures import digest
 from jobmill.sources.vocabulary import Vocabulary
 from jobmill.warehouse import Warehouse
-from tests.support import frame, physical_plan, settings, write_tables
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def operators(plan, name):
-    """The descriptions of all operators of one kind in a formatted plan."""
-    return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", plan, re.MULTILINE | re.DOTALL)
+from tests.support import NO_BROADCAST, frame, operators, physical_plan, settings, write_tables
 
 
 @pytest.fixture
