@@ -36,9 +36,18 @@ class Folder:
         """Whether a file or folder exists below this one."""
         return self.file_system.exists(self.hadoop_path.suffix(f"/{relative_path}"))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in this folder."""
-        self.file_system.createNewFile(self.hadoop_path.suffix(f"/{name}"))
+    def touch(self, name: str) -> bool:
+        """Create an empty file in this folder; returns whether it is new."""
+        return self.file_system.createNewFile(self.hadoop_path.suffix(f"/{name}"))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that is still free."""
+        if not self.file_system.rename(*(self.hadoop_path.suffix(f"/{each}") for each in (name, new_name))):
+            raise OSError(f"Could not rename {self.path}/{name}")
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""

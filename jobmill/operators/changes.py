@@ -7,7 +7,7 @@ arrive, which lets the batch ingest and the streams share it.
 A change is a job row plus:
 
 ``op``
-    ``stored`` for a row that was there before any change, ``upsert``, ``delete_url`` or ``delete_cif``.
+    ``upsert``, ``delete_url`` or ``delete_cif``.
 ``purged_cif``
     The employer of a ``delete_cif``, whose ``url`` is null.
 ``applied_at``, ``sequence``, ``writer``
@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.text import is_filled
 from jobmill.functions.times import start_of_day, utc_day
-from jobmill.operators.keyed import first_per_key, lookup
+from jobmill.operators.keyed import first_per_key, lookup, replace_rows
 from jobmill.schemas import JOB_COLUMNS, JOB_TYPES, LONG, TEXT, TIME, table
 
-STORED, UPSERT, DELETE_URL, DELETE_CIF = "stored", "upsert", "delete_url", "delete_cif"
+UPSERT, DELETE_URL, DELETE_CIF = "upsert", "delete_url", "delete_cif"
 CHANGE = table(**JOB_TYPES, op=TEXT, purged_cif=TEXT, applied_at=TIME, sequence=LONG, writer=TEXT)
+POSITION = table(applied_at=TIME, sequence=LONG)
+
+MAX_BROADCAST_BYTES = 64 << 20
+# What a broadcast row takes beside its key.
+_ROW_BYTES = 64
 
 
 def _changes(rows: DataFrame, keep: list[str], **values: Column) -> DataFrame:
@@ -37,10 +42,9 @@ def is_purge() -> Column:
     return F.col("purged_cif").isNotNull()
 
 
-def stored_changes(jobs: DataFrame, dated: bool = False) -> DataFrame:
-    """Stored jobs as the start of a history. If ``dated``, they outrank writes older than their scrape."""
-    dating = {"applied_at": F.col("scraped_at")} if dated else {}
-    return _changes(jobs, JOB_COLUMNS, op=F.lit(STORED), **dating)
+def position() -> Column:
+    """A change's place in the history, by which writes and purges are compared."""
+    return F.struct(*POSITION.names)
 
 
 def run_changes(runs: DataFrame, run_jobs: DataFrame) -> DataFrame:
@@ -113,22 +117,43 @@ def update_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Reduce a history to the last change per address and the last purge per employer."""
-    order = [F.desc_nulls_last("applied_at"), F.desc_nulls_last("sequence"), "writer"]
-    return first_per_key(changes, ["url", "purged_cif"], order)
+def last_writes(changes: DataFrame) -> DataFrame:
+    """The last upsert or deletion of every address."""
+    return first_per_key(changes.where(~is_purge()), ["url"], [F.desc("applied_at"), F.desc("sequence"), "writer"])
+
+
+def last_purges(changes: DataFrame) -> DataFrame:
+    """The ``cif`` of every purged employer, with the position at which it was last ``purged``."""
+    purges = changes.where(is_purge()).groupBy(F.col("purged_cif").alias("cif"))
+    return purges.agg(F.max(position()).alias("purged"))
+
+
+def without_employers(
+    jobs: DataFrame, employers: DataFrame, only_if: Column | None = None, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Remove the jobs of some ``employers``, one row per ``cif``, ``only_if`` a condition on both holds.
+
+    The jobs stay in their partitions. The employers are measured and broadcast; if they take more than
+    ``max_bytes``, they meet just the jobs' keys, and the addresses that they condemn are then removed.
+    """
+    only_if = F.lit(True) if only_if is None else only_if
+    (size,) = employers.agg(F.sum(F.octet_length("cif") + _ROW_BYTES)).first()
+    if not size:
+        return jobs
+    if size > max_bytes:
+        return jobs.join(lookup(jobs, employers, ["cif"], "inner").where(only_if).select("url"), "url", "left_anti")
+    gone = F.broadcast(employers.withColumnRenamed("cif", "gone"))
+    return jobs.join(gone, (F.col("cif") == F.col("gone")) & only_if, "left_anti")
 
 
-def surviving_jobs(latest: DataFrame) -> DataFrame:
-    """The job table at the end of a reduced history."""
-    position = F.struct("applied_at", "sequence")
-    purges = latest.where(is_purge()).select(F.col("purged_cif").alias("cif"), position.alias("purged"))
-    written = latest.where(~is_purge() & (F.col("op") != DELETE_URL))
-    survives = F.col("purged").isNull() | ((F.col("op") == UPSERT) & (position > F.col("purged")))
-    return lookup(written, purges, ["cif"]).where(survives).select(*JOB_COLUMNS)
+def without_purged(jobs: DataFrame, purges: DataFrame) -> DataFrame:
+    """Remove the jobs that were last ``written`` before their employer was ``purged``, or never."""
+    return without_employers(jobs, purges, F.col("written").isNull() | (F.col("written") <= F.col("purged")))
 
 
 def apply_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The job table after all ``changes``. Stored rows that no change names are not sorted or ranked."""
-    untouched = jobs.join(changes.select("url").distinct(), "url", "left_anti")
-    return surviving_jobs(latest_changes(changes).unionByName(stored_changes(untouched)))
+    """The job table after all ``changes``. Only the changes are ranked and shuffled."""
+    upserts = last_writes(changes).where(F.col("op") == UPSERT).withColumn("written", position())
+    stored = jobs.withColumn("written", F.lit(None).cast(POSITION))
+    rewritten = replace_rows(stored, changes.select("url").distinct(), upserts)
+    return without_purged(rewritten, last_purges(changes)).select(*JOB_COLUMNS)

@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANK = "_rank"
-_KEY_HASH = "_key_hash"
+from jobmill.buckets import in_buckets
+from jobmill.functions.core import let
+
+
+def free_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
+    """A column name like ``name`` that neither ``rows`` nor any of the ``others`` uses."""
+    taken = {column.lower() for table in (rows, *others) for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def drop_copies(rows: DataFrame, *identity: str) -> DataFrame:
@@ -31,7 +39,8 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of every key. Rows that tie in ``order`` must be copies of each other."""
-    return top_per_key(rows, keys, order, 1, _RANK).drop(_RANK)
+    rank = free_name(rows, "_rank")
+    return top_per_key(rows, keys, order, 1, rank).drop(rank)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,8 +51,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     one task. Joining on the keys' hash as well gives both sides a shuffle of their own. If ``table``
     turns out to be small, Spark broadcasts it instead.
     """
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    joined = left.join(right, [_KEY_HASH, *keys], how)
+    key_hash = free_name(rows, "_key_hash", table)
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, table))
+    joined = left.join(right, [key_hash, *keys], how)
     if how in ("left_semi", "left_anti"):
         return joined.select(*rows.columns)
     return joined.select(*rows.columns, *(name for name in table.columns if name not in keys))
@@ -53,3 +63,16 @@ def upsert(table: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFr
     """Replace whole rows by key and insert the new ones. Both sides hold one row per key."""
     untouched = table.join(incoming.select(*keys), list(keys), "left_anti")
     return incoming.select(*table.columns).unionByName(untouched)
+
+
+def replace_rows(table: DataFrame, keys: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Remove the rows that have one of the ``keys`` and add the ``incoming`` ones, bucket by bucket.
+
+    The new rows are brought to their buckets, so a table that was published in buckets by those key columns is
+    shuffled neither here nor when the result is published.
+    """
+    # If Spark saw that the new rows were just shuffled by these keys, it would reuse that shuffle and then merge its
+    # small partitions, which would no longer match the buckets.
+    unrecognized = incoming.withColumns({name: let(F.col(name), lambda key: key) for name in keys.columns})
+    untouched = table.join(keys, keys.columns, "left_anti")
+    return in_buckets(unrecognized.select(*table.columns), keys.columns).unionByName(untouched)

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.operators.liveness import ACTIVE, ERROR, EXPIRED
+from jobmill.schemas import LONG, TEXT, TIME, table
+
+_STATE = {"verdict": TEXT, "checked_at": TIME, "since": TIME, "streak": LONG, "checks": LONG, "revivals": LONG}
+LINK_STATE = table(url=TEXT, **_STATE)
+SUMMARY = table(url=TEXT, minute=LONG, probe_id=LONG, **_STATE, first_conclusive=TEXT, last_conclusive=TEXT)
 
 
 def _combine(stretches: DataFrame, *keys: str) -> DataFrame:
@@ -41,16 +46,17 @@ def _combine(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def link_states(checks: DataFrame) -> DataFrame:
-    """Per link: its last ``verdict``, the ``streak`` of checks that share it, and its ``revivals``.
+def checks_by_minute(checks: DataFrame) -> DataFrame:
+    """The set of ``checks`` of every ``url`` and ``minute``, for a stream or a table. Copies count once."""
+    minutes = checks.groupBy("url", F.expr("unix_seconds(probed_at) div 60").alias("minute"))
+    return minutes.agg(F.collect_set(F.struct("probed_at", "probe_id", "verdict")).alias("checks"))
 
-    A revival is an active check right after an expired one, leaving failed checks aside. Copies of a
-    check count once.
-    """
+
+def minute_summaries(minutes: DataFrame) -> DataFrame:
+    """Sum up every set of ``checks_by_minute`` as a row of ``SUMMARY``."""
     conclusive = F.when(F.col("verdict") != ERROR, F.col("verdict"))
-    singles = checks.select("url", "probed_at", "probe_id", "verdict").distinct().withColumns(
+    singles = minutes.select("url", "minute", F.inline("checks")).withColumns(
         {
-            "minute": F.expr("unix_seconds(probed_at) div 60"),
             "checked_at": F.col("probed_at"),
             "since": F.col("probed_at"),
             "streak": F.lit(1),
@@ -60,5 +66,12 @@ def link_states(checks: DataFrame) -> DataFrame:
             "last_conclusive": conclusive,
         }
     )
-    states = _combine(_combine(singles, "url", "minute"), "url")
-    return states.select("url", "verdict", "checked_at", "since", "streak", "checks", "revivals")
+    return _combine(singles, "url", "minute")
+
+
+def link_states(summaries: DataFrame) -> DataFrame:
+    """Per link: its last ``verdict``, the ``streak`` of checks that share it, and its ``revivals``.
+
+    A revival is an active check right after an expired one, leaving failed checks aside.
+    """
+    return _combine(summaries, "url").select(*LINK_STATE.names)

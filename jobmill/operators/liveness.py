@@ -117,6 +117,12 @@ def vanished_jobs(jobs: DataFrame, probes: DataFrame) -> DataFrame:
     return dead_jobs(jobs, probes, STATUS).where((F.col("http_status") == 404) & ~seen_since)
 
 
+def closed_since_scraped(jobs: DataFrame, expiries: DataFrame) -> DataFrame:
+    """The jobs that were not scraped again after their address last ``expired_at``, with both times."""
+    checked = jobs.select("url", "cif", "scraped_at").join(expiries, "url")
+    return checked.where(F.col("scraped_at").isNull() | (F.col("scraped_at") <= F.col("expired_at")))
+
+
 def verdict_counts() -> list[Column]:
     """Aggregates that count a group's verdicts: ``active``, ``expired``, ``errors``, ``unprobed`` and all."""
     verdicts = {"active": ACTIVE, "expired": EXPIRED, "errors": ERROR, "unprobed": UNPROBED}

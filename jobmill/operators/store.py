@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.operators.changes import DELETE_CIF, DELETE_URL, UPSERT
-from jobmill.operators.keyed import first_per_key, lookup, upsert
+from jobmill.operators.changes import DELETE_CIF, DELETE_URL, UPSERT, without_employers
+from jobmill.operators.keyed import first_per_key, replace_rows, upsert
 from jobmill.sources.company_docs import CLOSED_STATUSES
 
 
+def put_jobs(jobs: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Replace or insert the ``incoming`` jobs, one per address. A published job table is not shuffled."""
+    return replace_rows(jobs, incoming.select("url"), incoming)
+
+
 def upsert_jobs(jobs: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge the upserts among ``updates`` as one batch: per address, the latest scrape replaces the row."""
     upserts = updates.where((F.col("op") == UPSERT) & (F.col("url") != ""))
     order = [F.desc_nulls_last("scraped_at"), F.asc_nulls_last("cif"), F.desc("update_id")]
-    return upsert(jobs, first_per_key(upserts, ["url"], order), ["url"])
+    return replace_rows(jobs, upserts.select("url").distinct(), first_per_key(upserts, ["url"], order))
 
 
 def upsert_companies(companies: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def delete_jobs_by_url(jobs: DataFrame, urls: DataFrame) -> DataFrame:
 
 def delete_jobs_by_company(jobs: DataFrame, cifs: DataFrame) -> DataFrame:
     """Remove the jobs whose tax id is in the ``cif`` column of ``cifs``."""
-    return lookup(jobs, cifs.select("cif").distinct(), ["cif"], "left_anti")
+    return without_employers(jobs, cifs.select("cif").distinct())
 
 
 def delete_requested_jobs(jobs: DataFrame, updates: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Skew is measured in bytes, and the rows of one hot key compress so well that they look fewer.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A bucket is read by one task, so that it is rewritten as one file, and its order spares a merge join the sort.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # No row is ever too late for the streams, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

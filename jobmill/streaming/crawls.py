@@ -1,46 +1,39 @@
-"""The ingest as a stream of completed crawl runs.
+"""The ingest as a stream of completed crawl runs, alone or together with the sweep of closed adverts.
 
-A listing and its advert pages have to be processed together, so the stream reads one marker per
-completed run and fetches that run's captures when the marker arrives.
+A listing and its advert pages have to be processed together, so one query reads a marker per completed run,
+harvests that run's captures and logs what it does to jobs and companies. A second query reads that log into
+Spark's keyed state, which settles the order of the runs, and publishes the tables.
 """
 
-from functools import partial
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from jobmill.folders import Folder
 from jobmill.functions.times import utc_day
-from jobmill.operators import employers
-from jobmill.operators.changes import latest_changes, stored_changes
+from jobmill.operators import employers, liveness
+from jobmill.operators.changes import CHANGE, is_purge, last_writes
 from jobmill.operators.keyed import lookup
-from jobmill.operators.reports import DASHBOARD_KEYS, employer_dashboard
-from jobmill.plans.ingest import harvest, harvest_readers
+from jobmill.operators.lookups import select_jobs
+from jobmill.operators.reports import dashboard_counts, employer_dashboard
+from jobmill.operators.store import delete_jobs_by_url, put_jobs
+from jobmill.plans.ingest import Harvest, harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
 from jobmill.sources.captures import BodyReader, digest, in_stretches, runs_of
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import Scratch
-from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
-from jobmill.streaming.live_table import LiveTable, StateTable
-from jobmill.streaming.runner import StreamOptions, run_stream
+from jobmill.streaming.job_table import JobTable, last_changes
+from jobmill.streaming.runner import Batch, Query, Stream, StreamOptions
 from jobmill.warehouse import Warehouse, open_folders
 
 MAX_BROADCAST_RUNS = 500_000
 
-
-def _company_ledger(sink: Warehouse) -> LiveTable:
-    """The company table, with the run that each row came from."""
-    return LiveTable(sink, "companies", table(**COMPANY_TYPES, cif=TEXT, run_ts=TIME), employers.newest_documents)
-
-
-def live_companies(sink: Warehouse) -> DataFrame:
-    """The company table that the stream keeps in ``sink``, as of its last complete batch."""
-    return _company_ledger(sink).read().select(*COMPANY_COLUMNS)
-
-
-def quarantined_runs(sink: Warehouse) -> StateTable:
-    """The marked runs whose employer could not be resolved."""
-    return StateTable(sink, "quarantined_runs", table(cif=TEXT, run_ts=TIME, reason=TEXT), RUN)
+# A change to the job table, or a company's row, each with its place in the history.
+_EFFECT = StructType([*CHANGE, *table(company_id=TEXT, document=table(**COMPANY_TYPES))])
 
 
 def digest_runs(
@@ -59,23 +52,74 @@ def digest_runs(
     return lookup(digest(candidates, readers), runs, RUN, "inner")
 
 
-def _ingest_marked_runs(source: Warehouse, sink: Warehouse, markers: DataFrame, batch_id: int) -> None:
-    ledger, counters = job_ledger(sink, counted=True), JobCounters(sink, DASHBOARD_KEYS)
-    vocabulary = load_vocabulary(source.read("vocabulary"))
-    with Scratch(source.spark) as scratch:
-        marked = scratch.stage(runs_of(markers))
-        digested = digest_runs(source.read("captures"), marked, harvest_readers(vocabulary))
-        crop = harvest(source, digested, vocabulary, scratch)
-        changes = scratch.stage(latest_changes(crop.changes()))
-        companies = employers.newest_documents(employers.company_documents(crop.runs, source.read("targets")))
-        concurrently(
-            source.spark,
-            lambda: ledger.commit(changes, batch_id),
-            lambda: counters.commit(ledger, changes, batch_id, scratch),
-            lambda: _company_ledger(sink).commit(companies, batch_id),
-            lambda: quarantined_runs(sink).commit(employers.unresolved_runs(crop.runs, crop.captures), batch_id),
+class _Ingest:
+    """The two queries of a streaming ingest, and the tables that they keep."""
+
+    def __init__(self, stream: Stream, source: Warehouse):
+        self._stream, self._source = stream, source
+        self._log = Folder(source.spark, f"{stream.sink.folder}/{stream.own('effects')}")
+        self._log.create()
+        self._companies = stream.table("companies", source.read("companies"), ["id"], bucketed=False)
+        self._unresolved = stream.table("quarantine/runs", table(cif=TEXT, run_ts=TIME, reason=TEXT), RUN, False)
+        self.jobs = JobTable(stream, source.read("jobs"))
+
+    def _first_scrapes(self) -> DataFrame:
+        """When the jobs that the stream started from were ``stored_at``. They outrank older runs for good."""
+        sink, name = self._stream.sink, self._stream.own("starting_jobs")
+        if sink.published_path(name):
+            return sink.read(name)
+        return sink.publish(name, self.jobs.rows.starting.selectExpr("url", "scraped_at AS stored_at"), ["url"])
+
+    def _log_effects(self, crop: Harvest, first_scrapes: DataFrame) -> None:
+        writes = last_writes(crop.changes()).join(first_scrapes, "url", "left")
+        timely = writes.where("stored_at IS NULL OR stored_at <= applied_at")
+        documents = employers.newest_documents(employers.company_documents(crop.runs, self._source.read("targets")))
+        companies = documents.select(
+            F.col("id").alias("company_id"),
+            F.struct(*COMPANY_COLUMNS).alias("document"),
+            F.col("run_ts").alias("applied_at"),
+            F.col("cif").alias("writer"),
         )
-    sink.publish("dashboard", employer_dashboard(live_companies(sink), counters.read()))
+        effects = timely.to(_EFFECT).union(crop.changes().where(is_purge()).to(_EFFECT)).union(companies.to(_EFFECT))
+        # Spark overlooks a folder while its name starts with an underscore, so it finds all of a batch or nothing.
+        name = uuid.uuid4().hex
+        effects.write.parquet(f"{self._log.path}/_{name}")
+        self._log.rename(f"_{name}", name)
+
+    def harvesting(self, markers_dir: str | None, cif: str | None) -> Query:
+        """The query that logs the effects of marked runs. For one employer, it has a checkpoint of its own."""
+        source, first_scrapes = self._source, self._first_scrapes()
+
+        def harvest_runs(batch: Batch) -> None:
+            vocabulary, marked = load_vocabulary(source.read("vocabulary")), runs_of(batch.rows)
+            digested = digest_runs(select_jobs(source.read("captures"), cif), marked, harvest_readers(vocabulary))
+            crop = harvest(source, digested, vocabulary, batch.scratch)
+            others = self._unresolved.read().join(marked, RUN, "left_anti")
+            concurrently(
+                source.spark,
+                lambda: self._log_effects(crop, first_scrapes),
+                lambda: self._unresolved.publish(others.union(employers.unresolved_runs(crop.runs, crop.captures))),
+            )
+
+        folder = Warehouse(source.spark, markers_dir or source.folder)
+        markers = select_jobs(folder.read_stream("crawl_runs", self._stream.options.files_per_batch), cif)
+        return Query(markers, harvest_runs, "runs" if cif is None else f"runs-{cif.encode().hex()}")
+
+    def effects(self) -> DataFrame:
+        """The log as a stream."""
+        return self._source.spark.readStream.schema(_EFFECT).parquet(self._log.path, recursiveFileLookup=True)
+
+    def publish(self, batch: Batch, sweep: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> None:
+        """Publish the jobs, the companies and the dashboard after a batch of the effects' ``last_changes``."""
+        documents = batch.rows.where("is_new AND company_id IS NOT NULL").select("document.*")
+        spark = self._source.spark
+        concurrently(spark, lambda: self.jobs.apply(batch, sweep), lambda: self._companies.upsert(batch, documents))
+        self.refresh_dashboard()
+
+    def refresh_dashboard(self) -> None:
+        """Publish the dashboard of the current tables."""
+        counts = dashboard_counts(self.jobs.rows.read())
+        self._stream.sink.publish("dashboard", employer_dashboard(self._companies.read(), counts))
 
 
 def stream_ingest_jobs(
@@ -84,22 +128,85 @@ def stream_ingest_jobs(
     output_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
     markers_dir: str | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
     """Ingest each crawl run when its marker arrives; returns the job table once the stream ends.
 
     Markers are the ``crawl_runs`` table of ``markers_dir``, by default of the input folder. They may come
     late, twice or in any order: an old run never overwrites a newer row or undoes a later purge. Every
-    batch updates the live job and company tables and publishes the dashboard.
+    batch publishes the jobs, the companies and the dashboard, and builds on what other jobs have published
+    in between. With ``cif``, only that employer's runs are ingested, and the others wait for a later call.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    jobs = source.read("jobs")
-    concurrently(
-        spark,
-        lambda: job_ledger(sink, counted=True).seed(stored_changes(jobs, dated=True)),
-        lambda: JobCounters(sink, DASHBOARD_KEYS).seed(jobs),
-        lambda: _company_ledger(sink).seed(source.read("companies")),
-    )
-    markers = Warehouse(spark, markers_dir or input_dir).read_stream("crawl_runs", options.files_per_batch)
-    tables = {"jobs": partial(live_jobs, sink), "companies": partial(live_companies, sink)}
-    run_stream(markers, partial(_ingest_marked_runs, source, sink), sink, options, **tables)
-    return live_jobs(sink)
+    stream = Stream("ingest", sink, options)
+    ingest = _Ingest(stream, source)
+    publishing = Query(last_changes(ingest.effects(), "company_id"), ingest.publish, "tables")
+    stream.run(ingest.harvesting(markers_dir, cif), publishing)
+    return ingest.jobs.rows.read()
+
+
+def stream_ingest_and_check(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    markers_dir: str | None = None,
+    probes_dir: str | None = None,
+    cif: str | None = None,
+    delete: bool = False,
+) -> DataFrame:
+    """Ingest marked runs and judge arriving link checks in one job table; returns it once the stream ends.
+
+    A job is dead if a check at or after its scrape found the advert closed, whichever of the two arrived first.
+    So only a run later than all such checks brings it back. Dead jobs are published as ``dead_urls``; with
+    ``delete`` they leave the table instead and are added to ``swept_urls``.
+
+    Every address's last expiry is kept, so neither a dry run nor a call for one ``cif`` uses up a check. The
+    checks are the ``probes`` table of ``probes_dir``. All else is as in ``stream_ingest_jobs``.
+    """
+    source, sink = open_folders(spark, input_dir, output_dir)
+    stream = Stream("lifecycle", sink, options)
+    ingest = _Ingest(stream, source)
+    expiries = stream.own_table("expiries", table(url=TEXT, expired_at=TIME), ["url"])
+    swept = stream.table("swept_urls", table(url=TEXT, cif=TEXT, scraped_at=TIME, expired_at=TIME), ["url"])
+
+    def dead_among(jobs: DataFrame) -> DataFrame:
+        return liveness.closed_since_scraped(select_jobs(jobs, cif), expiries.read())
+
+    def sweep(jobs: DataFrame, scratch: Scratch) -> DataFrame:
+        if not delete:
+            sink.publish("dead_urls", dead_among(jobs))
+            return jobs
+        dead = scratch.stage(dead_among(jobs))
+        swept.publish(put_jobs(swept.read(), dead))
+        return delete_jobs_by_url(jobs, dead)
+
+    def publish(batch: Batch) -> None:
+        expiries.upsert(batch, batch.rows.where(F.col("expired_at").isNotNull()))
+        ingest.publish(batch, lambda jobs: sweep(jobs, batch.scratch))
+
+    # What earlier calls only reported is due now, even if nothing new arrives.
+    if delete and sink.published_path("jobs") and not dead_among(ingest.jobs.rows.read()).isEmpty():
+        with Scratch(spark) as overdue:
+            ingest.jobs.rows.publish(sweep(ingest.jobs.rows.read(), overdue))
+        ingest.refresh_dashboard()
+
+    checks = liveness.classify(Warehouse(spark, probes_dir or input_dir).read_stream("probes", options.files_per_batch))
+    closed = checks.where(F.col("verdict") == liveness.EXPIRED).select("url", F.col("probed_at").alias("expired_at"))
+    events = ingest.effects().unionByName(closed, allowMissingColumns=True)
+    publishing = Query(last_changes(events, "company_id", expired_at=F.max("expired_at")), publish, "tables")
+    stream.run(ingest.harvesting(markers_dir, cif), publishing)
+    return ingest.jobs.rows.read()
+
+
+def stream_job_lifecycle(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    markers_dir: str | None = None,
+    probes_dir: str | None = None,
+    cif: str | None = None,
+) -> DataFrame:
+    """Ingest completed crawls and sweep closed adverts continuously; returns the remaining jobs."""
+    return stream_ingest_and_check(spark, input_dir, output_dir, options, markers_dir, probes_dir, cif, delete=True)

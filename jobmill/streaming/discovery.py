@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmill.schemas import LONG, RUN, TEXT, TIME, table
+from jobmill.schemas import RUN
 from jobmill.sources import board
 from jobmill.sources.captures import succeeded
-from jobmill.staging import Scratch
-from jobmill.streaming.live_table import StateTable
-from jobmill.streaming.runner import StreamOptions, run_stream
-from jobmill.warehouse import Warehouse, open_folders
+from jobmill.streaming.runner import Batch, Query, Stream, StreamOptions
+from jobmill.warehouse import open_folders
 
 
 def advert_sightings(postings: DataFrame) -> DataFrame:
@@ -25,28 +23,21 @@ def advert_sightings(postings: DataFrame) -> DataFrame:
     return adverts.select("url", "first.posting_id", "first.cif", "first.title", first_seen, "last_seen", "sightings")
 
 
-def new_postings_feed(sink: Warehouse) -> StateTable:
-    """The adverts that the job table does not hold."""
-    schema = table(url=TEXT, posting_id=LONG, cif=TEXT, title=TEXT, first_seen=TIME, last_seen=TIME, sightings=LONG)
-    return StateTable(sink, "new_postings", schema, ["url"])
-
-
 def stream_new_postings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep a feed of the handed-in adverts that the store does not know yet, each once."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    stored, feed = source.read("jobs").select("url"), new_postings_feed(sink)
+    stream, stored = Stream("new_postings", sink, options), source.read("jobs").select("url")
+    sightings = advert_sightings(source.read_stream("raw_postings", options.files_per_batch))
+    feed = stream.table("new_postings", sightings.schema, ["url"])
 
-    def apply_batch(adverts: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            # Staged, so that Spark knows the batch to be small and takes it to the stored addresses.
-            seen = scratch.stage(adverts)
-            known = stored.join(seen.select("url"), "url", "left_semi")
-            feed.commit(seen.join(known, "url", "left_anti"), batch_id)
+    def publish(batch: Batch) -> None:
+        # In this direction, Spark can take a small batch to the stored addresses.
+        known = stored.join(batch.rows.select("url"), "url", "left_semi")
+        feed.upsert(batch, batch.rows.join(known, "url", "left_anti"))
 
-    sightings = advert_sightings(source.read_stream("raw_postings", options.files_per_batch))
-    run_stream(sightings, apply_batch, sink, options, new_postings=feed.read)
+    stream.run(Query(sightings, publish))
     return feed.read()
 
 
@@ -74,18 +65,10 @@ def link_fetch_states(captures: DataFrame) -> DataFrame:
     return named.select(*RUN, "link", "listed_at", state.alias("state"), "detail_id")
 
 
-def board_links_table(sink: Warehouse) -> StateTable:
-    """The fetch state of every link that a job-board listing has named."""
-    schema = table(cif=TEXT, run_ts=TIME, link=TEXT, listed_at=TIME, state=TEXT, detail_id=LONG)
-    return StateTable(sink, "board_links", schema, [*RUN, "link"])
-
-
 def stream_links_to_details(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Pair job-board links with their pages as captures arrive, to list the pages still to refetch."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    links = board_links_table(sink)
     states = link_fetch_states(source.read_stream("captures", options.files_per_batch))
-    run_stream(states, links.commit, sink, options, board_links=links.read)
-    return links.read()
+    return Stream("board_links", sink, options).mirror(states, [*RUN, "link"])

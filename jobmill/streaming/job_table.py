@@ -1,74 +1,62 @@
-"""The job table of a stream, and job counts that follow it.
+"""A job table that follows a stream of changes (see ``operators.changes``), in whatever order they arrive.
 
-The table is kept as its reduced history (see ``operators.changes``). Deletions thus leave a mark that a
-late, older write cannot pass, and a batch only ever writes its own changes.
+Spark's keyed state holds the last change of every address and the last purge of every employer. Only a change
+that takes its key's place there reaches the published table. A late or repeated one therefore neither overwrites
+a newer row nor brings back a deleted job, even if it was another job that deleted it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmill.operators.changes import CHANGE, UPSERT, is_purge, latest_changes, surviving_jobs
-from jobmill.operators.keyed import lookup
-from jobmill.schemas import LONG, TEXT, table
-from jobmill.staging import Scratch
-from jobmill.streaming.live_table import LiveTable
-from jobmill.warehouse import Warehouse
+from jobmill.operators.changes import POSITION, UPSERT, last_purges, position, without_purged
+from jobmill.operators.keyed import replace_rows
+from jobmill.schemas import TEXT, table
+from jobmill.session import concurrently
+from jobmill.streaming.runner import Batch, Stream
 
-_COUNTS = ("total_jobs", "verified_jobs", "net_change")
 
+def last_changes(changes: DataFrame, *further_keys: str, **facts: Column) -> DataFrame:
+    """For every key that a micro-batch touches: the last change of all batches, and whether it ``is_new``.
 
-def job_ledger(sink: Warehouse, name: str = "jobs", counted: bool = False) -> LiveTable:
-    """The reduced history behind a stream's job table. One that is ``counted`` can be searched by address."""
-    return LiveTable(sink, name, CHANGE, latest_changes, sorted_by="url" if counted else None)
-
-
-def live_jobs(sink: Warehouse) -> DataFrame:
-    """The job table that a stream keeps in ``sink``, as of its last complete batch."""
-    return surviving_jobs(job_ledger(sink).read())
-
-
-def affected_history(ledger: LiveTable, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
-    """All purges, and the last change of every address that the batch writes or might purge.
-
-    Only a batch with a purge has to look through the whole ledger, for that employer's addresses.
+    The keys are the address, the purged employer and any ``further_keys``. Rows without ``applied_at`` are no
+    changes; they only name their key or feed further aggregates, the ``facts``.
+    """
+    keys = ["url", "purged_cif", *further_keys]
+    # In a stream this is the time of the batch, which a replay takes from the checkpoint.
+    this_batch = F.current_timestamp()
+    lateness = F.struct(-F.unix_micros("applied_at"), F.bitwise_not("sequence"), "writer", "arrived")
+    change = F.struct(*(name for name in changes.columns if name not in (*keys, *facts)), "arrived")
+    last = F.min_by(change, F.when(F.col("applied_at").isNotNull(), lateness)).alias("last")
+    keyed = changes.withColumn("arrived", this_batch).groupBy(*keys)
+    state = keyed.agg(last, *(fact.alias(name) for name, fact in facts.items())).select(*keys, "last.*", *facts)
+    return state.withColumn("is_new", F.col("arrived").eqNullSafe(this_batch)).drop("arrived")
+
+
+class JobTable:
+    """The table ``name`` of a stream's output folder, which starts as ``jobs`` and keeps their columns.
+
+    A purge concerns addresses that its batch does not name. So two narrow tables are published beside the jobs:
+    when each address was last written, for a purge that comes late, and the purges, for a write that does.
     """
-    history, urls = ledger.unmerged(batch_id), batch.where(~is_purge()).select("url").distinct()
-    if not batch.where(is_purge()).isEmpty():
-        purged = batch.where(is_purge()).select(F.col("purged_cif").alias("cif")).distinct()
-        at_risk = lookup(history.where(~is_purge()).select("url", "cif"), purged, ["cif"], "left_semi")
-        urls = scratch.stage(urls.union(at_risk.select("url")).distinct())
-    return latest_changes(ledger.search(urls, batch_id).unionByName(history.where(is_purge())))
-
-
-class JobCounters:
-    """``total_jobs``, ``verified_jobs`` and their ``net_change`` since the start, per value of some job columns."""
-
-    def __init__(self, sink: Warehouse, keys: Sequence[str]):
-        self._keys = list(keys)
-        schema = table(**dict.fromkeys(keys, TEXT), **dict.fromkeys(_COUNTS, LONG))
-        self._table = LiveTable(sink, f"jobs_by_{'_and_'.join(keys)}", schema, self._add_up)
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-    def _weighted(self, jobs: DataFrame, weight: int) -> DataFrame:
-        verified = F.when(F.col("status") == "verified", weight).otherwise(0)
-        return jobs.select(*self._keys, F.lit(weight), verified, F.lit(weight)).toDF(*self._keys, *_COUNTS)
-
-    def read(self) -> DataFrame:
-        """The counts as of the last complete batch. Keys that have lost all their jobs keep a row of zeros."""
-        return self._table.read()
-
-    def seed(self, jobs: DataFrame) -> None:
-        """Count the jobs that the stream starts from, unless an earlier run of it has done so."""
-        self._table.seed(self._add_up(self._weighted(jobs, 1).withColumn("net_change", F.lit(0))))
 
-    def commit(self, ledger: LiveTable, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        """Add the difference that a batch of changes makes, recounting only the jobs that it affects."""
-        history = scratch.stage(affected_history(ledger, batch, batch_id, scratch))
-        lost = self._weighted(surviving_jobs(history), -1)
-        gained = self._weighted(surviving_jobs(latest_changes(history.unionByName(batch))), 1)
-        mentioned = self._weighted(batch.where(F.col("op") == UPSERT), 0)
-        self._table.commit(self._add_up(lost.union(gained).union(mentioned)), batch_id)
+    def __init__(self, stream: Stream, jobs: DataFrame, name: str = "jobs"):
+        self.rows = stream.table(name, jobs, ["url"])
+        self._writes = stream.own_table("writes", table(url=TEXT, written=POSITION), ["url"])
+        self._purges = stream.own_table("purges", table(cif=TEXT, purged=POSITION), ["cif"], bucketed=False)
+
+    def apply(self, batch: Batch, sweep: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> DataFrame:
+        """Publish the table after a batch of ``last_changes`` and a final ``sweep``; returns it as read back."""
+        spark, news = batch.rows.sparkSession, batch.rows.where("is_new")
+        writes, purges = news.where(F.col("url").isNotNull()).withColumn("written", position()), last_purges(news)
+
+        def publish_jobs() -> DataFrame:
+            spared, incoming = concurrently(
+                spark,
+                lambda: without_purged(self.rows.before(batch).join(self._writes.before(batch), "url", "left"), purges),
+                lambda: without_purged(writes.where(F.col("op") == UPSERT), self._purges.upsert(batch, purges)),
+            )
+            return self.rows.publish(sweep(replace_rows(spared, writes.select("url"), incoming)))
+
+        return concurrently(spark, publish_jobs, lambda: self._writes.upsert(batch, writes))[0]

@@ -5,48 +5,43 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.times import utc_hour
 from jobmill.functions.urls import host
-from jobmill.operators.link_history import link_states
+from jobmill.operators.keyed import replace_rows, upsert
+from jobmill.operators.link_history import LINK_STATE, SUMMARY, checks_by_minute, link_states, minute_summaries
 from jobmill.operators.liveness import classify
-from jobmill.schemas import FLAG, LONG, TEXT, TIME, table
-from jobmill.staging import Scratch
-from jobmill.streaming.live_table import LiveTable, StateTable
-from jobmill.streaming.runner import StreamOptions, run_stream
-from jobmill.warehouse import Warehouse, open_folders
+from jobmill.session import concurrently
+from jobmill.streaming.runner import Batch, Query, Stream, StreamOptions
+from jobmill.warehouse import open_folders
 
 # No answer, forbidden and rate-limited; every status from 500 upwards is a failure too.
 BLOCKED_STATUSES = (0, 403, 429)
 MIN_CHECKS_FOR_OUTAGE = 5
 
 
-def link_state_table(sink: Warehouse) -> StateTable:
-    """The current state of every checked link."""
-    schema = table(url=TEXT, verdict=TEXT, checked_at=TIME, since=TIME, streak=LONG, checks=LONG, revivals=LONG)
-    return StateTable(sink, "link_states", schema, ["url"])
-
-
 def stream_link_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Track each link's verdict and how long it has held, so that one bad check need not delete a job.
 
-    A late check can split a streak anywhere in the past, so all verdicts have to be kept. They are kept
-    in a table rather than in one state value per link, which would grow without bound, and a batch
-    fetches and recomputes only the links that it checked. Returns the states once the stream ends.
+    A late check can split a streak anywhere in the past, so all verdicts have to be kept. Spark's state holds
+    them by link and minute, so that no value grows with a link's history. A batch sums up the minutes that it
+    touched and combines them with their links' other minutes. Returns the states once the stream ends.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    verdict_schema = table(url=TEXT, probed_at=TIME, probe_id=LONG, verdict=TEXT)
-    verdicts = LiveTable(sink, "link_verdicts", verdict_schema, merge=lambda rows: rows, sorted_by="url")
-    states = link_state_table(sink)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            new = scratch.stage(batch)
-            verdicts.commit(new, batch_id)
-            earlier = verdicts.search(new.select("url").distinct(), before=batch_id)
-            states.commit(link_states(earlier.unionByName(new)), batch_id)
+    stream = Stream("link_states", sink, options)
+    minutes, states = stream.own_table("minutes", SUMMARY, ["url"]), stream.table("link_states", LINK_STATE, ["url"])
+
+    def publish(batch: Batch) -> None:
+        links, earlier = batch.rows.select("url").distinct(), minutes.before(batch)
+        revised = upsert(earlier.join(links, "url", "left_semi"), minute_summaries(batch.rows), ["url", "minute"])
+        revised = batch.scratch.stage(revised)
+        concurrently(
+            spark,
+            lambda: minutes.publish(replace_rows(earlier, links, revised)),
+            lambda: states.upsert(batch, link_states(revised)),
+        )
 
     checks = classify(source.read_stream("probes", options.files_per_batch))
-    run_stream(checks.select(*verdict_schema.names), apply_batch, sink, options, link_states=states.read)
+    stream.run(Query(checks_by_minute(checks), publish))
     return states.read()
 
 
@@ -71,18 +66,10 @@ def host_health(probes: DataFrame) -> DataFrame:
     return hours.withColumn("outage", outage)
 
 
-def host_health_table(sink: Warehouse) -> StateTable:
-    """The health of every host in every hour in which it was checked."""
-    schema = table(host=TEXT, window_start=TIME, checks=LONG, failures=LONG, outage=FLAG)
-    return StateTable(sink, "host_health", schema, ["host", "window_start"])
-
-
 def stream_host_health(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Detect the hours in which a site fails or blocks checks, so that outages are not taken for dead jobs."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    windows = host_health_table(sink)
     health = host_health(source.read_stream("probes", options.files_per_batch))
-    run_stream(health, windows.commit, sink, options, host_health=windows.read)
-    return windows.read()
+    return Stream("host_health", sink, options).mirror(health, ["host", "window_start"])

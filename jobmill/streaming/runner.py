@@ -1,12 +1,22 @@
-"""Running a stream, either until it has caught up or for good."""
+"""Running a stream, and publishing what it computes as plain Parquet tables.
 
-from collections.abc import Callable
+What a stream has to remember lies in Spark's keyed state. A micro-batch hands over the keys that it changed, and
+they are upserted into the published table. Upserting them twice changes nothing, so a replay is harmless.
+"""
+
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from jobmill.folders import Folder
-from jobmill.warehouse import LIVE, SUCCESS, Warehouse
+from jobmill.buckets import read_parquet
+from jobmill.operators.keyed import replace_rows, upsert
+from jobmill.staging import Scratch
+from jobmill.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -15,61 +25,116 @@ class StreamOptions:
 
     ``checkpoint_dir``
         Holds its progress and state, by default below ``checkpoints`` in the output folder. Started again
-        with the same folders, a stream resumes.
+        with the same folders, a stream resumes. With a new checkpoint it starts over from the input's tables.
     ``files_per_batch``
         Bounds a micro-batch.
     ``poll_seconds``
         Keeps the stream running. Without it, the stream works off what has arrived and ends.
-    ``plain_tables``
-        Publishes the tables as plain Parquet after every batch, for readers without this library. That
-        rewrites them whole each time.
     """
 
     checkpoint_dir: str | None = None
     files_per_batch: int | None = None
     poll_seconds: int | None = None
-    plain_tables: bool = False
 
 
-def _is_live(sink: Warehouse, name: str) -> bool:
-    path = sink.published_path(name)
-    return path is not None and Folder(sink.spark, path).holds(LIVE)
+class Batch(NamedTuple):
+    """A micro-batch's staged ``rows``, its ``number``, and a ``scratch`` folder that lasts as long as it does."""
 
+    rows: DataFrame
+    number: int
+    scratch: Scratch
 
-def _check_sole_writer(sink: Warehouse, name: str) -> None:
-    """A stream cannot take in what a batch job has published over its table, and must not hide it either."""
-    table = Folder(sink.spark, f"{sink.folder}/{name}")
-    if any(table.holds(f"{version}/{LIVE}") and table.holds(f"{version}/{SUCCESS}") for version in table.names()):
-        raise ValueError(f"{table.path} has been published by another job; start the stream anew in another folder.")
 
+class Query(NamedTuple):
+    """Streaming ``rows`` and what to do with each batch of them. Of several queries, each has a ``name``."""
 
-def run_stream(
-    rows: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
-    sink: Warehouse,
-    options: StreamOptions,
-    **live_tables: Callable[[], DataFrame],
-) -> None:
-    """Hand every micro-batch's new or changed rows to ``apply_batch`` and wait for the stream to end.
+    rows: DataFrame
+    apply: Callable[[Batch], object]
+    name: str = ""
 
-    ``live_tables`` reads the tables that the batches update. The first one names the checkpoint. From the
-    first batch on, an ordinary read of the sink gives these tables as of their last complete batch.
-    """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id)
-        for name, read in live_tables.items():
-            if options.plain_tables:
-                sink.publish(name, read())
-            elif not _is_live(sink, name):
-                _check_sole_writer(sink, name)
-                sink.publish_files(name, lambda path: Folder(sink.spark, path).touch(LIVE))
-
-    checkpoint = options.checkpoint_dir or f"{sink.folder}/checkpoints/{next(iter(live_tables))}"
-    trigger = {"processingTime": f"{options.poll_seconds} seconds"} if options.poll_seconds else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    query = writer.foreachBatch(process).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+@dataclass(frozen=True)
+class Output:
+    """A table that every batch publishes anew. A large one is ``bucketed`` by its keys."""
+
+    sink: Warehouse
+    name: str
+    starting: DataFrame
+    keys: Sequence[str]
+    bucketed: bool
+
+    def _published(self) -> DataFrame:
+        return read_parquet(self.sink.spark, self.sink.current_path(self.name), self.starting.schema)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._published() if self.sink.published_path(self.name) else self.starting
+
+    def before(self, batch: Batch) -> DataFrame:
+        """What a batch builds on: at first the starting rows, then the current version, whoever published it."""
+        return self._published() if batch.number else self.starting
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Replace the table; returns it as read back."""
+        return self.sink.publish(self.name, rows.select(*self.starting.columns), self.keys if self.bucketed else ())
+
+    def upsert(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Replace or insert the rows that a batch changed, one per key; returns the table as read back."""
+        if self.bucketed:
+            return self.publish(replace_rows(self.before(batch), rows.select(*self.keys), rows))
+        return self.publish(upsert(self.before(batch), rows, self.keys))
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job with its output folder. Its ``name`` sets its checkpoint and working tables apart."""
+
+    name: str
+    sink: Warehouse
+    options: StreamOptions
+
+    def table(self, name: str, starting: DataFrame | StructType, keys: Sequence[str], bucketed: bool = True) -> Output:
+        """A table of the output folder, which starts with some rows or is empty and has just a schema."""
+        if isinstance(starting, StructType):
+            starting = self.sink.spark.range(0).select().to(starting.toNullable()).limit(0)
+        return Output(self.sink, name, starting, keys, bucketed)
+
+    def own(self, name: str) -> str:
+        """Where in the output folder the stream keeps something that only it needs."""
+        return f"streams/{self.name}/{name}"
+
+    def own_table(self, name: str, schema: StructType, keys: Sequence[str], bucketed: bool = True) -> Output:
+        """A working table of this stream, which starts empty."""
+        return self.table(self.own(name), schema, keys, bucketed)
+
+    def _start(self, query: Query) -> StreamingQuery:
+        def process(rows: DataFrame, number: int) -> None:
+            with Scratch(self.sink.spark) as scratch:
+                query.apply(Batch(scratch.stage(rows), number, scratch))
+
+        checkpoint = self.options.checkpoint_dir or f"{self.sink.folder}/checkpoints/{self.name}"
+        seconds = self.options.poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        writer = query.rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(process)
+        return writer.option("checkpointLocation", f"{checkpoint}/{query.name}").start()
+
+    def run(self, *queries: Query) -> None:
+        """Run the queries, of which each may feed the next, until they end or one fails.
+
+        To work off what has arrived, they run one after another. Polling queries run side by side.
+        """
+        with ExitStack() as stack:
+            running = []
+            for query in queries:
+                running.append(self._start(query))
+                stack.callback(running[-1].stop)
+                if not self.options.poll_seconds:
+                    running[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in running):
+                pass
+
+    def mirror(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep a streaming aggregate published under the stream's name; returns it once the stream ends."""
+        output = self.table(self.name, aggregate.schema, keys)
+        self.run(Query(aggregate, lambda batch: output.upsert(batch, batch.rows)))
+        return output.read()

@@ -9,62 +9,67 @@ from pyspark.sql import functions as F
 from jobmill.operators import changes
 from jobmill.schemas import JOB_TYPES, LONG, TEXT, TIME, table
 from jobmill.session import concurrently
-from jobmill.staging import Scratch
-from jobmill.streaming.job_table import JobCounters, job_ledger, live_jobs
-from jobmill.streaming.live_table import StateTable
-from jobmill.streaming.runner import StreamOptions, run_stream
-from jobmill.warehouse import Warehouse, open_folders
+from jobmill.streaming.job_table import JobTable, last_changes
+from jobmill.streaming.runner import Batch, Query, Stream, StreamOptions
+from jobmill.warehouse import open_folders
 
+_REJECTED = table(update_id=LONG, sent_at=TIME, op=TEXT, **JOB_TYPES, reason=TEXT)
 _NOT_COUNTED = [name for name in JOB_TYPES if name not in ("url", "cif", "status")]
 
 
-def quarantined_updates(sink: Warehouse) -> StateTable:
-    """The updates without a key or with an unknown operation."""
-    schema = table(update_id=LONG, sent_at=TIME, op=TEXT, **JOB_TYPES, reason=TEXT)
-    return StateTable(sink, "quarantined_updates", schema, ["update_id"])
-
-
 def stream_job_updates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Apply arriving upserts and deletes to the job table; returns the table once the stream ends."""
+    """Apply arriving upserts and deletes to the job table; returns the table once the stream ends.
+
+    Every batch publishes the table, and quarantines the requests without a key or with an unknown operation.
+    """
     source, sink = open_folders(spark, input_dir, output_dir)
-    ledger = job_ledger(sink)
-    ledger.seed(changes.stored_changes(source.read("jobs")))
+    stream = Stream("job_updates", sink, options)
+    jobs = JobTable(stream, source.read("jobs"))
+    quarantine = stream.table("quarantine/updates", _REJECTED, ["update_id"], bucketed=False)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantined_updates(sink).commit(changes.rejected_updates(batch), batch_id)
-        ledger.commit(changes.latest_changes(changes.update_changes(batch)), batch_id)
+    def publish(batch: Batch) -> None:
+        refused = batch.rows.where(F.col("refused_id").isNotNull()).select("request.*")
+        concurrently(spark, lambda: jobs.apply(batch), lambda: quarantine.upsert(batch, refused))
 
     updates = source.read_stream("job_updates", options.files_per_batch)
-    run_stream(updates, apply_batch, sink, options, jobs=lambda: live_jobs(sink))
-    return live_jobs(sink)
+    defective = updates.withColumn("reason", changes.update_defect()).where(F.col("reason").isNotNull())
+    refusals = defective.select(F.col("update_id").alias("refused_id"), F.struct(*_REJECTED.names).alias("request"))
+    requests = changes.update_changes(updates).unionByName(refusals, allowMissingColumns=True)
+    stream.run(Query(last_changes(requests, "refused_id", request=F.first("request")), publish))
+    return jobs.rows.read()
 
 
-def live_job_counts(sink: Warehouse) -> DataFrame:
-    """Every employer's job counts that the stream keeps in ``sink``, as of its last complete batch."""
-    return JobCounters(sink, ["cif"]).read().where(F.col("cif") != "")
+def _recounted(jobs: DataFrame, employers: DataFrame) -> DataFrame:
+    """The job counts of the ``employers``, whose rows add up to the jobs that each had ``at_start``."""
+    stored = jobs.select("cif", "status", F.lit(True).alias("stored"))
+    rows = stored.unionByName(employers, allowMissingColumns=True).where(F.col("cif") != "")
+    return rows.groupBy("cif").agg(
+        F.count("stored").alias("total_jobs"),
+        F.count_if(F.col("status") == "verified").alias("verified_jobs"),
+        (F.count("stored") - F.sum("at_start")).alias("net_change"),
+    )
 
 
 def stream_dashboard_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep every employer's total and verified job counts current as jobs are written, moved and deleted."""
+    """Keep every employer's total and verified job counts current as jobs are written, moved and deleted.
+
+    Every batch publishes them as ``job_counts``. An employer that has lost all its jobs keeps a row of zeros.
+    """
     source, sink = open_folders(spark, input_dir, output_dir)
-    jobs, counters = source.read("jobs"), JobCounters(sink, ["cif"])
-    ledger = job_ledger(sink, "counted_jobs", counted=True)
-    stored = changes.stored_changes(jobs).drop(*_NOT_COUNTED)
-    concurrently(spark, lambda: ledger.seed(stored), lambda: counters.seed(jobs))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            staged = scratch.stage(batch.to(changes.CHANGE))
-            concurrently(
-                spark,
-                lambda: ledger.commit(changes.latest_changes(staged), batch_id),
-                lambda: counters.commit(ledger, staged, batch_id, scratch),
-            )
-
-    updates = changes.update_changes(source.read_stream("job_updates", options.files_per_batch))
-    run_stream(updates.drop(*_NOT_COUNTED), apply_batch, sink, options, job_counts=lambda: live_job_counts(sink))
-    return live_job_counts(sink)
+    stream, stored = Stream("job_counts", sink, options), source.read("jobs").drop(*_NOT_COUNTED)
+    jobs = JobTable(stream, stored, stream.own("jobs"))
+    counts = stream.table("job_counts", _recounted(stored, stored.selectExpr("cif", "1 AS at_start")), ["cif"], False)
+
+    def publish(batch: Batch) -> None:
+        known = counts.before(batch).selectExpr("cif", "total_jobs - net_change AS at_start")
+        counts.publish(_recounted(jobs.apply(batch), known.union(batch.rows.select("named_cif", F.lit(0)))))
+
+    updates = changes.update_changes(source.read_stream("job_updates", options.files_per_batch)).drop(*_NOT_COUNTED)
+    # An upsert introduces its employer even if a later one has replaced it.
+    named = updates.where(F.col("op") == changes.UPSERT).select(F.col("cif").alias("named_cif"))
+    stream.run(Query(last_changes(updates.unionByName(named, allowMissingColumns=True), "named_cif"), publish))
+    return counts.read()

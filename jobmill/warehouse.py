@@ -3,20 +3,21 @@
 A table is either delivered from outside as ``<name>.parquet`` or published by a job as numbered
 versions ``<name>/v000001``, ``<name>/v000002`` and so on. Readers take the newest version that carries
 Spark's ``_SUCCESS`` marker. Nothing is overwritten, so a failed write leaves the previous table in
-place, and a job may publish into the very folder that it reads.
+place, and a job may publish into the very folder that it reads. The job table is published in buckets by
+address, so that later upserts and deletes shuffle only their own rows.
 """
 
 import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from importlib import import_module
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobmill.buckets import MARK_SUCCESS, read_parquet, write_buckets
 from jobmill.folders import Folder
 from jobmill.functions.json_values import STRICT_AND_UNLIMITED
 from jobmill.functions.times import utc_day
@@ -26,12 +27,10 @@ from jobmill.session import prepare
 from jobmill.staging import Scratch, stage
 
 SUCCESS = "_SUCCESS"
-# Marks a version that has no files of its own, but stands for the table that a stream keeps in this folder.
-LIVE = "_LIVE"
 
 _VERSION = re.compile(r"v(\d+)")
 _DAY = "day"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_BUCKET_KEYS = {"jobs": ["url"]}
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -106,12 +105,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Input tables are read with their fixed schema."""
-        path = self.published_path(name)
-        if path and Folder(self.spark, path).holds(LIVE):
-            # Imported late, because the streams build on this module.
-            return import_module("jobmill.streaming.catalog").LIVE_TABLES[name](self)
-        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        return reader.parquet(path or f"{self.folder}/{name}.parquet")
+        return read_parquet(self.spark, self.published_path(name) or f"{self.folder}/{name}.parquet", TABLES.get(name))
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input log as a stream of the files that arrive in ``<name>.parquet``."""
@@ -123,16 +117,19 @@ class Warehouse:
         return reader.parquet(path if Folder(self.spark, path).exists() else f"{self.folder}/{{{name}.parquet}}")
 
     @contextmanager
-    def draft(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+    def draft(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """Write ``rows`` and hand them over as read back. They become current if the block ends well."""
         path = self.next_path(name)
-        rows.write.option(_MARK_SUCCESS, False).parquet(path, self._mode)
-        yield self.spark.read.schema(rows.schema).parquet(path)
+        if keys := bucket_by or _BUCKET_KEYS.get(name):
+            write_buckets(rows, path, keys)
+        else:
+            rows.write.option(MARK_SUCCESS, False).parquet(path, self._mode)
+        yield read_parquet(self.spark, path, rows.schema)
         Folder(self.spark, path).touch(SUCCESS)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's current version and return them as read back."""
-        with self.draft(name, rows) as written:
+        with self.draft(name, rows, bucket_by) as written:
             return written
 
     def publish_files(self, name: str, write: Callable[[str], object]) -> None:
@@ -177,7 +174,7 @@ class Warehouse:
         elif kind.key and self.published_path(kind.name):
             documents = upsert(self.read_json(kind), documents, kind.key)
         path = self.next_path(kind.name)
-        writer = documents.withColumns(day).write.partitionBy(*day).option(_MARK_SUCCESS, True)
+        writer = documents.withColumns(day).write.partitionBy(*day).option(MARK_SUCCESS, True)
         writer.options(ignoreNullFields=not kind.writes_nulls, **_JSON_OPTIONS).json(path, self._mode)
         return self._read_json(kind, [path])
 

@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import pytest
 
 from jobmill.operators import graph, names, similarity
-from jobmill.operators.link_history import link_states
+from jobmill.operators.link_history import checks_by_minute, link_states, minute_summaries
 from jobmill.plans import matching
 from tests.bruteforce import links, postings, reports
 from tests.bruteforce.values import grouped
@@ -64,7 +64,7 @@ def test_streaks_and_revivals_cross_minute_boundaries(spark):
         for link in range(77)
         for number in range(30)
     ]
-    found = link_states(spark.createDataFrame(checks + checks[::5]))
+    found = link_states(minute_summaries(checks_by_minute(spark.createDataFrame(checks + checks[::5]))))
     assert_same_rows(rows_of(found), map(links.link_state, grouped(checks, "url").values()))
 
 

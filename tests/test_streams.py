@@ -2,176 +2,238 @@
 
 import random
 import shutil
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from jobmill.operators.changes import CHANGE
-from jobmill.plans import maintenance
-from jobmill.schemas import LONG, TEXT, table
+from jobmill.plans import sweeps
 from jobmill.sources import directory
-from jobmill.staging import Scratch
 from jobmill.streaming import crawls, discovery, probes, updates
-from jobmill.streaming.job_table import affected_history, job_ledger
-from jobmill.streaming.live_table import MAX_PUSHED_KEYS, LiveTable
-from jobmill.streaming.runner import StreamOptions
+from jobmill.streaming.runner import Stream, StreamOptions
 from jobmill.warehouse import Warehouse
 from tests.bruteforce import employers, expected_rows, reports
 from tests.bruteforce.values import distinct, grouped
-from tests.support import assert_same_rows, day, rows_of, settings, write_rows, write_tables
+from tests.support import assert_same_rows, captured, day, probe, rows_of, write_rows, write_tables
 
 ONE_FILE_PER_BATCH = StreamOptions(files_per_batch=1)
 
 
-@pytest.fixture
-def run_with_a_crash(spark, odd, tmp_path, out, monkeypatch):
-    """Deliver a log in three shuffled files. The second batch dies after publishing, and is replayed."""
-    commit = LiveTable.commit
+class Deliveries:
+    """A copy of an input folder in which some logs start empty and grow a file at a time."""
 
-    def commit_and_die(self, changes, batch_id):
-        commit(self, changes, batch_id)
-        if batch_id == 1:
-            raise InterruptedError("simulated crash")
+    def __init__(self, original, folder, *logs):
+        absent = shutil.ignore_patterns(*(f"{log}.parquet" for log in logs))
+        self.folder, self._files = str(shutil.copytree(original, folder, ignore=absent)), Counter()
+        for log in logs:
+            Path(folder, f"{log}.parquet").mkdir()
 
-    def run(stream, log):
-        folder = shutil.copytree(odd.folder, tmp_path / "in", ignore=shutil.ignore_patterns(f"{log}.parquet"))
-        rows = random.Random(0).sample(odd[log], len(odd[log]))
+    def add(self, log, rows):
+        self._files[log] += 1
+        write_rows(f"{self.folder}/{log}.parquet/{self._files[log]}.parquet", log, rows)
+
+
+def thirds(rows):
+    shuffled = random.Random(0).sample(rows, len(rows))
+    return [shuffled[number::3] for number in range(3)]
 
-        def deliver(number):
-            write_rows(folder / f"{log}.parquet" / f"{number}.parquet", log, rows[number::3])
 
-        deliver(0)
-        deliver(1)
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Run a stream until the first batch for which a test holds has done all its work, but is not committed."""
+    run = Stream.run
+
+    def start(is_last, stream, *arguments, **options):
+        def mortal(query):
+            def apply_and_die(batch):
+                query.apply(batch)
+                if is_last(query, batch):
+                    raise InterruptedError("simulated crash")
+
+            return query._replace(apply=apply_and_die)
+
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-            patch.setattr(LiveTable, "commit", commit_and_die)
-            stream(spark, folder, out.folder, ONE_FILE_PER_BATCH)
-        deliver(2)
-        result = rows_of(stream(spark, folder, out.folder, ONE_FILE_PER_BATCH))
+            patch.setattr(Stream, "run", lambda self, *queries: run(self, *map(mortal, queries)))
+            stream(*arguments, **options)
+
+    return start
 
-        assert len(list(Path(out.folder).glob("checkpoints/*/commits/[0-9]"))) == 3
+
+@pytest.fixture
+def run_with_a_crash(spark, odd, tmp_path, out, stop_after):
+    """Deliver a log in three shuffled files. The second batch dies after publishing, and is replayed."""
+
+    def run(stream, log):
+        inputs, (first, second, third) = Deliveries(odd.folder, tmp_path / "in", log), thirds(odd[log])
+        arguments = spark, inputs.folder, out.folder
+        inputs.add(log, first)
+        inputs.add(log, second)
+        stop_after(lambda _, batch: batch.number == 1, stream, *arguments, ONE_FILE_PER_BATCH)
+        inputs.add(log, third)
+        result = rows_of(stream(*arguments, ONE_FILE_PER_BATCH))
+
+        assert {commit.name for commit in Path(out.folder).glob("checkpoints/**/commits/[0-9]")} == set("012")
         assert_same_rows(result, expected_rows(stream, odd))
-        assert_same_rows(rows_of(stream(spark, folder, out.folder)), result)
+        assert_same_rows(rows_of(stream(*arguments)), result)
         return result
 
     return run
 
 
 @pytest.mark.parametrize(
-    ("stream", "log"),
+    ("stream", "log", "table"),
     [
-        (updates.stream_dashboard_counts, "job_updates"),
-        (probes.stream_link_state, "probes"),
-        (probes.stream_host_health, "probes"),
-        (discovery.stream_new_postings, "raw_postings"),
-        (discovery.stream_links_to_details, "captures"),
+        (updates.stream_dashboard_counts, "job_updates", "job_counts"),
+        (probes.stream_link_state, "probes", "link_states"),
+        (probes.stream_host_health, "probes", "host_health"),
+        (discovery.stream_new_postings, "raw_postings", "new_postings"),
+        (discovery.stream_links_to_details, "captures", "board_links"),
     ],
 )
-def test_streams_survive_disorder_and_a_crash(run_with_a_crash, stream, log):
-    assert run_with_a_crash(stream, log)
+def test_streams_survive_disorder_and_a_crash_and_publish_plain_parquet(run_with_a_crash, out, stream, log, table):
+    result = run_with_a_crash(stream, log)
+    assert result
+    assert_same_rows(pq.read_table(out.current_path(table)).to_pylist(), result)
 
 
 def test_the_update_stream_quarantines_each_bad_request_once(run_with_a_crash, odd, out):
     run_with_a_crash(updates.stream_job_updates, "job_updates")
     keys = {"upsert": "url", "delete_url": "url", "delete_cif": "cif"}
     bad = [update for update in distinct(odd["job_updates"], "update_id") if not update.get(keys.get(update["op"]))]
-    assert_same_rows(rows_of(updates.quarantined_updates(out).read().drop("reason")), bad)
+    assert_same_rows(rows_of(out.read("quarantine/updates").drop("reason")), bad)
 
 
-def test_the_ingest_stream_keeps_companies_dashboard_and_quarantine_current(run_with_a_crash, odd, out):
-    jobs = run_with_a_crash(crawls.stream_ingest_jobs, "crawl_runs")
-
+def assert_side_outputs_are_current(odd, out, jobs):
     marked = grouped(odd["crawl_runs"], "cif run_ts")
     released = {name: odd[name] for name in ("targets", "snapshot_files", "companies")}
     released["captures"] = [row for row in odd["captures"] if (row["cif"], row["run_ts"]) in marked]
     companies = list(employers.refresh_companies(released))
-    assert_same_rows(rows_of(crawls.live_companies(out)), companies)
+    assert_same_rows(rows_of(out.read("companies")), companies)
     assert_same_rows(rows_of(out.read("dashboard")), reports.employer_dashboard({"companies": companies, "jobs": jobs}))
 
     runs = employers.resolve_companies(released)
     unresolved = [{"cif": run["cif"], "run_ts": run["run_ts"], "reason": run["error"]} for run in runs if run["error"]]
-    assert_same_rows(rows_of(crawls.quarantined_runs(out).read().where("reason != 'not_a_target'")), unresolved)
+    assert_same_rows(rows_of(out.read("quarantine/runs").where("reason != 'not_a_target'")), unresolved)
 
 
-@pytest.mark.parametrize("options", [StreamOptions(), StreamOptions(plain_tables=True)])
-def test_an_ordinary_read_follows_every_batch(spark, odd, tmp_path, out, options):
-    folder = shutil.copytree(odd.folder, tmp_path / "in", ignore=shutil.ignore_patterns("job_updates.parquet"))
-    for number, end in enumerate((50, 100)):
-        write_rows(folder / "job_updates.parquet" / f"{number}.parquet", "job_updates", odd["job_updates"][:end])
-        updates.stream_job_updates(spark, folder, out.folder, options)
+def test_the_ingest_stream_keeps_companies_dashboard_and_quarantine_current(run_with_a_crash, odd, out):
+    assert_side_outputs_are_current(odd, out, run_with_a_crash(crawls.stream_ingest_jobs, "crawl_runs"))
+
+
+def test_the_lifecycle_survives_disorder_between_its_streams_and_a_crash(spark, odd, tmp_path, stop_after):
+    inputs = Deliveries(odd.folder, tmp_path / "in", "crawl_runs", "probes")
+    arguments, tables = (spark, inputs.folder, inputs.folder), Warehouse(spark, inputs.folder)
+    for number, (markers, checks) in enumerate(zip(thirds(odd["crawl_runs"]), thirds(odd["probes"]), strict=True)):
+        inputs.add("crawl_runs", markers)
+        inputs.add("probes", checks)
+        if number == 1:
+            stop_after(lambda query, _: query.name == "tables", crawls.stream_job_lifecycle, *arguments)
+        else:
+            jobs = rows_of(crawls.stream_job_lifecycle(*arguments))
+
+    assert_same_rows(jobs, expected_rows(crawls.stream_job_lifecycle, odd))
+    assert_side_outputs_are_current(odd, tables, jobs)
+    gone = {job["url"] for job in expected_rows(crawls.stream_ingest_jobs, odd)} - {job["url"] for job in jobs}
+    assert gone and gone <= {row.url for row in tables.read("swept_urls").collect()}
+
+
+def test_every_batch_publishes_the_job_table_as_plain_parquet(spark, odd, tmp_path, out):
+    inputs = Deliveries(odd.folder, tmp_path / "in", "job_updates")
+    for end in (50, 100):
+        inputs.add("job_updates", odd["job_updates"][:end])
+        updates.stream_job_updates(spark, inputs.folder, out.folder)
         so_far = {"jobs": odd["jobs"], "job_updates": odd["job_updates"][:end]}
-        assert_same_rows(rows_of(out.read("jobs")), expected_rows(updates.stream_job_updates, so_far))
+        published = pq.read_table(out.current_path("jobs")).to_pylist()
+        assert_same_rows(published, expected_rows(updates.stream_job_updates, so_far))
 
 
-def test_a_batch_job_sees_the_stream_and_is_not_silently_undone(spark, tmp_path):
-    folder = write_tables(tmp_path, jobs=[{"url": "a", "cif": "1"}])
-    log = tmp_path / "log"
-    shutil.copytree(folder, log, ignore=shutil.ignore_patterns("job_updates.parquet", "log"))
-    requests = [{"op": "delete_url", "url": "a"}, {"op": "upsert", "url": "b"}, {"op": "upsert", "url": "c"}]
-    requests = [{"update_id": number, "sent_at": day(2), **request} for number, request in enumerate(requests)]
-    write_rows(log / "job_updates.parquet" / "0.parquet", "job_updates", requests[:2])
-    updates.stream_job_updates(spark, log, folder)
-    assert [job.url for job in maintenance.normalize_jobs(spark, folder, folder).collect()] == ["b"]
+def urls(rows):
+    return "".join(sorted(row.url[-1] for row in rows.collect()))
 
-    write_rows(log / "job_updates.parquet" / "1.parquet", "job_updates", requests[2:])
-    with pytest.raises(StreamingQueryException, match="published by another job"):
-        updates.stream_job_updates(spark, log, folder)
 
+def upserts(*urls_and_days):
+    return [{"update_id": number, "sent_at": day(number), "op": "upsert", "url": url} for url, number in urls_and_days]
 
-def rows_scanned(rows):
-    """How many rows the scans of a plan without adaptive execution hand on."""
-    rows.collect()
-    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
 
+def test_a_stream_goes_on_after_a_sweep_and_keeps_its_deletions(spark, tmp_path):
+    closed = [probe(number, url, 200, "Job expired") for number, url in enumerate("abc")]
+    original = write_tables(tmp_path / "original", jobs=[{"url": "a"}], probes=closed)
+    inputs = Deliveries(original, tmp_path / "in", "job_updates")
+    arguments = spark, inputs.folder, inputs.folder
+    inputs.add("job_updates", upserts(("b", 5), ("c", 6), ("d", 7)))
+    assert urls(updates.stream_job_updates(*arguments)) == "abcd"
+    assert urls(sweeps.sweep_expired_jobs(*arguments)) == "d"
 
-def test_a_batch_without_a_purge_does_not_read_the_whole_history(spark, out):
-    ledger, size = job_ledger(out, counted=True), 400_000
-    ledger.seed(spark.range(size).selectExpr("string(id) AS url", "string(id % 1000) AS cif", "'stored' AS op"))
-    for batch_id in range(3):
-        batch = spark.sql(f"SELECT '{batch_id + 7}' AS url, 'delete_url' AS op").to(CHANGE)
-        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            history = affected_history(ledger, batch, batch_id, Scratch(spark))
-            assert history.count() == 1 and rows_scanned(history) < size / 10
-        ledger.commit(batch, batch_id)
+    # Of a repeated, an older and a newer request, only the last brings its job back.
+    inputs.add("job_updates", upserts(("b", 5), ("b", 4), ("c", 8), ("e", 1)))
+    assert urls(updates.stream_job_updates(*arguments)) == "cde"
 
-    purge = spark.sql("SELECT '5' AS purged_cif, 'delete_cif' AS op").to(CHANGE)
-    assert affected_history(ledger, purge, 3, Scratch(spark)).count() == size / 1000
-    assert ledger.search(spark.range(MAX_PUSHED_KEYS + 1).selectExpr("string(id) AS url"), 0).count() > MAX_PUSHED_KEYS
 
-
-def test_a_backlog_too_large_to_broadcast_releases_the_same_captures(spark, odd):
-    source = Warehouse(spark, odd.folder)
-    runs = source.read("crawl_runs").select("cif", "run_ts").distinct()
-    arguments = source.read("captures"), runs, directory.readers()
-    joined, broadcast = (crawls.digest_runs(*arguments, max_broadcast=limit).collect() for limit in (0, 1000))
-    assert joined
-    assert_same_rows((row.asDict() for row in joined), (row.asDict() for row in broadcast))
+def test_a_checkpoint_cannot_be_resumed_in_a_folder_without_its_tables(spark, odd, tmp_path):
+    inputs, options = Deliveries(odd.folder, tmp_path / "in", "probes"), StreamOptions(str(tmp_path / "checkpoint"))
+    inputs.add("probes", odd["probes"][:10])
+    probes.stream_host_health(spark, inputs.folder, tmp_path / "first", options)
+    inputs.add("probes", odd["probes"][10:])
+    with pytest.raises(StreamingQueryException, match="Nothing is published"):
+        probes.stream_host_health(spark, inputs.folder, tmp_path / "second", options)
 
 
 @pytest.fixture
-def totals(out):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+def two_employers(tmp_path):
+    """Made-up employers 1 and 2, each with an advert of that number in runs on the 2nd, 4th and 6th."""
+    responses = []
+    for cif, number in ((cif, number) for cif in "12" for number in (2, 4, 6)):
+        run = {"cif": cif, "run_ts": day(number)}
+        responses.append(("registry_record", f"/{cif}", {"data": {"cui": int(cif), "name": "Acme"}}, run))
+        responses.append(("ats_search", "", {"requisitionList": [{"jobId": cif, "column": ["Casier"]}]}, run))
+    targets = [{"cif": cif, "brand": "Acme", "api_base": "https://ats.example"} for cif in "12"]
+    original = write_tables(tmp_path / "original", captures=captured(*responses), targets=targets)
+    return Deliveries(original, tmp_path / "in", "crawl_runs", "probes")
+
+
+def markers(*runs):
+    return [{"cif": cif, "run_ts": day(number), "completed_at": day(9)} for cif, number in runs]
+
+
+def checks(body, number):
+    address = "https://ats.example/careersection/external/jobdetail.ftl?job="
+    return [{**probe(10 * number + job, f"{address}{job}", 200, body), "probed_at": day(number)} for job in (1, 2)]
 
-    return LiveTable(out, "totals", table(key=TEXT, amount=LONG), add_up, max_parts=2)
 
+def test_only_a_run_after_the_last_expiry_brings_a_swept_job_back(spark, two_employers, out):
+    arguments = spark, two_employers.folder, out.folder
+    two_employers.add("probes", checks("Job expired", 4))
+    assert urls(crawls.stream_job_lifecycle(*arguments)) == ""
 
-def one_more(spark):
-    return spark.sql("SELECT 'a' AS key, 1 AS amount")
+    two_employers.add("probes", checks("Apply now", 5))
+    two_employers.add("crawl_runs", markers(("1", 2), ("1", 4), ("2", 6)))
+    assert urls(crawls.stream_job_lifecycle(*arguments)) == "2" and urls(out.read("swept_urls")) == "1"
 
 
-def test_replays_and_full_copies_never_count_twice(spark, totals):
-    for batch_id in (0, 0, 1, 2, 2, 3, 4):
-        totals.commit(one_more(spark), batch_id)
-        assert totals.read().collect() == [("a", batch_id + 1)]
-    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 1
+def test_dry_runs_and_single_employers_use_up_no_run_and_no_check(spark, two_employers, out):
+    arguments = spark, two_employers.folder, out.folder
+    two_employers.add("probes", checks("Job expired", 4))
+    two_employers.add("crawl_runs", markers(("1", 2), ("2", 2)))
+    assert urls(crawls.stream_ingest_and_check(*arguments, cif="1")) == urls(out.read("dead_urls")) == "1"
+    assert urls(crawls.stream_ingest_and_check(*arguments)) == urls(out.read("dead_urls")) == "12"
+    assert urls(crawls.stream_job_lifecycle(*arguments, cif="1")) == "2"
+    assert urls(crawls.stream_job_lifecycle(*arguments)) == "" and urls(out.read("swept_urls")) == "12"
+    assert out.read("dashboard").groupBy().sum("total_jobs").first() == (0,)
 
 
-@pytest.mark.parametrize("batch_id", [0, 3])
-def test_a_foreign_checkpoint_can_neither_rewind_the_table_nor_leave_a_gap(spark, totals, batch_id):
-    totals.commit(one_more(spark), 0)
-    totals.commit(one_more(spark), 1)
-    with pytest.raises(ValueError, match="do not belong together"):
-        totals.commit(one_more(spark), batch_id)
+def test_polling_queries_feed_one_another_and_stop_together(spark, two_employers, out, stop_after):
+    two_employers.add("crawl_runs", markers(("1", 2)))
+    arguments = spark, two_employers.folder, out.folder, StreamOptions(poll_seconds=1)
+    stop_after(lambda query, _: query.name == "tables", crawls.stream_ingest_jobs, *arguments)
+    assert urls(out.read("jobs")) == "1" and spark.streams.active == []
+
+
+def test_a_backlog_too_large_to_broadcast_releases_the_same_captures(spark, odd):
+    source = Warehouse(spark, odd.folder)
+    runs = source.read("crawl_runs").select("cif", "run_ts").distinct()
+    arguments = source.read("captures"), runs, directory.readers()
+    joined, broadcast = (crawls.digest_runs(*arguments, max_broadcast=limit).collect() for limit in (0, 1000))
+    assert joined
+    assert_same_rows((row.asDict() for row in joined), (row.asDict() for row in broadcast))
