@@ -1,4 +1,7 @@
-"""The daily ingest: check each employer, collect its adverts, normalize them and store them."""
+"""The daily ingest: check each employer, collect its adverts, normalize them and store them.
+
+Every ingest works for all employers at once, or with ``cif`` for the one that is crawled under that tax id.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,11 +13,12 @@ from pyspark.sql import functions as F
 from jobmill.functions.times import on_days, utc_day
 from jobmill.operators import collectors, employers, handed_in
 from jobmill.operators.changes import apply_changes, effective_expiries, run_changes, sweep_changes
-from jobmill.operators.keyed import upsert
 from jobmill.operators.liveness import daily_expiries, vanished_jobs
+from jobmill.operators.lookups import select_jobs
 from jobmill.operators.postings import jobs_of_active_runs
 from jobmill.operators.quality import validate_jobs
 from jobmill.operators.reports import run_summary
+from jobmill.operators.store import put_jobs
 from jobmill.plans.employers import cached_snapshots, publish_companies, publish_snapshots
 from jobmill.plans.sweeps import publish_sweep
 from jobmill.restart import Run
@@ -66,10 +70,10 @@ def harvest(source: Warehouse, digested: DataFrame, vocabulary: Vocabulary, scra
 
 
 def _harvest_period(
-    source: Warehouse, first_day: date | None, last_day: date | None, **further_readers: BodyReader
+    source: Warehouse, first_day: date | None, last_day: date | None, cif: str | None, **further_readers: BodyReader
 ) -> Harvest:
     vocabulary = load_vocabulary(source.read("vocabulary"))
-    captures = in_period(source.read("captures"), first_day, last_day)
+    captures = in_period(select_jobs(source.read("captures"), cif), first_day, last_day)
     digested = digest(captures, {**harvest_readers(vocabulary), **further_readers})
     return harvest(source, digested, vocabulary, Scratch(source.spark))
 
@@ -89,9 +93,11 @@ def _side_outputs(sink: Warehouse, crop: Harvest, targets: DataFrame, companies:
     ]
 
 
-def _ingest(source: Warehouse, sink: Warehouse, first_day: date | None, last_day: date | None) -> DataFrame:
+def _ingest(
+    source: Warehouse, sink: Warehouse, first_day: date | None, last_day: date | None, cif: str | None
+) -> DataFrame:
     stored, targets = source.read("jobs"), source.read("targets")
-    crop = _harvest_period(source, first_day, last_day, **directory.readers())
+    crop = _harvest_period(source, first_day, last_day, cif, **directory.readers())
     with sink.draft("jobs", apply_changes(stored, crop.changes())) as ingested:
         concurrently(
             source.spark,
@@ -108,6 +114,7 @@ def ingest_jobs(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
     """Apply every crawl run, or those of some UTC days, to the job table in their order; returns the new table.
 
@@ -119,13 +126,15 @@ def ingest_jobs(
     whole ingest has finished. After a stop, running the job again gives the same tables.
     """
     with Run(spark, "ingest_jobs", output_dir) as run:
-        return _ingest(*run.folders(input_dir), first_day, last_day)
+        return _ingest(*run.folders(input_dir), first_day, last_day, cif)
 
 
-def ingest_run_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_run_summary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cif: str | None = None
+) -> DataFrame:
     """Publish what an ingest does for each active run, without changing the job table."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    stored, crop = source.read("jobs"), _harvest_period(source, None, None)
+    stored, crop = source.read("jobs"), _harvest_period(source, None, None, cif)
     ingested = apply_changes(stored, crop.changes())
     return sink.publish("run_summary", run_summary(crop.runs, crop.postings, stored, ingested))
 
@@ -136,10 +145,12 @@ def export_job_batches(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
     """Publish each active run's jobs as a JSON batch; returns what the files of those days hold, as read back."""
     source, sink = open_folders(spark, input_dir, output_dir)
-    return batch_totals(_publish_batches(sink, _harvest_period(source, first_day, last_day), source.read("targets")))
+    crop = _harvest_period(source, first_day, last_day, cif)
+    return batch_totals(_publish_batches(sink, crop, source.read("targets")))
 
 
 def daily_cycle(
@@ -149,19 +160,20 @@ def daily_cycle(
     delete: bool = False,
     first_day: date | None = None,
     last_day: date | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
     """Ingest the runs, then find the jobs whose link answers 404; they go only if ``delete`` is set.
 
     The sweep starts from the published result of the ingest, and a restart after the ingest resumes there.
     """
     with Run(spark, "daily_cycle", output_dir) as run:
-        step = f"ingest-{first_day}-{last_day}"
+        step = f"ingest-{first_day}-{last_day}-{cif and cif.encode().hex()}"
         if not run.has_finished(step):
-            _ingest(*run.folders(input_dir, step), first_day, last_day)
+            _ingest(*run.folders(input_dir, step), first_day, last_day, cif)
             run.finish(step)
         ingested, sink = run.folders(run.output_dir, "sweep")
-        jobs = ingested.read("jobs")
-        return publish_sweep(sink, jobs, vanished_jobs(jobs, Warehouse(spark, input_dir).read("probes")), delete)
+        jobs, probes = ingested.read("jobs"), Warehouse(spark, input_dir).read("probes")
+        return publish_sweep(sink, jobs, vanished_jobs(select_jobs(jobs, cif), probes), delete)
 
 
 def ingest_and_sweep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -175,24 +187,35 @@ def _days_with_rows(source: Warehouse, first_day: date | None, last_day: date |
     return crawled.union(probed).select(utc_day(F.col("time")).alias("day")).distinct()
 
 
+def _first_open_day(finished: DataFrame, cif: str | None, delete: bool) -> date | None:
+    """The day after the last one that was finished for all employers or for ``cif``, and swept if that is asked."""
+    covered = finished.where(F.col("cif").isNull() | F.col("cif").eqNullSafe(cif))
+    (last,) = (covered.where("swept") if delete else covered).agg(F.max("day")).first()
+    return last and last + timedelta(days=1)
+
+
 def apply_new_days(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     last_day: date | None = None,
     delete: bool = False,
+    cif: str | None = None,
 ) -> DataFrame:
     """Apply the runs and then the content checks of each day after those finished; returns the job table.
 
-    A swept job returns only if a later run collects it. The checks delete only if ``delete`` is set. The first
-    call starts from the input's tables, later ones from those published. However many days are new, they are
-    one history of ordered changes, so the job table is written once and no other day's bodies are read.
+    A swept job returns only if a later run collects it. The first call starts from the input's tables, later
+    ones from those published. However many days are new, they are one history of ordered changes, so the job
+    table is written once and no other day's bodies are read.
+
+    The checks delete only if ``delete`` is set. Days of a dry run stay open for the next call that deletes, and
+    days applied for one ``cif`` stay open for the other employers: such a call applies them again, in full.
     """
     with Run(spark, "apply_new_days", output_dir) as run:
         (source, sink), (published, _) = run.folders(input_dir), run.folders(run.output_dir)
         resumes = published.published_path(_FINISHED_DAYS) is not None
         finished = published.read(_FINISHED_DAYS) if resumes else None
-        first_day = finished.agg(F.max("day")).first()[0] + timedelta(days=1) if resumes else None
+        first_day = _first_open_day(finished, cif, delete) if resumes else None
         tables = published if resumes else source
         days = stage(_days_with_rows(source, first_day, last_day))
         if (last_day := days.agg(F.max("day")).first()[0]) is None:
@@ -200,37 +223,45 @@ def apply_new_days(
 
         probes = source.read("probes").where(on_days(F.col("probed_at"), first_day, last_day))
         crop, expiries = concurrently(
-            spark, lambda: _harvest_period(source, first_day, last_day), lambda: stage(daily_expiries(probes))
+            spark, lambda: _harvest_period(source, first_day, last_day, cif), lambda: stage(daily_expiries(probes))
         )
         stored = tables.read("jobs")
-        dead = effective_expiries(stored, crop.changes(), expiries)
-        changes = crop.changes().unionByName(sweep_changes(expiries)) if delete else crop.changes()
+        dead = select_jobs(effective_expiries(stored, crop.changes(), expiries), cif)
+        deletions = sweep_changes(expiries if cif is None else dead)
+        changes = crop.changes().unionByName(deletions) if delete else crop.changes()
         with sink.draft("jobs", apply_changes(stored, changes)) as jobs:
             concurrently(
                 spark,
                 *_side_outputs(sink, crop, source.read("targets"), tables.read("companies")),
                 lambda: sink.publish("deleted_urls" if delete else "dead_urls", dead),
             )
-        sink.publish(_FINISHED_DAYS, finished.union(days) if resumes else days)
+        applied = days.withColumns({"cif": F.lit(cif).cast("string"), "swept": F.lit(delete)})
+        sink.publish(_FINISHED_DAYS, finished.union(applied) if resumes else applied)
         return jobs
 
 
 def ingest_day_by_day(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_day: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_day: date | None = None,
+    cif: str | None = None,
 ) -> DataFrame:
     """Apply each new day's crawl and link checks with deletion switched on; returns the job table."""
-    return apply_new_days(spark, input_dir, output_dir, last_day, delete=True)
+    return apply_new_days(spark, input_dir, output_dir, last_day, delete=True, cif=cif)
 
 
-def ingest_raw_postings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_raw_postings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cif: str | None = None
+) -> DataFrame:
     """Load the postings of collectors that keep no pages into the job table; returns the new table.
 
     Also publishes the rejected postings, the rules of the job model that loaded jobs still break, and each
     employer's counts.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    vocabulary = load_vocabulary(source.read("vocabulary"))
-    judged = stage(handed_in.judged_jobs(source.read("raw_postings"), source.read("companies"), vocabulary))
+    vocabulary, postings = load_vocabulary(source.read("vocabulary")), select_jobs(source.read("raw_postings"), cif)
+    judged = stage(handed_in.judged_jobs(postings, source.read("companies"), vocabulary))
     loaded = stage(handed_in.winners(accepted(judged)).select(*JOB_COLUMNS))
     concurrently(
         spark,
@@ -238,4 +269,4 @@ def ingest_raw_postings(spark: SparkSession, input_dir: str, output_dir: str | N
         lambda: sink.publish("loaded_job_defects", validate_jobs(loaded)),
         lambda: sink.publish("load_summary", handed_in.load_summary(judged, loaded)),
     )
-    return sink.publish("jobs", upsert(source.read("jobs"), loaded, ["url"]))
+    return sink.publish("jobs", put_jobs(source.read("jobs"), loaded))

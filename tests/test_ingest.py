@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from jobmill.plans import extraction, ingest
+from jobmill.schemas import TABLES
 from jobmill.sinks.envelopes import JOB_BATCHES, batch_totals
 from jobmill.sinks.snapshots import SNAPSHOTS, snapshot_summaries
 from jobmill.warehouse import Warehouse
-from tests.bruteforce import employers, handed_in, links, pages, store
+from tests.bruteforce import employers, expected_rows, handed_in, links, pages, store
 from tests.support import assert_same_rows, captured, day, json_lines, rows_of, write_tables
 
 
@@ -146,3 +147,31 @@ def test_every_handed_in_posting_is_accounted_for(spark, odd, out):
     assert sorted(row.posting_id for row in out.read("quarantine/raw_postings").collect()) == rejected
     totals = out.read("load_summary").groupBy().sum().first()
     assert totals == (len(read), len(rejected), len(accepted) - loaded, loaded)
+
+
+def test_a_dry_run_leaves_the_days_checks_for_the_next_sweep(spark, odd, out):
+    assert_same_rows(rows_of(ingest.apply_new_days(spark, odd.folder, out.folder)), store.ingest_jobs(odd))
+    assert not out.read("dead_urls").isEmpty()
+    assert_same_rows(rows_of(ingest.ingest_day_by_day(spark, odd.folder, out.folder)), links.ingest_day_by_day(odd))
+
+
+def of_one_employer(tables, log, cif):
+    """The tables with only one employer's rows in a log."""
+    return {name: [row for row in tables[name] if name != log or row["cif"] == cif] for name in TABLES}
+
+
+@pytest.mark.parametrize(
+    ("job", "log"), [(ingest.ingest_jobs, "captures"), (ingest.ingest_raw_postings, "raw_postings")]
+)
+def test_one_employer_can_be_ingested_alone(spark, odd, job, log):
+    expected = expected_rows(job, of_one_employer(odd, log, "100001"))
+    assert any(row not in odd["jobs"] for row in expected) and expected != expected_rows(job, odd)
+    assert_same_rows(rows_of(job(spark, odd.folder, cif="100001")), expected)
+
+
+def test_one_employers_days_stay_open_for_the_others(spark, odd, out):
+    alone = {job["url"] for job in rows_of(ingest.ingest_day_by_day(spark, odd.folder, out.folder, cif="100001"))}
+    ingested = store.ingest_jobs(of_one_employer(odd, "captures", "100001"))
+    assert alone <= {job["url"] for job in ingested}
+    assert {job["cif"] for job in ingested if job["url"] not in alone} == {"100001"}
+    assert_same_rows(rows_of(ingest.ingest_day_by_day(spark, odd.folder, out.folder)), links.ingest_day_by_day(odd))
