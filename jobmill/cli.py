@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import ModuleType, UnionType
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from jobmill.plans import (
     learning,
     maintenance,
     matching,
+    recovery,
     reports,
     sweeps,
 )
@@ -33,7 +34,8 @@ from jobmill.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (ingest, extraction, employers, enrichment, maintenance, sweeps, audits, matching, reports, learning)
+_TABLE_MODULES = (ingest, extraction, employers, enrichment, maintenance, sweeps, recovery)
+_REPORT_MODULES = (audits, matching, reports, learning)
 _STREAM_MODULES = (crawls, updates, probes, discovery)
 
 
@@ -45,7 +47,7 @@ def _is_job(member: object, module: ModuleType) -> bool:
 
 def jobs() -> dict[str, Job]:
     """Every job, by name."""
-    modules = _BATCH_MODULES + _STREAM_MODULES
+    modules = _TABLE_MODULES + _REPORT_MODULES + _STREAM_MODULES
     return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 
@@ -56,11 +58,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type) ->
             _add_option(parser, field.name, field.type)
     elif annotation is bool:
         parser.add_argument(flag, action="store_true")
-    elif get_origin(annotation) is Sequence:
-        parser.add_argument(flag, nargs="+")
     else:
-        kind = get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
-        parser.add_argument(flag, type=kind.fromisoformat if kind in (date, datetime) else kind)
+        kind = next(iter(get_args(annotation)), annotation)
+        parse = kind.fromisoformat if kind in (date, datetime) else kind
+        parser.add_argument(flag, type=parse, nargs="+" if get_origin(annotation) is Sequence else None)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -19,6 +19,11 @@ def whole_units(micros: Column, unit: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
+def instant(time: datetime) -> Column:
+    """A time as a literal; one without a zone is in UTC."""
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=UTC))
+
+
 def utc_day(time: Column) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(whole_units(F.unix_micros(time), MICROS_PER_DAY).cast("int"))

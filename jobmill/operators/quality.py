@@ -19,19 +19,21 @@ from jobmill.staging import stage
 
 JOB_STATUSES = ("scraped", "tested", "verified", "published")
 JSON_KINDS = ("ats_search", "registry_record", "registry_search", "directory", "job_search")
+LINK = whole(f"https?://(?!/){NOT_SPACE}++")
+TAX_ID = whole(r"\d{6,9}")
 
 
 def broken_job_rules() -> dict[str, Column]:
     """The job model. A null condition breaks no rule, so optional fields may be null but not ``''``."""
     title, company, status = F.col("title"), F.col("company"), F.col("status")
     return {
-        "url": ~F.col("url").rlike(whole(f"https?://(?!/){NOT_SPACE}++")),
+        "url": ~F.col("url").rlike(LINK),
         "title_missing": ~is_filled(title),
         "title_untrimmed": title != trim(title),
         "title_html": title.rlike(HTML_TAG),
         "title_long": F.length(title) > MAX_TITLE,
         "company_case": company != F.upper(company),
-        "cif": ~F.col("cif").rlike(whole(r"\d{6,9}")),
+        "cif": ~F.col("cif").rlike(TAX_ID),
         "tags_count": F.size("tags") > MAX_TAGS,
         "tags_case": F.exists("tags", lambda tag: tag != F.lower(tag)),
         "tags_diacritics": decompose(F.array_join("tags", " ")).rlike(COMBINING_MARK),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
-from jobmill.operators import quality
+from jobmill.operators import integrity, quality
 from jobmill.operators.keyed import drop_copies
 from jobmill.plans.extraction import staged_result_pages
 from jobmill.schemas import RUN
@@ -20,6 +20,17 @@ def validate_jobs(spark: SparkSession, input_dir: str, output_dir: str | None =
     return sink.publish("job_violations", quality.validate_jobs(source.read("jobs")))
 
 
+def audit_store_integrity(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one row per stored company, job or target and rule of the store that it breaks.
+
+    Companies have to keep their model, jobs have to belong to a stored company of their name, and every target
+    has to be stored.
+    """
+    source, sink = open_folders(spark, input_dir, output_dir)
+    violations = integrity.store_violations(source.read("companies"), source.read("jobs"), source.read("targets"))
+    return sink.publish("store_violations", violations)
+
+
 def validate_companies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit every submitted company document against the company model."""
     submissions = parse_submissions(Warehouse(spark, input_dir).read("company_docs"))

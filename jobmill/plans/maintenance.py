@@ -1,6 +1,7 @@
 """Jobs that rewrite, back up and restore the job table."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,14 @@ from jobmill.operators.employers import count_by_company
 from jobmill.operators.lookups import select_jobs
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
-from jobmill.sinks.envelopes import BACKUPS, backed_up_jobs, job_backups
+from jobmill.sinks.envelopes import BACKUPS, KEPT_BACKUPS, backed_up_jobs, job_backups
 from jobmill.sources.backups import backup_headers, newest_backups, parse_backups, read_published_backups
 from jobmill.sources.files import accepted, rejected
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import stage
 from jobmill.warehouse import Warehouse, open_folders
 
-# Backups carry a fixed time unless the caller names one, so that a rerun writes the same documents.
-DEFAULT_BACKUP_TIME = datetime(2026, 1, 15, 6, tzinfo=UTC)
+ROUND_TRIP_TIME = datetime(2026, 1, 15, 6, tzinfo=UTC)
 
 
 def upsert_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,19 +69,32 @@ def backup_jobs(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    extracted_at: datetime = DEFAULT_BACKUP_TIME,
+    extracted_at: datetime | None = None,
     cif: str | None = None,
 ) -> DataFrame:
-    """Back up every employer's jobs as JSON, or those of ``cif``; returns them as read back."""
+    """Back up every employer's jobs as JSON, or those of ``cif``; returns them as read back.
+
+    The backups are stamped with ``extracted_at``, by default the present.
+    """
     source, sink = open_folders(spark, input_dir, output_dir)
-    return backed_up_jobs(publish_backups(sink, source.read("jobs"), extracted_at, cif))
+    return backed_up_jobs(publish_backups(sink, source.read("jobs"), extracted_at or datetime.now(UTC), cif))
+
+
+def backup_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prove that backups read back without loss. They bear a fixed time, so that two proofs can be compared."""
+    return backup_jobs(spark, input_dir, output_dir, ROUND_TRIP_TIME)
 
 
 def backup_files(source: Warehouse, backups_dir: str | None) -> DataFrame:
-    """The operators' backup files, or the backups that were published in ``backups_dir``."""
-    if backups_dir:
-        return read_published_backups(source.spark, BACKUPS.name, Warehouse(source.spark, backups_dir).json_paths(BACKUPS.name))
-    return source.read("job_files").where(F.col("kind") == "backup")
+    """The operators' backup files, or the ``backups`` and ``kept_backups`` that were published in ``backups_dir``."""
+    if not backups_dir:
+        return source.read("job_files").where(F.col("kind") == "backup")
+    folder = Warehouse(source.spark, backups_dir)
+    names = [kind.name for kind in (BACKUPS, KEPT_BACKUPS) if folder.published_path(kind.name)]
+    if not names:
+        raise FileNotFoundError(f"No backups are published in {folder.folder}")
+    files = (read_published_backups(source.spark, name, folder.json_paths(name)) for name in names)
+    return reduce(DataFrame.union, files)
 
 
 def restore_jobs(
@@ -89,13 +102,16 @@ def restore_jobs(
 ) -> DataFrame:
     """Rebuild the job table from each employer's newest backup; ``file_path`` tells where a job was found.
 
-    The backups are the operators' files, or what ``backup_jobs`` published in ``backups_dir``. Corrupt
-    files and entries without an address are quarantined.
+    The backups are the operators' files, or those published in ``backups_dir``. There, every backup that a sweep
+    has kept counts as well, since it is the only record of the jobs that the sweep deleted. Corrupt files and
+    entries without an address are quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
     backups = parse_backups(backup_files(source, backups_dir))
     headers = backup_headers(backups)
-    entries = backups.entries(stage(newest_backups(accepted(headers))))
+    is_kept = F.lit(bool(backups_dir)) & F.col("file_path").startswith(f"{KEPT_BACKUPS.name}/")
+    counted = newest_backups(accepted(headers).where(~is_kept)).unionByName(accepted(headers).where(is_kept))
+    entries = backups.entries(stage(counted))
     unaddressed = entries.withColumn("reason", F.when(~is_filled(F.col("entry.url")), "no_url"))
     restored = store.jobs_from_backups(entries)
     concurrently(

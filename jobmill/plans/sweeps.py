@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.operators import history, liveness
-from jobmill.operators.employers import count_by_company
 from jobmill.operators.keyed import drop_copies, lookup
 from jobmill.operators.lookups import select_jobs
 from jobmill.operators.store import delete_jobs_by_url
 from jobmill.plans.extraction import merge_sources, staged_result_pages
-from jobmill.plans.maintenance import DEFAULT_BACKUP_TIME, backup_files, publish_backups
-from jobmill.restart import Run
+from jobmill.plans.maintenance import backup_files
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks import envelopes
@@ -24,7 +22,7 @@ from jobmill.sources import portal
 from jobmill.sources.backups import NO_JOBS, backup_headers, newest_backups, parse_backups
 from jobmill.sources.files import read_json_files, rejected
 from jobmill.sources.url_lists import explicit_list, parse_url_lists
-from jobmill.staging import Scratch, stage
+from jobmill.staging import stage
 from jobmill.warehouse import Warehouse, open_folders
 
 
@@ -193,8 +191,8 @@ def check_backed_up_jobs(
 ) -> DataFrame:
     """Check whether each link in the newest backup of every employer, or of ``cif``, is reachable.
 
-    The backups are the operators' files, or what ``backup_jobs`` published in ``backups_dir``. Corrupt
-    files are quarantined.
+    The backups are the operators' files, or those that were published in ``backups_dir``. Corrupt files are
+    quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
     backups = parse_backups(backup_files(source, backups_dir), ["url"])
@@ -215,46 +213,6 @@ def verify_backed_up_jobs(spark: SparkSession, input_dir: str, output_dir: str |
     return check_backed_up_jobs(spark, input_dir, output_dir, delete=True)
 
 
-def backup_and_check_jobs(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    cif: str | None = None,
-    extracted_at: datetime = DEFAULT_BACKUP_TIME,
-    delete: bool = False,
-) -> DataFrame:
-    """Back up the jobs of every employer, or of ``cif``, and check each link in the files just written.
-
-    A dry run publishes all backups. With ``delete``, the unreachable jobs go, and only the backups that hold
-    one are published, as ``kept_backups`` and before the job table. They replace no backup of another time.
-    """
-    with Run(spark, "backup_and_check_jobs", output_dir) as run, Scratch(spark) as scratch:
-        source, sink = run.folders(input_dir)
-        jobs = source.read("jobs")
-        backups = publish_backups(Warehouse(spark, scratch.path) if delete else sink, jobs, extracted_at, cif)
-        links = envelopes.backed_up_jobs(backups).select("cif", "url")
-        judged = stage(liveness.judge_links(links, source.read("probes"), liveness.REACHABILITY))
-        dead = judged.where(F.col("verdict") == liveness.EXPIRED).select("url", "cif", "http_status")
-        if delete:
-            needed = lookup(backups, dead.select("cif").distinct(), ["cif"], "left_semi")
-            sink.publish_json(envelopes.KEPT_BACKUPS, needed)
-        remaining = publish_sweep(sink, jobs, dead, delete)
-    return count_by_company(liveness.liveness_summary(judged, "cif"), remaining, "cif", "remaining").select(
-        "cif",
-        F.col("total").alias("backed_up"),
-        F.col("active").alias("reachable"),
-        F.col("expired").alias("deleted" if delete else "unreachable"),
-        "unprobed",
-        "remaining",
-        ((F.col("expired") > 0) | F.lit(not delete)).alias("backup_kept"),
-    )
-
-
-def backup_and_verify_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Back up all jobs, delete the unreachable ones and keep the backups that hold them; returns the counts."""
-    return backup_and_check_jobs(spark, input_dir, output_dir, delete=True)
-
-
 def check_published_jobs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, delete: bool = False
 ) -> DataFrame:

@@ -11,13 +11,15 @@ class Run:
     """One run of a job, or the continuation of the run that was stopped in the same output folder.
 
     Every step notes the versions that it publishes in a journal below ``runs/<job>``, and never takes them
-    for its input. A restarted step therefore starts from the same tables as its first attempt.
+    for its input. A restarted step therefore starts from the same tables as its first attempt. Runs are
+    numbered, and a restart keeps its run's ``name``.
     """
 
     def __init__(self, spark: SparkSession, job: str, output_dir: str | None):
         self._sink = Warehouse(spark, output_dir or Scratch(spark).path)
         self._journal = Folder(spark, self._sink.unfinished_path(f"runs/{job}"))
         self.output_dir = self._sink.folder
+        self.name = self._journal.path.rpartition("/")[2]
 
     def __enter__(self) -> "Run":
         return self

@@ -5,13 +5,14 @@ An employer may own a third of the table, so a large bundle is split into number
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from jobmill.operators.keyed import lookup
+from jobmill.functions.times import instant
+from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.operators.liveness import ERROR, EXPIRED
 from jobmill.schemas import JOB_COLUMNS, JOB_TYPES, LONG, TEXT, TEXTS, TIME, json_name, table
 from jobmill.warehouse import Documents
@@ -28,7 +29,12 @@ JOB_BATCHES = Documents(
     dated_by="scrapedAt",
 )
 BACKUPS = Documents("backups", table(extractedAt=TIME, cif=TEXT, count=LONG, **_PIECE, jobs=_JOBS))
-KEPT_BACKUPS = Documents("kept_backups", BACKUPS.schema, key=("cif", "extractedAt"), dated_by="extractedAt")
+KEPT_BACKUPS = Documents(
+    "kept_backups",
+    table(extractedAt=TIME, run=TEXT, cif=TEXT, count=LONG, **_PIECE, deletedUrls=TEXTS, jobs=_JOBS),
+    key=("cif", "extractedAt", "run"),
+    dated_by="extractedAt",
+)
 DELISTED_LINKS = Documents("delisted_links", table(cif=TEXT, **_PIECE, urls=TEXTS))
 EXPIRY_REPORTS = Documents(
     "expiry_reports",
@@ -44,10 +50,6 @@ EXPIRY_REPORTS = Documents(
 )
 
 
-def _instant(time: datetime) -> Column:
-    return F.lit(time if time.tzinfo else time.replace(tzinfo=UTC))
-
-
 def _job_document() -> Column:
     return F.struct(*(F.col(name).alias(json_name(name)) for name in JOB_COLUMNS))
 
@@ -109,18 +111,40 @@ def batch_totals(batches: DataFrame) -> DataFrame:
 def job_backups(jobs: DataFrame, extracted_at: datetime, piece_size: int = PIECE_SIZE) -> DataFrame:
     """A ``BACKUPS`` document for every employer that has jobs."""
     bundles = _bundle_jobs(jobs.where(F.col("cif") != ""), ["cif"], piece_size)
-    return bundles.select(_instant(extracted_at).alias("extractedAt"), "*")
+    return bundles.select(instant(extracted_at).alias("extractedAt"), "*")
 
 
-def backed_up_jobs(backups: DataFrame) -> DataFrame:
+def backed_up_jobs(backups: DataFrame, *further: Column | str) -> DataFrame:
     """The jobs in ``BACKUPS`` documents, each with its backup's ``extracted_at`` and ``job_count``."""
     return backups.withColumn("job", F.explode("jobs")).select(
         *(F.col("job")[json_name(name)].alias(name) for name in JOB_COLUMNS),
         F.col("extractedAt").alias("extracted_at"),
         F.col("count").alias("job_count"),
+        *further,
     )
 
 
+def backed_up_links(backups: DataFrame) -> DataFrame:
+    """Every ``url`` in ``BACKUPS`` documents, with the ``cif`` and the ``piece`` that hold it."""
+    return backups.select("cif", "piece", F.explode("jobs.url").alias("url"))
+
+
+def kept_backups(backups: DataFrame, deleted_links: DataFrame, run: str) -> DataFrame:
+    """The whole backups of the employers that a ``run`` deletes from, each piece with a note of what it loses."""
+    losses = deleted_links.groupBy("cif", "piece").agg(F.sort_array(F.collect_list("url")).alias("deletedUrls"))
+    pieces = backups.select("cif", "piece").join(losses, ["cif", "piece"], "left")
+    needed = lookup(pieces, deleted_links.select("cif").distinct(), ["cif"], "left_semi")
+    return backups.join(needed, ["cif", "piece"]).withColumn("run", F.lit(run))
+
+
+def swept_jobs(kept: DataFrame) -> DataFrame:
+    """The jobs that were deleted by the sweep of the newest ``KEPT_BACKUPS`` document that holds them."""
+    jobs = backed_up_jobs(kept, "run", F.array_contains("deletedUrls", F.col("job.url")).alias("deleted"))
+    sweep = ["extracted_at", "run"]
+    newest = first_per_key(jobs.select("url", *sweep), ["url"], [F.desc(name) for name in sweep])
+    return jobs.where("deleted").join(newest, ["url", *sweep], "left_semi").drop("run", "deleted")
+
+
 def expiry_reports(findings: DataFrame, reported_at: datetime, piece_size: int = PIECE_SIZE) -> DataFrame:
     """An ``EXPIRY_REPORTS`` document for every employer with an expired job."""
 
@@ -130,4 +154,4 @@ def expiry_reports(findings: DataFrame, reported_at: datetime, piece_size: int =
     summary = F.struct("total", "active", "expired", F.col("errors").alias("error")).alias("summary")
     pieces = findings.groupBy("cif", summary, *_piece_numbers(F.col("expired") + F.col("errors"), piece_size))
     reports = pieces.agg(listed(EXPIRED, "title").alias("expiredJobs"), listed(ERROR, "error").alias("errorJobs"))
-    return reports.select(_instant(reported_at).alias("timestamp"), "*")
+    return reports.select(instant(reported_at).alias("timestamp"), "*")

@@ -142,6 +142,26 @@ def backup_and_verify_jobs(tables):
         yield {"cif": cif, "backed_up": len(jobs), **checked, **outcome}
 
 
+def restore_swept_jobs(tables):
+    jobs, last = tables["jobs"], Latest(classify_by_reachability(tables))
+    for time in map(v.instant, ("2026-01-09T06:00:00Z", "2026-01-16T06:00:00Z")):
+        latest = Latest(check for check in classify_by_reachability(tables) if check["probed_at"] < time)
+        sizes = Counter(job["cif"] for job in jobs)
+        dead = {job["url"]: job for job in jobs if job["cif"] and latest[job["url"]]["verdict"] == "expired"}
+        jobs = [job for job in jobs if job["url"] not in dead]
+        for url, job in dead.items():
+            state = "restored" if last[url]["verdict"] == "active" else "deleted"
+            yield {**job, "state": state, "extracted_at": time, "job_count": sizes[job["cif"]]}
+    yield from ({**job, "state": "stayed", "extracted_at": None, "job_count": None} for job in jobs)
+
+
+def stream_job_lifecycle(tables):
+    closed = v.grouped([check for check in classify_by_content(tables) if check["verdict"] == "expired"], "url")
+    for job in store.stream_ingest_jobs(tables):
+        if all(job["scraped_at"] and check["probed_at"] < job["scraped_at"] for check in closed.get(job["url"], [])):
+            yield job
+
+
 def verify_backed_up_jobs(tables):
     latest, stored = Latest(classify_by_reachability(tables)), store.stored(tables)
     for cif, file in v.last(store.backups(tables), "cif", "saved_at file_path").items():

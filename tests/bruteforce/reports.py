@@ -4,6 +4,7 @@ import re
 import statistics
 import unicodedata
 from collections import Counter
+from datetime import date
 
 from tests.bruteforce import pages
 from tests.bruteforce import values as v
@@ -31,6 +32,43 @@ def validate_jobs(tables):
         yield from ({"url": job["url"], "rule": rule} for rule in broken if broken[rule])
 
 
+def is_link(text):
+    return re.fullmatch(f"https?://[^{v.BLANKS}/][^{v.BLANKS}]*", text)
+
+
+def is_day(text):
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
+def audit_store_integrity(tables):
+    def sites(addresses):
+        return all(is_link(address) and address[-1] != "/" for address in addresses if address is not None)
+
+    kept_by = {
+        "id": lambda text: re.fullmatch("[0-9]{6,9}", text),
+        "status": ("activ", "suspendat", "inactiv", "radiat").__contains__,
+        "website": sites,
+        "career": sites,
+        "scraper_file": is_link,
+        "last_scraped": is_day,
+    }
+    names, found = {row["id"]: row["company"] for row in tables["companies"]}, []
+    for row in tables["companies"]:
+        broken = {name: row[name] is not None and not keeps(row[name]) for name, keeps in kept_by.items()}
+        broken.update(company_missing=not row["company"], company_case=row["company"] != v.upper(row["company"]))
+        found += [("companies", row["id"], rule) for rule in broken if broken[rule]]
+    for job in (job for job in tables["jobs"] if job["cif"]):
+        if job["cif"] not in names:
+            found.append(("jobs", job["url"], "unknown_company"))
+        elif job["company"] and names[job["cif"]] and job["company"].upper() != names[job["cif"]].upper():
+            found.append(("jobs", job["url"], "company_name"))
+    found += [("targets", row["cif"], "not_stored") for row in tables["targets"] if row["cif"] not in names]
+    return [{"table_name": name, "record_key": key, "rule": rule} for name, key, rule in found]
+
+
 def audit_duplicate_urls(tables):
     for rows in v.grouped(pages.flatten_result_pages(tables), pages.RUN).values():
         urls = [row["url"] for row in rows if row["url"]]

@@ -142,7 +142,7 @@ def clean_tags(tables):
         yield {"url": job["url"], "tags": tags, "changed": tags != job["tags"]}
 
 
-def backup_jobs(tables):
+def backup_round_trip(tables):
     counts, time = Counter(job["cif"] for job in tables["jobs"]), v.instant("2026-01-15T06:00:00Z")
     return [{**job, "extracted_at": time, "job_count": counts[job["cif"]]} for job in tables["jobs"] if job["cif"]]
 

@@ -6,7 +6,18 @@ from functools import cache
 import duckdb
 import pytest
 
-from jobmill.plans import audits, employers, enrichment, extraction, ingest, maintenance, matching, reports, sweeps
+from jobmill.plans import (
+    audits,
+    employers,
+    enrichment,
+    extraction,
+    ingest,
+    maintenance,
+    matching,
+    recovery,
+    reports,
+    sweeps,
+)
 from jobmill.schemas import TABLES
 from jobmill.statements import statement, statement_names
 from jobmill.streaming import crawls, discovery, probes, updates
@@ -58,7 +69,7 @@ JOBS = [
     maintenance.purge_inactive_companies,
     maintenance.normalize_jobs,
     maintenance.clean_tags,
-    maintenance.backup_jobs,
+    maintenance.backup_round_trip,
     maintenance.restore_jobs,
     sweeps.classify_by_content,
     sweeps.classify_by_reachability,
@@ -70,12 +81,14 @@ JOBS = [
     sweeps.check_url_lists,
     sweeps.check_listed_links,
     sweeps.find_delisted_jobs,
-    sweeps.backup_and_verify_jobs,
+    recovery.backup_and_verify_jobs,
+    recovery.restore_swept_jobs,
     sweeps.verify_backed_up_jobs,
     sweeps.sweep_published_jobs,
     sweeps.compare_liveness_policies,
     sweeps.promote_job_status,
     audits.validate_jobs,
+    audits.audit_store_integrity,
     audits.validate_companies,
     audits.audit_directory_entries,
     audits.audit_duplicate_urls,
@@ -99,6 +112,7 @@ JOBS = [
     reports.salary_benchmarks,
     reports.posting_survival,
     crawls.stream_ingest_jobs,
+    crawls.stream_job_lifecycle,
     updates.stream_job_updates,
     updates.stream_dashboard_counts,
     probes.stream_link_state,

@@ -156,7 +156,7 @@ def test_one_employers_backup_can_be_renewed_and_verified(spark, tmp_path, out):
     jobs = [{"url": url, "cif": cif} for url, cif in ("a1", "b1", "c2")]
     probes = [probe(number, url, 404, None, "HEAD") for number, url in enumerate("ac")]
     folder = write_tables(tmp_path / "in", jobs=jobs, probes=probes)
-    maintenance.backup_jobs(spark, folder, out.folder)
+    maintenance.backup_jobs(spark, folder, out.folder, day(15))
     assert maintenance.backup_jobs(spark, folder, out.folder, day(20), cif="1").count() == 2
     saved = sorted((backup["cif"], backup["extractedAt"][:10]) for backup in json_lines(out.current_path("backups")))
     assert saved == [("1", "2026-01-20"), ("2", "2026-01-15")]

@@ -1,14 +1,15 @@
 """A job that publishes into its own input can be stopped after any publication and started again."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from jobmill.folders import Folder
-from jobmill.plans import employers, ingest, sweeps
+from jobmill.plans import employers, ingest, recovery
 from jobmill.warehouse import SUCCESS, Warehouse
-from tests.support import assert_same_rows, json_lines, rows_of
+from tests.support import assert_same_rows, day, json_lines, rows_of
 
 # Each job with the tables after whose publication it is stopped in turn. Of tables that are published side
 # by side, one stands for all.
@@ -16,7 +17,7 @@ STOPS = {
     employers.check_employers: ["employer_checks", "jobs"],
     ingest.ingest_and_sweep: ["companies", "jobs", "deleted_urls", "jobs"],
     ingest.ingest_day_by_day: ["jobs", "finished_days"],
-    sweeps.backup_and_verify_jobs: ["deleted_urls", "jobs"],
+    partial(recovery.backup_and_verify_jobs, extracted_at=day(15)): ["deleted_urls", "jobs"],
 }
 
 
