@@ -31,6 +31,7 @@ _MAX_LANGUAGE_BIAS = 3
 _NAME_TERMS = 4
 # Bounds on a kinship leave this much room for the rounding of its summands.
 _ROUNDING = 1e-4
+_WITHIN_REACH = "title_reach * title_tail + text_reach * text_tail >= 1"
 # A term that every advert has, so that its counts are those of the whole corpus.
 _ANY_ADVERT = ""
 
@@ -128,11 +129,12 @@ def _likely_pairs(ranked: DataFrame) -> DataFrame:
     return lookup(ranked, foremost.drop("mass"), ["term"], "inner").where("parent_rank > rank")
 
 
-def _possible_pairs(ranked: DataFrame, known: DataFrame) -> DataFrame:
-    """Every title with all more common ones that could reach its ``known`` kinship, or else the least one.
+def _prefixes(ranked: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The terms by which a title could reach its ``known`` kinship, or else the least one, and be reached.
 
     With all terms ordered from the rarest on, two titles owe their kinship to the tails of their vectors from
     the first shared term on, so the product of the tails' lengths bounds it (Anastasiu and Karypis 2014).
+    A seeker's ``reach`` is its tails as a share of the kinship that it needs.
     """
     counted = lookup(ranked, ranked.groupBy("term").count(), ["term"], "inner")
     onward = Window.partitionBy("node").orderBy(F.desc("count"), "term")
@@ -140,16 +142,24 @@ def _possible_pairs(ranked: DataFrame, known: DataFrame) -> DataFrame:
     def tail(in_title: bool) -> Column:
         return F.sqrt(F.sum(F.when(F.col("in_title") == in_title, F.col("value") ** 2).otherwise(0.0)).over(onward))
 
-    def within_reach(title_tail: Column, text_tail: Column) -> Column:
-        by_title = _part(F.lit(True)) * F.col("title_tail") * title_tail
-        by_text = _part(F.lit(False)) * F.col("text_tail") * text_tail
-        return by_title + by_text + _ROUNDING >= F.coalesce("kinship", F.lit(MIN_KINSHIP))
-
     tails = stage(counted.withColumns({"title_tail": tail(True), "text_tail": tail(False)}))
-    own = tails.join(known.drop("parent"), "node", "left").where(within_reach(F.lit(1.0), F.lit(1.0)))
-    theirs = tails.selectExpr("term", "node AS parent", "struct(rank, title_tail, text_tail) AS other")
-    met = lookup(own, theirs, ["term"], "inner").where("other.rank > rank")
-    return met.where(within_reach(F.col("other.title_tail"), F.col("other.text_tail")))
+    needed = F.coalesce("kinship", F.lit(MIN_KINSHIP)) - _ROUNDING
+    reach = {
+        "title_reach": _part(F.lit(True)) * F.col("title_tail") / needed,
+        "text_reach": _part(F.lit(False)) * F.col("text_tail") / needed,
+    }
+    seekers = tails.join(known.drop("parent"), "node", "left").withColumns(reach).where("title_reach + text_reach >= 1")
+    farthest = seekers.groupBy("term").agg(*(F.max(name).alias(name) for name in reach))
+    sought = lookup(tails, farthest, ["term"], "inner").where(_WITHIN_REACH)
+    return (
+        seekers.select("term", "node", "rank", *reach),
+        sought.selectExpr("term", "node AS parent", "rank AS parent_rank", "title_tail", "text_tail"),
+    )
+
+
+def _possible_pairs(ranked: DataFrame, known: DataFrame) -> DataFrame:
+    """Every title with all more common ones that could be as close as the ``known`` one. Only prefixes meet."""
+    return lookup(*_prefixes(ranked, known), ["term"], "inner").where(f"parent_rank > rank AND {_WITHIN_REACH}")
 
 
 def _parents(adverts: DataFrame, profiles: DataFrame) -> DataFrame:

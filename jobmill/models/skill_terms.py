@@ -4,11 +4,12 @@ Adverts name skills in recurring frames such as "experience with _ and". The kno
 frames, and whatever else fills them is a candidate (after Riloff and Jones 1999).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.functions.core import let
 from jobmill.operators.keyed import first_per_key, lookup
 from jobmill.staging import stage
 
@@ -36,36 +37,63 @@ def _tokenized(postings: DataFrame) -> DataFrame:
     return first_per_key(described, ["url", "text"], ["posting_id"]).select("cif", padded.alias("tokens"))
 
 
-def _openings(texts: DataFrame) -> DataFrame:
-    """Every word's two tokens before it, and the ``rest`` of its phrase up to and with the break that ends it."""
-    tokens, start = F.col("tokens"), F.col("start")
+def _phrases(texts: DataFrame) -> DataFrame:
+    """The ``tokens`` of every run of words, with the two before it and the break that ends it."""
+    tokens = F.col("tokens")
+
+    def cut_at(breaks: Column) -> Column:
+        openings, closings = (F.slice(breaks, first, F.size(breaks) - 1) for first in (1, 2))
+        return F.zip_with(openings, closings, lambda opening, closing: F.slice(tokens, opening, closing - opening + 2))
+
     breaks = F.filter(F.sequence(F.lit(1), F.size(tokens) - 1), lambda at: tokens[at].isin(_BREAKS))
-    phrases = texts.withColumn("breaks", breaks).select("*", F.posexplode("breaks").alias("number", "stop"))
-    first = F.get("breaks", F.col("number") - 1) + 1
-    words = phrases.withColumn("start", F.explode(F.when(first < F.col("stop"), F.sequence(first, F.col("stop") - 1))))
-    rest = F.slice(tokens, start + 1, F.col("stop") - start + 1)
-    return words.select("cif", tokens[start - 2].alias("lead"), tokens[start - 1].alias("before"), rest.alias("rest"))
+    return texts.select("cif", F.explode(let(breaks, cut_at)).alias("tokens")).where(F.size(tokens) > 3)
+
+
+def _at_every_word(describe: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(2), F.size("tokens") - 2), lambda start: describe(start))
 
 
-def _terms(openings: DataFrame, lengths: Column, known: Sequence[str]) -> DataFrame:
-    """The ``term`` of each of the lengths, the token ``after`` it, and whether it is ``known``."""
-    term = F.array_join(F.slice("rest", 1, F.col("length")), " ")
-    cut = openings.withColumn("length", F.explode(lengths))
-    return cut.withColumns({"term": term, "after": F.col("rest")[F.col("length")], "known": term.isin(list(known))})
+def _opening(start: Column) -> list[Column]:
+    return [F.col("tokens")[start - 2].alias("lead"), F.col("tokens")[start - 1].alias("before")]
 
 
-def _frame_fillers(texts: DataFrame, known: Sequence[str]) -> DataFrame:
-    """How often each employer ``uses`` each term, of any length, in the frames that several known skills fill."""
+def _term(start: Column, end: Column) -> Column:
+    return F.array_join(F.slice("tokens", start + 1, end - start), " ").alias("term")
+
+
+def _frames(phrases: DataFrame, known: Sequence[str]) -> DataFrame:
+    """The frames that several known skills fill."""
     longest_known = max((skill.count(" ") + 1 for skill in known), default=1)
-    openings, words_left = _openings(texts), F.size("rest") - 1
-    short = _terms(openings, F.sequence(F.lit(1), F.least(words_left, F.lit(longest_known))), known)
-    skills = short.where("known").groupBy(*_FRAME).agg(F.count_distinct("term").alias("skills"))
-    frames = stage(skills.where(F.col("skills") >= MIN_FRAME_SKILLS))
 
-    closing = F.filter(F.sequence(F.lit(1), words_left), lambda length: F.col("rest")[length] == F.col("after"))
-    fillers = _terms(lookup(openings, frames, ["lead", "before"], "inner"), closing, known)
+    def short_terms(start: Column) -> Column:
+        def framed(end: Column) -> Column:
+            return F.struct(*_opening(start), _term(start, end), F.col("tokens")[end].alias("after"))
+
+        return F.transform(F.sequence(start + 1, F.least(start + longest_known, F.size("tokens") - 1)), framed)
+
+    uses = phrases.select(F.inline(F.flatten(_at_every_word(short_terms)))).where(F.col("term").isin(list(known)))
+    skills = uses.groupBy(*_FRAME).agg(F.count_distinct("term").alias("skills"))
+    return skills.where(F.col("skills") >= MIN_FRAME_SKILLS)
+
+
+def _frame_fillers(phrases: DataFrame, known: Sequence[str]) -> DataFrame:
+    """How often each employer ``uses`` each term, of any length, in the frames that several known skills fill.
+
+    Words meet the frames as mere positions, and a term is cut from its phrase only once a frame closes behind it.
+    """
+    words = phrases.select("phrase", F.inline(_at_every_word(lambda at: F.struct(*_opening(at), at.alias("start")))))
     frame = F.btrim(F.concat_ws(" ", "lead", "before", F.lit("_"), "after"), F.lit(f" {_EDGE}")).alias("frame")
-    return fillers.groupBy(frame, "term", "known", "cif").agg(F.count("*").alias("uses"))
+    opened = lookup(words, stage(_frames(phrases, known)), ["lead", "before"], "inner")
+    by_phrase = opened.groupBy("phrase").agg(F.collect_list(F.struct("start", "after", frame)).alias("opened"))
+
+    def closed(each: Column) -> Column:
+        later = F.sequence(each["start"] + 1, F.size("tokens") - 1)
+        ends = F.filter(later, lambda end: F.col("tokens")[end] == each["after"])
+        return F.transform(ends, lambda end: F.struct(each["frame"].alias("frame"), _term(each["start"], end)))
+
+    fillers = phrases.join(by_phrase, "phrase").select("cif", F.inline(F.flatten(F.transform("opened", closed))))
+    uses = fillers.groupBy("frame", "term", "cif").agg(F.count("*").alias("uses"))
+    return uses.withColumn("known", F.col("term").isin(list(known)))
 
 
 def _candidates(fillers: DataFrame) -> DataFrame:
@@ -102,5 +130,7 @@ def suggest_skill_terms(postings: DataFrame, known: Sequence[str]) -> DataFrame:
 
     ``confidence`` is how often known skills fill the frames that the term was found in.
     """
-    fillers = stage(_frame_fillers(stage(_tokenized(postings)), known))
+    # The numbers are arbitrary, and staging fixes them before anything refers to them.
+    phrases = stage(_phrases(_tokenized(postings)).withColumn("phrase", F.monotonically_increasing_id()))
+    fillers = stage(_frame_fillers(phrases, known))
     return _without_padded(stage(_candidates(fillers)), known)

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+import time
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
@@ -262,3 +263,26 @@ def test_skills_withheld_from_the_vocabulary_are_found_again(spark, large_sample
     site_tags = {tag for posting in large_sample["raw_postings"] for tag in v.skills_of(posting)}
     assert len(found & withheld) >= 0.9 * len(withheld)
     assert len(found & (withheld | site_tags)) >= 0.9 * len(found)
+
+
+def test_a_text_without_punctuation_costs_no_more_than_its_words(spark):
+    known, filler = ["java", "sql", "excel"], " ".join(f"word{number}" for number in range(100_000))
+    wording = "You have experience with {0} and more. We value knowledge of {0}. {1}"
+    adverts = [
+        {"posting_id": 2 * number + cif, "cif": str(cif), "url": str(cif), "description": wording.format(*parts)}
+        for number, parts in enumerate([("welding", filler), *((skill, "") for skill in known)])
+        for cif in range(2)
+    ]
+    # Giving every word the rest of its phrase would make ten billion tokens.
+    started = time.monotonic()
+    found = skill_terms.suggest_skill_terms(frame(spark, "raw_postings", *adverts), known).collect()
+    assert [row.term for row in found] == ["welding"] and time.monotonic() - started < 60
+
+
+def test_titles_that_share_only_a_light_term_never_meet(spark):
+    terms = "stack(2, 'common', 0.6D, string(id div 2), 0.8D) AS (term, value)"
+    rank = "named_struct('texts', 1L, 'adverts', 1L, 'node', id) AS rank"
+    ranked = spark.range(2000).selectExpr("id AS node", terms, "false AS in_title", rank)
+    nothing_known = spark.range(0).selectExpr("id AS node", "id AS parent", "0D AS kinship")
+    seekers, sought = families._prefixes(ranked, nothing_known)
+    assert seekers.where("term = 'common'").count() == 2000 and seekers.join(sought, "term").count() == 2 * 2000

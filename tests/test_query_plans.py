@@ -12,9 +12,18 @@ from jobmill.plans import audits, enrichment, extraction, reports, sweeps
 from jobmill.plans.ingest import harvest_readers
 from jobmill.sources import registry
 from jobmill.sources.captures import digest
-from jobmill.sources.vocabulary import Vocabulary
+from jobmill.sources.vocabulary import Vocabulary, load_vocabulary
 from jobmill.warehouse import Warehouse
-from tests.support import NO_BROADCAST, frame, operators, physical_plan, settings, write_tables
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    frame,
+    operators,
+    physical_plan,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -131,3 +140,12 @@ def test_single_lookups_reach_the_scan(source, odd):
     companies = lookups.select_companies(source.read("companies"), "id", "1000", prefix=True)
     assert "StringStartsWith(id,1000)" in physical_plan(companies) and companies.count() == 6
     assert lookups.select_companies(source.read("companies"), "id", "1000").isEmpty()
+
+
+def test_a_large_vocabulary_neither_grows_the_plan_nor_changes_the_tags(source):
+    few = load_vocabulary(source.read("vocabulary"))
+    many = Vocabulary(skills_long=(*(f"unheard-of {number}" for number in range(20_000)), *few.skills_long))
+    small, large = (collectors.ats_postings(source.read("captures"), source.read("targets"), v) for v in (few, many))
+    assert len(physical_plan(large)) < 1.1 * len(physical_plan(small))
+    assert any(row["tags"] for row in rows_of(small))
+    assert_same_rows(rows_of(large), rows_of(small))
