@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import let
 from jobmill.llm.arrays import slices
-from jobmill.operators.keyed import lookup
+from jobmill.operators.keyed import free_name, lookup
 from jobmill.staging import stage
 
 T = TypeVar("T")
@@ -44,14 +44,6 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id, text_hash.alias("text_hash")).alias("document")
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """A column name like ``name`` that ``rows`` does not use."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def maybe_among(results: DataFrame, key: Column) -> Column:
     """A Bloom filter's test that holds for every ``document`` of the staged ``results``, and for few other keys.
 

@@ -2,68 +2,103 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import xxhash
 
 from jobmill.functions.markup import decode_references, read_attributes, tokens
 
-CHROME, ARTICLE, MAIN, HIDDEN = "chrome", "article", "main", "hidden"
+ARTICLE, MAIN, HIDDEN = "article", "main", "hidden"
+# How sure its markup makes it that an element only frames the article.
+SUSPECT, LIKELY, CERTAIN = 1, 2, 3
 
 # HTML's elements by what they do: hold other blocks, hold running text, show no text, or frame a page.
 BOXES = frozenset(
     "address article aside body center details dialog div dl fieldset figure footer form header hgroup html main "
     "menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
-_BLOCKS = BOXES | frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = BOXES | HEADINGS | frozenset("blockquote caption dd dt figcaption hr legend li p pre summary".split())
 _HIDDEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template textarea title video".split())
-_CHROME_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
 # The start tags that end an open element without its end tag.
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
-# The words by which a class, id or role names what frames an article.
-_CHROME_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+
+# The words by which a class, id or role names reader comments, adverts and other frames, or just a place or shape.
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement".split())
+_FRAME_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor "
+    "sponsored subscribe widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container inline item left links list panel posts right section signup site "
+    "slot top unit wrap wrapper".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def _is_named_as_chrome(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
-    # With any other word, a header may be that of the article.
-    return not words.isdisjoint(_CHROME_WORDS) or words - {"site", "top"} == {"header"}
-
-
-def _role(tag: str, attribute_text: str) -> str | None:
-    """What an element's own markup says about it."""
-    attributes = read_attributes(attribute_text) if attribute_text and tag != "a" else {}
+def _role(tag: str, attributes: dict[str, str]) -> str | None:
     if tag in _HIDDEN_TAGS or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return HIDDEN
-    if tag not in _BLOCKS or tag in ("html", "body"):
-        return None
-    if tag in _CHROME_TAGS or attributes and _is_named_as_chrome(attributes):
-        return CHROME
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE
     return MAIN if "main" in (tag, attributes.get("role")) else None
 
 
-@dataclass(slots=True)
+def _frame(tag: str, attributes: dict[str, str], in_content: bool) -> int:
+    """How sure it is that a block is a frame: ``top-ad`` says nothing else, while ``market-share`` may mean anything.
+
+    Headings and sections are often named after their subject, and a header inside the content is its own.
+    """
+    if tag in _FRAME_TAGS or tag == "header" and not in_content:
+        return CERTAIN
+    if tag == "form":
+        return LIKELY
+    if not attributes or tag in HEADINGS or tag in ("html", "body"):
+        return 0
+    listed = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in listed]
+
+    def named_only_by(words: frozenset[str]) -> bool:
+        return any(name & words and name - _LAYOUT_WORDS <= words for name in names)
+
+    if named_only_by(_COMMENT_WORDS):
+        return CERTAIN
+    is_site_header = not in_content and any(name - {"site", "top"} == {"header"} for name in names)
+    if is_site_header or named_only_by(_ADVERT_WORDS if tag == "section" else _FRAME_WORDS):
+        return LIKELY
+    return SUSPECT if tag not in ("article", "main") and any(name & _FRAME_WORDS for name in names) else 0
+
+
+@dataclass(slots=True, eq=False)
 class Subtree:
     """A block-level element with the range of blocks that it holds, and a hash of its tags and texts."""
 
     tag: str
-    role: str | None
     start: int
+    parent: "Subtree | None" = None
+    role: str | None = None
+    frame: int = 0
     end: int = 0
     digest: int = 0
     content: list[str] = field(default_factory=list)
 
 
+def with_ancestors(trees: Iterable[Subtree]) -> set[Subtree]:
+    """The subtrees and all that hold one of them."""
+    found = set()
+    for tree in trees:
+        while tree and tree not in found:
+            found.add(tree)
+            tree = tree.parent
+    return found
+
+
 class Outline:
     """A page's ``blocks``, whether each is ``linked`` for the most part, and its ``subtrees``, inner ones first."""
 
@@ -71,16 +106,17 @@ class Outline:
         self.blocks: list[str] = []
         self.linked: list[bool] = []
         self.subtrees: list[Subtree] = []
-        self._open_subtrees = [Subtree("", None, 0)]
+        self._innermost = Subtree("", 0)
         self._path: list[tuple[str, str | None]] = []
         self._open_tags, self._open_roles = Counter(), Counter()
         self._texts: list[str] = []
         self._link_chars = 0
+        self._article_has_body = False
         for closing, tag, attribute_text, text in tokens(html.removeprefix("\ufeff")):
             if closing:
                 self._close(tag)
             elif tag:
-                self._start(tag, attribute_text)
+                self._start(tag, read_attributes(attribute_text) if attribute_text and tag != "a" else {})
             elif not self._open_roles[HIDDEN]:
                 self._texts.append(decode_references(text))
                 if self._open_tags["a"]:
@@ -89,26 +125,40 @@ class Outline:
             self._pop()
         self._end_block()
 
+    def with_descendants(self, trees: Iterable[Subtree]) -> set[Subtree]:
+        """The subtrees and all that they hold."""
+        found = set(trees)
+        for tree in reversed(self.subtrees):
+            if tree.parent in found:
+                found.add(tree)
+        return found
+
     def _end_block(self) -> None:
         if self._texts:
             if block := " ".join("".join(self._texts).split()):
                 self.blocks.append(block)
                 self.linked.append(2 * self._link_chars > len(block))
-                self._open_subtrees[-1].content.append(block)
+                self._innermost.content.append(block)
+                if self._innermost.tag not in HEADINGS and not self._open_tags["header"]:
+                    self._article_has_body = True
             self._texts, self._link_chars = [], 0
 
-    def _start(self, tag: str, attribute_text: str) -> None:
-        role = _role(tag, attribute_text)
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        role = _role(tag, attributes)
         if tag == "br":
             self._texts.append(" ")
         elif tag in _BLOCKS:
             ended = _IMPLIED_ENDS.get(tag, ())
-            while (innermost := self._open_subtrees[-1].tag) == "p" or innermost in ended:
-                self._close(innermost)
-            if tag == "header" and role == CHROME and (self._open_roles[ARTICLE] or self._open_roles[MAIN]):
-                role = None
+            while self._innermost.tag == "p" or self._innermost.tag in ended:
+                self._close(self._innermost.tag)
             self._end_block()
-            self._open_subtrees.append(Subtree(tag, role, len(self.blocks)))
+            frame = _frame(tag, attributes, bool(self._open_roles[ARTICLE] or self._open_roles[MAIN]))
+            if tag == "article" and not self._open_tags[tag]:
+                self._article_has_body = False
+            elif tag == "article" and self._article_has_body:
+                # That is how HTML marks a comment on the outer article.
+                frame = CERTAIN
+            self._innermost = Subtree(tag, len(self.blocks), self._innermost, role, frame)
         self._path.append((tag, role))
         self._open_tags[tag] += 1
         self._open_roles[role] += 1
@@ -125,9 +175,9 @@ class Outline:
         self._open_roles[role] -= 1
         if tag in _BLOCKS:
             self._end_block()
-            subtree = self._open_subtrees.pop()
+            subtree, self._innermost = self._innermost, self._innermost.parent
             if subtree.content:
                 subtree.end = len(self.blocks)
                 subtree.digest = xxhash.xxh3_64_intdigest("\n".join([tag, *subtree.content]).encode())
-                self._open_subtrees[-1].content.append(f"\t{subtree.digest:x}")
+                self._innermost.content.append(f"\t{subtree.digest:x}")
                 self.subtrees.append(subtree)

@@ -129,9 +129,9 @@ def repeated_sentence_removal(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The article of every web page, without its site's template."""
+    """The article of every web page, without its site's template, and how many characters that had on the page."""
     texts = remove_templates(Warehouse(spark, input_dir).read("pages"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_chars")
 
 
 def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:

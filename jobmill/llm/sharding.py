@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import let
-from jobmill.llm.corpus import free_name
+from jobmill.operators.keyed import free_name
 from jobmill.staging import stage
 
 # Slots are numbered in blocks, of which all shards together have about this many.

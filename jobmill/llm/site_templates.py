@@ -1,208 +1,184 @@
 """The main text of web pages, by removing each site's template.
 
-Element subtrees are hashed and counted per host, and those that recur across its pages are deleted.
-No count can find reader comments, or adverts that a host shows only once or twice; they go by their markup.
+Element subtrees are hashed and counted per host, and those that recur across its pages are deleted first. No
+count can find reader comments, or adverts that a host shows only once or twice; they then go by their markup.
 Pages are parsed once for their keys and once to extract, which is cheaper than storing or shuffling their trees.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import accumulate, compress, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays
-from jobmill.llm.corpus import free_name, map_texts, maybe_among, text_bytes
-from jobmill.llm.outline import ARTICLE, BOXES, CHROME, MAIN, Outline, Subtree
-from jobmill.operators.keyed import first_per_key, lookup
+from jobmill.llm.article import Content
+from jobmill.llm.corpus import map_texts, text_bytes
+from jobmill.llm.outline import ARTICLE, BOXES, HEADINGS, MAIN, Outline, Subtree, with_ancestors
+from jobmill.operators.keyed import free_name, lookup
 from jobmill.staging import Scratch, stage
 
+# Templates are broadcast as eight bytes per subtree, so this many take 64 MB.
+MAX_BROADCAST_KEYS = 1 << 23
+
+_STORY_SHINGLE_WORDS = 5
+_SUMMARY = pa.struct({"story": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_EXTRACT = pa.struct({"text": pa.string(), "template_chars": pa.int64()})
+
 
 @dataclass(frozen=True)
 class Recurrence:
     """On how many of a host's different pages a subtree has to stand to be part of its template.
 
-    Every subtree needs ``min_pages``. For a box beside the article that is enough, however large the host, if
-    so many of the pages have different articles; else it may belong to a reprinted one, and needs ``box_share``.
-    Anything that could be part of the article needs ``article_share``, since articles do quote one another.
+    For a box beside the article, ``min_pages`` are enough, however large the host. Anything that could be part of
+    the article also needs ``article_share`` of the pages, since articles do quote one another.
     """
 
     min_pages: int = 3
-    box_share: float = 0.1
     article_share: float = 0.6
 
     def __post_init__(self):
-        if self.min_pages < 2 or not 0 < self.box_share <= self.article_share <= 1:
+        if self.min_pages < 2 or not 0 < self.article_share <= 1:
             raise ValueError("A template needs at least two pages and a positive share of them.")
 
 
 class _Page:
-    """An outline together with the blocks that still count as its text."""
+    """A page's outline, and the ``keys`` by which its subtrees are counted.
+
+    A key is the subtree's hash, with the lowest bit set if it is a box beside the article.
+    """
 
     def __init__(self, html: bytes):
         self._outline = outline = Outline(html.decode())
-        self._kept = bytearray([True]) * len(outline.blocks)
-        sizes = self._sizes()
-        anchors = [tree for tree in outline.subtrees if tree.tag == "h1" or tree.role == MAIN]
-        for tree in (tree for tree in outline.subtrees if tree.role == CHROME):
-            # A form or a "has-sidebar" around the headline and much of the text is only a wrapper.
-            weighty = tree.tag in ("article", "main") or self._dominates(tree, sizes)
-            if not (weighty and any(_holds(tree, anchor) for anchor in anchors)):
-                self._delete(tree.start, tree.end)
-
-    def _sizes(self) -> list[int]:
-        return [0, *accumulate(len(block) * kept for block, kept in zip(self._outline.blocks, self._kept))]
-
-    @staticmethod
-    def _dominates(tree: Subtree, sizes: list[int]) -> bool:
-        return 3 * (sizes[tree.end] - sizes[tree.start]) > sizes[-1]
-
-    def _delete(self, start: int, end: int) -> None:
-        self._kept[start:end] = bytes(end - start)
-
-    def _marked(self) -> bytearray | None:
-        """Which blocks the page itself marks as its article, if any of them is left."""
-        sizes = self._sizes()
-        for role in (ARTICLE, MAIN):
-            marks = bytearray(len(self._kept))
-            for tree in self._outline.subtrees:
-                if tree.role == role and sizes[tree.end] > sizes[tree.start]:
-                    marks[tree.start : tree.end] = b"\1" * (tree.end - tree.start)
-            if any(marks):
-                return marks
-        return None
-
-    def _core(self) -> bytearray:
-        """Which blocks stand for the article: the marked ones, or else the longest."""
-        sizes = [end - start for start, end in pairwise(self._sizes())]
-        longest = max(sizes, default=0)
-        return self._marked() or bytearray(size == longest for size in sizes)
-
-    def _hash(self, chosen: bytearray) -> int:
-        return xxhash.xxh3_64_intdigest("\n".join(compress(self._outline.blocks, chosen)).encode()) >> 1
-
-    def _keys(self) -> list[int]:
-        """Every subtree's hash, with the lowest bit set if it is a box beside the article."""
-        core = [0, *accumulate(self._core())]
-        beside = (tree.tag in BOXES and core[tree.end] == core[tree.start] for tree in self._outline.subtrees)
-        return [tree.digest >> 2 << 1 | box for tree, box in zip(self._outline.subtrees, beside)]
-
-    def summary(self) -> tuple[int, int, list[int], list[int]]:
-        """Hashes of the text and of the article, the keys of all subtrees, and those that the markup leaves."""
-        keys, sizes = self._keys(), self._sizes()
-        standing = {key for tree, key in zip(self._outline.subtrees, keys) if sizes[tree.end] > sizes[tree.start]}
-        return self._hash(self._kept), self._hash(self._core()), sorted(set(keys)), sorted(standing)
-
-    def _around_headline(self) -> list[bool]:
-        """The unlinked blocks of the smallest box with the headlines and a third of the text, or of the page."""
-        sizes, subtrees = self._sizes(), self._outline.subtrees
-        headlines = [tree for tree in subtrees if tree.tag == "h1" and self._kept[tree.start]]
-        boxes = (tree for tree in subtrees if tree.end - tree.start > 1 and self._dominates(tree, sizes))
-        box = headlines and next((tree for tree in boxes if all(_holds(tree, each) for each in headlines)), None)
-        inside = range(box.start, box.end) if box else range(len(self._kept))
-        return [index in inside and not linked for index, linked in enumerate(self._outline.linked)]
-
-    def main_text(self, template: set[int]) -> str:
-        """The blocks of the article that are left without the subtrees of the template."""
-        for tree, key in zip(self._outline.subtrees, self._keys()):
-            if key in template:
-                self._delete(tree.start, tree.end)
-        chosen = map(all, zip(self._kept, self._marked() or self._around_headline()))
-        return "\n".join(compress(self._outline.blocks, chosen))
-
-
-def _holds(tree: Subtree, other: Subtree) -> bool:
-    return tree.start <= other.start and other.end <= tree.end and tree.end - tree.start > 1
-
-
-def _host(url: Column) -> Column:
-    host = F.regexp_extract(url.cast("string"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+        self._untouched = Content(outline)
+        marked = self._untouched.marked(ARTICLE, MAIN)
+        self._content = marked or self._untouched.kept
+        self._longest = max(compress(outline.blocks, self._content), key=len, default="")
+        core = [0, *accumulate(marked or (block == self._longest for block in outline.blocks))]
+        beside = (tree.tag in BOXES and core[tree.end] == core[tree.start] for tree in outline.subtrees)
+        self.keys = np.array([tree.digest >> 2 << 1 | box for tree, box in zip(outline.subtrees, beside)], np.int64)
+
+    def story(self) -> int:
+        """What copies and versions of a page share: its headings, and the MinHash of its longest block."""
+        words = self._longest.split(" ")
+        shingles = zip(*(words[shift:] for shift in range(min(_STORY_SHINGLE_WORDS, len(words)))))
+        lowest = min(map(xxhash.xxh3_64_intdigest, map(str.encode, map(" ".join, shingles))))
+        starts = (tree.start for tree in self._outline.subtrees if tree.tag in HEADINGS and self._content[tree.start])
+        return xxhash.xxh3_64_intdigest("\n".join(self._outline.blocks[at] for at in starts).encode(), lowest) >> 1
+
+    def _deletable(self, recurring: list[Subtree]) -> list[Subtree]:
+        """A marked article keeps its headline, and all its text if a third of it recurs: it has been reprinted."""
+        if not recurring or not (article := self._untouched.marked(ARTICLE)):
+            return recurring
+        inside, covered = [0, *accumulate(article)], bytearray(len(article))
+        headlined = with_ancestors(tree for tree in self._outline.subtrees if tree.tag == "h1" and article[tree.start])
+        recurring = [tree for tree in recurring if tree not in headlined]
+        for tree in recurring:
+            covered[tree.start : tree.end] = article[tree.start : tree.end]
+        lost, whole = (sum(map(len, compress(self._outline.blocks, marks))) for marks in (covered, article))
+        return [tree for tree in recurring if 3 * lost <= whole or inside[tree.end] == inside[tree.start]]
+
+    def extract(self, in_template: Iterable[bool]) -> tuple[str, int]:
+        """The article's text, and how many characters of the page went with the subtrees of the template."""
+        content = Content(self._outline, self._deletable(list(compress(self._outline.subtrees, in_template))))
+        return "\n".join(compress(self._outline.blocks, content.article())), content.deleted_chars
+
+
+def _host() -> Column:
+    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+    host = F.regexp_extract(F.col("url").cast("string"), pattern, 1)
     return F.when(host != "", F.lower(host))
 
 
-def _page_hash() -> Column:
-    """Pages that share it by chance only get further keys of their host's template, which changes nothing."""
-    return F.xxhash64(text_bytes("html"))
+def _summaries(htmls: pa.Array) -> pa.Array:
+    return pa.array([(page.story(), np.unique(page.keys)) for page in map(_Page, htmls.to_pylist())], _SUMMARY)
 
 
-def _summaries(pages: pa.Array) -> pa.Array:
-    keys = pa.list_(pa.int64())
-    layout = pa.struct({"text_hash": pa.int64(), "article_hash": pa.int64(), "subtrees": keys, "standing": keys})
-    return pa.array([_Page(html).summary() for html in pages.to_pylist()], layout)
+def _page_key() -> Column:
+    """Pages that share it by chance only get further keys of their host's template, which changes nothing."""
+    return F.struct(_host().alias("host"), F.xxhash64(text_bytes("url"), text_bytes("html")).alias("hash"))
 
 
 def _summarized(pages: DataFrame) -> DataFrame:
-    """The summary of every page that has a ``host``, with a hash of its markup as ``page``."""
-    layout = "struct<text_hash: bigint, article_hash: bigint, subtrees: array<bigint>, standing: array<bigint>>"
-    summary = map_texts(text_bytes("html"), _summaries, layout).alias("summary")
-    hosted = pages.select(_host(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
-    return hosted.select("host", _page_hash().alias("page"), summary).select("host", "page", "summary.*")
-
-
-def _templates(summaries: DataFrame, recurrence: Recurrence, scratch: Scratch) -> DataFrame:
-    counted = summaries.drop("page", "standing")
-    different = scratch.stage(first_per_key(counted, ["host", "text_hash"], ["subtrees", "article_hash"]))
-    sites = different.groupBy("host").agg(F.count("*").alias("site_pages"))
-    is_box = F.col("subtree") % 2 == 1
-    keys = different.select("host", "article_hash", F.explode("subtrees").alias("subtree"))
-    counts = keys.groupBy("host", "subtree").agg(
-        F.count("*").alias("pages"), F.count_distinct(F.when(is_box, F.col("article_hash"))).alias("articles_beside")
-    )
+    """The ``story`` and the keys of the ``subtrees`` of every ``page`` that has a ``host``."""
+    summary = map_texts(text_bytes("html"), _summaries, "struct<story: bigint, subtrees: array<bigint>>")
+    hosted = pages.where(_host().isNotNull()).select(_page_key().alias("page"), summary.alias("summary"))
+    return hosted.select("page.host", "page", "summary.*")
+
+
+def _templates(summaries: DataFrame, recurrence: Recurrence) -> DataFrame:
+    sites = summaries.groupBy("host").agg(F.count_distinct("story").alias("site_pages"))
+    keys = summaries.select("host", "story", F.explode("subtrees").alias("subtree"))
+    counts = keys.groupBy("host", "subtree").agg(F.count_distinct("story").alias("pages"))
     counts = lookup(counts.where(F.col("pages") >= recurrence.min_pages), sites, ["host"], "inner")
-    share = F.when(is_box, recurrence.box_share).otherwise(recurrence.article_share)
-    recurs = (F.col("articles_beside") >= recurrence.min_pages) | (F.col("pages") / F.col("site_pages") >= share)
-    return counts.where(recurs).select("host", "subtree")
+    is_box, share = F.col("subtree") % 2 == 1, F.col("pages") / F.col("site_pages")
+    return counts.where(is_box | (share >= recurrence.article_share)).drop("site_pages")
 
 
-def _with_main_text(pages: DataFrame, summaries: DataFrame, templates: DataFrame) -> DataFrame:
-    """A page is given only those keys of the template that it holds itself, so a template may have any size.
+def _extracted(pages: DataFrame, extract: Callable[[pa.Array, pa.Array], pa.Array], template: Column) -> DataFrame:
+    name, layout = free_name(pages, "extract"), "struct<text: string, template_chars: bigint>"
+    found = pages.withColumn(name, F.arrow_udf(extract, layout)(text_bytes("html"), template))
+    return found.withColumns({field: F.col(name)[field] for field in _EXTRACT.names}).drop(name)
 
-    Pages from which the template has nothing left to delete go past the join, so they are not shuffled.
-    """
 
-    @F.arrow_udf("string")
-    def main_texts(htmls: pa.Array, page_templates: pa.Array) -> pa.Array:
-        offsets, keys = arrays.list_parts(page_templates)
-        keys = keys.to_numpy()
-        own = (set(keys[start:end].tolist()) for start, end in pairwise(offsets))
-        return pa.array([_Page(html).main_text(each) for html, each in zip(htmls.to_pylist(), own)], pa.string())
+def _by_broadcast(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every task gets all templates as one sorted array, and no page is shuffled."""
+    keys = templates.select(F.xxhash64("host").bitwiseXOR(F.col("subtree"))).toArrow()[0].to_numpy()
+    shared = pages.sparkSession.sparkContext.broadcast(np.sort(keys))
 
-    held = summaries.select("host", "page", F.explode("standing").alias("subtree"))
-    found = lookup(held, templates, ["host", "subtree"], "left_semi").withColumn("document", F.struct("host", "page"))
-    per_page = stage(found.groupBy("document").agg(F.collect_set("subtree").alias("template")))
+    def held(keys: np.ndarray) -> np.ndarray:
+        return shared.value.searchsorted(keys) < shared.value.searchsorted(keys, "right")
 
-    key, template = (free_name(pages, name) for name in per_page.columns)
-    keyed = pages.withColumn(key, F.struct(_host(F.col("url")).alias("host"), _page_hash().alias("page")))
-    concerned = maybe_among(per_page, F.col(key))
-    joined = keyed.where(concerned).join(per_page.toDF(key, template), key, "left").drop(key)
-    every = joined.unionByName(keyed.where(~concerned).drop(key), allowMissingColumns=True)
-    return every.withColumn("text", main_texts(text_bytes("html"), template)).drop(template)
+    def extract(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        hosted = zip(map(_Page, htmls.to_pylist()), hosts.to_pylist())
+        return pa.array([page.extract(held(page.keys ^ host)) for page, host in hosted], _EXTRACT)
+
+    return _extracted(pages, extract, F.xxhash64(_host()))
+
+
+def _by_join(pages: DataFrame, summaries: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every page is joined to those keys of the templates that it holds itself, so they may have any size."""
+
+    def extract(htmls: pa.Array, page_templates: pa.Array) -> pa.Array:
+        offsets, keys = arrays.list_parts(page_templates)
+        own = zip(map(_Page, htmls.to_pylist()), (keys[start:end].to_numpy() for start, end in pairwise(offsets)))
+        return pa.array([page.extract(np.isin(page.keys, template)) for page, template in own], _EXTRACT)
+
+    held = summaries.select("host", "page", F.explode("subtrees").alias("subtree"))
+    found = lookup(held, templates, ["host", "subtree"], "left_semi").groupBy("page").agg(F.collect_set("subtree"))
+    key, template = free_name(pages, "page"), free_name(pages, "template")
+    joined = pages.withColumn(key, _page_key()).join(stage(found.toDF(key, template)), key, "left")
+    return _extracted(joined, extract, F.col(template)).drop(key, template)
 
 
 def find_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """The templates of ``pages`` (``url``, ``html``), as one row for every ``host`` and key of a ``subtree``.
+    """The templates of ``pages`` (``url``, ``html``): every ``host`` and ``subtree`` with its number of ``pages``.
 
-    Copies of a page count once.
+    Copies of a page count once, and so do versions that have its headings and nearly its longest block.
     """
     with Scratch(pages.sparkSession) as scratch:
-        return stage(_templates(_summarized(pages), recurrence, scratch))
+        return stage(_templates(scratch.stage(_summarized(pages)), recurrence))
+
 
+def extract_main_text(pages: DataFrame, templates: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Add the ``text`` of every page, and the ``template_chars`` that went with its host's template.
 
-def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add the ``text`` of every page: the blocks of its article, one per line, without its host's template.
+    The text is the blocks of the article, one per line. Character references are decoded, and the white space
+    inside a block becomes one space. Null or empty ``html`` gives an empty text. A page without a host, or of a
+    host without a template, is cleaned by its markup alone. Every row is kept, repeated ones too. A page of any
+    length is parsed whole, which takes some twenty times its size in memory.
 
-    Character references are decoded, and the white space inside a block becomes one space. Null or empty
-    ``html`` gives an empty text. A page without a host, or of a host without a template, is cleaned by its
-    markup alone. Every row is kept, repeated ones too.
+    Up to ``max_broadcast`` subtrees are broadcast. More are joined to the pages, which gives the same texts.
     """
-    with Scratch(pages.sparkSession) as scratch:
-        return _with_main_text(pages, scratch.stage(_summarized(pages)), templates)
+    if templates.count() <= max_broadcast:
+        return _by_broadcast(pages, templates)
+    return _by_join(pages, _summarized(pages), templates)
 
 
 def remove_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """:func:`extract_main_text` with the templates of ``pages`` themselves, which saves parsing them a third time."""
-    with Scratch(pages.sparkSession) as scratch:
-        summaries = scratch.stage(_summarized(pages))
-        return _with_main_text(pages, summaries, scratch.stage(_templates(summaries, recurrence, scratch)))
+    """:func:`extract_main_text` with the templates of ``pages`` themselves."""
+    return extract_main_text(pages, find_templates(pages, recurrence))

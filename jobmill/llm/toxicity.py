@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
 from jobmill.llm import arrays, crf, minhash
-from jobmill.llm.corpus import free_name, map_texts, text_bytes
-from jobmill.operators.keyed import first_per_key, lookup
+from jobmill.llm.corpus import map_texts, text_bytes
+from jobmill.operators.keyed import first_per_key, free_name, lookup
 from jobmill.staging import Scratch, stage
 
 _STEM_LENGTHS = (4, 5, 6, 7)

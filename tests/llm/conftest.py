@@ -1,6 +1,6 @@
 import pytest
 
-from tests.llm.corpora import in_order, odd_documents, write_corpus
+from tests.llm.corpora import in_order, odd_documents, odd_pages, write_corpus
 from tests.support import FolderTables
 
 
@@ -13,7 +13,8 @@ def odd_corpus(tmp_path_factory):
     items = [{"item_id": number, "text": text} for number, text in enumerate(texts, 5)]
     labels = [{"doc_id": 1, "toxic": None}, {"doc_id": None, "toxic": 1}, *[{"doc_id": 4, "toxic": 0}] * 2]
     folder = tmp_path_factory.mktemp("odd_corpus")
-    return FolderTables(write_corpus(folder, documents=docs, benchmark=[*items, items[0]], labels=labels))
+    benchmark, pages = [*items, items[0]], odd_pages(docs)
+    return FolderTables(write_corpus(folder, documents=docs, benchmark=benchmark, labels=labels, pages=pages))
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from html import escape
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,6 +63,16 @@ def odd_documents():
     return docs
 
 
+def odd_pages(docs):
+    """The documents as articles of two hosts or of none, and pages without markup or without an article."""
+    addresses = ["https://a.example/1", "HTTP://user@A.example:80", "//b.example", "no address", "", None]
+    frame = "<nav><a href=/>Home</a></nav><div class=ad>Buy</div>{}<footer>&copy; Us</footer>"
+    articles = (doc["text"] and f"<article><p>{escape(doc['text']).replace('. ', '.<p>')}</article>" for doc in docs)
+    htmls = [*(article and frame.format(article) for article in articles), frame.format("")]
+    ids = [*(doc["doc_id"] for doc in docs), -1]
+    return [{"page_id": key, "url": addresses[(key or 0) % 6], "html": html} for key, html in zip(ids, htmls)]
+
+
 def in_order(docs):
     """Documents by ascending id, null last."""
     return sorted(docs, key=lambda doc: (doc["doc_id"] is None, doc["doc_id"] or 0))

@@ -2,18 +2,31 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from html import escape, unescape
+from xml.etree import ElementTree
+
+import pytest
 
 from jobmill.llm.queries import page_texts
 from jobmill.llm.site_templates import extract_main_text, find_templates
 from tests.llm.corpora import prose, table, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, rows_of, settings
+
+
+def numbered(pages):
+    return [{"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)]
+
+
+@pytest.fixture
+def extracted(spark, tmp_path):
+    """The texts that the job gives for some addresses and pages."""
 
+    def run(pages):
+        texts = page_texts(spark, write_corpus(tmp_path, pages=numbered(pages)))
+        return [row["text"] for row in sorted(rows_of(texts), key=lambda row: row["page_id"])]
 
-def extracted(spark, pages):
-    rows = [{"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)]
-    frame = table(spark, rows, "pages")
-    return [row["text"] for row in rows_of(extract_main_text(frame, find_templates(frame)).orderBy("page_id"))]
+    return run
 
 
 def line(rng, words=25):
@@ -28,54 +41,50 @@ def unmarked_page(blocks, box="Opening hours: nine to five", last="Sign up for o
 
 def test_sample_pages_give_their_articles(spark, corpus):
     def expected(page):
-        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        article = "".join(re.findall("(?s)<article>(.*)</article>", page["html"] or ""))
         blocks = (" ".join(unescape(re.sub("<[^>]*>", "", part)).split()) for part in re.split("</?(?:p|h1)>", article))
         text = "\n".join(filter(None, blocks))
         return {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
 
-    assert_same_rows(rows_of(page_texts(spark, corpus.folder)), map(expected, corpus["pages"]))
+    assert_same_rows(rows_of(page_texts(spark, corpus.folder).drop("template_chars")), map(expected, corpus["pages"]))
 
 
-def test_recurring_subtrees_go_only_on_their_own_host(spark):
+def test_recurring_subtrees_go_only_on_their_own_host(extracted):
     rng = random.Random(13)
     articles = [[line(rng), line(rng)] for _ in range(20)]
     pages = [(f"https://A.example:80/{n}", unmarked_page(articles[n], f"Offer {n % 4}")) for n in range(20)]
-    texts = extracted(spark, [*pages, ("https://b.example/", pages[0][1]), (None, pages[0][1])])
+    texts = extracted([*pages, ("https://b.example/", pages[0][1]), (None, pages[0][1])])
     assert texts[:20] == ["\n".join(blocks) for blocks in articles]
     assert texts[20] == texts[21] and texts[20].startswith("The Daily Site\nNews\nSport\n")
 
 
-def test_copied_articles_and_quoted_paragraphs_are_no_template(spark):
+def test_copied_articles_and_quoted_paragraphs_are_no_template(extracted):
     rng = random.Random(14)
     quote, copied = line(rng), [line(rng), line(rng)]
     articles = [copied] * 30 + [[line(rng, 40), quote] for _ in range(5)] + [[line(rng)] for _ in range(9)]
-    texts = extracted(spark, [("http://a.example/", unmarked_page(blocks)) for blocks in articles])
+    texts = extracted([("http://a.example/", unmarked_page(blocks)) for blocks in articles])
     assert texts == ["\n".join(blocks) for blocks in articles]
 
 
-def test_rotating_boxes_go_however_large_the_host(spark, tmp_path):
+def test_rotating_boxes_go_however_large_the_host(extracted):
     rng = random.Random(15)
     articles = [[line(rng), line(rng)] for _ in range(602)]
     # Every offer stands on three pages, but the last on only two.
     pages = [(f"https://a.example/{n}", unmarked_page(blocks, f"Offer {n // 3}")) for n, blocks in enumerate(articles)]
     expected = ["\n".join(blocks if n < 600 else [*blocks, "Offer 200"]) for n, blocks in enumerate(articles)]
-    assert extracted(spark, pages) == expected
+    assert extracted(pages) == expected
 
-    rows = [{"page_id": number, "url": url, "html": html} for number, (url, html) in enumerate(pages)]
-    texts = page_texts(spark, str(write_corpus(tmp_path, pages=rows)))
-    assert [row["text"] for row in rows_of(texts.orderBy("page_id"))] == expected
 
-
-def test_a_reprinted_article_keeps_its_own_boxes(spark):
+def test_a_reprinted_article_keeps_its_own_boxes(extracted):
     rng = random.Random(16)
     leads = [line(rng)] * 5 + [line(rng) for _ in range(95)]
     facts = ["Own table"] * 5 + [f"Table {n}" for n in range(95)]
     htmls = (f"<div><p>{leads[n]}<div>{facts[n]}</div></div><div>Offer {n % 20}</div>" for n in range(100))
-    texts = extracted(spark, [("https://a.example/", html) for html in htmls])
+    texts = extracted([("https://a.example/", html) for html in htmls])
     assert texts == [f"{lead}\n{fact}" for lead, fact in zip(leads, facts)]
 
 
-def test_single_pages_are_cleaned_by_their_markup(spark):
+def test_single_pages_are_cleaned_by_their_markup(extracted):
     cases = [
         (None, ""),
         ("", ""),
@@ -90,4 +99,88 @@ def test_single_pages_are_cleaned_by_their_markup(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table><p>cut <a href='", "a\nb\nc\ncut"),
         ("<div>" * 5000 + "word " * 100_000, ("word " * 100_000).strip()),
     ]
-    assert extracted(spark, [("no address", html) for html, _ in cases]) == [text for _, text in cases]
+    assert extracted([("no address", html) for html, _ in cases]) == [text for _, text in cases]
+
+
+def test_names_never_cost_the_article_its_text(extracted):
+    story, remark = "<h2>Title</h2><p>Body</p>", "A remark that is much longer than the article"
+    cases = [
+        (f"<article>{story}<h2 id=market-share>Share</h2><h2 id=comments>Notes</h2></article>", "\nShare\nNotes"),
+        (f"<article>{story}<section id=social-impact>A</section><section id=cookies>B</section></article>", "\nA\nB"),
+        (f"<article>{story}<p class=market-share>9%<ul class=share-bar><li>Mail</ul></article>", "\n9%"),
+        (f"<div class=content-sidebar-wrap><article>{story}</article><aside>More</aside></div><p>{remark}", ""),
+        (f"<form><nav>Menu</nav><article>{story}<form>{remark}</form></article></form>", ""),
+        (f"<h1>Site</h1><article class='post tag-social-media'>{story}</article><p>{remark}", ""),
+        ("<article><div class=header><h1>Title</h1></div>Body<section class=ad>Buy</section></article>", ""),
+        (f"<article>{story}<section><article><h1>Ann</h1>{remark}</article></section></article>", ""),
+        (f"<article>{story}<section id=comments><h3>Replies</h3>{remark}</section></article>", ""),
+        ("<article><h1>Title</h1><article>Body</article></article>", ""),
+        (f"<article>{story}</article><div class=sidebar><article>{remark}</article></div>", ""),
+        (f"<div><h1>Title</h1>Body<p>{remark}</div><div id=related-reads><article>Other", f"\n{remark}"),
+        (f"<div class=content-sidebar-wrap>{story}<div id=related-work><h3>W</h3></div></div>", "\nW"),
+    ]
+    assert extracted([(None, html) for html, _ in cases]) == [f"Title\nBody{rest}" for _, rest in cases]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_versions_of_one_article_are_no_template(extracted, tag):
+    rng = random.Random(19)
+    long, short = line(rng, 200), line(rng)
+    versions = [["Title", f"{long} Revision {number}", short, f"Updated on day {number}"] for number in range(3)]
+    htmls = (f"<{tag}><h1>{title}</h1><p>{'<p>'.join(rest)}</{tag}>" for title, *rest in versions)
+    assert extracted([("https://a.example/", html) for html in htmls]) == ["\n".join(each) for each in versions]
+
+
+def test_an_article_that_was_reprinted_under_other_headlines_stays_whole(extracted):
+    body = line(random.Random(20))
+    pages = [("https://a.example/", f"<article><h1>Title {n}</h1><p>{body}</article>") for n in range(3)]
+    assert extracted(pages) == [f"Title {n}\n{body}" for n in range(3)]
+
+
+def unmarked_sites():
+    """Well-formed pages of plain boxes, with rotating menus and offers, common closing lines and copies."""
+    rng, pages = random.Random(21), []
+    for number in range(300):
+        host = rng.choice("aaaaaaaabbbcd") if number > 1 else "e"
+        menu = f"<div><ul><li>Start {rng.randrange(30)}</li><li>News</li></ul></div>"
+        closing = "<p>Thanks for reading.</p>" * (rng.random() < {"a": 0.9, "b": 0.3}.get(host, 0.7))
+        story = f"<div><h2>Story {number}</h2><p>{line(rng)}</p>{closing}</div>"
+        pages.append((f"https://{host}.example/", f"<body>{menu}{story}<div>Offer {rng.randrange(40)}</div></body>"))
+    return pages + pages[:20] * 3
+
+
+def counted_templates(pages):
+    """Each host's recurring subtrees, written out, with their numbers of different pages."""
+    sites, counts = Counter(url for url, _ in set(pages)), defaultdict(Counter)
+    for url, html in set(pages):
+        counts[url].update({ElementTree.tostring(element) for element in ElementTree.fromstring(html).iter()})
+    return {
+        (url, subtree): count
+        for url in sites
+        for subtree, count in counts[url].items()
+        if count >= 3 and (subtree.startswith((b"<div", b"<ul")) or count >= 0.6 * sites[url])
+    }
+
+
+def test_templates_and_texts_equal_a_plain_count_of_subtrees(spark):
+    pages = unmarked_sites()
+    expected, rows = counted_templates(pages), table(spark, numbered(pages), "pages")
+    templates = find_templates(rows)
+    found = Counter((f"https://{row.host}/", row.pages) for row in templates.collect())
+    assert found == Counter((url, count) for (url, _), count in expected.items())
+
+    def left(url, element):
+        if (url, ElementTree.tostring(element)) not in expected:
+            yield from filter(None, [element.text])
+            yield from (text for child in element for text in left(url, child))
+
+    def result(url, html):
+        whole, blocks = "".join(ElementTree.fromstring(html).itertext()), list(left(url, ElementTree.fromstring(html)))
+        return {"html": html, "text": "\n".join(blocks), "template_chars": len(whole) - len("".join(blocks))}
+
+    for max_broadcast, shuffles in ((len(expected), False), (len(expected) - 1, True)):
+        with settings(spark, NO_BROADCAST):
+            texts = extract_main_text(rows, templates, max_broadcast)
+            assert ("Exchange" in physical_plan(texts)) == shuffles
+            assert texts.columns == [*rows.columns, "text", "template_chars"]
+            assert_same_rows(rows_of(texts.select("html", "text", "template_chars")), [result(*each) for each in pages])
