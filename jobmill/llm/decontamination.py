@@ -2,8 +2,9 @@
 
 Of the k-grams in every window of words, the one with the lowest hash is a fingerprint. Equal windows choose
 the same k-gram, so each window that a document shares with a benchmark item shows in a join of their
-fingerprints. A fingerprint carries the words around it, as far as a window can reach, and a hit is extended
-by comparing those words. Hashes therefore only propose, and no text is shuffled.
+fingerprints. A fingerprint carries the words around it, as far as a window can reach. A hit is extended to the
+few windows in those words, which are then looked up themselves. Hashes therefore only propose, no text is
+shuffled, and a phrase that many items share meets each document once.
 """
 
 import re
@@ -26,19 +27,10 @@ _SEPARATORS = re.sub(rb"[0-9A-Za-z]", b"", bytes(range(128)))
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_KEY = 256
 
-_FINGERPRINT = pa.struct(
-    {
-        "hash": pa.int64(),
-        "window": pa.int32(),
-        "position": pa.int64(),
-        "before": pa.list_(pa.string()),
-        "gram": pa.list_(pa.string()),
-        "after": pa.list_(pa.string()),
-    }
-)
-_WINNOWED = """struct<n_words: bigint, fingerprints: array<struct<
-    hash: bigint, window: int, position: bigint, before: array<string>, gram: array<string>, after: array<string>
->>>"""
+_FINGERPRINT = pa.struct({"hash": pa.int64(), "window": pa.int32(), "start": pa.int64(), "context": pa.string()})
+_WINNOWED = """struct<
+    n_words: bigint, fingerprints: array<struct<hash: bigint, window: int, start: bigint, context: string>>
+>"""
 
 
 def _winnow(grams: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarray:
@@ -67,8 +59,8 @@ def _fingerprints(texts: pa.Array, windows: Sequence[int], gram_words: int, bloo
     words = arrays.split_words(texts, arrays.outside(_SEPARATORS), lower_ascii=True)
     hashes, counts, data = words.hashes(), np.diff(words.offsets), words.data.tobytes()
 
-    def spelled(first: int, last: int) -> list[bytes]:
-        return [data[start:end] for start, end in zip(words.starts[first:last], words.ends[first:last])]
+    def spelled(first: int, last: int) -> bytes:
+        return b" ".join([data[start:end] for start, end in zip(words.starts[first:last], words.ends[first:last])])
 
     found: list[list[tuple]] = [[] for _ in counts]
     for window in windows:
@@ -81,8 +73,8 @@ def _fingerprints(texts: pa.Array, windows: Sequence[int], gram_words: int, bloo
         owners = np.searchsorted(words.offsets, positions, "right") - 1
         for text, at, value in zip(owners.tolist(), positions.tolist(), grams[positions].view(np.int64).tolist()):
             first, last = words.offsets[text : text + 2].tolist()
-            before, after = spelled(max(at - reach, first), at)[::-1], spelled(at + size, min(at + window, last))
-            found[text].append((value, window, at - first, before, spelled(at, at + size), after))
+            start = max(at - reach, first)
+            found[text].append((value, window, start - first, spelled(start, min(at + window, last))))
     return arrays.structs(n_words=counts, fingerprints=pa.array(found, pa.list_(_FINGERPRINT)))
 
 
@@ -96,13 +88,17 @@ def _bloom_filter(items: DataFrame, count: int) -> np.ndarray:
     return bloom.view(np.uint64)
 
 
-def _words_in_common(ours: str, theirs: str) -> Column:
-    same = F.zip_with(ours, theirs, lambda left, right: F.coalesce(left == right, F.lit(False)))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended(fingerprints: DataFrame, owner: str) -> DataFrame:
+    """Every window around the fingerprints, as its ``words`` and its ``span`` in the text of its ``owner``."""
+    context, size, start = F.col("context"), F.col("window"), F.col("start") + F.col("shift")
+    firsts = F.sequence(F.lit(1), F.size(context) - size + 1)
+    windows = F.posexplode(F.transform(firsts, lambda first: F.array_join(F.slice(context, first, size), " ")))
+    shifted = fingerprints.withColumn("context", F.split(context, " ")).select("*", windows.alias("shift", "words"))
+    return shifted.select(owner, "words", span(start, start + size).alias("span"))
 
 
 def _match(docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int) -> tuple[DataFrame, ...]:
-    """The documents' word counts, their extended hits, and the items behind each hit's ``context``."""
+    """The documents' word counts, their windows that occur in the benchmark, and the items of every window."""
     if min(window, gram_words) < 1:
         raise ValueError("A window and a k-gram need at least one word.")
 
@@ -112,19 +108,16 @@ def _match(docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int)
 
         return map_texts(text_bytes(), compute, _WINNOWED).alias("winnowed")
 
-    items = benchmark.select("item_id", F.inline(winnowed(range(1, window + 1))["fingerprints"])).drop("position")
-    items = stage(items.withColumn("context", F.sha2(F.to_json(F.struct("window", "before", "gram", "after")), 256)))
+    items = stage(benchmark.select("item_id", F.inline(winnowed(range(1, window + 1))["fingerprints"])))
     counts = dict(items.groupBy("window").count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(counts.values())))
     scanned = stage(docs.select(document_key(), winnowed(list(counts), bloom)).select("document", "winnowed.*"))
 
-    # Items that share a passage meet a document only once.
-    contexts = items.drop("item_id").distinct().withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    hits = lookup(scanned.select("document", F.inline("fingerprints")), contexts, ["hash", "window", "gram"], "inner")
-    start = F.col("position") - _words_in_common("before", "item_before")
-    end = F.col("position") + F.size("gram") + _words_in_common("after", "item_after")
-    hits = hits.where(end - start >= F.col("window")).select("document", "context", span(start, end).alias("span"))
-    return scanned.select("document", "n_words"), stage(hits), items.select("context", "item_id").distinct()
+    known = items.select("hash", "window").distinct()
+    proposed = lookup(scanned.select("document", F.inline("fingerprints")), known, known.columns, "inner")
+    item_windows = _extended(items, "item_id").select("words", "item_id").distinct()
+    hits = lookup(_extended(proposed, "document"), item_windows.select("words").distinct(), ["words"], "inner")
+    return scanned.select("document", "n_words"), stage(hits), item_windows
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 7) -> DataFrame:
@@ -139,7 +132,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     counted, hits, items = _match(docs, benchmark, window, gram_words)
     spans = spans_by_document(hits, F.col("span"))
-    sources = lookup(hits.select("document", "context").distinct(), items, ["context"], "inner")
+    sources = lookup(hits.select("document", "words").distinct(), items, ["words"], "inner")
     sources = sources.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     report = lookup(counted, spans.join(sources, "document"), ["document"])
     report = report.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
