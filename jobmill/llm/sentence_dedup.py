@@ -5,6 +5,7 @@ sentences of every occurrence but the first are removed. Only hashes and offsets
 what a document repeats of itself is settled before it.
 """
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -50,19 +51,19 @@ def _squeezed(words: arrays.Words, places: np.ndarray) -> tuple[bytes, np.ndarra
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A run counts if it has ``sentences`` sentences and ``min_bytes`` bytes, or fewer with ``long_bytes``.
+    """Every run of so many consecutive ``sentences`` counts, however short they are.
 
-    The first bound spares short formulas that recur by chance; the second catches passages of few, long
-    sentences. White space counts as one byte after every word.
+    Two bounds may be added: ``min_bytes`` spares shorter runs, such as formulas that recur by chance, and from
+    ``long_bytes`` on a run counts with fewer sentences. White space counts as one byte after every word.
     """
 
     sentences: int = 3
-    min_bytes: int = 120
-    long_bytes: int = 160
+    min_bytes: int = 0
+    long_bytes: float = math.inf
 
     def __post_init__(self):
-        if min(self.sentences, self.min_bytes, self.long_bytes) < 1:
-            raise ValueError("The bounds of a span have to be positive.")
+        if min(self.sentences, self.long_bytes) < 1:
+            raise ValueError("A run has at least one sentence and one byte.")
 
     def _lengths(self, edges: np.ndarray) -> np.ndarray:
         """How many sentences the shortest run that counts has, from each of the ascending edges on."""
@@ -115,7 +116,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     Runs are compared on the input, exactly but for the kind and amount of white space. A sentence goes with
     the white space after it. ``removed_spans`` gives what went, in bytes of the input. No row is dropped:
-    a null text stays null, and a later copy of a whole document becomes empty.
+    a null text stays null, and a later copy of a document becomes empty unless it is too short to hold a run.
     """
     with Scratch(docs.sparkSession) as scratch:
         hashed = docs.select(document_key(), map_texts(text_bytes(), rule.spans, _SPANS).alias("spans"))

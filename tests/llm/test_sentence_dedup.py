@@ -11,6 +11,10 @@ from tests.support import assert_same_rows, rows_of
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|。|！|？|(?=\n)|\Z)\s*""".encode())
 
 
+def counts_as_run(rule, sentences, size):
+    return size >= rule.long_bytes or size >= rule.min_bytes and sentences >= rule.sentences
+
+
 def removal(docs, rule=SpanRule()):
     seen, results = set(), {}
     for doc in in_order(docs):
@@ -22,13 +26,13 @@ def removal(docs, rule=SpanRule()):
                 run = b""
                 for last in range(first, len(sentences)):
                     run += squeezed[last]
-                    if len(run) >= rule.long_bytes or len(run) >= rule.min_bytes and last - first >= rule.sentences - 1:
+                    if counts_as_run(rule, last - first + 1, len(run)):
                         if run.rstrip() in seen:
                             start, end = sentences[first].start(), sentences[last].end()
                             gone[start:end] = [True] * (end - start)
                         seen.add(run.rstrip())
                     # Any longer run is made of shorter ones that count.
-                    if len(run) - len(squeezed[first]) >= rule.long_bytes:
+                    if counts_as_run(rule, last - first - 1, len(run) - len(squeezed[first]) - len(squeezed[last])):
                         break
             kept = bytes(byte for byte, removed in zip(data, gone) if not removed)
             counts = {"n_removed": len(data) - len(kept), "n_spans": len(runs(gone))}
@@ -40,6 +44,13 @@ def test_every_repeated_run_is_removed(spark, corpus):
     assert_same_rows(rows_of(repeated_sentence_removal(spark, corpus.folder)), removal(corpus["documents"]))
 
 
+def test_bounds_in_bytes_can_be_added(spark, odd_corpus):
+    docs, rule = odd_corpus["documents"], SpanRule(min_bytes=120, long_bytes=160)
+    result = remove_repeated_sentences(table(spark, docs), rule).select("doc_id", "text")
+    assert list(removal(docs, rule)) != list(removal(docs))
+    assert_same_rows(rows_of(result), [{"doc_id": row["doc_id"], "text": row["text"]} for row in removal(docs, rule)])
+
+
 def test_only_the_first_occurrence_stays(spark):
     cases = [
         ('Intro. One two. "Three?" Four!\nEnd', 'Intro. One two. "Three?" Four!\nEnd'),
@@ -48,9 +59,12 @@ def test_only_the_first_occurrence_stays(spark):
         ("甲。乙！丙？丁。", "甲。乙！丙？丁。"),
         ("戊。甲。乙！丙？", "戊。"),
         ("Go. Go. Go. Go. Go.", "Go. "),
+        ("A. B. C. D.", "A. B. C. D."),
+        ("A. B. C. D.", ""),
+        ("A. B.", "A. B."),
     ]
     docs = table(spark, numbered(text for text, _ in cases))
-    result = remove_repeated_sentences(docs, SpanRule(min_bytes=1))
+    result = remove_repeated_sentences(docs)
     assert [row["text"] for row in in_order(rows_of(result))] == [kept for _, kept in cases]
     assert result.columns == [*docs.columns, "removed_spans"]
 
