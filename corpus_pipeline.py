@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret that is no widely copied example, and count the characters anew."""
+    """Mask the live-looking credentials that few owners have, and count the characters anew."""
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 

@@ -22,7 +22,7 @@ class Detector:
     """A kind of candidate: the leftmost non-overlapping matches of ``pattern`` whose value fits ``accepts``.
 
     The value is the given group, with which the match ends. A ``tentative`` kind is only reported where the
-    corpus shows it to be a credential.
+    corpus shows it to be a credential. A ``prefixed`` one is known by its form, so its values need no digit.
     """
 
     kind: str
@@ -30,6 +30,7 @@ class Detector:
     group: int = 0
     accepts: str = ""
     tentative: bool = False
+    prefixed: bool = False
 
 
 # After three general kinds: publicly documented token prefixes, passwords in addresses, and mixed-case blobs.
@@ -40,15 +41,19 @@ DETECTORS = (
         group=2,
         accepts="^.{6}",
     ),
-    Detector("access", "AKIA[A-Z0-9]{16,}"),
+    Detector("access", "AKIA[A-Z0-9]{16,}", prefixed=True),
     Detector("hex", "[0-9a-f]{24,}"),
-    Detector("vendor", r"(?<!\w)(?:gh[pousr]_|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}", tentative=True),
+    Detector("vendor", r"(?<!\w)(?:gh[pousr]_|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}", tentative=True, prefixed=True),
     Detector("url", r"://[^\s:/@]+:([^\s/@]{6,})(?=@)", group=1, tentative=True),
     Detector("opaque", "[A-Za-z0-9+_]{32,}", accepts="^(?=.*[a-z])(?=.*[A-Z])", tentative=True),
 )
 
+LIVE = ("credential", "shared_credential")
+
 # What people write where a real value is meant to go.
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your|xxxx|123456789"
+# MD5, SHA-1, SHA-256 and SHA-512 in hexadecimal, which is how commits and checksums are written.
+_DIGEST = "^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{128})$"
 
 
 @dataclass(frozen=True)
@@ -75,10 +80,10 @@ def _running_totals(numbers: Column) -> Column:
     return let(numbers, totals_of)
 
 
-def _looks_live(value: Column) -> Column:
+def _looks_live(value: Column, prefixed: bool) -> Column:
     """Whether a value mixes letters and digits, has many different characters, and is no placeholder."""
     varied = F.size(F.array_distinct(F.split(value, ""))) >= F.least(F.lit(7), F.length(value) * 0.7)
-    return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & varied & ~value.rlike(_PLACEHOLDER)
+    return (value.rlike("[0-9]") | F.lit(prefixed)) & value.rlike("[A-Za-z]") & varied & ~value.rlike(_PLACEHOLDER)
 
 
 def _candidates(text: Column, detector: Detector, rank: int) -> Column:
@@ -94,7 +99,8 @@ def _candidates(text: Column, detector: Detector, rank: int) -> Column:
             F.lit(detector.kind).alias("kind"),
             span(found["byte_end"] - F.octet_length(value), found["byte_end"]).alias("value_bytes"),
             F.sha2(value, 256).alias("value_sha256"),
-            _looks_live(value).alias("looks_live"),
+            _looks_live(value, detector.prefixed).alias("looks_live"),
+            (value.rlike(_DIGEST) & F.lit(not detector.group)).alias("bare_digest"),
             F.lit(detector.tentative).alias("tentative"),
         )
 
@@ -126,18 +132,22 @@ def _scan(docs: DataFrame, scan: SecretScan) -> DataFrame:
 def _judged(scanned: DataFrame, scan: SecretScan) -> DataFrame:
     """The candidates that are reported, one per row, with their value's spread and the verdict on it."""
     candidates = scanned.select("document", "repository", "owner", F.inline("candidates"))
-    holdings = candidates.select("value_sha256", "owner", "repository").distinct()
-    owners = holdings.groupBy("value_sha256", "owner").count()
-    spread = owners.groupBy("value_sha256").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    bare = F.bool_and("bare_digest").alias("bare_digest")
+    holdings = candidates.groupBy("value_sha256", "owner", "repository").agg(bare)
+    owners = holdings.groupBy("value_sha256", "owner").agg(F.count("*").alias("count"), bare)
+    spread = owners.groupBy("value_sha256").agg(
+        F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"), bare.alias("always_bare")
+    )
     copied = (F.col("n_owners") >= scan.example_owners) & (F.col("n_repositories") >= scan.example_repositories)
     verdict = (
         F.when(copied, "example")
         .when(~F.col("looks_live"), "weak")
+        .when(F.col("always_bare"), "digest")
         .when(F.col("n_owners") == 1, "credential")
         .otherwise("shared_credential")
     )
     judged = lookup(candidates, spread, ["value_sha256"], "inner").withColumn("verdict", verdict)
-    return judged.where(~F.col("tentative") | F.col("verdict").isin("credential", "shared_credential"))
+    return judged.where(~F.col("tentative") | F.col("verdict").isin(*LIVE))
 
 
 def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
@@ -145,7 +155,8 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
 
     A finding has its ``kind``, the ``start`` and exclusive ``end`` of the match in code points, the hash of
     its value, that value's ``n_repositories`` and ``n_owners``, and a ``verdict``: ``example`` (widely
-    copied), ``weak`` (does not look random), ``credential`` (one owner) or ``shared_credential`` (a few).
+    copied), ``weak`` (does not look random), ``digest`` (has the form of a commit or checksum, and nowhere in
+    the corpus is given as a secret), ``credential`` (one owner) or ``shared_credential`` (a few).
 
     A null text has no findings. Null counts as one owner and as one repository, and repeated rows count once.
     """
@@ -157,9 +168,15 @@ def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
     return report.select("document.doc_id", unranked.alias("findings"))
 
 
-def redact_secrets(docs: DataFrame, scan: SecretScan = SecretScan(), mask: str = "[REDACTED]") -> DataFrame:
-    """Replace in ``text`` the value of every finding that is no widely copied example. Null stays null."""
-    values = _judged(_scan(docs, scan), scan).where("verdict != 'example'")
+def redact_secrets(
+    docs: DataFrame, scan: SecretScan = SecretScan(), mask: str = "[REDACTED]", verdicts: Sequence[str] = LIVE
+) -> DataFrame:
+    """Replace in ``text`` the value of every finding with one of the ``verdicts``. Null stays null.
+
+    By default only live-looking credentials go. Adding ``weak`` also takes passwords that are plain words, and
+    with them whatever follows "secret:" in prose or "token =" in code.
+    """
+    values = _judged(_scan(docs, scan), scan).where(F.col("verdict").isin(*verdicts))
 
     def redacted(found: Column) -> dict[str, Column]:
         masked = cut_out(text_bytes(), found, mask).cast("string")

@@ -6,7 +6,7 @@ from hashlib import sha256
 from operator import itemgetter
 
 from jobmill.llm.queries import secret_findings
-from jobmill.llm.secret_scan import find_secrets, redact_secrets
+from jobmill.llm.secret_scan import LIVE, find_secrets, redact_secrets
 from tests.llm.corpora import in_order, numbered, table, write_corpus
 from tests.support import assert_same_rows, rows_of
 
@@ -69,10 +69,41 @@ def test_ownership_tells_examples_from_credentials(spark):
     assert found[43] == []
 
 
-def test_all_but_examples_are_redacted(spark):
+def test_live_looking_credentials_are_redacted(spark):
     docs = table(spark, owned_documents())
     result = redact_secrets(docs, mask="#")
     texts = [row["text"] for row in in_order(rows_of(result))]
     assert texts[0] == owned_documents()[0]["text"] and texts[12:25] == ["é #"] * 13
-    assert texts[25:] == ["😀 password: #, db://me:#@host", 'token = "#"!', "#", None]
+    assert texts[25:] == ["😀 password: changeme, db://me:#@host", 'token = "#"!', "#", None]
     assert result.columns == docs.columns
+    thorough = redact_secrets(docs, mask="#", verdicts=[*LIVE, "weak"])
+    assert thorough.where("doc_id = 40").first().text == "😀 password: #, db://me:#@host"
+
+
+def test_prose_code_and_commits_stay_as_they_are(spark):
+    commit, key = (sha256(word).hexdigest()[:40] for word in (b"commit", b"key"))
+    clean = ["Her secret: patience.", "token = tokenizer.next()", f"Fixed in {commit}.", "password: required"]
+    leaking = [f"token={key}", f"Use {key} to log in.", "AKIA" + "MADEUPKEYFORTEST"]
+    result = rows_of(redact_secrets(table(spark, numbered(clean + leaking)), mask="#"))
+    assert [row["text"] for row in in_order(result)] == [*clean, "token=#", "Use # to log in.", "#"]
+
+
+def test_spans_and_ownership_equal_a_plain_count(spark):
+    rng = random.Random(23)
+    values = [f"ghp_m4d3Up{number:02d}F0rT3stQz" for number in range(40)]
+    texts = [" é ".join(rng.choices(values, [1 / n**2 for n in range(1, 41)], k=rng.randrange(4))) for _ in range(600)]
+    docs = [{**doc, "source": rng.choice([None, *"abcdef"])} for doc in numbered(texts)]
+    docs += docs[:50]
+
+    def findings(doc):
+        for match in re.finditer(r"ghp_\w+", doc["text"]):
+            holders = [other for other in docs if match[0] in other["text"]]
+            repositories, owners = (len({other[name] for other in holders}) for name in ("doc_id", "source"))
+            if repositories < 10 or owners < 5:
+                yield [*match.span(), repositories, owners, "credential" if owners == 1 else "shared_credential"]
+
+    fields = itemgetter("start", "end", "n_repositories", "n_owners", "verdict")
+    found = rows_of(find_secrets(table(spark, docs)))
+    expected = [[doc["doc_id"], *findings(doc)] for doc in docs]
+    assert {each[-1] for _, *listed in expected for each in listed} == set(LIVE)
+    assert_same_rows(([row["doc_id"], *map(list, map(fields, row["findings"]))] for row in found), expected)
