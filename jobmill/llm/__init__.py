@@ -3,6 +3,7 @@
 They read the columns ``doc_id`` and ``text`` and share these rules:
 
 - A null text is an empty text, and every text is read whole.
+- No text is divided over tasks. A Python worker needs up to 32 times the size of the longest one.
 - Documents are ordered by ``doc_id``, null last. Rows with the same id and text are one document, and each
   of them gets its result. Different texts under one id are different documents, ordered by their hash.
 - Further columns are ignored or passed through. One that bears the name of an output column is replaced.

@@ -10,10 +10,12 @@ No bucket is capped, and none is gathered in a task.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from jobmill.staging import Scratch, stage
 
 # Every shingle flips one bit of a set's parity map, so two maps differ in no more bits than the sets in shingles.
 _PARITY_WORDS = 16
+# Sets of shingles take some forty times the size of their texts, so longer pairs are compared as arrays of numbers.
+_LONG_PAIR_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -77,14 +81,29 @@ class Similarity:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
+    def _numbered_shingles(self, *texts: bytes) -> list[np.ndarray]:
+        """Every text's distinct shingles as numbers, which are equal only for equal words."""
+        size = self.shingle_words
+        words = pc.ascii_split_whitespace(pa.array([text.lower().strip() for text in texts], pa.string()))
+        ids = np.split(words.values.dictionary_encode().indices.to_numpy() + 1, words.offsets.to_numpy()[1:-1])
+        padded = [np.pad(each, (0, max(size - len(each), 0))) for each in ids]
+        counts = [len(each) - size + 1 for each in padded]
+        numbers = np.zeros(sum(counts), np.int64)
+        for shift in range(size):
+            numbers = numbers << 32 | np.concatenate([each[shift:][:count] for each, count in zip(padded, counts)])
+            numbers = np.sort(numbers).searchsorted(numbers)
+        return [np.flatnonzero(np.bincount(each)) for each in np.split(numbers, np.cumsum(counts)[:-1])]
+
     def confirm(self, texts: pa.Array, others: pa.Array) -> pa.Array:
-        """Whether each pair of texts is linked, judged by the words themselves."""
-        verdicts, last, theirs = [], None, set()
+        """Whether each pair of texts with words is linked, judged by the words themselves."""
+        verdicts, shingles_of_other = [], lru_cache(maxsize=1)(self._shingles)
         for text, other in zip(texts.to_pylist(), others.to_pylist()):
-            if other != last:
-                last, theirs = other, self._shingles(other)
-            ours = self._shingles(text)
-            shared = len(ours & theirs)
+            if len(text) + len(other) > _LONG_PAIR_BYTES:
+                ours, theirs = self._numbered_shingles(text, other)
+                shared = int(np.isin(ours, theirs).sum())
+            else:
+                ours, theirs = self._shingles(text), shingles_of_other(other)
+                shared = len(ours & theirs)
             verdicts.append(100 * shared >= self.percent * (len(ours) + len(theirs) - shared))
         return pa.array(verdicts, pa.bool_())
 

@@ -1,8 +1,12 @@
 """Near-duplicate components against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, count, islice
 
+import pyarrow as pa
+import pytest
+
+from jobmill.llm import near_dedup
 from jobmill.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from jobmill.llm.queries import near_duplicate_components
 from tests.llm.corpora import edited, in_order, numbered, prose, table
@@ -55,3 +59,13 @@ def test_one_row_of_every_group_stays(spark, odd_corpus):
     kept = {row["doc_id"] for row in components(docs, 5) if row["kept"]}
     expected = {doc["doc_id"]: doc for doc in docs if doc["doc_id"] in kept}
     assert_same_rows(rows_of(drop_near_duplicates(table(spark, docs))), expected.values())
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_long_pairs_are_judged_like_short_ones(monkeypatch, size):
+    rng, similarity = random.Random(24), Similarity(shingle_words=size, percent=50)
+    spaced = (rng.choice(["a", "A", "é\xa0b"]) + rng.choice([" ", "\t\n", "\x0b"]) for _ in count())
+    sides = [pa.array([" ".join(["", *islice(spaced, rng.randint(1, 9))]).encode() for _ in range(500)]) for _ in "ab"]
+    by_sets = similarity.confirm(*sides)
+    monkeypatch.setattr(near_dedup, "_LONG_PAIR_BYTES", 0)
+    assert similarity.confirm(*sides) == by_sets and 0 < by_sets.true_count < 500

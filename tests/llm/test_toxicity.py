@@ -1,6 +1,7 @@
 """The CRF against an enumeration of all taggings, and the toxicity model on held-out documents."""
 
 import random
+import re
 import zlib
 from itertools import product
 
@@ -9,8 +10,8 @@ import pyarrow as pa
 import pytest
 
 from jobmill.llm import crf, toxicity
-from jobmill.llm.queries import toxicity_scores
-from tests.llm.corpora import edited, in_order, numbered, odd_documents, prose, table
+from jobmill.llm.queries import toxicity_scores, train_toxicity_model
+from tests.llm.corpora import edited, in_order, numbered, odd_documents, prose, table, write_corpus
 from tests.support import rows_of
 
 # Insults made up for the test.
@@ -93,3 +94,30 @@ def test_held_out_documents_are_told_apart(spark, large_sample):
     caught = sum(row["predicted"] * labels[row["doc_id"]] for row in rows)
     assert caught / sum(labels[row["doc_id"]] for row in rows) > 0.9
     assert caught / sum(row["predicted"] for row in rows) > 0.9
+
+
+def test_scores_come_from_marginals_and_never_from_held_out_labels(spark, tmp_path):
+    rng = random.Random(25)
+    texts = [f"{prose(rng, 3)} {rng.choice(INSULTS) * (number % 3 == 0)} {prose(rng, 3)}" for number in range(600)]
+    docs, held_out = numbered(texts), [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(600)]
+
+    def corpus_with(name, toxic):
+        (tmp_path / name).mkdir()
+        labels = [{"doc_id": number, "toxic": int(toxic(number))} for number in range(600)]
+        return write_corpus(tmp_path / name, documents=docs, labels=labels)
+
+    model = train_toxicity_model(spark, corpus_with("true", lambda number: number % 3 == 0))
+    flipped = corpus_with("flipped", lambda number: (number % 3 == 0) != held_out[number])
+
+    def enumerated_score(text):
+        words = re.findall(r"\w+", text)
+        own = crf.forward_backward(model.weights, crf.Tokens.of(np.array([0, len(words)]), pa.array(words))).scores
+        taggings = np.array(list(product([False, True], repeat=len(words))))
+        chances = np.exp(taggings @ own + model.weights[-1] * (taggings[:, :-1] & taggings[:, 1:]).sum(axis=1))
+        expected = chances @ taggings.sum(axis=1) / chances.sum()
+        evidence = [1, np.log1p(expected), expected / len(words), np.log1p(len(words) / 200)]
+        return 1 / (1 + np.exp(-np.dot(evidence, model.curve)))
+
+    rows = in_order(rows_of(toxicity_scores(spark, flipped)))
+    assert [row["score"] for row in rows] == pytest.approx(list(map(enumerated_score, texts)))
+    assert [row["predicted"] for row in rows] == [number % 3 == 0 for number in range(600)]
