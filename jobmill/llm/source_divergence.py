@@ -2,14 +2,13 @@
 
 A ``CountVectorizer`` per language, without a limit on its size, turns documents into sparse vectors. These are
 added up per source, and sources are compared by the triangular discrimination of their smoothed term shares.
-All arithmetic is on integers. MLlib's ``Summarizer`` gives a dense sum as mean times weight, which is not exact,
-so the sums are taken over the vectors' entries instead.
+All arithmetic is on integers. As in MLlib's ``Summarizer``, every task sums its own vectors before the sums are
+merged, but here they stay sparse: a dense one would take the whole vocabulary for every source.
 
 A fitted vectorizer holds its language's kept terms in the driver and broadcasts them; nothing else goes there.
 """
 
-import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jobmill.llm.corpus import whole_text
+from jobmill.llm import arrays
+from jobmill.llm.corpus import map_texts, text_bytes, whole_text
 from jobmill.operators.keyed import lookup, top_per_key
 from jobmill.staging import Scratch, stage
 
@@ -32,9 +32,14 @@ MAX_LANGUAGES = 10_000
 
 _GROUP = ["lang", "source"]
 _PAIR = ["lang", "source", "item"]
-_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalpha())
+# Puts A to Z in lower case, and a space for every other ASCII character that is no letter.
+_TERM_BYTES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
 _LARGEST_INT = 2**31 - 1
 _CONCURRENT_FITS = 4
+# A task shuffles every term that it has met, so few large tasks shuffle far less than many small ones.
+_TASK_BYTES = 64 << 20
+# A task hands on its sums when they have more entries than this.
+_MAX_SUMS = 1 << 20
 # One language can hold most sources, so they meet in this many blocks.
 _SOURCE_BLOCKS = 32
 
@@ -52,22 +57,55 @@ class TermCounts:
     counts: DataFrame
 
 
-def _spaced_terms() -> Column:
-    """The text with A to Z in lower case, and a space for every other ASCII character that is no letter."""
-    spaces = " " * len(_SEPARATORS)
-    return F.translate(whole_text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+def _spaced_terms(texts: pa.Array) -> pa.Array:
+    return pa.array([b" ".join(text.translate(_TERM_BYTES).split()) for text in texts.to_pylist()], pa.string())
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's vectors by source. An entry's key is the number of its source above its index."""
+    sources: dict[str, int] = {}
+    entries: list[pa.Table] = []
+
+    def add_up() -> None:
+        sums = pa.concat_tables(entries).group_by("key", use_threads=False).aggregate([("count", "sum")])
+        entries[:] = [sums.rename_columns({"count_sum": "count"})]
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        names = pa.array(list(sources), pa.string())
+        for sums in entries.pop().to_batches(1 << 16):
+            numbers, indices = np.divmod(sums["key"].to_numpy(), 1 << 32)
+            yield pa.record_batch([names.take(numbers), indices, sums["count"]], ["source", "index", "count"])
+        sources.clear()
+
+    for batch in batches:
+        numbers = np.array([sources.setdefault(name, len(sources)) for name in batch["source"].to_pylist()], np.int64)
+        offsets, indices = arrays.list_parts(batch["indices"])
+        keys = np.repeat(numbers << 32, np.diff(offsets)) | indices.to_numpy()
+        entries.append(pa.table({"key": keys, "count": batch["values"].flatten().cast(pa.int64())}))
+        if sum(map(len, entries)) > 2 * _MAX_SUMS:
+            add_up()
+            if len(entries[0]) > _MAX_SUMS:
+                yield from hand_on()
+    if entries:
+        add_up()
+        yield from hand_on()
+    pa.default_memory_pool().release_unused()
+
+
+def _in_large_tasks(rows: DataFrame, text_size: int) -> DataFrame:
+    return rows.coalesce(text_size // _TASK_BYTES + 1)
 
 
 def _vectorize(texts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """The vocabulary of one language's texts, and the sums of their vectors."""
-    terms = texts.select("source", F.array_remove(F.split("text", " "), "").alias("terms"))
+    terms = texts.where(F.col("text") != "").select("source", F.split("text", " ").alias("terms"))
     model = CountVectorizer(minDF=min_documents, vocabSize=_LARGEST_INT, inputCol="terms", outputCol="v").fit(terms)
-    vectors = model.transform(terms).select("source", F.unwrap_udt("v").alias("v"))
-    entries = vectors.select("source", F.inline(F.arrays_zip("v.indices", "v.values")).alias("index", "count"))
-    sums = entries.groupBy("source", "index").agg(F.sum(F.col("count").cast("bigint")).alias("count"))
+    vectors = model.transform(terms).withColumn("v", F.unwrap_udt("v")).select("source", "v.indices", "v.values")
+    partial = vectors.mapInArrow(_partial_sums, "source string, index bigint, count bigint")
+    sums = partial.groupBy("source", F.col("index").cast("int").alias("index")).agg(F.sum("count").alias("count"))
     kept = pa.array(model.vocabulary, pa.string())
     vocabulary = pa.table({"index": np.arange(len(kept), dtype=np.int32), "term": kept})
-    return texts.sparkSession.createDataFrame(vocabulary), sums
+    return texts.sparkSession.createDataFrame(vocabulary).coalesce(1), sums
 
 
 def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
@@ -79,25 +117,28 @@ def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
     if min_documents < 1:
         raise ValueError("A kept term occurs in at least one document.")
     spark, folder = docs.sparkSession, Scratch(docs.sparkSession).path
-    texts = docs.select(*(whole_text(name).alias(name) for name in _GROUP), _spaced_terms().alias("text"))
-    groups = stage(texts.groupBy(*_GROUP).count())
-    sizable = groups.groupBy("lang").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_documents)
-    languages = [row.lang for row in sizable.take(MAX_LANGUAGES + 1)]
+    texts = docs.select(*(whole_text(name).alias(name) for name in _GROUP), F.col("text").cast("string"))
+    groups = stage(texts.groupBy(*_GROUP).agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")))
+    sizes = groups.groupBy("lang").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).fillna(0)
+    sizable = sizes.where(F.col("rows") >= min_documents).take(MAX_LANGUAGES + 1)
+    languages = [row.lang for row in sizable]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
 
     with Scratch(spark) as scratch, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         # Filed by language, so that the corpus is read the same few times however many languages it has.
         numbered = texts.withColumn("number", F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")))
-        filed = scratch.stage(numbered.where("number > 0").drop("lang"), ["number"])
+        spaced = map_texts(text_bytes(), _spaced_terms, "string").alias("text")
+        counted = _in_large_tasks(numbered.where("number > 0"), sum(row.bytes for row in sizable))
+        filed = scratch.stage(counted.select("source", spaced, "number"), ["number"])
 
-        def count(number: int, lang: str) -> None:
-            results = _vectorize(filed.where(F.col("number") == number), min_documents)
-            for name, rows in zip(("vocabulary", "counts"), results, strict=True):
-                rows.withColumn("lang", F.lit(lang)).write.parquet(f"{folder}/{name}/{number}")
+        def count(number: int, language: Row) -> None:
+            own = _in_large_tasks(filed.where(F.col("number") == number), language.bytes)
+            for name, rows in zip(("vocabulary", "counts"), _vectorize(own, min_documents), strict=True):
+                rows.withColumn("lang", F.lit(language.lang)).write.parquet(f"{folder}/{name}/{number}")
 
         numbers = range(1, len(languages) + 1)
-        list(pool.map(inheritable_thread_target(spark)(count), numbers, languages))
+        list(pool.map(inheritable_thread_target(spark)(count), numbers, sizable))
 
     def stored(name: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(*(f"{folder}/{name}/{number}" for number in numbers))
