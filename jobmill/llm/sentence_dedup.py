@@ -53,11 +53,12 @@ def _squeezed(words: arrays.Words, places: np.ndarray) -> tuple[bytes, np.ndarra
 class SpanRule:
     """Every run of so many consecutive ``sentences`` counts, however short they are.
 
+    In a large corpus, three short sentences often recur by chance, and four seldom do.
     Two bounds may be added: ``min_bytes`` spares shorter runs, such as formulas that recur by chance, and from
     ``long_bytes`` on a run counts with fewer sentences. White space counts as one byte after every word.
     """
 
-    sentences: int = 3
+    sentences: int = 4
     min_bytes: int = 0
     long_bytes: float = math.inf
 

@@ -5,7 +5,7 @@ import re
 
 from jobmill.llm.queries import repeated_sentence_removal
 from jobmill.llm.sentence_dedup import SpanRule, remove_repeated_sentences
-from tests.llm.corpora import in_order, numbered, prose, runs, table
+from tests.llm.corpora import in_order, numbered, prose, runs, table, write_corpus
 from tests.support import assert_same_rows, rows_of
 
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|。|！|？|(?=\n)|\Z)\s*""".encode())
@@ -45,7 +45,7 @@ def test_every_repeated_run_is_removed(spark, corpus):
 
 
 def test_bounds_in_bytes_can_be_added(spark, odd_corpus):
-    docs, rule = odd_corpus["documents"], SpanRule(min_bytes=120, long_bytes=160)
+    docs, rule = odd_corpus["documents"], SpanRule(3, min_bytes=120, long_bytes=160)
     result = remove_repeated_sentences(table(spark, docs), rule).select("doc_id", "text")
     assert list(removal(docs, rule)) != list(removal(docs))
     assert_same_rows(rows_of(result), [{"doc_id": row["doc_id"], "text": row["text"]} for row in removal(docs, rule)])
@@ -59,16 +59,19 @@ def test_only_the_first_occurrence_stays(spark):
         ("甲。乙！丙？丁。", "甲。乙！丙？丁。"),
         ("戊。甲。乙！丙？", "戊。"),
         ("Go. Go. Go. Go. Go.", "Go. "),
-        ("A. B. C. D.", "A. B. C. D."),
-        ("A. B. C. D.", ""),
-        ("A. B.", "A. B."),
     ]
     docs = table(spark, numbered(text for text, _ in cases))
-    result = remove_repeated_sentences(docs)
+    result = remove_repeated_sentences(docs, SpanRule(3))
     assert [row["text"] for row in in_order(rows_of(result))] == [kept for _, kept in cases]
     assert result.columns == [*docs.columns, "removed_spans"]
 
 
+def test_runs_of_short_sentences_count_too(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=numbered(["A. B. C. D.", "A. B. C. D.", "E. A. B. C. D.", "A. B. C."]))
+    result = in_order(rows_of(repeated_sentence_removal(spark, folder)))
+    assert [row["text"] for row in result] == ["A. B. C. D.", "", "E. ", "A. B. C."]
+
+
 def test_a_passage_in_a_third_of_the_documents_stays_once(spark):
     rng = random.Random(9)
     passage = prose(rng, 60)
