@@ -30,6 +30,15 @@ def in_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(bucket_count(rows.sparkSession), *keys)
 
 
+def join_by_bucket(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join to a table that is about to be written in buckets by ``keys``.
+
+    A broadcast would save nothing, since the table lies in its buckets or has to be brought there. And if Spark
+    switched to one after the shuffle, it would hand every task rows of all buckets, each to go into its own file.
+    """
+    return table.join(other.hint("merge"), list(keys), how)
+
+
 @contextmanager
 def _external_table(spark: SparkSession, path: str, schema: StructType, layout: str) -> Iterator[str]:
     """The name of a catalog entry for the folder. Dropping the entry leaves the files alone."""

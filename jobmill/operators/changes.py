@@ -17,6 +17,7 @@ A change is a job row plus:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmill.buckets import join_by_bucket
 from jobmill.functions.text import is_filled
 from jobmill.functions.times import start_of_day, utc_day
 from jobmill.operators.keyed import first_per_key, lookup, replace_rows
@@ -141,7 +142,8 @@ def without_employers(
     if not size:
         return jobs
     if size > max_bytes:
-        return jobs.join(lookup(jobs, employers, ["cif"], "inner").where(only_if).select("url"), "url", "left_anti")
+        condemned = lookup(jobs, employers, ["cif"], "inner").where(only_if).select("url")
+        return join_by_bucket(jobs, condemned, ["url"], "left_anti")
     gone = F.broadcast(employers.withColumnRenamed("cif", "gone"))
     return jobs.join(gone, (F.col("cif") == F.col("gone")) & only_if, "left_anti")
 

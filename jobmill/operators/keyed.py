@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmill.buckets import in_buckets
+from jobmill.buckets import in_buckets, join_by_bucket
 from jobmill.functions.core import let
 
 
@@ -74,5 +74,5 @@ def replace_rows(table: DataFrame, keys: DataFrame, incoming: DataFrame) -> Data
     # If Spark saw that the new rows were just shuffled by these keys, it would reuse that shuffle and then merge its
     # small partitions, which would no longer match the buckets.
     unrecognized = incoming.withColumns({name: let(F.col(name), lambda key: key) for name in keys.columns})
-    untouched = table.join(keys, keys.columns, "left_anti")
+    untouched = join_by_bucket(table, keys, keys.columns, "left_anti")
     return in_buckets(unrecognized.select(*table.columns), keys.columns).unionByName(untouched)

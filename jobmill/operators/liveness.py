@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmill.buckets import join_by_bucket
 from jobmill.functions.core import let, with_costly_column
 from jobmill.functions.text import contains_any, is_filled, null_if_empty, or_default, trim
 from jobmill.functions.times import days_between, utc_day
@@ -182,7 +183,7 @@ def promote_jobs(jobs: DataFrame, live: DataFrame) -> DataFrame:
     promoted = F.col("probed_at").isNotNull() & (or_default(F.col("status"), "scraped") == "scraped")
     has_texts = is_filled(F.col("title")) & is_filled(F.col("company")) & is_filled(F.col("workmode"))
     verified = promoted & has_texts & (F.size("location") > 0) & (F.size("tags") > 0)
-    moved = jobs.join(live, "url", "left").withColumns(
+    moved = join_by_bucket(jobs, live, ["url"], "left").withColumns(
         {
             "old_status": F.col("status"),
             "status": F.when(verified, "verified").when(promoted, "tested").otherwise(F.col("status")),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.buckets import join_by_bucket
 from jobmill.operators.changes import DELETE_CIF, DELETE_URL, UPSERT, without_employers
 from jobmill.operators.keyed import first_per_key, replace_rows, upsert
 from jobmill.sources.company_docs import CLOSED_STATUSES
@@ -27,8 +28,8 @@ def upsert_companies(companies: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def delete_jobs_by_url(jobs: DataFrame, urls: DataFrame) -> DataFrame:
-    """Remove the jobs whose address is in the ``url`` column of ``urls``."""
-    return jobs.join(urls.select("url").distinct(), "url", "left_anti")
+    """Remove the jobs whose address is in the ``url`` column of ``urls``. A published job table is not shuffled."""
+    return join_by_bucket(jobs, urls.select("url").distinct(), ["url"], "left_anti")
 
 
 def delete_jobs_by_company(jobs: DataFrame, cifs: DataFrame) -> DataFrame:

@@ -23,20 +23,25 @@ from jobmill.warehouse import Warehouse, open_folders
 ROUND_TRIP_TIME = datetime(2026, 1, 15, 6, tzinfo=UTC)
 
 
+def _apply_requests(sink: Warehouse, jobs: DataFrame, name: str, requests: DataFrame) -> DataFrame:
+    published, _ = concurrently(
+        sink.spark, lambda: sink.publish("jobs", jobs), lambda: sink.quarantine(name, rejected_updates(requests))
+    )
+    return published
+
+
 def upsert_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge other writers' jobs into the table by address; upserts without one are quarantined."""
     source, sink = open_folders(spark, input_dir, output_dir)
     upserts = source.read("job_updates").where(F.col("op") == UPSERT)
-    sink.quarantine("upserts", rejected_updates(upserts))
-    return sink.publish("jobs", store.upsert_jobs(source.read("jobs"), upserts))
+    return _apply_requests(sink, store.upsert_jobs(source.read("jobs"), upserts), "upserts", upserts)
 
 
 def delete_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete jobs by address and by employer as requested; requests without a key are quarantined."""
     source, sink = open_folders(spark, input_dir, output_dir)
     requests = source.read("job_updates").where(F.col("op").isin(DELETE_URL, DELETE_CIF))
-    sink.quarantine("deletes", rejected_updates(requests))
-    return sink.publish("jobs", store.delete_requested_jobs(source.read("jobs"), requests))
+    return _apply_requests(sink, store.delete_requested_jobs(source.read("jobs"), requests), "deletes", requests)
 
 
 def purge_inactive_companies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

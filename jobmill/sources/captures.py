@@ -6,9 +6,9 @@ that reduces a body to typed content right where it is scanned.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmill.functions.core import with_costly_column
@@ -38,6 +38,12 @@ def runs_of(rows: DataFrame) -> DataFrame:
     return rows.select(*RUN).distinct()
 
 
+@lru_cache(maxsize=64)
+def applied_reader(spark: SparkSession, reader: BodyReader, column: str = "body") -> Column:
+    """A reader's expression. It takes thousands of calls to build, so a session does that once, not once a batch."""
+    return reader(F.col(column))
+
+
 def digest(captures: DataFrame, readers: Mapping[str, BodyReader]) -> DataFrame:
     """Replace ``body`` by one column per kind that holds what the kind's reader makes of it.
 
@@ -46,7 +52,8 @@ def digest(captures: DataFrame, readers: Mapping[str, BodyReader]) -> DataFrame:
     accepts the digest in place of the captures.
     """
     kinds = F.col("kind")
-    read = (captures.where(kinds == kind).withColumn(kind, reader(F.col("body"))) for kind, reader in readers.items())
+    contents = {kind: applied_reader(captures.sparkSession, reader) for kind, reader in readers.items()}
+    read = (captures.where(kinds == kind).withColumn(kind, content) for kind, content in contents.items())
     unread = captures.where(~kinds.isin(*readers) | kinds.isNull())
     branches = (branch.drop("body") for branch in (*read, unread))
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), branches)
@@ -57,7 +64,7 @@ def read_kind(captures: DataFrame, kind: str, reader: BodyReader) -> DataFrame:
     of_kind = captures.where(F.col("kind") == kind)
     if kind in captures.columns:
         return of_kind.withColumnRenamed(kind, "content")
-    return with_costly_column(of_kind, "content", reader(F.col("body"))).drop("body")
+    return with_costly_column(of_kind, "content", applied_reader(captures.sparkSession, reader)).drop("body")
 
 
 def in_period(captures: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:

@@ -8,6 +8,7 @@ from jobmill.functions.core import with_costly_column
 from jobmill.functions.json_values import Json
 from jobmill.functions.text import null_if_empty
 from jobmill.functions.times import parse_iso
+from jobmill.sources.captures import applied_reader
 from jobmill.sources.files import read_json_files
 from jobmill.sources.registry import record_defect, registry_record
 
@@ -38,9 +39,14 @@ def _snapshot(document: Json) -> Column:
     )
 
 
+def _read_snapshot(text: Column) -> Column:
+    return documents.read(text, _snapshot)
+
+
 def parse_snapshots(snapshot_files: DataFrame) -> DataFrame:
     """One row per file. Corrupt files and those that identify no company carry a ``reason``."""
-    parsed = with_costly_column(snapshot_files, "snapshot", documents.read(F.col("file_text"), _snapshot))
+    content = applied_reader(snapshot_files.sparkSession, _read_snapshot, "file_text")
+    parsed = with_costly_column(snapshot_files, "snapshot", content)
     reason = F.when(~F.col("snapshot.readable"), "invalid_json").otherwise(record_defect(F.col("snapshot.record")))
     return parsed.select(
         "cif",

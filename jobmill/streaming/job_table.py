@@ -10,8 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmill.buckets import join_by_bucket
 from jobmill.operators.changes import POSITION, UPSERT, last_purges, position, without_purged
-from jobmill.operators.keyed import replace_rows
+from jobmill.operators.keyed import replace_rows, upsert
 from jobmill.schemas import TEXT, table
 from jobmill.session import concurrently
 from jobmill.streaming.runner import Batch, Stream
@@ -46,17 +47,24 @@ class JobTable:
         self._writes = stream.own_table("writes", table(url=TEXT, written=POSITION), ["url"])
         self._purges = stream.own_table("purges", table(cif=TEXT, purged=POSITION), ["cif"], bucketed=False)
 
-    def apply(self, batch: Batch, sweep: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> DataFrame:
-        """Publish the table after a batch of ``last_changes`` and a final ``sweep``; returns it as read back."""
-        spark, news = batch.rows.sparkSession, batch.rows.where("is_new")
+    def apply(self, batch: Batch, sweep: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> None:
+        """Publish the table after a batch of ``last_changes`` and a final ``sweep``."""
+        news = batch.rows.where("is_new")
         writes, purges = news.where(F.col("url").isNotNull()).withColumn("written", position()), last_purges(news)
+        stored = join_by_bucket(self.rows.before(batch), self._writes.before(batch), ["url"], "left")
+        all_purges = upsert(self._purges.before(batch), purges, ["cif"])
 
-        def publish_jobs() -> DataFrame:
+        def publish_jobs() -> None:
             spared, incoming = concurrently(
-                spark,
-                lambda: without_purged(self.rows.before(batch).join(self._writes.before(batch), "url", "left"), purges),
-                lambda: without_purged(writes.where(F.col("op") == UPSERT), self._purges.upsert(batch, purges)),
+                news.sparkSession,
+                lambda: without_purged(stored, purges),
+                lambda: without_purged(writes.where(F.col("op") == UPSERT), all_purges),
             )
-            return self.rows.publish(sweep(replace_rows(spared, writes.select("url"), incoming)))
+            self.rows.publish(sweep(replace_rows(spared, writes.select("url"), incoming)))
 
-        return concurrently(spark, publish_jobs, lambda: self._writes.upsert(batch, writes))[0]
+        concurrently(
+            news.sparkSession,
+            publish_jobs,
+            lambda: self._writes.upsert(batch, writes),
+            lambda: self._purges.publish(all_purges),
+        )

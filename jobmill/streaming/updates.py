@@ -66,7 +66,8 @@ def stream_dashboard_counts(
 
     def publish(batch: Batch) -> None:
         known = counts.before(batch).selectExpr("cif", "total_jobs - net_change AS at_start")
-        counts.publish(_recounted(jobs.apply(batch), known.union(batch.rows.select("named_cif", F.lit(0)))))
+        jobs.apply(batch)
+        counts.publish(_recounted(jobs.rows.read(), known.union(batch.rows.select("named_cif", F.lit(0)))))
 
     updates = changes.update_changes(source.read_stream("job_updates", options.files_per_batch)).drop(*_NOT_COUNTED)
     # An upsert introduces its employer even if a later one has replaced it.
