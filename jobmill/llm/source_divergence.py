@@ -8,9 +8,12 @@ merged, but here they stay sparse: a dense one would take the whole vocabulary f
 A fitted vectorizer holds its language's kept terms in the driver and broadcasts them; nothing else goes there.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from jobmill.llm import arrays
-from jobmill.llm.corpus import map_texts, text_bytes, whole_text
+from jobmill.llm.corpus import text_bytes, whole_text
 from jobmill.operators.keyed import lookup, top_per_key
 from jobmill.staging import Scratch, stage
 
@@ -32,14 +35,18 @@ MAX_LANGUAGES = 10_000
 
 _GROUP = ["lang", "source"]
 _PAIR = ["lang", "source", "item"]
+# The index comes first because it settles nearly every comparison of a sort.
+_TERM = ["index", "lang"]
+_SPLIT = "source string, terms string, witnesses string, number bigint"
+_SUMS = "source string, index int, count bigint"
 # Puts A to Z in lower case, and a space for every other ASCII character that is no letter.
 _TERM_BYTES = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)).lower()
 _LARGEST_INT = 2**31 - 1
 _CONCURRENT_FITS = 4
 # A task shuffles every term that it has met, so few large tasks shuffle far less than many small ones.
 _TASK_BYTES = 64 << 20
-# A task hands on its sums when they have more entries than this.
-_MAX_SUMS = 1 << 20
+# A task starts afresh when it holds more terms or sums than this.
+_MAX_ENTRIES = 1 << 20
 # One language can hold most sources, so they meet in this many blocks.
 _SOURCE_BLOCKS = 32
 
@@ -57,39 +64,66 @@ class TermCounts:
     counts: DataFrame
 
 
-def _spaced_terms(texts: pa.Array) -> pa.Array:
-    return pa.array([b" ".join(text.translate(_TERM_BYTES).split()) for text in texts.to_pylist()], pa.string())
+class _Witnesses:
+    """Picks out the terms of a document that too few documents before it had for them to be kept."""
+
+    def __init__(self, min_documents: int):
+        self._min_documents = min_documents
+        self._kept: set[bytes] = set()
+        self.documents: Counter[bytes] = Counter()
+
+    def __call__(self, terms: list[bytes]) -> set[bytes]:
+        undecided = set(filterfalse(self._kept.__contains__, terms))
+        self.documents.update(undecided)
+        self._kept.update(term for term in undecided if self.documents[term] >= self._min_documents)
+        return undecided
+
+
+def _split_terms(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace every ``text`` by its ``terms`` and its ``witnesses``, each joined by spaces.
+
+    Once a task has seen a term in enough documents, more of them cannot change whether it is kept. So the
+    witnesses give the same vocabulary as the terms, and are far fewer.
+    """
+    languages = defaultdict(lambda: _Witnesses(min_documents))
+    for batch in batches:
+        if sum(len(each.documents) for each in languages.values()) > _MAX_ENTRIES:
+            languages.clear()
+        columns = {"terms": [], "witnesses": []}
+        for number, text in zip(batch["number"].to_pylist(), batch["text"].to_pylist()):
+            terms = text.translate(_TERM_BYTES).split()
+            columns["terms"].append(b" ".join(terms))
+            columns["witnesses"].append(b" ".join(languages[number](terms)))
+        spaced = {name: pa.array(texts, pa.string()) for name, texts in columns.items()}
+        yield pa.record_batch({"source": batch["source"], **spaced, "number": batch["number"]})
 
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a task's vectors by source. An entry's key is the number of its source above its index."""
-    sources: dict[str, int] = {}
-    entries: list[pa.Table] = []
+    sources, keys, counts = {}, [], []
 
     def add_up() -> None:
-        sums = pa.concat_tables(entries).group_by("key", use_threads=False).aggregate([("count", "sum")])
-        entries[:] = [sums.rename_columns({"count_sum": "count"})]
-
-    def hand_on() -> Iterator[pa.RecordBatch]:
-        names = pa.array(list(sources), pa.string())
-        for sums in entries.pop().to_batches(1 << 16):
-            numbers, indices = np.divmod(sums["key"].to_numpy(), 1 << 32)
-            yield pa.record_batch([names.take(numbers), indices, sums["count"]], ["source", "index", "count"])
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        keys[:], counts[:] = [distinct], [np.bincount(which, np.concatenate(counts))]
+
+    def hand_on() -> list[pa.RecordBatch]:
+        names, (numbers, indices) = pa.array(list(sources), pa.string()), np.divmod(keys.pop(), 1 << 32)
         sources.clear()
+        sums = [names.take(numbers), indices.astype(np.int32), counts.pop().astype(np.int64)]
+        return pa.table(sums, ["source", "index", "count"]).to_batches(1 << 16)
 
     for batch in batches:
         numbers = np.array([sources.setdefault(name, len(sources)) for name in batch["source"].to_pylist()], np.int64)
         offsets, indices = arrays.list_parts(batch["indices"])
-        keys = np.repeat(numbers << 32, np.diff(offsets)) | indices.to_numpy()
-        entries.append(pa.table({"key": keys, "count": batch["values"].flatten().cast(pa.int64())}))
-        if sum(map(len, entries)) > 2 * _MAX_SUMS:
+        keys.append(np.repeat(numbers << 32, np.diff(offsets)) | indices.to_numpy())
+        counts.append(batch["values"].flatten().to_numpy())
+        if sum(map(len, keys)) > 2 * _MAX_ENTRIES:
             add_up()
-            if len(entries[0]) > _MAX_SUMS:
+            if len(keys[0]) > _MAX_ENTRIES:
                 yield from hand_on()
-    if entries:
+    if keys:
         add_up()
         yield from hand_on()
-    pa.default_memory_pool().release_unused()
 
 
 def _in_large_tasks(rows: DataFrame, text_size: int) -> DataFrame:
@@ -97,12 +131,16 @@ def _in_large_tasks(rows: DataFrame, text_size: int) -> DataFrame:
 
 
 def _vectorize(texts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary of one language's texts, and the sums of their vectors."""
-    terms = texts.where(F.col("text") != "").select("source", F.split("text", " ").alias("terms"))
-    model = CountVectorizer(minDF=min_documents, vocabSize=_LARGEST_INT, inputCol="terms", outputCol="v").fit(terms)
-    vectors = model.transform(terms).withColumn("v", F.unwrap_udt("v")).select("source", "v.indices", "v.values")
-    partial = vectors.mapInArrow(_partial_sums, "source string, index bigint, count bigint")
-    sums = partial.groupBy("source", F.col("index").cast("int").alias("index")).agg(F.sum("count").alias("count"))
+    """The vocabulary of one language's split texts, and the sums of their vectors."""
+
+    def listed(name: str) -> DataFrame:
+        return texts.where(F.col(name) != "").select("source", F.split(name, " ").alias("terms"))
+
+    vectorizer = CountVectorizer(minDF=min_documents, vocabSize=_LARGEST_INT, inputCol="terms", outputCol="v")
+    model = vectorizer.fit(listed("witnesses"))
+    vectors = model.transform(listed("terms")).withColumn("v", F.unwrap_udt("v"))
+    by_task = vectors.select("source", "v.indices", "v.values").mapInArrow(_partial_sums, _SUMS)
+    sums = by_task.groupBy("source", "index").agg(F.sum("count").alias("count"))
     kept = pa.array(model.vocabulary, pa.string())
     vocabulary = pa.table({"index": np.arange(len(kept), dtype=np.int32), "term": kept})
     return texts.sparkSession.createDataFrame(vocabulary).coalesce(1), sums
@@ -128,9 +166,9 @@ def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
     with Scratch(spark) as scratch, ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         # Filed by language, so that the corpus is read the same few times however many languages it has.
         numbered = texts.withColumn("number", F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")))
-        spaced = map_texts(text_bytes(), _spaced_terms, "string").alias("text")
         counted = _in_large_tasks(numbered.where("number > 0"), sum(row.bytes for row in sizable))
-        filed = scratch.stage(counted.select("source", spaced, "number"), ["number"])
+        unsplit = counted.select("source", text_bytes().alias("text"), "number")
+        filed = scratch.stage(unsplit.mapInArrow(partial(_split_terms, min_documents), _SPLIT), ["number"])
 
         def count(number: int, language: Row) -> None:
             own = _in_large_tasks(filed.where(F.col("number") == number), language.bytes)
@@ -146,7 +184,7 @@ def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
     return TermCounts(
         groups.select(*_GROUP),
         stored("vocabulary", "lang string, index int, term string"),
-        stored("counts", "lang string, source string, index int, count bigint"),
+        stored("counts", f"lang string, {_SUMS}"),
     )
 
 
@@ -196,7 +234,7 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
 
     theirs = shares.selectExpr("lang", "index", "source AS item", "p AS q", "p0 AS q0")
     both_have = _gap("p", "q") - _gap("p", "q0") - _gap("p0", "q") + neither
-    shared = shares.join(theirs.hint("merge"), ["lang", "index"]).where("source < item")
+    shared = shares.join(theirs.hint("merge"), _TERM).where("source < item")
     corrections = one_sided.union(shared.select(*_PAIR, both_have)).groupBy(*_PAIR).agg(F.sum("value").alias("value"))
 
     directions = F.array(F.array("source", "item"), F.array("item", "source"))
@@ -208,8 +246,8 @@ def _term_values(shares: DataFrame, terms: TermCounts) -> DataFrame:
     """The gap between a source and its language for every term of which the source has the larger share."""
     counts = terms.counts.groupBy("lang", "index").agg(F.sum("count").alias("count"))
     usual = _shares(counts, _totals(terms.groups.select("lang").distinct(), terms), ["lang"])
-    named = usual.join(terms.vocabulary, ["lang", "index"]).selectExpr("lang", "index", "term AS item", "p AS q")
-    larger = shares.join(named.hint("merge"), ["lang", "index"]).where("p > q")
+    named = usual.join(terms.vocabulary, _TERM).selectExpr("lang", "index", "term AS item", "p AS q")
+    larger = shares.join(named.hint("merge"), _TERM).where("p > q")
     return larger.select(*_PAIR, _gap("p", "q").alias("value"))
 
 
