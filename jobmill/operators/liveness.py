@@ -118,10 +118,14 @@ def vanished_jobs(jobs: DataFrame, probes: DataFrame) -> DataFrame:
     return dead_jobs(jobs, probes, STATUS).where((F.col("http_status") == 404) & ~seen_since)
 
 
-def closed_since_scraped(jobs: DataFrame, expiries: DataFrame) -> DataFrame:
-    """The jobs that were not scraped again after their address last ``expired_at``, with both times."""
-    checked = jobs.select("url", "cif", "scraped_at").join(expiries, "url")
-    return checked.where(F.col("scraped_at").isNull() | (F.col("scraped_at") <= F.col("expired_at")))
+def mark_closed(jobs: DataFrame, expiries: DataFrame, cif: str | None = None) -> DataFrame:
+    """Add when each job's address last ``expired_at``, and whether it is ``closed``: not scraped again since.
+
+    With ``cif``, only that employer's jobs can be closed.
+    """
+    closed = F.col("expired_at").isNotNull() & ~(F.col("scraped_at") > F.col("expired_at")).eqNullSafe(True)
+    concerned = F.lit(True) if cif is None else F.col("cif").eqNullSafe(cif)
+    return join_by_bucket(jobs, expiries, ["url"], "left").withColumn("closed", closed & concerned)
 
 
 def verdict_counts() -> list[Column]:

@@ -19,7 +19,7 @@ from jobmill.operators.changes import CHANGE, is_purge, last_writes
 from jobmill.operators.keyed import lookup
 from jobmill.operators.lookups import select_jobs
 from jobmill.operators.reports import dashboard_counts, employer_dashboard
-from jobmill.operators.store import delete_jobs_by_url, put_jobs
+from jobmill.operators.store import put_jobs
 from jobmill.plans.ingest import Harvest, harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
@@ -34,6 +34,7 @@ MAX_BROADCAST_RUNS = 500_000
 
 # A change to the job table, or a company's row, each with its place in the history.
 _EFFECT = StructType([*CHANGE, *table(company_id=TEXT, document=table(**COMPANY_TYPES))])
+_DEAD = table(url=TEXT, cif=TEXT, scraped_at=TIME, expired_at=TIME)
 
 
 def digest_runs(
@@ -168,18 +169,17 @@ def stream_ingest_and_check(
     stream = Stream("lifecycle", sink, options)
     ingest = _Ingest(stream, source)
     expiries = stream.own_table("expiries", table(url=TEXT, expired_at=TIME), ["url"])
-    swept = stream.table("swept_urls", table(url=TEXT, cif=TEXT, scraped_at=TIME, expired_at=TIME), ["url"])
+    swept = stream.table("swept_urls", _DEAD, ["url"])
 
     def dead_among(jobs: DataFrame) -> DataFrame:
-        return liveness.closed_since_scraped(select_jobs(jobs, cif), expiries.read())
+        return liveness.mark_closed(jobs, expiries.read(), cif).where("closed").select(*_DEAD.names)
 
     def sweep(jobs: DataFrame, scratch: Scratch) -> DataFrame:
         if not delete:
             sink.publish("dead_urls", dead_among(jobs))
             return jobs
-        dead = scratch.stage(dead_among(jobs))
-        swept.publish(put_jobs(swept.read(), dead))
-        return delete_jobs_by_url(jobs, dead)
+        swept.publish(put_jobs(swept.read(), scratch.stage(dead_among(jobs))))
+        return liveness.mark_closed(jobs, expiries.read(), cif).where(~F.col("closed"))
 
     def publish(batch: Batch) -> None:
         expiries.upsert(batch, batch.rows.where(F.col("expired_at").isNotNull()))

@@ -40,9 +40,10 @@ def test_restarts_in_place_give_the_tables_of_a_clean_run(spark, odd, tmp_path,
     touch, stops = Folder.touch, list(STOPS[job])
 
     def touch_and_stop(folder, name):
-        touch(folder, name)
+        is_new = touch(folder, name)
         if name == SUCCESS and [Path(folder.path).parent.name] == stops[:1]:
             raise InterruptedError(stops.pop(0))
+        return is_new
 
     monkeypatch.setattr(Folder, "touch", touch_and_stop)
     while stops:
