@@ -83,12 +83,12 @@ class ListReader:
 
     def _whole_file(self, document: Json) -> Column:
         lists = [documents.each(document, path, self.read_entry) for path in self.list_paths]
-        are_arrays = F.array(*(documents.each(document, path, documents.exists).isNotNull() for path in self.list_paths))
+        are_arrays = [documents.each(document, path, documents.exists).isNotNull() for path in self.list_paths]
         return F.struct(
             documents.exists(document).alias("is_json"),
             documents.is_object(document).alias("is_object"),
             *(documents.string(document, f"$.{name}").alias(name) for name in self.fields),
-            _first_true(are_arrays).alias("chosen"),
+            _first_true(F.array(*are_arrays)).alias("chosen"),
             F.lit(0).alias("first_pos"),
             F.coalesce(*lists).alias("entries"),
         )
@@ -128,7 +128,8 @@ class ListReader:
         segments = json_segments.segments(chunks, seal)
         parsed = with_costly_column(segments, "content", documents.read(F.col("text"), content))
         parsed = parsed.select(*segments.drop("text").columns, "content.*")
-        return stage(parsed.withColumns({"shapes": F.transform("lists", shape), "lists": F.transform("lists", entries)}))
+        separated = {"shapes": F.transform("lists", shape), "lists": F.transform("lists", entries)}
+        return stage(parsed.withColumns(separated))
 
     def _in_segments(self, files: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The headers and the stretches of large files. Only the segments' sizes are brought together per file."""

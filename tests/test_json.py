@@ -56,7 +56,8 @@ def random_texts(seed, count):
     for _ in range(count):
         text = random_json(rng)
         at = rng.randrange(len(text) + 1)
-        yield rng.choice([text] * 5 + [text[:at], text[:at] + text[at + 1 :], text[:at] + rng.choice(',:"]') + text[at:]])
+        damaged = [text[:at], text[:at] + text[at + 1 :], text[:at] + rng.choice(',:"]') + text[at:]]
+        yield rng.choice([text] * 5 + damaged)
 
 
 def test_only_wholly_valid_json_is_parsed(spark):
@@ -119,7 +120,9 @@ def test_no_name_number_or_string_is_too_long(spark):
         before = F.when(size == 1001, '{"a": 1').when(size == 50_001, '{"').otherwise('{"a": "')
         after = F.when(size == 1001, "").when(size == 50_001, '": 0').otherwise('"')
         text = F.concat(before, F.repeat(F.lit("1"), size), after, F.lit(', "b": 7}'))
-        return documents.read(text, lambda it: F.array(F.length(documents.string(it, "$.a")), documents.integer(it, "$.b")))
+        return documents.read(
+            text, lambda it: F.array(F.length(documents.string(it, "$.a")), documents.integer(it, "$.b"))
+        )
 
     sizes = [1001, 50_001, 25_000_000, 135_000_000]
     assert evaluate(spark, with_filler, sizes, "int") == [[None, 7], [None, 7], [sizes[2], 7], [sizes[3], 7]]
@@ -187,10 +190,12 @@ def test_a_record_that_no_variant_can_hold_is_saved_whole_and_stays_usable(spark
     captures = captured(("registry_record", "/100001", {"data": record}), ("directory", "", {"companies": [record]}))
     folder = write_tables(tmp_path / "in", captures=captures, targets=[{"cif": "100001", "brand": "Acme"}])
 
-    assert employers.snapshot_companies(spark, folder, out.folder).select("address", "in_directory").first() == ("Arad", True)
+    saved = employers.snapshot_companies(spark, folder, out.folder)
+    assert saved.select("address", "in_directory").first() == ("Arad", True)
     (snapshot,) = json_lines(out.current_path("snapshots"))
     assert [json.loads(text) for text in snapshot["oversized"].values()] == [record, record]
-    assert employers.cache_snapshots(spark, folder, published_dir=out.folder).select("usable", "cui").first() == (True, 7)
+    cached = employers.cache_snapshots(spark, folder, published_dir=out.folder)
+    assert cached.select("usable", "cui").first() == (True, 7)
 
 
 @pytest.mark.parametrize(("whole_bytes", "chunk_bytes"), [(0, 1), (0, 7), (60, 50), (10**6, 1)])
@@ -198,7 +203,8 @@ def test_lists_are_the_same_wherever_files_are_cut(spark, whole_bytes, chunk_byt
     texts = [None, "", "[1,2] [3,4]", '[1,2],"x":[3,4]', "[1,,2]", '{"jobs":[1,2,]}', *random_texts(2, 400)]
     files, entries = [], []
     for name, value in enumerate(map(v.load, texts)):
-        lists = {ROOT: v.get(value, kind=list), **{f"$.{key}": v.get(value, key, kind=list) for key in ("jobs", "urls")}}
+        members = {f"$.{key}": v.get(value, key, kind=list) for key in ("jobs", "urls")}
+        lists = {ROOT: v.get(value, kind=list), **members}
         path = next((path for path, found in lists.items() if found is not None), None)
         flags = {"is_json": value is not v.INVALID, "is_object": isinstance(value, dict)}
         files.append({"name": name, **flags, "cif": v.get(value, "cif"), "list_path": path})
