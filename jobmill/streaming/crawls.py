@@ -6,7 +6,6 @@ Spark's keyed state, which settles the order of the runs, and publishes the tabl
 """
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +18,14 @@ from jobmill.operators.changes import CHANGE, is_purge, last_writes
 from jobmill.operators.keyed import lookup
 from jobmill.operators.lookups import select_jobs
 from jobmill.operators.reports import dashboard_counts, employer_dashboard
-from jobmill.operators.store import put_jobs
+from jobmill.operators.store import delete_jobs_by_url, put_jobs
 from jobmill.plans.ingest import Harvest, harvest, harvest_readers
 from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, table
 from jobmill.session import concurrently
 from jobmill.sources.captures import BodyReader, digest, in_stretches, runs_of
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import Scratch
-from jobmill.streaming.job_table import JobTable, last_changes
+from jobmill.streaming.job_table import JobTable, Sweep, last_changes
 from jobmill.streaming.runner import Batch, Query, Stream, StreamOptions
 from jobmill.warehouse import Warehouse, open_folders
 
@@ -110,7 +109,7 @@ class _Ingest:
         """The log as a stream."""
         return self._source.spark.readStream.schema(_EFFECT).parquet(self._log.path, recursiveFileLookup=True)
 
-    def publish(self, batch: Batch, sweep: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> None:
+    def publish(self, batch: Batch, sweep: Sweep | None = None) -> None:
         """Publish the jobs, the companies and the dashboard after a batch of the effects' ``last_changes``."""
         documents = batch.rows.where("is_new AND company_id IS NOT NULL").select("document.*")
         spark = self._source.spark
@@ -172,23 +171,24 @@ def stream_ingest_and_check(
     swept = stream.table("swept_urls", _DEAD, ["url"])
 
     def dead_among(jobs: DataFrame) -> DataFrame:
-        return liveness.mark_closed(jobs, expiries.read(), cif).where("closed").select(*_DEAD.names)
+        return liveness.closed_since_scraped(select_jobs(jobs, cif), expiries.read())
 
     def sweep(jobs: DataFrame, scratch: Scratch) -> DataFrame:
         if not delete:
-            sink.publish("dead_urls", dead_among(jobs))
-            return jobs
-        swept.publish(put_jobs(swept.read(), scratch.stage(dead_among(jobs))))
-        return liveness.mark_closed(jobs, expiries.read(), cif).where(~F.col("closed"))
+            return sink.publish("dead_urls", dead_among(jobs)).limit(0)
+        dead = scratch.stage(dead_among(jobs))
+        swept.publish(put_jobs(swept.read(), dead))
+        return dead
 
     def publish(batch: Batch) -> None:
         expiries.upsert(batch, batch.rows.where(F.col("expired_at").isNotNull()))
-        ingest.publish(batch, lambda jobs: sweep(jobs, batch.scratch))
+        ingest.publish(batch, sweep)
 
     # What earlier calls only reported is due now, even if nothing new arrives.
-    if delete and sink.published_path("jobs") and not dead_among(ingest.jobs.rows.read()).isEmpty():
+    stored = ingest.jobs.rows.read()
+    if delete and sink.published_path("jobs") and not dead_among(stored).isEmpty():
         with Scratch(spark) as overdue:
-            ingest.jobs.rows.publish(sweep(ingest.jobs.rows.read(), overdue))
+            ingest.jobs.rows.publish(delete_jobs_by_url(stored, sweep(stored, overdue)))
         ingest.refresh_dashboard()
 
     checks = liveness.classify(Warehouse(spark, probes_dir or input_dir).read_stream("probes", options.files_per_batch))

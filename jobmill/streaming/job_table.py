@@ -15,8 +15,12 @@ from jobmill.operators.changes import POSITION, UPSERT, last_purges, position, w
 from jobmill.operators.keyed import replace_rows, upsert
 from jobmill.schemas import TEXT, table
 from jobmill.session import concurrently
+from jobmill.staging import Scratch
 from jobmill.streaming.runner import Batch, Stream
 
+# Given a job table and a place to stage in, names the `url` of every job that is to go.
+Sweep = Callable[[DataFrame, Scratch], DataFrame]
+
 
 def last_changes(changes: DataFrame, *further_keys: str, **facts: Column) -> DataFrame:
     """For every key that a micro-batch touches: the last change of all batches, and whether it ``is_new``.
@@ -47,7 +51,7 @@ class JobTable:
         self._writes = stream.own_table("writes", table(url=TEXT, written=POSITION), ["url"])
         self._purges = stream.own_table("purges", table(cif=TEXT, purged=POSITION), ["cif"], bucketed=False)
 
-    def apply(self, batch: Batch, sweep: Callable[[DataFrame], DataFrame] = lambda jobs: jobs) -> None:
+    def apply(self, batch: Batch, sweep: Sweep | None = None) -> None:
         """Publish the table after a batch of ``last_changes`` and a final ``sweep``."""
         news = batch.rows.where("is_new")
         writes, purges = news.where(F.col("url").isNotNull()).withColumn("written", position()), last_purges(news)
@@ -60,7 +64,11 @@ class JobTable:
                 lambda: without_purged(stored, purges),
                 lambda: without_purged(writes.where(F.col("op") == UPSERT), all_purges),
             )
-            self.rows.publish(sweep(replace_rows(spared, writes.select("url"), incoming)))
+            replaced = writes.select("url")
+            if sweep:
+                dead = sweep(replace_rows(spared, replaced, incoming), batch.scratch).select("url")
+                replaced, incoming = replaced.union(dead), incoming.join(dead, "url", "left_anti")
+            self.rows.publish(replace_rows(spared, replaced, incoming))
 
         concurrently(
             news.sparkSession,
