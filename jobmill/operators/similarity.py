@@ -110,9 +110,8 @@ def _band_buckets(texts: DataFrame, threshold: float, miss_rate: float) -> DataF
     return _shared(stage(members))
 
 
-def _buckets(texts: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Rows of ``bucket`` and ``text``; a text has to be compared with the hosts of its buckets."""
-    buckets = _band_buckets(texts, threshold, miss_rate)
+def _divided(buckets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The buckets with the crowded ones divided; a text has to be compared with the hosts of its buckets."""
     is_crowded = F.col("hosts") > _BLOCK_SIZE
     crowded = buckets.where(is_crowded).select("bucket", "text")
     if crowded.isEmpty():
@@ -132,7 +131,7 @@ def _every_block(group_size: str) -> Column:
 
 def candidate_pairs(texts: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """The distinct pairs ``text_a``, ``text_b`` of one employer that are worth comparing."""
-    buckets = _buckets(texts, threshold, _MISS_RATE)
+    buckets = _divided(_band_buckets(texts, threshold, _MISS_RATE), texts, threshold)
     visitors = buckets.select("bucket", _every_block("hosts"), F.col("text").alias("one"))
     hosts = buckets.where("host").select("bucket", _own_block("text", "hosts"), F.col("text").alias("other"))
     met = lookup(visitors, hosts, ["bucket", "block"], "inner").where("one != other")
@@ -209,8 +208,8 @@ def near_duplicate_texts(postings: DataFrame, threshold: float = MIN_SIMILARITY)
 
     grouped = _in_groups(buckets, links)
     spanning = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("spans")).where("spans")
-    unsettled = texts.join(lookup(buckets, spanning, ["bucket"], "left_semi").select("text"), "text", "left_semi")
-    pairs = _pairs_across_groups(_in_groups(_buckets(stage(unsettled), threshold, _LINK_MISS_RATE), links))
+    unsettled = stage(lookup(buckets, spanning, ["bucket"], "left_semi"))
+    pairs = _pairs_across_groups(_in_groups(_divided(unsettled, texts, threshold), links))
     further = _confirmed(pairs, texts, threshold).selectExpr("text_a a", "text_b b")
     members = _in_groups(adverts, connected_components(further.union(links)))
     groups = members.groupBy("group").agg(F.min("url").alias("representative"), F.count("*").alias("adverts"))
