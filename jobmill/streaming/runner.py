@@ -53,36 +53,39 @@ class Query(NamedTuple):
     name: str = ""
 
 
-@dataclass(frozen=True)
 class Output:
     """A table that every batch publishes anew. A large one is ``bucketed`` by its keys."""
 
-    sink: Warehouse
-    name: str
-    starting: DataFrame
-    keys: Sequence[str]
-    bucketed: bool
+    def __init__(self, sink: Warehouse, name: str, starting: DataFrame, keys: Sequence[str], bucketed: bool):
+        self.starting = starting
+        self._sink = sink
+        self._name = name
+        self._keys = keys
+        self._bucketed = bucketed
+        self._version_at_start = sink.published_path(name)
 
     def _published(self) -> DataFrame:
-        return read_parquet(self.sink.spark, self.sink.current_path(self.name), self.starting.schema)
+        return read_parquet(self._sink.spark, self._sink.current_path(self._name), self.starting.schema)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._published() if self.sink.published_path(self.name) else self.starting
+        return self._published() if self._sink.published_path(self._name) else self.starting
 
     def before(self, batch: Batch) -> DataFrame:
         """What a batch builds on: at first the starting rows, then the current version, whoever published it."""
-        return self._published() if batch.number else self.starting
+        is_first = batch.number == 0 and self._sink.published_path(self._name) == self._version_at_start
+        return self.starting if is_first else self._published()
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table; returns it as read back."""
-        return self.sink.publish(self.name, rows.select(*self.starting.columns), self.keys if self.bucketed else ())
+        bucket_by = self._keys if self._bucketed else ()
+        return self._sink.publish(self._name, rows.select(*self.starting.columns), bucket_by)
 
     def upsert(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Replace or insert the rows that a batch changed, one per key; returns the table as read back."""
-        if self.bucketed:
-            return self.publish(replace_rows(self.before(batch), rows.select(*self.keys), rows))
-        return self.publish(upsert(self.before(batch), rows, self.keys))
+        if self._bucketed:
+            return self.publish(replace_rows(self.before(batch), rows.select(*self._keys), rows))
+        return self.publish(upsert(self.before(batch), rows, self._keys))
 
 
 @dataclass(frozen=True)

@@ -171,6 +171,18 @@ def test_a_stream_goes_on_after_a_sweep_and_keeps_its_deletions(spark, tmp_path)
     assert urls(updates.stream_job_updates(*arguments)) == "cde"
 
 
+def test_a_sweep_between_the_start_and_the_first_batch_is_kept(spark, tmp_path, monkeypatch):
+    tables = {"jobs": [{"url": "a"}], "probes": [probe(1, "a", 200, "Job expired")], "job_updates": upserts(("b", 5))}
+    folder, run = write_tables(tmp_path, **tables), Stream.run
+
+    def sweep_and_run(stream, *queries):
+        sweeps.sweep_expired_jobs(spark, folder, folder)
+        run(stream, *queries)
+
+    monkeypatch.setattr(Stream, "run", sweep_and_run)
+    assert urls(updates.stream_job_updates(spark, folder, folder)) == "b"
+
+
 def test_a_checkpoint_cannot_be_resumed_in_a_folder_without_its_tables(spark, odd, tmp_path):
     inputs, options = Deliveries(odd.folder, tmp_path / "in", "probes"), StreamOptions(str(tmp_path / "checkpoint"))
     inputs.add("probes", odd["probes"][:10])
