@@ -9,9 +9,11 @@ The module is shipped with the tasks, so executors need not have the library ins
 """
 
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK = ["file", "chunk_no"]
 
 
+def join_neighbours(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Concatenate the binary ``piece`` of consecutive rows with equal ``keys``, as far as one Arrow batch reaches."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            differs = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
+            edges = np.flatnonzero(np.r_[True, np.any(differs, axis=0), True]).astype(np.int32)
+            pieces = pc.binary_join(pa.ListArray.from_arrays(edges, batch["piece"].cast(pa.binary())), b"")
+            firsts = batch.drop_columns("piece").take(edges[:-1])
+            yield firsts.append_column("piece", pieces.cast(batch["piece"].type)).select(batch.schema.names)
+
+    return parts.mapInArrow(joined, parts.schema)
+
+
 def chunks_of(text: Column, size: int) -> Column:
     """The bytes of a non-empty text in chunks. Escapes are respelled first, so that every quote delimits a string."""
     respelled = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))

@@ -1,5 +1,6 @@
 """Jobs that rewrite, back up and restore the job table."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -14,8 +15,9 @@ from jobmill.operators.lookups import select_jobs
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks.envelopes import BACKUPS, KEPT_BACKUPS, backed_up_jobs, job_backups
-from jobmill.sources.backups import backup_headers, newest_backups, parse_backups, read_published_backups
+from jobmill.sources.backups import backup_headers, backup_reader, newest_backups, read_published_backups
 from jobmill.sources.files import accepted, rejected
+from jobmill.sources.long_lists import Lists
 from jobmill.sources.vocabulary import load_vocabulary
 from jobmill.staging import stage
 from jobmill.warehouse import Warehouse, open_folders
@@ -90,7 +92,7 @@ def backup_round_trip(spark: SparkSession, input_dir: str, output_dir: str | Non
     return backup_jobs(spark, input_dir, output_dir, ROUND_TRIP_TIME)
 
 
-def backup_files(source: Warehouse, backups_dir: str | None) -> DataFrame:
+def _backup_files(source: Warehouse, backups_dir: str | None) -> DataFrame:
     """The operators' backup files, or the ``backups`` and ``kept_backups`` that were published in ``backups_dir``."""
     if not backups_dir:
         return source.read("job_files").where(F.col("kind") == "backup")
@@ -102,17 +104,37 @@ def backup_files(source: Warehouse, backups_dir: str | None) -> DataFrame:
     return reduce(DataFrame.union, files)
 
 
+def load_backups(
+    source: Warehouse, backups_dir: str | None, files_dir: str | None, columns: Sequence[str] = JOB_COLUMNS
+) -> Lists:
+    """The operators' backups, those published in ``backups_dir``, or the JSON files below ``files_dir``."""
+    reader = backup_reader(columns)
+    if not files_dir:
+        return reader.read(_backup_files(source, backups_dir).select("file_path", "saved_at", "file_text"))
+    if backups_dir:
+        raise ValueError("Backups come either from backups_dir or from files_dir.")
+    backups = reader.read_folder(source.spark, files_dir)
+    # A mistaken folder must not lead to an empty job table.
+    if accepted(backup_headers(backups)).isEmpty():
+        raise FileNotFoundError(f"There is no readable backup below {files_dir}")
+    return backups
+
+
 def restore_jobs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, backups_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    backups_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the job table from each employer's newest backup; ``file_path`` tells where a job was found.
 
-    The backups are the operators' files, or those published in ``backups_dir``. There, every backup that a sweep
-    has kept counts as well, since it is the only record of the jobs that the sweep deleted. Corrupt files and
-    entries without an address are quarantined.
+    The backups are the operators' saved ones, the JSON files of any size below ``files_dir``, or those published
+    in ``backups_dir``. There, every backup that a sweep has kept counts as well, since it is the only record of the
+    jobs that the sweep deleted. Corrupt files and entries without an address are quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    backups = parse_backups(backup_files(source, backups_dir))
+    backups = load_backups(source, backups_dir, files_dir)
     headers = backup_headers(backups)
     is_kept = F.lit(bool(backups_dir)) & F.col("file_path").startswith(f"{KEPT_BACKUPS.name}/")
     counted = newest_backups(accepted(headers).where(~is_kept)).unionByName(accepted(headers).where(is_kept))

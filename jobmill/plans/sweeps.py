@@ -14,14 +14,14 @@ from jobmill.operators.keyed import drop_copies, lookup
 from jobmill.operators.lookups import select_jobs
 from jobmill.operators.store import delete_jobs_by_url
 from jobmill.plans.extraction import merge_sources, staged_result_pages
-from jobmill.plans.maintenance import backup_files
+from jobmill.plans.maintenance import load_backups
 from jobmill.schemas import JOB_COLUMNS
 from jobmill.session import concurrently
 from jobmill.sinks import envelopes
 from jobmill.sources import portal
-from jobmill.sources.backups import NO_JOBS, backup_headers, newest_backups, parse_backups
-from jobmill.sources.files import read_json_files, rejected
-from jobmill.sources.url_lists import explicit_list, parse_url_lists
+from jobmill.sources.backups import NO_JOBS, backup_headers, newest_backups
+from jobmill.sources.files import rejected
+from jobmill.sources.url_lists import URL_LISTS, explicit_list, listed_urls
 from jobmill.staging import stage
 from jobmill.warehouse import Warehouse, open_folders
 
@@ -100,12 +100,13 @@ def _load_url_lists(
 ) -> tuple[DataFrame, DataFrame]:
     """The list files and their entries; unreadable files are quarantined."""
     if urls:
-        files = explicit_list(source.spark, urls)
+        parsed = URL_LISTS.read(explicit_list(source.spark, urls))
     elif lists_dir:
-        files = read_json_files(source.spark, lists_dir)
+        parsed = URL_LISTS.read_folder(source.spark, lists_dir)
     else:
         files = source.read("job_files").where(F.col("kind") == "url_list")
-    lists, entries = parse_url_lists(files)
+        parsed = URL_LISTS.read(files.select("file_path", "file_text"))
+    lists, entries = listed_urls(parsed)
     sink.quarantine("url_lists", rejected(lists, "file_path"))
     return lists, entries
 
@@ -188,14 +189,15 @@ def check_backed_up_jobs(
     delete: bool = False,
     backups_dir: str | None = None,
     cif: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Check whether each link in the newest backup of every employer, or of ``cif``, is reachable.
 
-    The backups are the operators' files, or those that were published in ``backups_dir``. Corrupt files are
-    quarantined.
+    The backups are the operators' saved ones, those that were published in ``backups_dir``, or the JSON files
+    below ``files_dir``. Corrupt files are quarantined.
     """
     source, sink = open_folders(spark, input_dir, output_dir)
-    backups = parse_backups(backup_files(source, backups_dir), ["url"])
+    backups = load_backups(source, backups_dir, files_dir, ["url"])
     headers = backup_headers(backups)
     sink.quarantine("backups", rejected(headers, "file_path"))
     # A backup that holds no list of jobs still supersedes its employer's older ones.

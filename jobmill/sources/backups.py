@@ -38,13 +38,13 @@ def _job_field(entry: Json, name: str) -> Column:
     return let(text, parse_iso) if JOB_TYPES[name] == TIME else text
 
 
-def parse_backups(files: DataFrame, columns: Sequence[str] = tuple(JOB_TYPES)) -> Lists:
-    """Parse backup files of any size. Their entries are jobs with the given columns."""
+def backup_reader(columns: Sequence[str]) -> ListReader:
+    """Reads backup files of any size. Their entries are jobs with the given columns."""
 
     def job(entry: Json) -> Column:
         return F.struct(*(_job_field(entry, name).alias(name) for name in columns))
 
-    return ListReader(["$.jobs"], job, fields=["cif"]).read(files.select("file_path", "saved_at", "file_text"))
+    return ListReader(["$.jobs"], job, fields=["cif"])
 
 
 def backup_headers(backups: Lists) -> DataFrame:

@@ -1,32 +1,51 @@
-"""Folders of multi-line JSON files, read into the shape of the file tables."""
+"""Folders of multi-line JSON files, read into the shape of the file tables or, if they are large, in pieces."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmill.functions.json_segments import join_neighbours
 from jobmill.warehouse import Warehouse
 
 
-def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, part_files: bool, **options: object) -> DataFrame:
+    """The ``value`` of every record in either the part files that jobs publish or the other JSON files."""
+    parent, _, name = str(folder).rstrip("/").rpartition("/")
+    tables = Warehouse(spark, parent or ".")
+    paths = tables.json_paths(name) if tables.published_path(name) else [str(folder)]
+    records = spark.read.text(paths, pathGlobFilter="*.json", recursiveFileLookup=True, **options)
+    return records.where(F.col("_metadata.file_name").rlike(r"^part-\d{5}") == part_files).select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_size",
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "value",
+    )
+
+
+def read_json_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """``file_path``, ``file_name``, ``saved_at`` and ``file_text`` of every JSON file below a folder.
 
     In the part files that jobs publish, every line counts as a file, and its hash follows the path. Of a
-    published table's folder, only the current documents are read.
+    published table's folder, only the current documents are read. Other files of more than ``max_bytes`` are not
+    opened, but left to :func:`read_json_pieces`.
     """
-    parent, _, name = str(folder).rstrip("/").rpartition("/")
-    tables = Warehouse(spark, parent or ".")
-    paths = tables.json_paths(name) if tables.published_path(name) else [str(folder)]
+    whole = _scan(spark, folder, part_files=False, wholetext=True)
+    if max_bytes is not None:
+        whole = whole.where(F.col("file_size") <= max_bytes)
+    lines = _scan(spark, folder, part_files=True).withColumn("file_path", F.concat_ws("#", "file_path", F.md5("value")))
+    return whole.unionByName(lines).select("file_path", "file_name", "saved_at", F.col("value").alias("file_text"))
+
 
-    def texts(whole: bool) -> DataFrame:
-        files = spark.read.text(paths, wholetext=whole, pathGlobFilter="*.json", recursiveFileLookup=True)
-        line = F.lit(None if whole else F.md5("value"))
-        return files.where(F.col("_metadata.file_name").rlike(r"^part-\d{5}") != whole).select(
-            F.concat_ws("#", "_metadata.file_path", line).alias("file_path"),
-            "_metadata.file_name",
-            F.col("_metadata.file_modification_time").alias("saved_at"),
-            F.col("value").alias("file_text"),
-        )
-
-    return texts(whole=True).unionByName(texts(whole=False))
+def read_json_pieces(spark: SparkSession, folder: str, beyond_bytes: int) -> DataFrame:
+    """The larger JSON files below a folder, in pieces that different tasks read from their own range of bytes.
+
+    Every ``piece`` starts at a comma, and the first with one that is not in the file. The pieces of a ``split``
+    come in order. A byte order mark and a comma at the very end are lost, which ``file_size`` reveals.
+    """
+    parts = _scan(spark, folder, part_files=False, lineSep=",").where(F.col("file_size") > beyond_bytes)
+    piece = F.concat(F.lit(","), "value").cast("binary").alias("piece")
+    return join_neighbours(parts.select("file_path", "saved_at", "file_size", "split", piece), ["file_path", "split"])
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -2,19 +2,21 @@
 
 Every file is scanned once and every entry parsed once. A small file is parsed where it is scanned. A large one
 leaves the scan in chunks, and many tasks parse it segment by segment, so no join and no Python worker sees it whole.
+From a folder, a large file is even scanned by many tasks, so it may exceed what a task or a Spark string can hold.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions import documents, json_segments
 from jobmill.functions.core import with_costly_column
 from jobmill.functions.json_values import Json
 from jobmill.operators.keyed import lookup
+from jobmill.sources.files import read_json_files, read_json_pieces
 from jobmill.staging import stage
 
 # The path of a file that is itself a list; a list in an object has the path `$.<name>`.
@@ -58,6 +60,17 @@ class ListReader:
 
     def read(self, files: DataFrame) -> Lists:
         """Parse the ``file_text`` of every row. A file counts only if all of it is valid JSON."""
+        return self._lists(files.drop("file_text").columns, self._scanned(files))
+
+    def read_folder(self, spark: SparkSession, folder: str) -> Lists:
+        """Parse every JSON file below a folder likewise. Each is known by its ``file_path`` and ``saved_at``."""
+        keys = ["file_path", "saved_at"]
+        small = self._scanned(read_json_files(spark, folder, self.whole_bytes).select(*keys, "file_text"))
+        large = self._numbered_chunks(read_json_pieces(spark, folder, self.whole_bytes))
+        return self._lists(keys, small.unionByName(large, allowMissingColumns=True))
+
+    def _scanned(self, files: DataFrame) -> DataFrame:
+        """One row with the ``whole`` content of every small file, and one for every ``chunk`` of a large one."""
         keys, text = files.drop("file_text").columns, F.col("file_text")
         large = F.octet_length(text) > self.whole_bytes
         scanned = files.select(
@@ -68,12 +81,48 @@ class ListReader:
             F.when(large, json_segments.list_depth(text)).alias("list_depth"),
             F.when(large, json_segments.chunks_of(text, self.chunk_bytes)).alias("chunks"),
         )
-        scanned = stage(scanned.select("*", F.posexplode_outer("chunks").alias("chunk_no", "chunk")).drop("chunks"))
+        return stage(scanned.select("*", F.posexplode_outer("chunks").alias("chunk_no", "chunk")).drop("chunks"))
+
+    def _numbered_chunks(self, pieces: DataFrame) -> DataFrame:
+        """The chunks of files that many tasks have read. Only a count per split is brought together to number them.
+
+        If the pieces lack some of a file's bytes, these were no JSON, and all its chunks are null.
+        """
+        text, chunk, split = F.col("piece").cast("string"), F.col("chunk"), ["file_path", "split"]
+        measures = {"bytes": F.length("piece"), "depth": json_segments.list_depth(F.substr(text, F.lit(2)))}
+        cut = F.posexplode(json_segments.chunks_of(text, self.chunk_bytes)).alias("in_piece", "chunk")
+        chunks = pieces.withColumns(measures).select("*", cut).drop("piece")
+        # A task numbers its rows one after another, and so the chunks of each of its splits.
+        chunks = stage(chunks.withColumn("row", F.monotonically_increasing_id()))
+
+        splits = chunks.groupBy(*split, "file_size").agg(
+            F.min("row").alias("first_row"),
+            F.count("*").alias("chunks"),
+            F.sum(F.when(F.col("in_piece") == 0, F.col("bytes"))).alias("bytes"),
+            F.min_by("depth", "row").alias("depth"),
+        )
+        whole = Window.partitionBy("file_path")
+        so_far = whole.orderBy("split")
+        places = splits.select(
+            *split,
+            # Negative, unlike the numbers of the files that are scanned whole.
+            F.bitwise_not(F.min("first_row").over(whole)).alias("file"),
+            F.first("depth").over(so_far).alias("list_depth"),
+            (F.sum("chunks").over(so_far) - F.col("chunks") - F.col("first_row")).alias("shift"),
+            (F.sum("bytes").over(whole) == F.col("file_size") + 1).alias("complete"),
+        )
+        chunk_no = (F.col("row") + F.col("shift")).cast("int")
+        unprefixed = F.when(chunk_no == 0, F.overlay(chunk, F.lit(b" "), 1)).otherwise(chunk)
+        numbered = {"chunk_no": chunk_no, "chunk": F.when(F.col("complete"), unprefixed)}
+        placed = lookup(chunks, stage(places), split, "inner").withColumns(numbered)
+        return placed.select("file_path", "saved_at", "file", "list_depth", *numbered)
 
+    def _lists(self, keys: Sequence[str], scanned: DataFrame) -> Lists:
         heads = stretches = scanned.where("chunk_no IS NULL").select(*keys, "file", "whole.*")
-        chunks = scanned.where("chunk_no IS NOT NULL").select("file", "list_depth", "chunk_no", "chunk")
-        if not chunks.isEmpty():
-            more_heads, more = self._in_segments(scanned.where("chunk_no = 0").select(*keys, "file"), chunks)
+        chunks = scanned.where("chunk IS NOT NULL").select("file", "list_depth", "chunk_no", "chunk")
+        large = scanned.where("chunk_no = 0").select(*keys, "file")
+        if not large.isEmpty():
+            more_heads, more = self._in_segments(large, chunks)
             heads, stretches = heads.unionByName(more_heads, True), stretches.unionByName(more, True)
 
         chosen = F.col("chosen")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmill.functions import documents
 from jobmill.functions.json_values import Json
-from jobmill.sources.long_lists import ROOT, ListReader
+from jobmill.sources.long_lists import ROOT, ListReader, Lists
 
 # Where each shape of file keeps its list; the first that fits counts.
 SHAPES = {ROOT: "array", "$.jobs": "jobs", "$.urls": "urls"}
@@ -24,12 +24,14 @@ def _entry_url(entry: Json) -> Column:
     return F.coalesce(documents.string(entry, "$.url"), documents.string(entry))
 
 
-def parse_url_lists(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+URL_LISTS = ListReader(list(SHAPES), _entry_url)
+
+
+def listed_urls(lists: Lists) -> tuple[DataFrame, DataFrame]:
     """Every file with its ``shape`` or the ``reason`` why it was rejected, and every entry that names an address.
 
     An entry's ``pos`` also counts the entries that name none.
     """
-    lists = ListReader(list(SHAPES), _entry_url).read(files.select("file_path", "file_text"))
     shape = F.map_from_arrays(F.lit(list(SHAPES)), F.lit(list(SHAPES.values())))[F.col("list_path")].alias("shape")
     reason = F.when(~F.col("is_json"), "invalid_json").when(F.col("list_path").isNull(), "unknown_shape")
     entries = lists.entries().select("file_path", "pos", shape, F.col("entry").alias("url"))

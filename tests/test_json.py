@@ -198,9 +198,8 @@ def test_a_record_that_no_variant_can_hold_is_saved_whole_and_stays_usable(spark
     assert cached.select("usable", "cui").first() == (True, 7)
 
 
-@pytest.mark.parametrize(("whole_bytes", "chunk_bytes"), [(0, 1), (0, 7), (60, 50), (10**6, 1)])
-def test_lists_are_the_same_wherever_files_are_cut(spark, whole_bytes, chunk_bytes):
-    texts = [None, "", "[1,2] [3,4]", '[1,2],"x":[3,4]', "[1,,2]", '{"jobs":[1,2,]}', *random_texts(2, 400)]
+def expected_lists(texts):
+    """The files, named by their numbers, and their string entries, as Python's parser finds them."""
     files, entries = [], []
     for name, value in enumerate(map(v.load, texts)):
         members = {f"$.{key}": v.get(value, key, kind=list) for key in ("jobs", "urls")}
@@ -209,7 +208,13 @@ def test_lists_are_the_same_wherever_files_are_cut(spark, whole_bytes, chunk_byt
         flags = {"is_json": value is not v.INVALID, "is_object": isinstance(value, dict)}
         files.append({"name": name, **flags, "cif": v.get(value, "cif"), "list_path": path})
         entries += [{**files[-1], "pos": pos, "entry": v.get(entry)} for pos, entry in enumerate(lists.get(path, []))]
+    return files, entries
+
 
+@pytest.mark.parametrize(("whole_bytes", "chunk_bytes"), [(0, 1), (0, 7), (60, 50), (10**6, 1)])
+def test_lists_are_the_same_wherever_files_are_cut(spark, whole_bytes, chunk_bytes):
+    texts = [None, "", "[1,2] [3,4]", '[1,2],"x":[3,4]', "[1,,2]", '{"jobs":[1,2,]}', *random_texts(2, 400)]
+    files, entries = expected_lists(texts)
     reader = ListReader([ROOT, "$.jobs", "$.urls"], documents.string, ["cif"], whole_bytes, chunk_bytes)
     found = reader.read(spark.createDataFrame(enumerate(texts), "name int, file_text string"))
     assert_same_rows(rows_of(found.files.drop("file")), files)
