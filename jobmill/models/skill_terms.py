@@ -80,15 +80,20 @@ def _frame_fillers(phrases: DataFrame, known: Sequence[str]) -> DataFrame:
     """How often each employer ``uses`` each term, of any length, in the frames that several known skills fill.
 
     Words meet the frames as mere positions, and a term is cut from its phrase only once a frame closes behind it.
+    A frame takes the shortest match, from its last opening to the first closing token after that. Its terms
+    therefore never overlap, and have no more words together than the phrase.
     """
     words = phrases.select("phrase", F.inline(_at_every_word(lambda at: F.struct(*_opening(at), at.alias("start")))))
     frame = F.btrim(F.concat_ws(" ", "lead", "before", F.lit("_"), "after"), F.lit(f" {_EDGE}")).alias("frame")
     opened = lookup(words, stage(_frames(phrases, known)), ["lead", "before"], "inner")
-    by_phrase = opened.groupBy("phrase").agg(F.collect_list(F.struct("start", "after", frame)).alias("opened"))
-
-    def closed(each: Column) -> Column:
-        later = F.sequence(each["start"] + 1, F.size("tokens") - 1)
-        ends = F.filter(later, lambda end: F.col("tokens")[end] == each["after"])
+    openings = F.sort_array(F.collect_list(F.struct(frame, "start", "after"))).alias("opened")
+    by_phrase = opened.groupBy("phrase").agg(openings)
+
+    def closed(each: Column, at: Column) -> Column:
+        following = F.get("opened", at + 1)
+        last = F.when(following["frame"] == each["frame"], following["start"]).otherwise(F.size("tokens") - 1)
+        later = F.sequence(each["start"] + 1, last)
+        ends = F.slice(F.filter(later, lambda end: F.col("tokens")[end] == each["after"]), 1, 1)
         return F.transform(ends, lambda end: F.struct(each["frame"].alias("frame"), _term(each["start"], end)))
 
     fillers = phrases.join(by_phrase, "phrase").select("cif", F.inline(F.flatten(F.transform("opened", closed))))
@@ -113,9 +118,12 @@ def _candidates(fillers: DataFrame) -> DataFrame:
 def _without_padded(candidates: DataFrame, known: Sequence[str]) -> DataFrame:
     """Drop the candidates that merely wrap words around a known skill or another candidate."""
     words = F.split("term", " ")
+    # Only pieces as long as some term can be one. A thousand different lengths would take half a million words.
+    sizes = {size for (size,) in candidates.select(F.size(words)).distinct().collect()}
+    sizes = F.lit(sorted({1, *sizes, *(skill.count(" ") + 1 for skill in known)}))
 
     def pieces_from(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.size(words) - start + 1)
+        lengths = F.filter(sizes, lambda length: length <= F.size(words) - start + 1)
         return F.transform(lengths, lambda length: F.array_join(F.slice(words, start, length), " "))
 
     pieces = F.flatten(F.transform(F.sequence(F.lit(1), F.size(words)), pieces_from))

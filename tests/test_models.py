@@ -279,6 +279,15 @@ def test_a_text_without_punctuation_costs_no_more_than_its_words(spark):
     assert [row.term for row in found] == ["welding"] and time.monotonic() - started < 60
 
 
+def test_thousands_of_frames_in_one_phrase_each_close_once(spark):
+    known, long_term = ["excel", "sql", "java"], " ".join(f"w{number}" for number in range(5000))
+    skills = [*known, "zig"] * 500 + [long_term]
+    text = " ".join(f"{opening} {skill} and" for opening in ("experience with", "knowledge of") for skill in skills)
+    adverts = [{"posting_id": number, "url": cif, "cif": cif, "description": text} for number, cif in enumerate("ab")]
+    found = skill_terms.suggest_skill_terms(frame(spark, "raw_postings", *adverts), known)
+    assert dict(found.select("term", "mentions").collect()) == {"zig": 2000, long_term: 4}
+
+
 def test_titles_that_share_only_a_light_term_never_meet(spark):
     terms = "stack(2, 'common', 0.6D, string(id div 2), 0.8D) AS (term, value)"
     rank = "named_struct('texts', 1L, 'adverts', 1L, 'node', id) AS rank"
