@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from jobmill.folders import Folder
 from jobmill.staging import Scratch
-from jobmill.warehouse import SUCCESS, Warehouse
+from jobmill.warehouse import SUCCESS, Warehouse, open_sink
 
 
 class Run:
@@ -31,7 +31,7 @@ class Run:
     def folders(self, input_dir: str, step: str = "all") -> tuple[Warehouse, Warehouse]:
         """A step's source and sink."""
         spark, journal = self._sink.spark, Folder(self._sink.spark, f"{self._journal.path}/{step}")
-        return Warehouse(spark, input_dir, ignoring=journal), Warehouse(spark, self.output_dir, journal=journal)
+        return Warehouse(spark, input_dir, ignoring=journal), open_sink(spark, self.output_dir, journal)
 
     def finish(self, step: str) -> None:
         """Record that a step need not be repeated."""

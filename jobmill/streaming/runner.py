@@ -1,11 +1,12 @@
 """Running a stream, and publishing what it computes as plain Parquet tables.
 
 What a stream has to remember lies in Spark's keyed state. A micro-batch hands over the keys that it changed, and
-they are upserted into the published table. Upserting them twice changes nothing, so a replay is harmless.
+they are upserted into the published table. Upserting them twice changes nothing, so a replay is harmless,
+and a batch that another job has overtaken is simply applied again, to that job's version.
 """
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +17,10 @@ from pyspark.sql.types import StructType
 from jobmill.buckets import read_parquet
 from jobmill.operators.keyed import replace_rows, upsert
 from jobmill.staging import Scratch
-from jobmill.warehouse import Warehouse
+from jobmill.warehouse import OvertakenError, Warehouse
+
+# A stream stops if other jobs overtake one batch this often. Started again, it resumes with that batch.
+MAX_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -64,17 +68,18 @@ class Output:
         self._bucketed = bucketed
         self._version_at_start = sink.published_path(name)
 
-    def _published(self) -> DataFrame:
-        return read_parquet(self._sink.spark, self._sink.current_path(self._name), self.starting.schema)
+    def _rows(self, version: str | None) -> DataFrame:
+        return read_parquet(self._sink.spark, version, self.starting.schema) if version else self.starting
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._published() if self._sink.published_path(self._name) else self.starting
+        return self._rows(self._sink.build_on(self._name))
 
     def before(self, batch: Batch) -> DataFrame:
         """What a batch builds on: at first the starting rows, then the current version, whoever published it."""
-        is_first = batch.number == 0 and self._sink.published_path(self._name) == self._version_at_start
-        return self.starting if is_first else self._published()
+        version = self._sink.build_on(self._name)
+        is_first = batch.number == 0 and version == self._version_at_start
+        return self.starting if is_first else self._rows(version or self._sink.current_path(self._name))
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table; returns it as read back."""
@@ -88,6 +93,13 @@ class Output:
         return self.publish(upsert(self.before(batch), rows, self._keys))
 
 
+def _apply_until_published(query: Query, batch: Batch) -> object:
+    for _ in range(MAX_ATTEMPTS - 1):
+        with suppress(OvertakenError):
+            return query.apply(batch)
+    return query.apply(batch)
+
+
 @dataclass(frozen=True)
 class Stream:
     """A streaming job with its output folder. Its ``name`` sets its checkpoint and working tables apart."""
@@ -113,7 +125,7 @@ class Stream:
     def _start(self, query: Query) -> StreamingQuery:
         def process(rows: DataFrame, number: int) -> None:
             with Scratch(self.sink.spark) as scratch:
-                query.apply(Batch(scratch.stage(rows), number, scratch))
+                _apply_until_published(query, Batch(scratch.stage(rows), number, scratch))
 
         checkpoint = self.options.checkpoint_dir or f"{self.sink.folder}/checkpoints/{self.name}"
         seconds = self.options.poll_seconds

@@ -31,6 +31,8 @@ SUCCESS = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)")
 _DAY = "day"
 _BUCKET_KEYS = {"jobs": ["url"]}
+# Many jobs change these tables, each by rewriting the version that it found.
+_SHARED = ("jobs", "companies")
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -49,6 +51,10 @@ class Documents(NamedTuple):
     dated_by: str | None = None
 
 
+class OvertakenError(RuntimeError):
+    """Another job has published a table since this one began to change it."""
+
+
 def _journal_entry(version: Folder) -> str:
     return hashlib.sha256(version.address().encode()).hexdigest()
 
@@ -64,6 +70,7 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
         self._journal = journal
         self._ignoring = ignoring
+        self._bases: dict[str, str | None] = {}
         # A noted version's folder is created before the write, so that no other job can take its number.
         self._mode = "append" if journal else "errorifexists"
 
@@ -90,6 +97,11 @@ class Warehouse:
             raise FileNotFoundError(f"Nothing is published as {self.folder}/{name}")
         return path
 
+    def build_on(self, name: str) -> str | None:
+        """A table's current version, if any. Publishing the table here fails once another job has replaced that."""
+        self._bases[name] = path = self.published_path(name)
+        return path
+
     def next_path(self, name: str) -> str:
         """A version folder that no earlier write has touched, not even a failed one."""
         version = self._version(name, max(self._numbers(name), default=0) + 1)
@@ -118,13 +130,20 @@ class Warehouse:
 
     @contextmanager
     def draft(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-        """Write ``rows`` and hand them over as read back. They become current if the block ends well."""
+        """Write ``rows`` and hand them over as read back. They become current if the block ends well.
+
+        They do not if they were to ``build_on`` a version that is current no more, as they would undo its successor.
+        """
         path = self.next_path(name)
         if keys := bucket_by or _BUCKET_KEYS.get(name):
             write_buckets(rows, path, keys)
         else:
             rows.write.option(MARK_SUCCESS, False).parquet(path, self._mode)
         yield read_parquet(self.spark, path, rows.schema)
+        if name in self._bases:
+            if (current := self.published_path(name)) != self._bases[name]:
+                raise OvertakenError(f"Another job has published {current} in the meantime. Run this one again.")
+            self._bases[name] = path
         Folder(self.spark, path).touch(SUCCESS)
 
     def publish(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
@@ -179,6 +198,14 @@ class Warehouse:
         return self._read_json(kind, [path])
 
 
+def open_sink(spark: SparkSession, folder: str, journal: Folder | None = None) -> Warehouse:
+    """An output folder in which a job cannot undo what others do to the jobs and companies from now on."""
+    sink = Warehouse(spark, folder, journal)
+    for name in _SHARED:
+        sink.build_on(name)
+    return sink
+
+
 def open_folders(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[Warehouse, Warehouse]:
     """A job's source and sink. Without an output folder, outputs last as long as the application."""
-    return Warehouse(spark, input_dir), Warehouse(spark, output_dir or Scratch(spark).path)
+    return Warehouse(spark, input_dir), open_sink(spark, output_dir or Scratch(spark).path)
