@@ -49,6 +49,8 @@ _TASK_BYTES = 64 << 20
 _MAX_ENTRIES = 1 << 20
 # One language can hold most sources, so they meet in this many blocks.
 _SOURCE_BLOCKS = 32
+# The sources that share a term meet in tiles with about this many on either side.
+_TILE_SOURCES = 256
 
 
 @dataclass(frozen=True)
@@ -211,12 +213,39 @@ def _shares(counts: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(counts, totals, keys, "inner").select(*keys, "index", _share(F.col("count")).alias("p"), "p0")
 
 
-def _against_others(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each row of a source with every other source of its language, as ``item`` with its ``q0``."""
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(_SOURCE_BLOCKS - 1))).alias("block")
-    others = groups.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"), blocks)
-    blocked = rows.withColumn("block", F.pmod(F.hash("source"), F.lit(_SOURCE_BLOCKS)))
-    return blocked.join(others, ["lang", "block"]).where("source != item")
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition for a join that gives far more than it reads, whose small inputs Spark would leave to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+class _Pairing:
+    """Lets the sources of each language meet. Where they are many, no task gets a whole language or term."""
+
+    def __init__(self, groups: DataFrame):
+        self._groups = groups
+        self._crowded = not groups.groupBy("lang").count().where(F.col("count") > _TILE_SOURCES).isEmpty()
+
+    def against_others(self, rows: DataFrame) -> DataFrame:
+        """Each row of a source with every other source of its language, as ``item`` with its ``q0``."""
+        keys, blocks = ["lang", "block"], F.explode(F.sequence(F.lit(0), F.lit(_SOURCE_BLOCKS - 1))).alias("block")
+        others = self._groups.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"), blocks)
+        blocked = rows.withColumn("block", F.pmod(F.hash("source"), F.lit(_SOURCE_BLOCKS)))
+        return (_spread(blocked, keys) if self._crowded else blocked).join(others, keys).where("source != item")
+
+    def by_shared_term(self, shares: DataFrame) -> DataFrame:
+        """Every term of a source with each later source that has it too, as ``item`` with its ``q`` and ``q0``.
+
+        A term's sources are divided into bands, and every two bands meet on their own. A term of few sources has
+        one band, so its rows are not repeated.
+        """
+        keys, theirs = _TERM, [*_TERM, "source AS item", "p AS q", "p0 AS q0"]
+        if self._crowded:
+            keys, theirs = [*keys, "band", "other_band"], [*theirs, "other_band AS band", "band AS other_band"]
+            bands = shares.groupBy(*_TERM).agg(F.ceil(F.count("*") / _TILE_SOURCES).alias("bands"))
+            banded = lookup(shares, stage(bands.where("bands > 1")), _TERM).fillna({"bands": 1})
+            own, every = F.pmod(F.xxhash64("source"), "bands"), F.sequence(F.lit(0), F.col("bands") - 1)
+            shares = _spread(banded.withColumn("band", own).withColumn("other_band", F.explode(every)), keys)
+        return shares.join(shares.selectExpr(*theirs).hint("merge"), keys).where("source < item")
 
 
 def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -225,17 +254,16 @@ def _pair_values(shares: DataFrame, groups: DataFrame) -> DataFrame:
     It starts as if both lacked every term. Each source's terms are then corrected as if the other lacked them,
     which takes only a histogram of its shares. Only the terms that both have are met one by one.
     """
-    neither = _gap("p0", "q0")
-    start = _against_others(groups, groups).select(*_PAIR, (F.col("n_terms") * neither).alias("value"))
+    pairing, neither = _Pairing(groups), _gap("p0", "q0")
+    start = pairing.against_others(groups).select(*_PAIR, (F.col("n_terms") * neither).alias("value"))
 
     histograms = shares.groupBy(*_GROUP, "p", "p0").count()
     one_has = F.col("count") * (_gap("p", "q0") - neither)
-    one_sided = _against_others(histograms, groups).select(*_PAIR, one_has.alias("value"))
+    one_sided = pairing.against_others(histograms).select(*_PAIR, one_has.alias("value"))
 
-    theirs = shares.selectExpr("lang", "index", "source AS item", "p AS q", "p0 AS q0")
     both_have = _gap("p", "q") - _gap("p", "q0") - _gap("p0", "q") + neither
-    shared = shares.join(theirs.hint("merge"), _TERM).where("source < item")
-    corrections = one_sided.union(shared.select(*_PAIR, both_have)).groupBy(*_PAIR).agg(F.sum("value").alias("value"))
+    shared = pairing.by_shared_term(shares).select(*_PAIR, both_have)
+    corrections = one_sided.union(shared).groupBy(*_PAIR).agg(F.sum("value").alias("value"))
 
     directions = F.array(F.array("source", "item"), F.array("item", "source"))
     mutual = corrections.withColumn("ends", F.explode(directions)).selectExpr("lang", "ends[0]", "ends[1]", "value")
