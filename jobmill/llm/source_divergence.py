@@ -8,15 +8,16 @@ merged, but here they stay sparse: a dense one would take the whole vocabulary f
 A fitted vectorizer holds its language's kept terms in the driver and broadcasts them; nothing else goes there.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from itertools import filterfalse
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -67,18 +68,34 @@ class TermCounts:
 
 
 class _Witnesses:
-    """Picks out the terms of a document that too few documents before it had for them to be kept."""
+    """Picks out the terms of each document that too few documents before it had for them to be kept."""
 
     def __init__(self, min_documents: int):
         self._min_documents = min_documents
-        self._kept: set[bytes] = set()
-        self.documents: Counter[bytes] = Counter()
+        self.documents: dict[str, int] = {}
 
-    def __call__(self, terms: list[bytes]) -> set[bytes]:
-        undecided = set(filterfalse(self._kept.__contains__, terms))
-        self.documents.update(undecided)
-        self._kept.update(term for term in undecided if self.documents[term] >= self._min_documents)
-        return undecided
+    def __call__(self, term_lists: pa.ListArray) -> pa.ListArray:
+        offsets, terms = arrays.list_parts(term_lists)
+        coded = terms.dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        seen = np.fromiter(map(self.documents.get, distinct, repeat(0)), np.int64, len(distinct))
+
+        undecided = (seen < self._min_documents)[codes]
+        mentions = np.sort(codes[undecided].astype(np.int64) << 32 | arrays.owners_of(offsets)[undecided])
+        code, document = np.divmod(mentions[np.diff(mentions, prepend=-1) > 0], 1 << 32)
+        new = np.bincount(code, minlength=len(distinct))
+        self.documents.update(zip(distinct[new > 0], (seen + new)[new > 0].tolist()))
+
+        needed = arrays.ranges(seen, new) < self._min_documents
+        document, code = np.divmod(np.sort(document[needed] << 32 | code[needed]), 1 << 32)
+        return arrays.lists(np.searchsorted(document, np.arange(len(offsets))), coded.dictionary.take(code))
+
+
+def _term_lists(texts: pa.Array) -> pa.ListArray:
+    """The terms of UTF-8 texts; a text without any gives one empty string."""
+    offsets, data = arrays.string_parts(texts)
+    spaced = arrays.strings(offsets, np.frombuffer(data.tobytes().translate(_TERM_BYTES), np.uint8))
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced.view(pa.string())))
 
 
 def _split_terms(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +108,11 @@ def _split_terms(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         if sum(len(each.documents) for each in languages.values()) > _MAX_ENTRIES:
             languages.clear()
-        columns = {"terms": [], "witnesses": []}
-        for number, text in zip(batch["number"].to_pylist(), batch["text"].to_pylist()):
-            terms = text.translate(_TERM_BYTES).split()
-            columns["terms"].append(b" ".join(terms))
-            columns["witnesses"].append(b" ".join(languages[number](terms)))
-        spaced = {name: pa.array(texts, pa.string()) for name, texts in columns.items()}
-        yield pa.record_batch({"source": batch["source"], **spaced, "number": batch["number"]})
+        for number in batch["number"].unique():
+            own = batch.filter(pc.equal(batch["number"], number))
+            terms = _term_lists(own["text"])
+            spaced = (pc.binary_join(each, " ") for each in (terms, languages[number.as_py()](terms)))
+            yield pa.record_batch([own["source"], *spaced, own["number"]], ["source", "terms", "witnesses", "number"])
 
 
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
