@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmill.functions.text import is_filled, words
+from jobmill.models.neighbours import nearest_of_higher_rank
 from jobmill.operators.graph import find_tree_roots
 from jobmill.operators.keyed import first_per_key, lookup, top_per_key
 from jobmill.staging import stage
@@ -29,9 +30,6 @@ FUNCTION_WORDS = {
 # A language may use a term this many times less often than its share of the adverts suggests.
 _MAX_LANGUAGE_BIAS = 3
 _NAME_TERMS = 4
-# Bounds on a kinship leave this much room for the rounding of its summands.
-_ROUNDING = 1e-4
-_WITHIN_REACH = "title_reach * title_tail + text_reach * text_tail >= 1"
 # A term that every advert has, so that its counts are those of the whole corpus.
 _ANY_ADVERT = ""
 
@@ -110,67 +108,11 @@ def _part(in_title: Column) -> Column:
     return F.when(F.col("rank.texts") == 0, 1.0).when(in_title, 1 / 3).otherwise(2 / 3)
 
 
-def _closest(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
-    """For every ``node`` of the pairs, the most similar ``parent`` and their ``kinship``, if that is enough."""
-    theirs = ranked.selectExpr("term", "node AS parent", "value AS parent_value")
-    shared = lookup(pairs.select("node", "parent").distinct().join(ranked, "node"), theirs, ["parent", "term"], "inner")
-    product = _part(F.col("in_title")) * F.col("value") * F.col("parent_value")
-    # Decimals add up the same in any order.
-    kinship = F.sum(product.cast("decimal(10, 9)")).alias("kinship")
-    close = shared.groupBy("node", "parent").agg(kinship).where(F.col("kinship") >= MIN_KINSHIP)
-    return first_per_key(close, ["node"], [F.desc("kinship"), "parent"])
-
-
-def _likely_pairs(ranked: DataFrame) -> DataFrame:
-    """Every title with the foremost title of each of its terms, where that is more common."""
-    theirs = ranked.selectExpr("term", "node AS parent", "rank AS parent_rank", "mass")
-    has_texts = F.col("parent_rank.texts") > 0
-    foremost = first_per_key(theirs, ["term"], [has_texts.desc(), F.desc("mass"), F.desc("parent_rank")])
-    return lookup(ranked, foremost.drop("mass"), ["term"], "inner").where("parent_rank > rank")
-
-
-def _prefixes(ranked: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The terms by which a title could reach its ``known`` kinship, or else the least one, and be reached.
-
-    With all terms ordered from the rarest on, two titles owe their kinship to the tails of their vectors from
-    the first shared term on, so the product of the tails' lengths bounds it (Anastasiu and Karypis 2014).
-    A seeker's ``reach`` is its tails as a share of the kinship that it needs.
-    """
-    counted = lookup(ranked, ranked.groupBy("term").count(), ["term"], "inner")
-    onward = Window.partitionBy("node").orderBy(F.desc("count"), "term")
-
-    def tail(in_title: bool) -> Column:
-        return F.sqrt(F.sum(F.when(F.col("in_title") == in_title, F.col("value") ** 2).otherwise(0.0)).over(onward))
-
-    tails = stage(counted.withColumns({"title_tail": tail(True), "text_tail": tail(False)}))
-    needed = F.coalesce("kinship", F.lit(MIN_KINSHIP)) - _ROUNDING
-    reach = {
-        "title_reach": _part(F.lit(True)) * F.col("title_tail") / needed,
-        "text_reach": _part(F.lit(False)) * F.col("text_tail") / needed,
-    }
-    seekers = tails.join(known.drop("parent"), "node", "left").withColumns(reach).where("title_reach + text_reach >= 1")
-    farthest = seekers.groupBy("term").agg(*(F.max(name).alias(name) for name in reach))
-    sought = lookup(tails, farthest, ["term"], "inner").where(_WITHIN_REACH)
-    return (
-        seekers.select("term", "node", "rank", *reach),
-        sought.selectExpr("term", "node AS parent", "rank AS parent_rank", "title_tail", "text_tail"),
-    )
-
-
-def _possible_pairs(ranked: DataFrame, known: DataFrame) -> DataFrame:
-    """Every title with all more common ones that could be as close as the ``known`` one. Only prefixes meet."""
-    return lookup(*_prefixes(ranked, known), ["term"], "inner").where(f"parent_rank > rank AND {_WITHIN_REACH}")
-
-
 def _parents(adverts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The ``parent`` of every title that has one: the most similar of all titles that are more common.
-
-    A few likely parents are tried first, because the kinship with them rules out most others unseen.
-    """
+    """The ``parent`` of every title that has one: the most similar of all titles that are more common."""
     rank = F.struct(F.count_if("described").alias("texts"), F.count("*").alias("adverts"), "node").alias("rank")
-    ranked = stage(profiles.join(adverts.groupBy("node").agg(rank), "node"))
-    known = stage(_closest(_likely_pairs(ranked), ranked))
-    return stage(_closest(_possible_pairs(ranked, known), ranked).drop("kinship"))
+    ranked = profiles.join(adverts.groupBy("node").agg(rank), "node")
+    return nearest_of_higher_rank(ranked.withColumn("weight", _part(F.col("in_title"))), MIN_KINSHIP)
 
 
 def _numbered(sizes: DataFrame) -> DataFrame:
