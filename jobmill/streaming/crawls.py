@@ -24,7 +24,7 @@ from jobmill.schemas import COMPANY_COLUMNS, COMPANY_TYPES, RUN, TEXT, TIME, tab
 from jobmill.session import concurrently
 from jobmill.sources.captures import BodyReader, digest, in_stretches, runs_of
 from jobmill.sources.vocabulary import load_vocabulary
-from jobmill.staging import Scratch
+from jobmill.staging import Scratch, stage
 from jobmill.streaming.job_table import JobTable, Sweep, last_changes
 from jobmill.streaming.runner import Batch, Query, Stream, StreamOptions
 from jobmill.warehouse import Warehouse, open_folders
@@ -37,18 +37,26 @@ _DEAD = table(url=TEXT, cif=TEXT, scraped_at=TIME, expired_at=TIME)
 
 
 def digest_runs(
-    captures: DataFrame, runs: DataFrame, readers: dict[str, BodyReader], max_broadcast: int = MAX_BROADCAST_RUNS
+    captures: DataFrame,
+    runs: DataFrame,
+    readers: dict[str, BodyReader],
+    max_broadcast: int = MAX_BROADCAST_RUNS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The digest of the given distinct runs' captures, without shuffling a body.
 
     Only the days of the runs are scanned, each from its first run to its last. Few runs are broadcast, so
-    that only their bodies are parsed. A backlog too large for that is joined after digesting those stretches.
+    that only their bodies are parsed. Of a backlog too large for that, the other runs in those stretches are
+    broadcast and left out. Only if both are many is the digest shuffled for a join.
     """
     micros = F.unix_micros("run_ts")
     days = runs.groupBy(utc_day(F.col("run_ts"))).agg(F.min(micros), F.max(micros), F.count("*")).collect()
-    candidates = in_stretches(captures, [(day, first, last) for day, first, last, _ in days])
+    candidates = in_stretches(captures, [(day, first, last) for day, first, last, _ in days]).dropna(subset=RUN)
     if sum(count for *_, count in days) <= max_broadcast:
         return digest(candidates.join(F.broadcast(runs), RUN, "left_semi"), readers)
+    others = (scratch.stage if scratch else stage)(runs_of(candidates).join(runs, RUN, "left_anti"))
+    if others.count() <= max_broadcast:
+        return digest(candidates.join(F.broadcast(others), RUN, "left_anti"), readers)
     return lookup(digest(candidates, readers), runs, RUN, "inner")
 
 
@@ -92,7 +100,8 @@ class _Ingest:
 
         def harvest_runs(batch: Batch) -> None:
             vocabulary, marked = load_vocabulary(source.read("vocabulary")), runs_of(batch.rows)
-            digested = digest_runs(select_jobs(source.read("captures"), cif), marked, harvest_readers(vocabulary))
+            captures = select_jobs(source.read("captures"), cif)
+            digested = digest_runs(captures, marked, harvest_readers(vocabulary), scratch=batch.scratch)
             crop = harvest(source, digested, vocabulary, batch.scratch)
             others = self._unresolved.read().join(marked, RUN, "left_anti")
             concurrently(

@@ -16,7 +16,19 @@ from jobmill.streaming.runner import Stream, StreamOptions
 from jobmill.warehouse import Warehouse
 from tests.bruteforce import employers, expected_rows, reports
 from tests.bruteforce.values import distinct, grouped
-from tests.support import assert_same_rows, captured, day, probe, rows_of, write_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    captured,
+    day,
+    frame,
+    operators,
+    physical_plan,
+    probe,
+    rows_of,
+    settings,
+    write_rows,
+    write_tables,
+)
 
 ONE_FILE_PER_BATCH = StreamOptions(files_per_batch=1)
 
@@ -249,3 +261,13 @@ def test_a_backlog_too_large_to_broadcast_releases_the_same_captures(spark, odd)
     joined, broadcast = (crawls.digest_runs(*arguments, max_broadcast=limit).collect() for limit in (0, 1000))
     assert joined
     assert_same_rows((row.asDict() for row in joined), (row.asDict() for row in broadcast))
+
+
+@pytest.mark.parametrize(("max_broadcast", "is_shuffled"), [(2, False), (1, True)])
+def test_a_large_backlog_is_shuffled_only_among_many_unmarked_runs(spark, max_broadcast, is_shuffled):
+    captures = frame(spark, "captures", *captured(*(("directory", "u", {}, {"cif": cif}) for cif in [*"123456", None])))
+    runs = frame(spark, "crawl_runs", *({"cif": cif, "run_ts": day(2)} for cif in "12349")).select("cif", "run_ts")
+    digested = crawls.digest_runs(captures, runs, directory.readers(), max_broadcast)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bool(operators(physical_plan(digested), "Exchange")) == is_shuffled
+    assert sorted(row.cif for row in digested.collect()) == list("1234")
