@@ -3,6 +3,10 @@
 Every run of a few consecutive sentences is hashed, the hashes are joined over the whole corpus, and the
 sentences of every occurrence but the first are removed. Only hashes and offsets take part in that join, and
 what a document repeats of itself is settled before it.
+
+A long passage may hold too few whole sentences for that, so runs of words are treated in the same way. They are far
+more numerous, and are first joined in stretches: consecutive runs with the same anchor, the lowest hash of a few
+words inside them. Equal runs have equal anchors, so single runs are compared only where unequal stretches share one.
 """
 
 import math
@@ -23,9 +27,10 @@ from jobmill.staging import Scratch, stage
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 _WIDE_STOP = re.compile("。|！|？".encode())
-_SPANS = """struct<
-    new: array<struct<hash: bigint, check: bigint, start: int, end: int>>, again: array<struct<start: int, end: int>>
->"""
+_RUN = "hash: bigint, check: bigint, start: int, end: int"
+_AGAIN = "again: array<struct<start: int, end: int>>"
+_RUNS = f"struct<new: array<struct<{_RUN}>>, {_AGAIN}>"
+_SPANS = f"struct<sentences: {_RUNS}, stretches: struct<new: array<struct<anchor: bigint, {_RUN}>>, {_AGAIN}>>"
 
 
 def _sentence_starts(words: arrays.Words) -> np.ndarray:
@@ -49,11 +54,50 @@ def _squeezed(words: arrays.Words, places: np.ndarray) -> tuple[bytes, np.ndarra
     return squeezed.tobytes(), np.append(offsets[word] + places - words.starts[word], len(squeezed))
 
 
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every ``width`` consecutive values."""
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        values, reached = np.minimum(values[:-step], values[step:]), reached + step
+    return values
+
+
+class _Units:
+    """The sentences or words of some texts, by where they start. Each has the white space after it."""
+
+    def __init__(self, words: arrays.Words, starts: np.ndarray):
+        self._squeezed, self.edges = _squeezed(words, starts)
+        self._by_text = np.searchsorted(starts, words.text_starts)
+        self.owners = owners = arrays.owners_of(self._by_text)
+        ends = np.minimum(np.append(starts, len(words.data))[1:], words.text_starts[owners + 1] - 1)
+        self._starts, self._ends = ((places - words.text_starts[owners]).astype(np.int32) for places in (starts, ends))
+
+    def _listed(self, firsts: np.ndarray, afters: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        found = arrays.structs(**fields, start=self._starts[firsts], end=self._ends[afters - 1])
+        return arrays.lists(np.searchsorted(firsts, self._by_text), found)
+
+    def hashed(self, firsts: np.ndarray, afters: np.ndarray, **fields: np.ndarray) -> pa.StructArray:
+        """The 128-bit hash and the bytes of every run that is ``new`` in its text, and the bytes of the others."""
+        bounds, count = zip(self.edges[firsts].tolist(), self.edges[afters].tolist()), len(self.edges)
+        digests = b"".join([xxhash.xxh3_128_digest(self._squeezed[start:end].rstrip()) for start, end in bounds])
+        hashes, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        new = np.zeros(len(firsts), bool)
+        new[np.unique(np.column_stack([hashes, checks, self.owners[firsts]]).view("S24"), return_index=True)[1]] = True
+        depth = np.bincount(firsts[~new], minlength=count) - np.bincount(afters[~new], minlength=count)
+        fields = {name: values[new] for name, values in {**fields, "hash": hashes, "check": checks}.items()}
+        return arrays.structs(
+            new=self._listed(firsts[new], afters[new], **fields),
+            again=self._listed(*arrays.true_runs(np.cumsum(depth)[:-1] > 0, self._by_text)),
+        )
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """Every run of so many consecutive ``sentences`` counts, however short they are.
 
     In a large corpus, three short sentences often recur by chance, and four seldom do.
+    Every run of so many ``words`` counts too, wherever it starts and ends among the sentences.
     Two bounds may be added: ``min_bytes`` spares shorter runs, such as formulas that recur by chance, and from
     ``long_bytes`` on a run counts with fewer sentences. White space counts as one byte after every word.
     """
@@ -61,10 +105,11 @@ class SpanRule:
     sentences: int = 4
     min_bytes: int = 0
     long_bytes: float = math.inf
+    words: int = 50
 
     def __post_init__(self):
-        if min(self.sentences, self.long_bytes) < 1:
-            raise ValueError("A run has at least one sentence and one byte.")
+        if min(self.sentences, self.words, self.long_bytes) < 1:
+            raise ValueError("A run has at least one sentence, one word and one byte.")
 
     def _lengths(self, edges: np.ndarray) -> np.ndarray:
         """How many sentences the shortest run that counts has, from each of the ascending edges on."""
@@ -85,49 +130,77 @@ class SpanRule:
         in_one_text = owners[firsts] == owners[afters - 1]
         return firsts[in_one_text], afters[in_one_text]
 
+    def _first_words(self, words: arrays.Words) -> np.ndarray:
+        """The words with which a run of words starts."""
+        return arrays.ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - self.words + 1, 0))
+
+    def _stretches(self, words: arrays.Words) -> pa.StructArray:
+        """The hashed stretches. One ends where its anchor changes or occurs anew, so no two of its runs are equal."""
+        size, firsts = self.words // 3 + 1, self._first_words(words)
+        grams = arrays.gram_hashes(words.hashes(), size)
+        anchors, newest = _sliding_minima(grams, self.words - size + 1)[firsts], grams[firsts + self.words - size]
+        apart = np.ones(len(firsts) + 1, bool)
+        apart[1:-1] = (np.diff(firsts) > 1) | (anchors[1:] != anchors[:-1]) | (anchors == newest)[1:]
+        opening, afters = apart[:-1], firsts[apart[1:]] + self.words
+        return _Units(words, words.starts).hashed(firsts[opening], afters, anchor=anchors[opening].view(np.int64))
+
     def spans(self, texts: pa.Array) -> pa.StructArray:
-        """The 128-bit hash and the bytes of every run that is ``new`` in its text, and the bytes of the others."""
+        """Every text's hashed runs of ``sentences``, and the ``stretches`` that hold its runs of words."""
         words = arrays.split_words(texts, arrays.outside(arrays.BLANKS))
-        starts = _sentence_starts(words)
-        squeezed, edges = _squeezed(words, starts)
-        by_text = np.searchsorted(starts, words.text_starts)
-        owners = arrays.owners_of(by_text)
-        ends = np.minimum(np.append(starts, len(words.data))[1:], words.text_starts[owners + 1] - 1)
-        starts, ends = ((places - words.text_starts[owners]).astype(np.int32) for places in (starts, ends))
+        sentences = _Units(words, _sentence_starts(words))
+        runs = sentences.hashed(*self._runs(sentences.edges, sentences.owners))
+        return arrays.structs(sentences=runs, stretches=self._stretches(words))
 
-        def listed(firsts: np.ndarray, afters: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-            found = arrays.structs(**fields, start=starts[firsts], end=ends[afters - 1])
-            return arrays.lists(np.searchsorted(firsts, by_text), found)
+    def word_runs(self, texts: pa.Array) -> pa.StructArray:
+        """Every text's hashed runs of words."""
+        words = arrays.split_words(texts, arrays.outside(arrays.BLANKS))
+        firsts = self._first_words(words)
+        return _Units(words, words.starts).hashed(firsts, firsts + self.words)
 
-        firsts, afters = self._runs(edges, owners)
-        bounds = zip(edges[firsts].tolist(), edges[afters].tolist())
-        digests = b"".join([xxhash.xxh3_128_digest(squeezed[start:end].rstrip()) for start, end in bounds])
-        hashes, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        new = np.zeros(len(firsts), bool)
-        new[np.unique(np.column_stack([hashes, checks, owners[firsts]]).view("S24"), return_index=True)[1]] = True
-        depth = np.bincount(firsts[~new], minlength=len(edges)) - np.bincount(afters[~new], minlength=len(edges))
-        return arrays.structs(
-            new=listed(firsts[new], afters[new], hash=hashes[new], check=checks[new]),
-            again=listed(*arrays.true_runs(np.cumsum(depth)[:-1] > 0, by_text)),
-        )
+
+def _firsts(runs: DataFrame) -> DataFrame:
+    return first_per_key(runs, ["hash", "check"], ["document", "start"])
+
+
+def _later(runs: DataFrame) -> DataFrame:
+    """The places of all occurrences of a run but the first."""
+    place = F.struct("document", "start")
+    later = lookup(runs, _firsts(runs).select("hash", "check", place.alias("first")), ["hash", "check"], "inner")
+    return later.where(place != F.col("first")).select("document", "start", "end")
+
+
+def _repeats_within(docs: DataFrame, stretches: DataFrame, rule: SpanRule, scratch: Scratch) -> DataFrame:
+    """The places of the runs of words in the stretches that occur earlier in any of them."""
+    spans = scratch.stage(corpus.spans_by_document(stretches, corpus.span(F.col("start"), F.col("end"))))
+    texts = docs.select(document_key(), text_bytes().alias("data")).where(corpus.maybe_among(spans, F.col("document")))
+    parts = F.arrays_zip(F.col("spans.start").alias("at"), corpus.excerpts(F.col("data"), F.col("spans")).alias("part"))
+    excerpts = texts.join(spans, "document").select("document", F.inline(parts))
+    hashed = scratch.stage(excerpts.select("document", "at", map_texts("part", rule.word_runs, _RUNS).alias("runs")))
+    in_document = {edge: F.col(edge) + F.col("at") for edge in ("start", "end")}
+    new, again = (
+        hashed.select("document", "at", F.inline(runs)).withColumns(in_document).drop("at")
+        for runs in ("runs.new", "runs.again")
+    )
+    return _later(scratch.stage(recurring(new, "hash"))).union(again)
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove from ``text`` every sentence in a run that also occurs earlier, in any document.
+    """Remove from ``text`` every run of sentences or of words that also occurs earlier, in any document.
 
-    Runs are compared on the input, exactly but for the kind and amount of white space. A sentence goes with
+    Runs are compared on the input, exactly but for the kind and amount of white space. A sentence or word goes with
     the white space after it. ``removed_spans`` gives what went, in bytes of the input. No row is dropped:
     a null text stays null, and a later copy of a document becomes empty unless it is too short to hold a run.
     """
     with Scratch(docs.sparkSession) as scratch:
         hashed = docs.select(document_key(), map_texts(text_bytes(), rule.spans, _SPANS).alias("spans"))
-        hashed = scratch.stage(hashed.select("document", "spans.*"))
-        repeated = scratch.stage(recurring(hashed.select("document", F.inline("new")), "hash"))
-        place = F.struct("document", "start")
-        firsts = first_per_key(repeated, ["hash", "check"], ["document", "start"])
-        later = lookup(repeated, firsts.select("hash", "check", place.alias("first")), ["hash", "check"], "inner")
-        later = later.where(place != F.col("first")).select("document", "start", "end")
-        repeats = later.union(hashed.select("document", F.inline("again")))
+        hashed = hashed.select("document", "spans.sentences.*", "spans.stretches.*")
+        hashed = scratch.stage(hashed.toDF("document", "sentences", "own_sentences", "stretches", "own_stretches"))
+        sentences = scratch.stage(recurring(hashed.select("document", F.inline("sentences")), "hash"))
+        stretches = scratch.stage(recurring(hashed.select("document", F.inline("stretches")), "anchor"))
+        own = hashed.select("document", F.inline(F.concat("own_sentences", "own_stretches")))
+        # A stretch that occurs earlier goes whole, so only the first of its kind has to be taken apart.
+        partial = _repeats_within(docs, recurring(_firsts(stretches), "anchor"), rule, scratch)
+        repeats = _later(sentences.union(stretches.drop("anchor"))).union(own).union(partial)
         removed = stage(corpus.spans_by_document(repeats, corpus.span(F.col("start"), F.col("end"))))
 
     def shortened(spans: Column) -> dict[str, Column]:

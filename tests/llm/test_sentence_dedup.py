@@ -5,7 +5,7 @@ import re
 
 from jobmill.llm.queries import repeated_sentence_removal
 from jobmill.llm.sentence_dedup import SpanRule, remove_repeated_sentences
-from tests.llm.corpora import in_order, numbered, prose, runs, table, write_corpus
+from tests.llm.corpora import edited, in_order, numbered, prose, runs, table, write_corpus
 from tests.support import assert_same_rows, rows_of
 
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|。|！|？|(?=\n)|\Z)\s*""".encode())
@@ -16,7 +16,7 @@ def counts_as_run(rule, sentences, size):
 
 
 def removal(docs, rule=SpanRule()):
-    seen, results = set(), {}
+    seen, seen_words, results = set(), set(), {}
     for doc in in_order(docs):
         if doc["doc_id"] not in results:
             data = (doc["text"] or "").encode()
@@ -34,6 +34,12 @@ def removal(docs, rule=SpanRule()):
                     # Any longer run is made of shorter ones that count.
                     if counts_as_run(rule, last - first - 1, len(run) - len(squeezed[first]) - len(squeezed[last])):
                         break
+            words = list(re.finditer(rb"\S+\s*", data))
+            for first, last in zip(words, words[rule.words - 1 :]):
+                run = b" ".join(data[first.start() : last.end()].split())
+                if run in seen_words:
+                    gone[first.start() : last.end()] = [True] * (last.end() - first.start())
+                seen_words.add(run)
             kept = bytes(byte for byte, removed in zip(data, gone) if not removed)
             counts = {"n_removed": len(data) - len(kept), "n_spans": len(runs(gone))}
             results[doc["doc_id"]] = {"doc_id": doc["doc_id"], "text": doc["text"] and kept.decode(), **counts}
@@ -79,3 +85,29 @@ def test_a_passage_in_a_third_of_the_documents_stays_once(spark):
     result = rows_of(remove_repeated_sentences(table(spark, numbered(texts))))
     assert [row["doc_id"] for row in result if passage in row["text"]] == [1]
     assert sum(bool(row["removed_spans"]) for row in result) == 299
+
+
+def test_a_long_passage_goes_however_few_whole_sentences_it_holds(spark, tmp_path):
+    def passage(first, after):
+        return " ".join(f"w{number}." if number in (20, 45) else f"w{number}" for number in range(first, after))
+
+    cases = [
+        (f"Here {passage(0, 130)} ends.", f"Here {passage(0, 130)} ends."),
+        (f"Quoted é {passage(0, 60)} in a sentence.", "Quoted é in a sentence."),
+        (f"No stops {passage(60, 110)} at all".replace(" ", "\t "), "No\t stops\t at\t all"),
+        (f"Too short {passage(70, 119)} to count", f"Too short {passage(70, 119)} to count"),
+        (passage(0, 130), ""),
+    ]
+    folder = write_corpus(tmp_path, documents=numbered(text for text, _ in cases))
+    result = in_order(rows_of(repeated_sentence_removal(spark, folder)))
+    assert [row["text"] for row in result] == [kept for _, kept in cases]
+
+
+def test_every_repeated_run_of_words_is_removed_from_texts_without_sentences(spark, tmp_path):
+    rng = random.Random(4)
+    words = prose(rng, 3000).replace(".", "").split() + ["na"] * 120 + ["la", "di", "da"] * 60
+    starts = [rng.randrange(len(words)) for _ in range(150)]
+    docs = numbered(edited(rng, " ".join(words[at : at + rng.randint(40, 260)]), rng.randrange(4)) for at in starts)
+    expected = list(removal(docs))
+    assert sum(row["n_removed"] > 0 for row in expected) > 50
+    assert_same_rows(rows_of(repeated_sentence_removal(spark, write_corpus(tmp_path, documents=docs))), expected)
